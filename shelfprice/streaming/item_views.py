@@ -1,0 +1,35 @@
+"""Tables that are derived from each item's price history and follow it load by load."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from shelfprice.operators.history import ITEM, first_of_day
+from shelfprice.sources.batch_tables import AppendTable, KeyedTable
+from shelfprice.sources.outputs import Outputs
+
+PRICES_SCHEMA = "retailer string, product string, price_day date, row_seq bigint, price double"
+
+
+class ItemView:
+    """Stores ``derive(daily prices)`` and recomputes it for the items that a load touches.
+
+    An item's rows are replaced as a whole, so a late price can add, change or withdraw any of them.
+    """
+
+    def __init__(
+        self, outputs: Outputs, name: str, schema: str, derive: Callable[[DataFrame], DataFrame]
+    ):
+        self._prices = AppendTable(outputs, f"{name}_history", PRICES_SCHEMA)
+        self._rows = KeyedTable(outputs, name, schema, ITEM)
+        self._derive = derive
+
+    def update(self, label: str, observations: DataFrame) -> None:
+        """Take in a load of price observations, unless that was done before."""
+        touched = self._prices.append(label, first_of_day(observations)).select(*ITEM).distinct()
+        daily = first_of_day(self._prices.read().join(touched, list(ITEM), "left_semi"))
+        self._rows.upsert(label, self._derive(daily), replacing=touched)
+
+    def read(self) -> DataFrame:
+        """The derived rows as they stand."""
+        return self._rows.read()
