@@ -42,12 +42,13 @@ def round_to_cents(amount: Column) -> Column:
     return cents(amount) / 100
 
 
-def mean_price(price: Column | str) -> Column:
-    """Aggregate: the mean of two-place prices.
+def mean_price(price: str, rounded: bool = False) -> Column:
+    """Aggregate: the mean of a column of two-place prices, optionally rounded to two places.
 
     Whole cents add up without rounding, so the mean does not depend on the partitioning.
     """
-    return F.avg(cents(F.col(price) if isinstance(price, str) else price)) / 100
+    mean_cents = F.avg(cents(F.col(price)))
+    return (F.rint(mean_cents) if rounded else mean_cents) / 100
 
 
 def unit_price(price: Column, volume_ml: Column) -> Column:
