@@ -22,7 +22,10 @@ SIZE_SPELLINGS = {
     r"([0-9]+) ?cl\b": r"$1\0 ml",
     r"([0-9])[.,]([0-9]{3}) ?ml\b": "$1$2 ml",
     r"([0-9]+) ?x ?(?=[0-9])": "$1 unidades / ",
+    r"(?<=[0-9]) ?(?:lts?|litros?)\b": " l",
 }
+# Words that only state a size, which is compared on its own.
+SIZE_WORDS = "^(?:[0-9]+|ml|cl|l|lts?|litros?|unidades|x)$"
 # A word may differ from its counterpart by one edit for every so many letters.
 LETTERS_PER_TYPO = 4
 
@@ -35,7 +38,7 @@ def _size(name: Column) -> Column:
 
 def _abbreviates(short: Column, word: Column) -> Column:
     """Whether a word starts with the first letter of ``short`` and holds the others in order."""
-    return F.length(short).between(2, 4) & F.like(word, F.regexp_replace(short, ".", "$0%"))
+    return F.length(short).between(2, 5) & F.like(word, F.regexp_replace(short, ".", "$0%"))
 
 
 def _unmatched(words: Column, others: Column) -> Column:
@@ -47,30 +50,35 @@ def _unmatched(words: Column, others: Column) -> Column:
     return F.filter(words, lambda word: ~F.exists(others, lambda other: corresponds(word, other)))
 
 
+def _longest(words: Column) -> Column:
+    """The length of the longest word; all lengths from nine letters up count alike."""
+    return F.least(F.coalesce(F.array_max(F.transform(words, F.length)), F.lit(0)), F.lit(9))
+
+
 def _with_evidence(pairs: DataFrame) -> DataFrame:
     """Add ``evidence``: the differences between the two names, as tokens."""
-    a, b = F.col("a"), F.col("b")
-    names = {side: normalize_text(F.col(f"producto_{side}")) for side in "ab"}
-    words = {
-        side: F.filter(name_words(F.col(side)), lambda word: word.rlike("[a-z]")) for side in "ab"
+    names = {f"name_{side}": normalize_text(F.col(f"producto_{side}")) for side in "ab"}
+    words_a, words_b = (
+        F.filter(name_words(F.col(name)), lambda word: ~word.rlike(SIZE_WORDS)) for name in names
+    )
+    differing = {
+        "only_a": F.array_except("words_a", "words_b"),
+        "only_b": F.array_except("words_b", "words_a"),
     }
+    only_a, only_b, odd_a, odd_b = map(F.col, ("only_a", "only_b", "odd_a", "odd_b"))
     compared = (
         with_costly_columns(pairs, names)
-        .withColumns({"same_size": _size(a) == _size(b), **words})
-        .transform(with_costly_columns, {"a": F.array_except(a, b), "b": F.array_except(b, a)})
-        .withColumns({"a": _unmatched(a, b), "b": _unmatched(b, a)})
+        .withColumns({"words_a": words_a, "words_b": words_b})
+        .transform(with_costly_columns, differing)
+        .withColumns({"odd_a": _unmatched(only_a, only_b), "odd_b": _unmatched(only_b, only_a)})
     )
-
-    def longest(side: Column) -> Column:
-        return F.least(F.coalesce(F.array_max(F.transform(side, F.length)), F.lit(0)), F.lit(9))
-
     summary = F.array(
-        F.format_string("same size: %s", "same_size"),
-        F.format_string("odd words: %d", F.size(a) + F.size(b)),
-        F.format_string("odd words on both sides: %d", F.least(F.size(a), F.size(b))),
-        F.format_string("odd letters on both sides: %d", F.least(longest(a), longest(b))),
+        F.format_string("same size: %s", _size(F.col("name_a")) == _size(F.col("name_b"))),
+        F.format_string("odd words: %d", F.size(odd_a) + F.size(odd_b)),
+        F.format_string("odd words on both sides: %d", F.least(F.size(odd_a), F.size(odd_b))),
+        F.format_string("odd letters on both sides: %d", F.least(_longest(odd_a), _longest(odd_b))),
     )
-    return compared.select(*pairs.columns, F.concat(summary, a, b).alias("evidence"))
+    return compared.select(*pairs.columns, F.concat(summary, odd_a, odd_b).alias("evidence"))
 
 
 def _fit(examples: DataFrame) -> PipelineModel:
