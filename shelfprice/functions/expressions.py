@@ -2,10 +2,14 @@
 
 import sys
 from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -16,6 +20,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's UDF helpers along with the tasks, so executors need not install them."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+def in_python(helper: Callable[[Any], Any], result: DataType, values: Column) -> Column:
+    """Apply a Python helper to each value, exchanging Arrow batches with the JVM.
+
+    The helper's module travels with the tasks, so executors need not have the package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[helper.__module__])
+    arrow_type = to_arrow_type(result)
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.array([helper(value) for value in batch.to_pylist()], arrow_type)
+
+    return F.arrow_udf(apply, result)(values)

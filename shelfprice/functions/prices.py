@@ -24,10 +24,11 @@ def parse_price(text: Column) -> Column:
     unless the amount looks like grouped thousands. Null if that leaves no valid number.
     """
     amount = F.regexp_replace(text, "[^0-9.,]+", "")
+    dot, comma = F.lit("."), F.lit(",")
     plain = (
-        F.when(amount.rlike(_WHOLE_AMOUNT), F.translate(amount, ".,", ""))
-        .when(amount.rlike(_ENDS_IN_COMMA_GROUP), F.translate(amount, ",.", "."))
-        .otherwise(F.translate(amount, ",", ""))
+        F.when(amount.rlike(_WHOLE_AMOUNT), F.replace(F.replace(amount, dot), comma))
+        .when(amount.rlike(_ENDS_IN_COMMA_GROUP), F.replace(F.replace(amount, dot), comma, dot))
+        .otherwise(F.replace(amount, comma))
     )
     return plain.try_cast("double")
 

@@ -7,16 +7,22 @@ from shelfprice.functions.text import WORD_CHARACTER, tidy_name
 
 STANDARD_BOTTLE_ML = 750.0
 
+# All digits of a number; the look-behind keeps a match from starting in the middle of them.
+_DIGITS = "[0-9](?<![0-9]{2})[0-9]*+"
+_QUANTITY = f"({_DIGITS}(?:[.,][0-9]++)?)"
 # How shops write sizes: "6 Unidades / 750 mL" in any case, or "1,5 L" with one of these units.
-_QUANTITY = r"(?<![0-9])([0-9]++(?:[.,][0-9]++)?)"
-MULTIPACK = rf"(?iu)(?<![0-9])([0-9]++) ?Unidades ?/ ?{_QUANTITY} ?(ml|l)(?!{WORD_CHARACTER})"
-CONTAINER = rf"{_QUANTITY} ?(ml|mL|ML|l|L|litro|litros)(?!{WORD_CHARACTER})"
+MULTIPACK = f"({_DIGITS}) ?(?iu:Unidades) ?/ ?{_QUANTITY} ?((?i:ml|l))(?!{WORD_CHARACTER})"
+CONTAINER = f"{_QUANTITY} ?(ml|mL|ML|l|L|litro|litros)(?!{WORD_CHARACTER})"
 
 
-def _millilitres(name: Column, pattern: str, quantity_group: int) -> Column:
-    quantity = F.translate(F.regexp_extract(name, pattern, quantity_group), ",", ".")
-    unit = F.regexp_extract(name, pattern, quantity_group + 1)
-    return quantity.try_cast("double") * F.when(unit.ilike("ml"), 1).otherwise(1000)
+def _is_multipack(name: Column) -> Column:
+    return name.contains("/") & name.rlike(MULTIPACK)
+
+
+def _millilitres(size: Column) -> Column:
+    """The volume of one container, from a size that ends in its quantity and unit."""
+    quantity = F.replace(F.regexp_extract(size, "([0-9.,]++)[^0-9]*+$", 1), F.lit(","), F.lit("."))
+    return quantity.cast("double") * F.when(F.lower(size).endswith("ml"), 1).otherwise(1000)
 
 
 def parse_volume(name: Column) -> Column:
@@ -24,20 +30,16 @@ def parse_volume(name: Column) -> Column:
 
     Unlike in prices, a dot or comma in a volume is always a decimal mark.
     """
-    # Sizes start with a digit, so the patterns need not search the words before the first one.
-    sized = F.regexp_replace(name, "^[^0-9]++", "")
-    bottles = F.nullif(F.regexp_extract(sized, MULTIPACK, 1), F.lit("")).cast("double")
+    pack, container = F.regexp_extract(name, MULTIPACK, 0), F.regexp_extract(name, CONTAINER, 0)
+    bottles = F.regexp_extract(name, MULTIPACK, 1).cast("double")
     return (
-        F.when(sized.rlike(MULTIPACK), bottles * _millilitres(sized, MULTIPACK, 2))
-        .when(sized.rlike(CONTAINER), _millilitres(sized, CONTAINER, 1))
+        F.when(_is_multipack(name), bottles * _millilitres(pack))
+        .when(container != "", _millilitres(container))
         .otherwise(STANDARD_BOTTLE_ML)
     )
 
 
 def name_stem(name: Column) -> Column:
     """The name up to its size, which all formats of one wine share."""
-    size_start = (
-        F.when(name.rlike(MULTIPACK), F.split(name, MULTIPACK, 2))
-        .otherwise(F.split(name, CONTAINER, 2))
-    )
-    return tidy_name(size_start[0])
+    around_pack, around_container = F.split(name, MULTIPACK, 2), F.split(name, CONTAINER, 2)
+    return tidy_name(F.when(_is_multipack(name), around_pack).otherwise(around_container)[0])

@@ -5,14 +5,10 @@
 
 from xml.etree import ElementTree
 
-import pyarrow as pa
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from shelfprice.functions.expressions import ship_with_tasks
-
-ship_with_tasks(__name__)
+from shelfprice.functions.expressions import in_python
 
 _ROWS = ArrayType(MapType(StringType(), StringType()))
 
@@ -29,10 +25,9 @@ def _rows(body: str | None) -> list[dict] | None:
         return None
 
 
-@F.arrow_udf(_ROWS)
-def xml_rows(bodies: pa.Array) -> pa.Array:
+def xml_rows(body: Column) -> Column:
     """One map per child of the root, of its attributes and child elements; null if malformed.
 
     Namespaces are dropped, texts are trimmed, and of repeated names the last element wins.
     """
-    return pa.array([_rows(body) for body in bodies.to_pylist()], to_arrow_type(_ROWS))
+    return in_python(_rows, _ROWS, body)

@@ -13,10 +13,15 @@ from shelfprice.functions.text import name_words
 from shelfprice.learning.validation import Trained, cross_fit, with_prior
 from shelfprice.scaling.quantiles import exact_median
 
+# Bounds the model, which every task receives, at about a million coefficients.
+MOST_HASH_BITS = 20
+
 
 def _fit(examples: DataFrame) -> PipelineModel:
+    # Brands and lines carry the price, and there are more of them the more products there are.
+    buckets = 2 ** min(examples.count().bit_length() + 2, MOST_HASH_BITS)
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=2**18, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
         LinearRegression(weightCol="weight", regParam=0.05, solver="l-bfgs", maxIter=15),
     ]
     typical = [math.log(SEGMENT_CEILINGS[segment]) for segment in ("económico", "medio")]

@@ -57,7 +57,8 @@ def predict_offers(daily: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=0.001, maxIter=15),
     ]
-    training = with_prior(examples.where(is_past), [0.0, 1.0], **dict.fromkeys(features, F.lit(0.0)))
+    blanks = dict.fromkeys(features, F.lit(0.0))
+    training = with_prior(examples.where(is_past), [0.0, 1.0], **blanks)
     scored = Pipeline(stages=stages).fit(training).transform(examples.where(~is_past))
     probability = vector_to_array(F.col("probability"))[1].alias("offer_probability")
     return scored.select(*ITEM_DAY, "on_offer", probability)

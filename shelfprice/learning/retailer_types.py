@@ -22,7 +22,7 @@ def _assign(profiles: DataFrame, centres: list[tuple]) -> DataFrame:
     """Add the ``cluster_no`` of the nearest centre and the squared ``distance`` to it."""
     choices = [
         F.struct(
-            sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre)).alias("distance"),
+            sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre)).alias("distance"),
             F.lit(number).alias("cluster_no"),
         )
         for number, centre in enumerate(centres, 1)
@@ -32,7 +32,7 @@ def _assign(profiles: DataFrame, centres: list[tuple]) -> DataFrame:
 
 
 def _centres(profiles: DataFrame, count: int, seed: int) -> list[tuple]:
-    """``count`` centres that each attract a profile, or the distinct profiles if there are fewer."""
+    """``count`` centres that each attract a profile, or else all the distinct profiles."""
     few = profiles.select(*SHARES).distinct().take(count + 1)
     if len(few) <= count:
         return [tuple(profile) for profile in few] or [(0.0,) * len(SHARES)]

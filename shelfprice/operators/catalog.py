@@ -22,7 +22,7 @@ def enabled_retailers(catalog: DataFrame) -> DataFrame:
 
 def enabled_sources(catalog: DataFrame) -> DataFrame:
     """One row per listing page of an enabled entry. Repeated names and URLs all stay."""
-    pages = catalog.where(is_enabled()).select("catalog_pos", "retailer", F.posexplode("categories"))
+    pages = catalog.where(is_enabled()).select("*", F.posexplode("categories"))
     return pages.select(
         "catalog_pos",
         (F.col("pos") + 1).alias("category_pos"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.errors import require_columns
 from shelfprice.functions.coercion import to_day, to_number
-from shelfprice.functions.prices import price_segment, unit_price
+from shelfprice.functions.prices import parse_price, price_segment, unit_price
 from shelfprice.functions.text import normalize_text, tidy_name
 from shelfprice.functions.volumes import parse_volume
 from shelfprice.scaling.joins import salted_join
@@ -97,19 +97,42 @@ def rejected_listings(raw: DataFrame) -> DataFrame:
     A duplicate names the row that was kept in its place in ``kept_row_seq``.
     """
     typed = with_prices_and_keys(raw.withColumn("original", F.struct(*raw.columns)))
-    judged = materialize(
-        typed.select("original", defect().alias("reason"), F.struct(*LISTING_KEY).alias("listing"))
-    )
+    # As a struct, the key also joins where the retailer is null. Its hash makes it sort quickly.
+    key = {"listing_hash": F.xxhash64(*LISTING_KEY), "listing": F.struct(*LISTING_KEY)}
+    reason = defect().alias("reason")
+    judged = materialize(typed.withColumns(key).select("original.*", reason, *key))
     usable = judged.where(F.col("reason").isNull())
-    survivors = usable.groupBy("listing").agg(F.min("original.row_seq").alias("kept_row_seq"))
+    survivors = usable.groupBy(*key).agg(F.min("row_seq").alias("kept_row_seq"))
     duplicates = (
-        salted_join(usable, survivors, ["listing"])
-        .where(F.col("original.row_seq") != F.col("kept_row_seq"))
+        salted_join(usable, survivors, list(key))
+        .where(F.col("row_seq") != F.col("kept_row_seq"))
         .withColumn("reason", F.lit("duplicate"))
     )
     defective = judged.where(F.col("reason").isNotNull())
     rejected = duplicates.unionByName(defective, allowMissingColumns=True)
-    return rejected.select("original.*", "reason", "kept_row_seq")
+    return rejected.select(*raw.columns, "reason", "kept_row_seq")
+
+
+def recoverable_listings(raw: DataFrame) -> DataFrame:
+    """Rows that cleaning drops for an unreadable price or volume, but the page rules can read.
+
+    Feeds deliver prices such as ``₡5.990``, and leave out volumes that the name states.
+    """
+    stated = {"stated_price": final_price(), "stated_ml": to_number(F.col(VOLUME))}
+    unreadable = with_costly_columns(raw.where(F.col("producto").isNotNull()), stated).where(
+        "stated_price IS NULL OR stated_ml IS NULL"
+    )
+    amounts = [parse_price(F.col(name)) for name in (OFFER_PRICE, LIST_PRICE)]
+    repairs = [F.when(F.col(f"stated_{name}").isNull(), name) for name in ("price", "ml")]
+    repaired = with_costly_columns(
+        unreadable,
+        {
+            "repaired": F.concat_ws(",", *repairs),
+            FINAL_PRICE: F.coalesce("stated_price", *amounts),
+            VOLUME: F.coalesce("stated_ml", parse_volume(tidy_name(F.col("producto")))),
+        },
+    ).select("row_seq", "retailer", "producto", "repaired", FINAL_PRICE, VOLUME)
+    return with_unit_price(repaired).where(F.col(SEGMENT).isNotNull())
 
 
 def checked_volumes(raw: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def combine_health(records: DataFrame) -> DataFrame:
         .groupBy("url", F.coalesce(success, "last_success"))
         .agg(
             *(F.sum(name).alias(name) for name in ("captures", "failures", "current_streak")),
-            *(F.max(name).alias(name) for name in ("longest_streak", "last_ok_day", "last_attempt")),
+            F.max("longest_streak").alias("longest_streak"),
+            F.max("last_ok_day").alias("last_ok_day"),
+            F.max(attempt).alias("last_attempt"),
         )
     )
     return stretches.groupBy("url").agg(

@@ -27,7 +27,7 @@ def _quantiles(column: str, fractions: float | list[float]) -> Column:
 
 
 def quality_metrics(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The nine quality metrics in one pass over each table; median and distinct counts estimated."""
+    """The quality metrics in one pass over each table, estimating median and distinct counts."""
     estimates = [
         F.hll_sketch_estimate(_distinct_sketch("retailer")).alias("retailers"),
         F.hll_sketch_estimate(_distinct_sketch("categoria")).alias("categorias"),
@@ -78,7 +78,8 @@ def frequent_products(raw: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy("product")
         .agg(F.count("*").alias("listings"))
     )
-    totals = counts.agg(F.sum("listings").alias("total"), F.collect_list(F.struct("*")).alias("all"))
+    all_counts = F.collect_list(F.struct("product", "listings"))
+    totals = counts.agg(F.sum("listings").alias("total"), all_counts.alias("all"))
     return (
         totals.select("total", F.inline("all"))
         .where(F.col("product").isNotNull() & (F.col("listings") * one_in >= F.col("total")))

@@ -1,6 +1,6 @@
 """Price levels that have to be found by iteration."""
 
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +98,18 @@ def clipped_category_means(daily: DataFrame, deviations: float = 3.0) -> DataFra
 
     final = iterate(start, clip, until=lambda state: state.where("NOT settled").isEmpty())
     removed = (F.col("total") - F.col("kept")).alias("removed")
-    return final.select("category", "kept", removed, "rounds", F.exp("mean").alias("typical_unit_price"))
+    typical = F.exp("mean").alias("typical_unit_price")
+    return final.select("category", "kept", removed, "rounds", typical)
+
+
+def _chebyshev_schedule(least_progress: float) -> Iterator[tuple[float, float]]:
+    """The momentum and step size, pass by pass, that speed a linear iteration up the most."""
+    centre, radius = (1 + least_progress) / 2, (1 - least_progress) / 2
+    ratio = radius / centre
+    yield 0.0, 1 / centre
+    while True:
+        previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
+        yield ratio * previous, 2 * ratio / radius
 
 
 def retailer_price_levels(
@@ -117,11 +128,8 @@ def retailer_price_levels(
     shared = materialize(by_product.join(items, contested))
     by_retailer = HotKeys(shared, ["retailer"])
 
-    # A plain refit removes at least this share of the error. That bounds the remaining error by
-    # the last correction, and fixes the best constants of Polyak's heavy-ball method.
-    progress = shrinkage / (1 + shrinkage)
-    step_size = 4 / (1 + math.sqrt(progress)) ** 2
-    momentum = ((1 - math.sqrt(progress)) / (1 + math.sqrt(progress))) ** 2
+    # A plain refit removes at least this share of the error, so the last correction bounds it.
+    schedule = _chebyshev_schedule(least_progress=shrinkage / (1 + shrinkage))
     effect, velocity, correction = F.col("effect"), F.col("velocity"), F.col("correction")
 
     def with_correction(state: DataFrame) -> DataFrame:
@@ -137,6 +145,7 @@ def retailer_price_levels(
         return refitted.withColumn("correction", pull / (1 + shrinkage)).drop("residual")
 
     def advance(state: DataFrame) -> DataFrame:
+        momentum, step_size = next(schedule)
         moving = state.withColumn("velocity", momentum * velocity + step_size * correction)
         return with_correction(moving.withColumn("effect", effect + velocity))
 

@@ -6,9 +6,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfprice.errors import InputError
 from shelfprice.functions.coercion import to_day, to_number
 from shelfprice.functions.xml_text import xml_rows
 from shelfprice.operators.pages import was_answered
+from shelfprice.sources.storage import materialize
 
 # The service's codes for the dollar's buying and selling rates, consumer prices and activity.
 USD_BUY, USD_SELL, CONSUMER_PRICES, ECONOMIC_ACTIVITY = 317, 318, 9001, 9002
@@ -65,6 +67,25 @@ def xml_fields(parsed: DataFrame) -> DataFrame:
     return fields.select("response_id", "row_pos", "field_name", "codigo_indicador", "field_text")
 
 
+def xml_table(indicators: DataFrame, parsed: DataFrame, most_fields: int = 500) -> DataFrame:
+    """The XML rows of the listed indicators, with a text column for every field any of them has.
+
+    Column names ignore case, so a field whose name is already taken gets underscores appended.
+    """
+    rows = materialize(_xml_rows(parsed).join(indicators, "codigo_indicador"))
+    found = rows.select(F.explode(F.map_keys("fields"))).distinct().take(most_fields + 1)
+    if len(found) > most_fields:
+        raise InputError(f"The responses have over {most_fields} field names; use xml_fields")
+
+    columns = {name: F.col(name) for name in ("response_id", "row_pos", *indicators.columns)}
+    for (field,) in sorted(found, key=lambda row: row[0].swapcase()):
+        name = field
+        while name.lower() in map(str.lower, columns):
+            name += "_"
+        columns[name] = F.col("fields")[field]
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def indicator_series(
     indicators: DataFrame,
     parsed: DataFrame,
@@ -126,6 +147,27 @@ def current_values(revisions: DataFrame) -> DataFrame:
     )
 
 
+def indicator_coverage(
+    indicators: DataFrame, parsed: DataFrame, values: DataFrame, as_of: date
+) -> DataFrame:
+    """Per listed indicator: its responses and failures, the days it has, and how stale it is."""
+    requests = parsed.groupBy("codigo_indicador").agg(
+        F.count("*").alias("responses"), F.count("problem").alias("failed_responses")
+    )
+    days = values.groupBy("codigo_indicador").agg(
+        F.count("*").alias("days"),
+        F.count_if("revised").alias("revised_days"),
+        F.min("fecha").alias("first_day"),
+        F.max("fecha").alias("last_day"),
+    )
+    return (
+        indicators.join(requests, "codigo_indicador", "left")
+        .join(days, "codigo_indicador", "left")
+        .fillna(0, ["responses", "failed_responses", "days", "revised_days"])
+        .withColumn("days_stale", F.datediff(F.lit(as_of), "last_day"))
+    )
+
+
 def fill_calendar(values: DataFrame, through: date) -> DataFrame:
     """A value for each day from an indicator's first to ``through``: the last one published.
 

@@ -7,7 +7,7 @@ from shelfprice.functions.calendar import month_start
 from shelfprice.functions.prices import cents
 from shelfprice.functions.text import tidy_name
 from shelfprice.functions.volumes import STANDARD_BOTTLE_ML, name_stem
-from shelfprice.operators.history import ITEM_DAY
+from shelfprice.operators.history import ITEM, ITEM_DAY
 from shelfprice.scaling.joins import salted_join
 from shelfprice.scaling.quantiles import exact_median, exact_quantiles
 from shelfprice.scaling.rows import top_per_key
@@ -88,6 +88,26 @@ def retailer_price_position(daily: DataFrame) -> DataFrame:
     )
 
 
+def basket_costs(daily: DataFrame, size: int = 20) -> DataFrame:
+    """What each retailer charges for its part of a basket of the most widely sold products.
+
+    ``market_cost`` prices the same products at the median of all retailers' latest unit prices.
+    """
+    latest = daily.groupBy(*ITEM).agg(F.max_by("unit_price", "price_day").alias("unit_price"))
+    latest = materialize(latest)
+    reach = latest.groupBy("product").count()
+    basket = reach.orderBy(F.desc("count"), "product").limit(size).select("product")
+    stocked = latest.join(F.broadcast(basket), "product")
+    medians = exact_median(stocked, ["product"], "unit_price", "median")
+    costs = stocked.join(F.broadcast(medians), "product").groupBy("retailer")
+    return costs.agg(
+        F.count("*").alias("products"),
+        F.sum("unit_price").alias("cost"),
+        F.sum("median").alias("market_cost"),
+        (100 * F.sum("unit_price") / F.sum("median")).alias("cost_index"),
+    )
+
+
 def pack_size_savings(daily: DataFrame) -> DataFrame:
     """Per retailer and format, its unit price against the standard bottle of the same wine."""
     shelf = ["retailer", "price_day", "stem"]
@@ -99,9 +119,11 @@ def pack_size_savings(daily: DataFrame) -> DataFrame:
     bottles = formats.where(is_standard).groupBy(shelf).agg(F.min("unit_price").alias("bottle"))
     ratio = (F.col("unit_price") / F.col("bottle")).alias("ratio")
     keys = ["retailer", "ml"]
-    ratios = materialize(salted_join(formats.where(~is_standard), bottles, shelf).select(*keys, ratio))
+    compared = salted_join(formats.where(~is_standard), bottles, shelf)
+    ratios = materialize(compared.select(*keys, ratio))
 
     counts = ratios.groupBy(keys).agg(
         F.count("*").alias("comparisons"), F.count_if(F.col("ratio") < 1).alias("cheaper")
     )
-    return counts.join(exact_median(ratios, keys, "ratio", "median_ratio").drop("observations"), keys)
+    medians = exact_median(ratios, keys, "ratio", "median_ratio")
+    return counts.join(medians.drop("observations"), keys)

@@ -86,7 +86,9 @@ def source_yield_drops(
     """Each source's daily yield, flagged where it is under half the median of the days before."""
     # One row per URL and day, so the median sees at most ``baseline_days`` values.
     days_before = (
-        Window.partitionBy("url").orderBy(F.unix_date("captured_on")).rangeBetween(-baseline_days, -1)
+        Window.partitionBy("url")
+        .orderBy(F.unix_date("captured_on"))
+        .rangeBetween(-baseline_days, -1)
     )
     recent, count = F.col("recent"), F.size("recent")
     middles = [F.get(recent, F.floor(index / 2).cast("int")) for index in (count - 1, count)]

@@ -48,9 +48,8 @@ def page_texts(captures: DataFrame) -> DataFrame:
 def jsonld_blocks(captures: DataFrame) -> DataFrame:
     """Every embedded JSON-LD script, and whether it is valid JSON."""
     blocks = _items_per_capture(captures, markup.jsonld_bodies(F.col("html")), "block_pos")
-    return blocks.withColumnRenamed("item", "body").withColumn(
-        "is_valid", jsonld.is_valid_json("body")
-    )
+    is_valid = jsonld.is_valid_json(F.col("body"))
+    return blocks.withColumnRenamed("item", "body").withColumn("is_valid", is_valid)
 
 
 def jsonld_products(captures: DataFrame) -> DataFrame:

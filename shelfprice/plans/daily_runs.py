@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ class DailyRuns:
     """Raw and clean listings partitioned by day, with a ledger of the days that are finished.
 
     A day is entered in the ledger before and after it is written, so one that was interrupted,
-    even during a rerun, counts as outstanding.
+    even during a rerun, counts as outstanding. So does one for which captures were stored late.
     """
 
     def __init__(
@@ -40,13 +40,13 @@ class DailyRuns:
         self._captures = captures
         self._outputs = outputs
         self._rendered_sites = rendered_sites
-        self._capture_days = materialize(captures.select("captured_on").distinct())
+        self._capture_days = materialize(captures.groupBy("captured_on").count())
+        self._finished = {day: f"finished-{rows}" for day, rows in self._capture_days.collect()}
 
     def outstanding_days(self) -> list[date]:
         """The capture days that are not finished, oldest first."""
         states = dict(entry[1:] for entry in self._ledger())
-        days = sorted(row.captured_on for row in self._capture_days.collect())
-        return [day for day in days if states.get(day.isoformat()) != "finished"]
+        return sorted(day for day, state in self._finished.items() if states.get(str(day)) != state)
 
     def resume(self, most_days: int | None = None) -> list[date]:
         """Run the outstanding days, or the oldest ``most_days`` of them; returns those days."""
@@ -57,20 +57,21 @@ class DailyRuns:
 
     def run(self, days: Sequence[date]) -> None:
         """Extract and clean these days in one pass, replacing what was stored for them."""
-        self._record(days, "started")
+        self._record(dict.fromkeys(days, "started"))
         captures = self._captures.where(F.col("captured_on").isin(*days))
         raw = extract_listings(self._catalog, captures, self._rendered_sites)
         stored = self._outputs.replace_days(RAW_TABLE, raw, _DAY, days)
         clean = clean_listings(stored.where(F.col(_DAY).isin(*days)), EXTRACTION_ORDER, [_DAY])
         self._outputs.replace_days(CLEAN_TABLE, clean, _DAY, days)
-        self._record(days, "finished")
+        self._record({day: self._finished.get(day, "finished-0") for day in days})
         log.info("Finished %d capture days, up to %s", len(days), max(days))
 
     def report(self) -> DataFrame:
         """Per capture day, what the stored tables hold for it."""
         day = F.col(_DAY).alias("captured_on")
         raw = self._outputs.read(RAW_TABLE, f"producto string, {_DAY} date")
-        clean = self._outputs.read(CLEAN_TABLE, f"retailer string, {UNIT_PRICE} double, {_DAY} date")
+        clean_columns = f"retailer string, {UNIT_PRICE} double, {_DAY} date"
+        clean = self._outputs.read(CLEAN_TABLE, clean_columns)
         extracted = raw.groupBy(day).agg(F.count("*").alias("raw_rows"))
         cleaned = clean.groupBy(day).agg(
             F.count("*").alias("clean_rows"),
@@ -78,7 +79,8 @@ class DailyRuns:
             mean_price(UNIT_PRICE).alias("mean_unit_price"),
         )
         return (
-            self._capture_days.join(extracted, "captured_on", "left")
+            self._capture_days.select("captured_on")
+            .join(extracted, "captured_on", "left")
             .join(cleaned, "captured_on", "left")
             .fillna(0, ["raw_rows", "clean_rows", "retailers"])
         )
@@ -88,9 +90,9 @@ class DailyRuns:
         paths = matching_paths(self._outputs.spark, f"{self._outputs.path(LEDGER)}/*")
         return [path.rpartition("/")[2].split("_") for path in paths]
 
-    def _record(self, days: Sequence[date], state: str) -> None:
-        for number, day in enumerate(days, len(self._ledger())):
-            entry = f"{number:09d}_{day.isoformat()}_{state}"
+    def _record(self, states: Mapping[date, str]) -> None:
+        for number, (day, state) in enumerate(states.items(), len(self._ledger())):
+            entry = f"{number:09d}_{day}_{state}"
             create_marker(self._outputs.spark, f"{self._outputs.path(LEDGER)}/{entry}")
 
 

@@ -68,9 +68,10 @@ def upsert_current_prices(
     """Keep a table of the latest known price of each product at each retailer."""
     outputs = Outputs(spark, out_dir)
     table = KeyedTable(outputs, "current_prices", CURRENT_PRICES_SCHEMA, history.ITEM)
-    for label, raw in split_loads(Inputs(spark, data_dir).raw(), "loaded_at", loads):
-        if not table.has(label):
-            table.merge(label, materialize(history.latest_prices(raw)), history.combine_latest)
+    for load in split_loads(Inputs(spark, data_dir).raw(), "loaded_at", loads):
+        if not table.has(load.label):
+            latest = materialize(history.latest_prices(load.rows))
+            table.merge(load.label, latest, history.combine_latest)
     return table.read()
 
 
@@ -80,6 +81,6 @@ def price_history_intervals(
     """Keep the price history as validity intervals, which later and late rows close or split."""
     outputs = Outputs(spark, out_dir)
     view = ItemView(outputs, "price_intervals", INTERVALS_SCHEMA, history.price_intervals)
-    for label, raw in split_loads(Inputs(spark, data_dir).raw(), "loaded_at", loads):
-        view.update(label, history.price_observations(raw, "row_seq"))
+    for load in split_loads(Inputs(spark, data_dir).raw(), "loaded_at", loads):
+        view.update(load.label, history.price_observations(load.rows, "row_seq"))
     return view.read()

@@ -32,7 +32,8 @@ def load_indicator_series(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     parsed = materialize(inputs.responses())
     outputs.write("failed_responses", indicators.failed_responses(parsed))
-    series = indicators.indicator_series(inputs.table("indicator_catalog"), parsed, start, end, codes)
+    listed = inputs.table("indicator_catalog")
+    series = indicators.indicator_series(listed, parsed, start, end, codes)
     return outputs.write("indicator_series", series.drop("fetched_at"))
 
 
@@ -41,6 +42,20 @@ def indicator_xml_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.xml_fields(Inputs(spark, data_dir).responses())
 
 
+def indicator_xml_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine the responses of all listed indicators in one table, aligned by field name."""
+    inputs = Inputs(spark, data_dir)
+    return indicators.xml_table(inputs.table("indicator_catalog"), inputs.responses())
+
+
+def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which indicators fail to load, get revised or have gone stale."""
+    inputs = Inputs(spark, data_dir)
+    parsed = materialize(inputs.responses().drop("xml_body"))
+    values, as_of = inputs.indicator_values(parsed), indicators.parse_day(STUDY_END)
+    return indicators.indicator_coverage(inputs.table("indicator_catalog"), parsed, values, as_of)
+
+
 def upsert_indicator_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
@@ -48,12 +63,12 @@ def upsert_indicator_values(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     listed = inputs.table("indicator_catalog")
     table = KeyedTable(outputs, "indicator_values", REVISIONS_SCHEMA, indicators.VALUE_KEY)
-    for label, responses in split_loads(inputs.table("indicator_responses"), "response_id", loads):
-        if not table.has(label):
-            parsed = indicators.parse_responses(responses)
+    for load in split_loads(inputs.table("indicator_responses"), "response_id", loads):
+        if not table.has(load.label):
+            parsed = indicators.parse_responses(load.rows)
             series = indicators.indicator_series(listed, parsed, end=STUDY_END)
             revisions = materialize(indicators.summarize_revisions(series))
-            table.merge(label, revisions, indicators.combine_revisions)
+            table.merge(load.label, revisions, indicators.combine_revisions)
     return indicators.current_values(table.read())
 
 

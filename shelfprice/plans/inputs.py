@@ -44,8 +44,8 @@ class Inputs:
         """The indicator responses, parsed."""
         return indicators.parse_responses(self.table("indicator_responses"))
 
-    def indicator_values(self) -> DataFrame:
-        """The current value of each indicator on each day of the study."""
-        listed = self.table("indicator_catalog")
-        series = indicators.indicator_series(listed, self.responses(), end=STUDY_END)
+    def indicator_values(self, parsed: DataFrame | None = None) -> DataFrame:
+        """Each indicator's current value on each day of the study; reuses ``parsed`` responses."""
+        parsed = self.responses() if parsed is None else parsed
+        series = indicators.indicator_series(self.table("indicator_catalog"), parsed, end=STUDY_END)
         return indicators.current_values(indicators.summarize_revisions(series))

@@ -43,6 +43,11 @@ def rejected_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select("row_seq", "reason", "kept_row_seq")
 
 
+def recoverable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List dropped rows whose price or volume could be read after all, with the repaired values."""
+    return cleaning.recoverable_listings(Inputs(spark, data_dir).raw())
+
+
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the clean listings as CSV; returns what a reader of the files gets."""
     clean, outputs = Inputs(spark, data_dir).clean(), Outputs(spark, out_dir)

@@ -42,6 +42,11 @@ def retailer_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitting.retailer_price_levels(Inputs(spark, data_dir).daily())
 
 
+def basket_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price a basket of the twenty most widely sold products at every retailer."""
+    return market.basket_costs(Inputs(spark, data_dir).daily())
+
+
 def pack_size_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether other formats are cheaper per 750 ml than the standard bottle."""
     return market.pack_size_savings(Inputs(spark, data_dir).daily())

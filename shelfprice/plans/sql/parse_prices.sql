@@ -1,20 +1,3 @@
-WITH amounts AS (
-    SELECT
-        row_seq,
-        regexp_replace(precio_lista_crc, '[^0-9.,]', '', 'g') AS amount,
-        regexp_replace(amount, '[0-9]', '', 'g') AS marks,
-        length(regexp_extract(amount, '[0-9]*$')) AS last_digits,
-        CASE
-            WHEN contains(marks, '.') AND contains(marks, ',') THEN right(marks, 1)
-            WHEN last_digits != 3 AND NOT contains(marks, '..') THEN right(marks, 1)
-        END AS decimal_mark
-    FROM raw_listings
-)
-SELECT
-    row_seq,
-    try_cast(CASE decimal_mark
-        WHEN '.' THEN replace(amount, ',', '')
-        WHEN ',' THEN replace(replace(amount, '.', ''), ',', '.')
-        ELSE replace(replace(amount, '.', ''), ',', '')
-    END AS DOUBLE) AS price
-FROM amounts
+SELECT row_seq, price
+FROM raw_listings
+LEFT JOIN price_texts ON text = precio_lista_crc

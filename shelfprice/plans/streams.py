@@ -67,6 +67,7 @@ def stream_usd_listings(
 ) -> DataFrame:
     """Price arriving listings in dollars at the newest rate known when they were loaded."""
     inputs = Inputs(spark, data_dir)
-    job = listings.UsdListings(Outputs(spark, out_dir), inputs.table("indicator_catalog"), STUDY_END)
+    listed = inputs.table("indicator_catalog")
+    job = listings.UsdListings(Outputs(spark, out_dir), listed, STUDY_END)
     responses = inputs.table("indicator_responses")
     return job.backfill({"raw_listings": inputs.raw(), "indicator_responses": responses})

@@ -29,15 +29,14 @@ class HotKeys:
         load = F.count("*") if work is None else work
         hottest = (
             table.groupBy(F.xxhash64(*keys).alias("_key"))
-            .agg(F.ceil(load / rows_per_task).alias("tasks"))
-            .where("tasks > 1")
-            .orderBy(F.desc("tasks"))
+            .agg(F.least(F.ceil(load / rows_per_task), F.lit(most_salts)).alias("_salts"))
+            .where("_salts > 1")
+            .orderBy(F.desc("_salts"))
             .limit(MOST_HOT_KEYS)
-            .collect()
+            .toArrow()
         )
-        salts = [(key, min(tasks, most_salts)) for key, tasks in hottest]
         self._keys = list(keys)
-        self._salts = spark.createDataFrame(salts, "_key bigint, _salts int") if salts else None
+        self._salts = spark.createDataFrame(hottest) if hottest.num_rows else None
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join on the keys, copying a hot key's lookup rows to each salt."""

@@ -24,6 +24,8 @@ _COUNTED_MEMBERS = 100_000
 _SIGNATURE_WIDTHS = {24: 4, 100: 2}
 # The similarity that MinHash bands assume for unrelated sets.
 _BACKGROUND_SIMILARITY = 0.4
+# Spark's size estimates ignore the length of arrays, and could have it broadcast a huge table.
+_NO_BROADCAST = "merge"
 
 
 def reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
@@ -41,6 +43,13 @@ def _suffixed(table: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return table.toDF(*(name if name in shared else name + suffix for name in table.columns))
 
 
+def _stored_as_hashes(sets: DataFrame) -> DataFrame:
+    """The non-empty sets with their ``size``, and with 64-bit hashes in place of the members."""
+    hashes = F.transform("members", lambda member: F.xxhash64(member)).alias("members")
+    stored = materialize(sets.select("id", hashes))
+    return stored.withColumn("size", F.size("members")).where("size > 0")
+
+
 def _candidates(signed: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets of compatible ``size`` that share a ``signature``, the smaller set as ``_a``.
 
@@ -53,12 +62,13 @@ def _candidates(signed: DataFrame, threshold: Fraction) -> DataFrame:
     larger = _suffixed(signed.drop("as_smaller"), "_b", "signature")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
-    return crowded.join(larger, smaller).where(in_order & reaches(size_a, size_b, threshold))
+    meetings = crowded.join(larger, smaller.hint(_NO_BROADCAST))
+    return meetings.where(in_order & reaches(size_a, size_b, threshold))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidate pairs that are similar, with their ``shared`` count and ``similarity``."""
-    members = sets.select("id", "members")
+    members = sets.select("id", "members").hint(_NO_BROADCAST)
     shared = F.col("shared")
     union = F.size("members_a") + F.size("members_b") - shared
     return (
@@ -73,14 +83,12 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's ``size`` and the hashes of its members in ``ordered``, rarest first."""
-    members = sets.select("id", F.explode("members")).select("id", F.xxhash64("col").alias("hash"))
-    common = members.groupBy("hash").count().orderBy(F.desc("count"), "hash").limit(_COUNTED_MEMBERS)
-    ranked = members.join(F.broadcast(common), "hash", "left").groupBy("id")
-    return ranked.agg(
-        F.count("*").alias("size"),
-        F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("ordered"),
-    )
+    """Each set with its members in ``ordered``, rarest first."""
+    members = sets.select("id", "size", F.explode("members").alias("member"))
+    common = members.groupBy("member").count().orderBy(F.desc("count"), "member")
+    counted = members.join(F.broadcast(common.limit(_COUNTED_MEMBERS)), "member", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("count", "member")))["member"]
+    return counted.groupBy("id", "size").agg(ordered.alias("ordered"))
 
 
 def _signature_width(smaller_size: Column, threshold: Fraction) -> Column:
@@ -96,7 +104,7 @@ def similar_small_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     A signature is a combination of several of a set's rarest members. One common member, such as
     a big brand among the words of names, therefore does not make its sets meet each other.
     """
-    sets = materialize(sets)
+    sets = _stored_as_hashes(sets)
     size, width, position = F.col("size"), F.col("width"), F.col("position")
     with_any, with_larger = _least_overlaps(size, threshold)
     partner_sizes = F.sequence(with_any, size)
@@ -140,7 +148,11 @@ def overlapping_large_sets(memberships: DataFrame, threshold: Fraction) -> DataF
         .where((rest >= with_any) & (F.col("sets") > 1))
     )
     signed = salted_join(ranked, prefixes, ["id", "sets"]).select(
-        "id", size, rest, F.col("member").alias("signature"), (rest >= with_larger).alias("as_smaller")
+        "id",
+        size,
+        rest,
+        F.col("member").alias("signature"),
+        (rest >= with_larger).alias("as_smaller"),
     )
 
     most_shared = F.least("rest_a", "rest_b")
@@ -179,12 +191,13 @@ def probably_all_similar_sets(
     Every pair returned is similar. A pair right at the threshold is found with chance ``recall``,
     and a closer one more surely. Bands widen with the number of sets to keep chance meetings rare.
     """
-    sets = materialize(sets).withColumn("size", F.size("members")).where("size > 0")
+    sets = _stored_as_hashes(sets)
     band_width = math.ceil(math.log(max(sets.count(), 2), 1 / _BACKGROUND_SIMILARITY))
     missed_per_band = 1 - float(threshold) ** band_width
     bands = math.ceil(math.log(1 - recall, missed_per_band)) if missed_per_band else 1
 
-    hashes = F.transform("members", lambda member: F.xxhash64(member))
-    signature = F.explode(_minhash_bands(hashes, bands, band_width, seed)).alias("signature")
-    signed = sets.select("id", "size", signature, F.lit(True).alias("as_smaller"))
+    signatures = _minhash_bands(F.col("members"), bands, band_width, seed)
+    signed = sets.select(
+        "id", "size", F.explode(signatures).alias("signature"), F.lit(True).alias("as_smaller")
+    )
     return _verified(_candidates(signed, threshold), sets, threshold)

@@ -15,6 +15,8 @@ SETTINGS = {
     ),
     "spark.ui.enabled": "false",
 }
+# Local files are cheap to open, so even a small table is worth splitting over the cores.
+LOCAL_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def build_session(
@@ -23,6 +25,6 @@ def build_session(
     """Start a session on this machine, or, without ``local_cores``, where spark-submit points."""
     builder = SparkSession.builder.appName("shelfprice").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=settings or {}).getOrCreate()

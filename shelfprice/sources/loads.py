@@ -2,15 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 
 class Load(NamedTuple):
-    """Some rows, and a label by which a stored table remembers that it has merged them."""
+    """The rows that meet a condition, and a label by which a stored table remembers them."""
 
     label: str
+    condition: Column
     rows: DataFrame
 
 
@@ -31,6 +32,6 @@ def split_loads(archive: DataFrame, arrival: str, count: int) -> list[Load]:
     for start in range(first, last + 1, width):
         end = min(start + width - 1, last)
         bounds = [F.timestamp_micros(F.lit(edge)) if is_time else edge for edge in (start, end)]
-        rows = archive.where(F.col(arrival).between(*bounds))
-        loads.append(Load(f"{start}_to_{end}_of_{size}", rows))
+        in_range = F.col(arrival).between(*bounds)
+        loads.append(Load(f"{start}_to_{end}_of_{size}", in_range, archive.where(in_range)))
     return loads

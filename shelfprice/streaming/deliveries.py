@@ -24,22 +24,24 @@ class CsvIngest(StreamJob):
     name = "ingested_listings"
     schema = ", ".join([_RECORD_ID, *(f"{column} string" for column in RAW_COLUMNS)])
     refused_schema = f"{INPUT_SCHEMAS['listing_files']}, verdict string, missing_columns string"
+    overlong_schema = f"{_RECORD_ID}, record string"
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
         self.listings = AppendTable(outputs, self.name, self.schema)
         self.refused = AppendTable(outputs, "ingest_refused_files", self.refused_schema)
-        self.overlong = AppendTable(outputs, "ingest_overlong_records", f"{_RECORD_ID}, record string")
+        self.overlong = AppendTable(outputs, "ingest_overlong_records", self.overlong_schema)
         self._files = AppendTable(outputs, "ingested_files", "file_id bigint, digest string")
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return files.withColumn("digest", F.sha2("csv_text", 256))
+        # Files without any text have no digest to tell them apart, so each of them is reported.
+        digest = F.coalesce(F.sha2("csv_text", 256), F.col("file_id").cast("string"))
+        return files.withColumn("digest", digest)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        # Files without any text have no digest to tell them apart, so each of them is reported.
-        digest = F.coalesce("digest", F.col("file_id").cast("string")).alias("digest")
-        firsts = batch.groupBy(digest).agg(F.min("file_id").alias("file_id"))
-        files = batch.join(self._files.append_unseen(label, firsts, "digest"), "file_id", "left_semi")
+        firsts = batch.groupBy("digest").agg(F.min("file_id").alias("file_id"))
+        new = self._files.append_unseen(label, firsts, "digest")
+        files = batch.join(new, "file_id", "left_semi")
         self.refused.append(label, deliveries.refused_files(files))
         records = materialize(deliveries.parse_records(files))
         self.listings.append(label, deliveries.accepted_records(records))

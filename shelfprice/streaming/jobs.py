@@ -3,21 +3,29 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.schemas import INPUT_SCHEMAS
-from shelfprice.sources.loads import split_loads
+from shelfprice.sources.loads import Load, split_loads
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import create_marker
-
-# The column that tells when a row of each input table arrived.
-ARRIVAL_COLUMNS = {
-    "page_captures": "fetched_at",
-    "raw_listings": "loaded_at",
-    "listing_files": "received_at",
-    "indicator_responses": "fetched_at",
+from shelfprice.sources.storage import create_folder
+
+
+class ArchiveColumns(NamedTuple):
+    """The columns that identify a row of an input table and tell when it arrived."""
+
+    id: str
+    arrival: str
+
+
+ARCHIVE_COLUMNS = {
+    "page_captures": ArchiveColumns("capture_id", "fetched_at"),
+    "raw_listings": ArchiveColumns("row_seq", "loaded_at"),
+    "listing_files": ArchiveColumns("file_id", "received_at"),
+    "indicator_responses": ArchiveColumns("response_id", "fetched_at"),
 }
 
 
@@ -64,19 +72,33 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
     def backfill(self, archives: Mapping[str, DataFrame], loads: int = 3) -> DataFrame:
-        """Run archived input tables through the job, in loads of rows that arrived together."""
-        spark = self.outputs.spark
-        inboxes = {table: f"{self.name}_inbox/{table}" for table in archives}
-        schedule = [split_loads(rows, ARRIVAL_COLUMNS[table], loads) for table, rows in archives.items()]
+        """Run archived input tables through the job, in loads of rows that arrived together.
+
+        A repeated backfill delivers only the rows that the job has not been given yet.
+        """
+        streams, schedule = [], []
+        for table, archive in archives.items():
+            inbox = self.outputs.path(self._inbox(table))
+            create_folder(self.outputs.spark, inbox)
+            streams.append(read_stream(self.outputs.spark, table, inbox))
+            schedule.append(split_loads(archive, ARCHIVE_COLUMNS[table].arrival, loads))
         for arrivals in zip_longest(*schedule):
-            for inbox, load in zip(inboxes.values(), arrivals):
-                if load and not self.outputs.has(f"{inbox}/{load.label}/_LANDED"):
-                    self.outputs.write(f"{inbox}/{load.label}", load.rows)
-                    create_marker(spark, self.outputs.path(f"{inbox}/{load.label}/_LANDED"))
-            paths = {table: self.outputs.path(f"{inbox}/*") for table, inbox in inboxes.items()}
-            self.drain(*(read_stream(spark, table, path) for table, path in paths.items()))
+            for table, load in zip(archives, arrivals):
+                if load:
+                    self._deliver(table, load)
+            self.drain(*streams)
         return self.result()
 
+    def _inbox(self, table: str) -> str:
+        return f"{self.name}_inbox/{table}"
+
+    def _deliver(self, table: str, load: Load) -> None:
+        inbox, rows = self._inbox(table), load.rows
+        delivered = self.outputs.read(inbox, INPUT_SCHEMAS[table]).where(load.condition)
+        if not delivered.isEmpty():
+            rows = rows.join(delivered, ARCHIVE_COLUMNS[table].id, "left_anti")
+        rows.write.mode("append").parquet(self.outputs.path(inbox))
+
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:

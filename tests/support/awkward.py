@@ -13,7 +13,8 @@ from random import Random
 from shelfprice.schemas import RAW_COLUMNS
 from tests.support.tables import NOON, capture, entry, write_tables
 
-RETAILERS = ["Tienda A"] * 6 + [" TIENDA\xa0 a", "Tienda B", "Tienda B", "Ñandú", "Zeta", "NA", "", None]
+RETAILERS = ["Tienda A"] * 6 + [" TIENDA\xa0 a", "Tienda B", "Tienda B", "Ñandú", "Zeta"]
+RETAILERS += ["NA", "", None]
 CATEGORIES = ["Vino tinto"] * 4 + ["VINO  TINTO", "Vino blanco", "Vino rosado", "Ofertas", "", None]
 PRODUCTS = ["Vino tinto"] * 8 + [
     "Vino Tinto Viña Alba Cumbre Malbec Reserva 750 ml",
@@ -36,7 +37,8 @@ PRODUCTS = ["Vino tinto"] * 8 + [
     None,
 ]
 PRICES = ["4000", "5000", "5000.0", " 5e3 ", "6250", "10000", "15000.01", "90000"] * 4
-PRICES += ["+.5", "4.120", "₡4.120", "1,234,56", "5d", "1_000", "NaN", "inf", "1e999", "0", "-7", None]
+PRICES += ["+.5", "4.120", "₡4.120", "1,234,56", "5d", "1_000", "NaN", "inf", "1e999"]
+PRICES += ["0", "-7", None]
 OFFERS = [None] * 10 + ["3000", "3000", "4000", "4500", "0", "99000", "N/D", ""]
 VOLUMES = ["750"] * 14 + ["750.0", "375", "1500", "4500", "187", "1.5", "0", "-750", "x", None]
 BAD_DAYS = ["2026-02-30", "21/05/2026", "2026-1-5", "2026-01-05 10:00", "2026-01-05\n", "", None]
@@ -73,10 +75,12 @@ PAGES = [
     _script([_wine("Cero", "0"), _wine("Falso", True), _wine(7, 700), _wine("", 1), _wine("-", 5)]),
     _script([_wine("Exacto", 1234.567), _wine("Grande", 1e22), _wine("Menos", -500.5)]),
     _script({"@type": ["Thing", "Product"], "isRelatedTo": _wine("Dentro", "Consultar")}),
-    _script({"name": "Lista", "offers": [[{"price": 0}], {"offers": [{"price": 1}]}, {"highPrice": 9}]}),
+    _script(
+        {"name": "Lista", "offers": [[{"price": 0}], {"offers": [{"price": 1}]}, {"highPrice": 9}]}
+    ),
     _script({"description": json.dumps(_wine("Citado", 700))}) + _script(_nested(40)),
     _script('{"name": "Antes", "offers": {"price": 1}, "name": "Después"}'),
-    _script("{'a': 1}") + _script("") + _script("[1,]") + _script("NaN") + _script("1 2") + _script(" 3 "),
+    "".join(map(_script, ["{'a': 1}", "", "[1,]", "NaN", "1 2", " 3 "])),
     _script(_wine("Comillas", 1), "ID=a TYPE='application/ld+json'")
     + _script(_wine("Sin comillas", 2), "type=application/ld+json")
     + _script(_wine("Otro tipo", 3), 'data-type="application/ld+json"')
@@ -102,10 +106,13 @@ URLS = [
     "sin-esquema",
 ]
 
+FIRST_FETCH = datetime(2025, 12, 29, 12, tzinfo=UTC)
 BROKEN_XML = [None, "", "<serie><dato>", "Servicio no disponible", "<serie/>", "<a/><b/>"]
 RICH_XML = """<?xml version="1.0" encoding="iso-8859-1"?>
 <s:serie xmlns:s="urn:s" xmlns="urn:d" origen="x">texto<!-- nota -->
-  <s:dato s:fecha="2026-01-02T00:00:00-06:00" valor="1"><valor>2</valor><valor> 501.5 </valor></s:dato>
+  <s:dato s:fecha="2026-01-02T00:00:00-06:00" valor="1">
+    <valor>2</valor><valor> 501.5 </valor>
+  </s:dato>
   <vacio/>
   <otro><fecha>2026-02-30</fecha><Valor>3</Valor><nota>año &amp; d&#237;a<b>x</b>fin</nota></otro>
   <dato fecha="2026-01-03" estado=" "><valor><![CDATA[-4]]></valor><unidad/></dato>
@@ -174,7 +181,8 @@ def _listing_files(random: Random, raw: list[dict]) -> list[dict]:
         writer = csv.writer(text, lineterminator=line_end)
         writer.writerow(columns)
         for row in random.sample(raw, 40):
-            corrected = {**row, "precio_lista_crc": random.choice([row["precio_lista_crc"], "7000"])}
+            price = random.choice([row["precio_lista_crc"], "7000"])
+            corrected = row | {"precio_lista_crc": price}
             if random.random() < 0.2:
                 corrected["fecha_extraccion"] = "2026-05-20"
             writer.writerow([corrected.get(column) for column in columns])
@@ -227,7 +235,7 @@ def _responses(random: Random) -> list[dict]:
             {
                 "response_id": response_id,
                 "codigo_indicador": code,
-                "fetched_at": datetime(2025, 12, 29, 12, tzinfo=UTC) + timedelta(7 * random.randrange(9)),
+                "fetched_at": FIRST_FETCH + timedelta(weeks=random.randrange(9)),
                 "status": 200 if number < len(fixed) else random.choice([200] * 8 + [500, None]),
                 "xml_body": fixed[number] if number < len(fixed) else series(code),
             }

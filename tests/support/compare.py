@@ -41,7 +41,9 @@ def assert_rows(table: DataFrame, expected: Iterable[dict | tuple]) -> None:
             cells = sorted(zip(is_double, row), key=lambda cell: cell[0])
             return [(value is None, value) for _, value in cells]
 
-        tuples = (tuple(row[name] for name in names) if isinstance(row, dict) else row for row in rows)
+        tuples = (
+            tuple(row[name] for name in names) if isinstance(row, dict) else row for row in rows
+        )
         return sorted(tuples, key=key)
 
     actual, expected = in_order(rows_of(table)), in_order(expected)

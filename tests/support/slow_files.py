@@ -73,7 +73,8 @@ def _fields(row: minidom.Element) -> dict[str, str | None]:
 def responses(data_dir: str) -> list[dict]:
     """Each distinct response with its ``rows``, which are None if it failed."""
     parsed = []
-    for response, *_ in grouped(table_rows(data_dir, "indicator_responses"), "response_id").values():
+    stored = table_rows(data_dir, "indicator_responses")
+    for response, *_ in grouped(stored, "response_id").values():
         body = response["xml_body"] if (response["status"] or 400) < 400 else None
         try:
             rows = list(map(_fields, _elements(minidom.parseString(body or "").documentElement)))
@@ -105,7 +106,8 @@ def series(data_dir: str) -> list[dict]:
 def indicator_values(data_dir: str) -> list[dict]:
     valued = (report for report in series(data_dir) if report["valor"] is not None)
     return [
-        reports[-1] | {"first_valor": reports[0]["valor"], "revised": len(grouped(reports, "valor")) > 1}
+        reports[-1]
+        | {"first_valor": reports[0]["valor"], "revised": len(grouped(reports, "valor")) > 1}
         for reports in grouped(valued, "codigo_indicador", "fecha").values()
     ]
 

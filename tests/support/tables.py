@@ -32,7 +32,12 @@ COLUMNS = {
         "rendered_text": _TEXT,
     },
     "raw_listings": {"row_seq": _ID, **dict.fromkeys(RAW_COLUMNS, _TEXT), "loaded_at": _MOMENT},
-    "listing_files": {"file_id": _ID, "file_path": _TEXT, "received_at": _MOMENT, "csv_text": _TEXT},
+    "listing_files": {
+        "file_id": _ID,
+        "file_path": _TEXT,
+        "received_at": _MOMENT,
+        "csv_text": _TEXT,
+    },
     "indicator_catalog": {"codigo_indicador": _ID, "indicador": _TEXT},
     "indicator_responses": {
         "response_id": _ID,

@@ -1,6 +1,7 @@
 """CSV in and out, against the standard library's reader."""
 
 import csv
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -47,18 +48,22 @@ def test_streamed_files_count_once(spark, data_dir):
 
 
 def test_corrections_are_merged_into_the_history(spark, data_dir, tmp_path):
-    newest_first = sorted(delivered_files(data_dir), key=lambda f: (f["received_at"], f["file_id"]))[::-1]
+    arrival = itemgetter("received_at", "file_id")
+    newest_first = sorted(delivered_files(data_dir), key=arrival, reverse=True)
     records = [record for file in newest_first for record in file["records"]]
     as_archive = [record | {"row_seq": n, "loaded_at": NOON} for n, record in enumerate(records)]
     key = ("retailer", "product", "price_day")
-    incoming = grouped(sql_rows(write_tables(tmp_path, raw_listings=as_archive), "daily_prices"), *key)
+    archive_dir = write_tables(tmp_path, raw_listings=as_archive)
+    incoming = grouped(sql_rows(archive_dir, "daily_prices"), *key)
     stored = grouped(sql_rows(data_dir, "daily_prices"), *key)
 
-    expected = {day: old | {"file_id": None, "merge_action": "kept"} for day, (old,) in stored.items()}
+    kept = {"file_id": None, "merge_action": "kept"}
+    expected = {day: old | kept for day, (old,) in stored.items()}
     for day, (new,) in incoming.items():
         equal = [(old["price"], old["ml"]) == (new["price"], new["ml"]) for old in stored[day]]
         action = "inserted" if not equal else "confirmed" if all(equal) else "updated"
-        expected[day] = new | {"file_id": records[new["row_seq"]]["file_id"], "merge_action": action}
+        file_id = records[new["row_seq"]]["file_id"]
+        expected[day] = new | {"file_id": file_id, "merge_action": action}
     assert len(grouped(expected.values(), "merge_action")) == 4
     assert_rows(history.merge_csv_corrections(spark, data_dir), expected.values())
 
@@ -77,7 +82,8 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
         {"id": n} | {name: "".join(random.choices(pieces, k=random.randrange(5))) for name in "ab"}
         for n in range(5000)
     ]
-    table, outputs = spark.createDataFrame(rows, "id bigint, a string, b string"), Outputs(spark, tmp_path)
+    table = spark.createDataFrame(rows, "id bigint, a string, b string")
+    outputs = Outputs(spark, tmp_path)
     outputs.write_csv("texts", table)
     assert_rows(read_csv(spark, outputs.path("texts"), table.schema), map(as_read_back, rows))
 

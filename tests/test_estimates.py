@@ -25,7 +25,8 @@ def assert_is_quantile(estimate, values, fraction):
 def test_approx_quality_report(spark, data_dir):
     (report,) = rows_of(listings.approx_quality_report(spark, data_dir))
     (exact,) = sql_rows(data_dir, "quality_metrics")
-    prices = [r[UNIT_PRICE] for r in sql_rows(data_dir, "clean_listings") if r[UNIT_PRICE] is not None]
+    clean = sql_rows(data_dir, "clean_listings")
+    prices = [row[UNIT_PRICE] for row in clean if row[UNIT_PRICE] is not None]
     assert_is_quantile(report["precio_mediana_750ml"], prices, 0.5)
     assert report == exact | {
         "retailers": near(exact["retailers"]),
@@ -47,7 +48,8 @@ def test_approx_price_quantiles(spark, data_dir):
 
 
 def test_approx_distinct_products(spark, data_dir):
-    daily = [r | {"month": r["price_day"].replace(day=1)} for r in sql_rows(data_dir, "daily_prices")]
+    daily = sql_rows(data_dir, "daily_prices")
+    daily = [row | {"month": row["price_day"].replace(day=1)} for row in daily]
     categories = grouped(daily, "category")
     months = rows_of(market.approx_distinct_products(spark, data_dir))
     assert len(months) == len(grouped(daily, "category", "month"))
@@ -75,7 +77,7 @@ def test_audit_sample_draws_five_from_every_stratum(spark, data_dir):
         size = len(strata[stratum])
         assert len(grouped(drawn, "row_seq")) == len(drawn) == min(size, 5)
         assert grouped(drawn, "row_seq").keys() <= grouped(strata[stratum], "row_seq").keys()
-        assert {(row["stratum_rows"], row["weight"]) for row in drawn} == {(size, size / len(drawn))}
+        assert grouped(drawn, "stratum_rows", "weight").keys() == {(size, size / len(drawn))}
 
 
 def test_audit_sample_is_fair_and_depends_only_on_the_seed(spark, sample_dir):

@@ -8,6 +8,7 @@ import pytest
 
 from shelfprice.errors import NoDataError
 from shelfprice.plans import extraction
+from shelfprice.schemas import LIST_PRICE, VOLUME
 from tests.support import slow_pages
 from tests.support.compare import assert_rows, grouped, rows_of
 from tests.support.slow_pages import answered_captures, scanned_pages
@@ -26,7 +27,7 @@ def numbered(data_dir, find):
 
 def test_visible_text(spark, data_dir):
     pages = answered_captures(data_dir).items()
-    expected = [(capture_id, page["text"]) for capture_id, page in pages if page["html"] is not None]
+    expected = [(key, page["text"]) for key, page in pages if page["html"] is not None]
     assert_rows(extraction.visible_text(spark, data_dir), expected)
 
 
@@ -170,7 +171,7 @@ def test_listings_of_known_pages(spark, tmp_path):
     )
     listings = extraction.extract_listings(spark, data_dir, rendered_sites=["Club.Example"])
     assert_rows(
-        listings.select("capture_id", "item_pos", "producto", "precio_lista_crc", "presentacion_ml"),
+        listings.select("capture_id", "item_pos", "producto", LIST_PRICE, VOLUME),
         [
             (1, 1, "Vino Uno 1 L", 2330, 1000),
             (1, 2, "Vinos Vino A & B", 3000, 750),
@@ -193,6 +194,7 @@ def test_a_failed_extraction_keeps_the_earlier_output(spark, tmp_path, changes,
     }
     out_dir = str(tmp_path / "out")
     earlier = extraction.extract_listings(spark, write_tables(tmp_path / "a", **tables), out_dir)
+    broken_dir = write_tables(tmp_path / "b", **tables | changes)
     with pytest.raises(NoDataError, match=message):
-        extraction.extract_listings(spark, write_tables(tmp_path / "b", **tables | changes), out_dir)
+        extraction.extract_listings(spark, broken_dir, out_dir)
     assert len(rows_of(earlier)) == 1

@@ -16,7 +16,7 @@ from shelfprice.sources.outputs import Outputs
 from shelfprice.streaming import captures, listings
 from shelfprice.streaming.jobs import read_stream
 from tests.support.compare import assert_rows, grouped, rows_of
-from tests.support.tables import NOON, capture, listing, sql_rows, table_rows
+from tests.support.tables import NOON, capture, listing, sql_rows, table_rows, write_tables
 
 
 def feed(spark, job, table, rows):
@@ -32,7 +32,8 @@ def test_a_keyed_table_replaces_deletes_and_takes_snapshots(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), "key string, n int")
 
-    table = KeyedTable(Outputs(spark, tmp_path), "t", "key string, n int", ["key"], snapshot_every=2)
+    outputs = Outputs(spark, tmp_path)
+    table = KeyedTable(outputs, "t", "key string, n int", ["key"], snapshot_every=2)
     assert_rows(table.read(), [])
     table.upsert("one", rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
     table.upsert("two", rows(("a", 6), (None, 7)), replacing=rows(("a", 0), ("b", 0)))
@@ -119,6 +120,16 @@ def test_rows_may_arrive_in_any_order(spark, awkward_dir, tmp_path, job_type, ta
     assert_rows(job.result(), sql_rows(awkward_dir, statement))
 
 
+@pytest.mark.parametrize(
+    "job", [streams.stream_weekly_summary, history.upsert_current_prices, history.daily_prices]
+)
+def test_a_rerun_takes_in_what_the_archive_has_gained(spark, awkward_dir, tmp_path, job):
+    rows = table_rows(awkward_dir, "raw_listings")
+    half = write_tables(tmp_path / "half", raw_listings=rows[::2])
+    job(spark, half, tmp_path)
+    assert_rows(job(spark, awkward_dir, tmp_path), sql_rows(awkward_dir, job.__name__))
+
+
 def test_streamed_extraction_equals_the_batch_job(spark, awkward_dir, tmp_path):
     job = captures.ExtractListings(Outputs(spark, tmp_path), Inputs(spark, awkward_dir).catalog())
     rows = table_rows(awkward_dir, "page_captures")
@@ -157,7 +168,8 @@ def test_a_late_price_withdraws_an_alert(spark, tmp_path):
 
 def test_very_late_rows_go_to_a_side_table(spark, tmp_path):
     midnight = NOON + timedelta(days=7, hours=12)
-    rows = [listing(1, loaded_at=midnight - timedelta(microseconds=1)), listing(2, loaded_at=midnight)]
+    just_in_time = midnight - timedelta(microseconds=1)
+    rows = [listing(1, loaded_at=just_in_time), listing(2, loaded_at=midnight)]
     job = listings.WeeklySummary(Outputs(spark, tmp_path))
     feed(spark, job, "raw_listings", rows)
     assert_rows(job.late_listings.read().select("row_seq"), [(2,)])

@@ -21,8 +21,38 @@ def test_xml_fields(spark, data_dir):
     assert_rows(indicators.indicator_xml_fields(spark, data_dir), expected)
 
 
+def test_xml_table_has_a_column_for_every_field(spark, data_dir):
+    listed = grouped(table_rows(data_dir, "indicator_catalog"), "codigo_indicador")
+    table = indicators.indicator_xml_table(spark, data_dir)
+    expected = [
+        response | name | {"row_pos": position, "fields": fields}
+        for response in slow_files.responses(data_dir)
+        for name in listed[response["codigo_indicador"]]
+        for position, fields in enumerate(response["rows"] or (), 1)
+    ]
+    columns = {name: name.rstrip("_") for name in table.columns[4:]}
+    assert set(columns.values()) == {field for row in expected for field in row["fields"]}
+    for row in expected:
+        row |= {name: row["fields"].get(field) for name, field in columns.items()}
+    assert_rows(table, expected)
+
+
+def test_coverage(spark, data_dir):
+    responses = grouped(slow_files.responses(data_dir), "codigo_indicador")
+    values = grouped(indicator_values(data_dir), "codigo_indicador")
+    expected = []
+    for code, name in (row.values() for row in table_rows(data_dir, "indicator_catalog")):
+        requests = len(responses[code]), sum(row["rows"] is None for row in responses[code])
+        counts = len(values[code]), sum(row["revised"] for row in values[code])
+        days = [row["fecha"] for row in values[code]]
+        span = (min(days), max(days), (date(2026, 5, 27) - max(days)).days) if days else (None,) * 3
+        expected.append((code, name, *requests, *counts, *span))
+    assert_rows(indicators.indicator_coverage(spark, data_dir), expected)
+
+
 def test_series_are_stored_and_failures_set_aside(spark, data_dir, tmp_path):
-    assert_rows(indicators.load_indicator_series(spark, data_dir, tmp_path), slow_files.series(data_dir))
+    series = indicators.load_indicator_series(spark, data_dir, tmp_path)
+    assert_rows(series, slow_files.series(data_dir))
     failed = [response for response in slow_files.responses(data_dir) if response["rows"] is None]
     assert_rows(spark.read.parquet(str(tmp_path / "failed_responses")).drop("problem"), failed)
 
@@ -59,7 +89,8 @@ def test_monthly_macro_table(spark, data_dir):
     codes = (317, 318, 9001, 9002)
     values = [row | {"month": row["fecha"].replace(day=1)} for row in indicator_values(data_dir)]
     expected = []
-    for month, rows in grouped((r for r in values if r["codigo_indicador"] in codes), "month").items():
+    tabled = (row for row in values if row["codigo_indicador"] in codes)
+    for month, rows in grouped(tabled, "month").items():
         buy, sell, prices, activity = (
             {row["fecha"]: row["valor"] for row in grouped(rows, "codigo_indicador")[code]}
             for code in codes
@@ -86,12 +117,14 @@ def test_real_monthly_prices(spark, data_dir):
     for row in months:
         _, level = in_force(data_dir, 9001, row["month_start"])
         real = base and level and row["p50"] * base / level
-        expected.append(row | {"median_unit_price": row["p50"], "ipc": level, "real_unit_price": real})
+        figures = {"median_unit_price": row["p50"], "ipc": level, "real_unit_price": real}
+        expected.append(row | figures)
     assert_rows(indicators.real_monthly_prices(spark, data_dir), expected)
 
 
 def test_exchange_rate_pass_through(spark, data_dir):
-    intervals = grouped(sql_rows(data_dir, "price_history_intervals"), "retailer", "product", "valid_from")
+    stored = sql_rows(data_dir, "price_history_intervals")
+    intervals = grouped(stored, "retailer", "product", "valid_from")
     expected = []
     for lag in (0, 7, 14, 28, 56):
         points = []
@@ -110,6 +143,7 @@ def test_prices_stay_when_no_rate_is_known(spark, tmp_path):
     rows = [listing(1), listing(2, price=6000, fecha_extraccion="2026-05-22")]
     data_dir = write_tables(tmp_path, raw_listings=rows)
     assert_rows(indicators.prices_in_usd(spark, data_dir).select("price_usd"), [(None,)] * 2)
+    assert_rows(streams.stream_usd_listings(spark, data_dir).select("price_usd"), [(None,)] * 2)
     expected = [(lag, 0, None, None) for lag in (0, 7, 14, 28, 56)]
     assert_rows(indicators.exchange_rate_pass_through(spark, data_dir), expected)
 

@@ -51,10 +51,12 @@ def test_fair_price(spark, sample_dir, tmp_path):
     scored = models.learn_fair_price(spark, sample_dir, tmp_path).toPandas()
     actual = scored.median_unit_price
     assert len(scored) == len(grouped(sql_rows(sample_dir, "daily_prices"), "product"))
-    assert log_error(scored.predicted_unit_price, actual) <= 0.5 * log_error(actual.median(), actual)
+    one_price_error = log_error(actual.median(), actual)
+    assert log_error(scored.predicted_unit_price, actual) <= 0.5 * one_price_error
 
     model = PipelineModel.load(str(tmp_path / "fair_price_model"))
-    new_wines = names(spark, "vino tinto nuevo de mesa 750 ml", "vino tinto nuevo gran reserva 750 ml")
+    tiers = ("de mesa", "gran reserva")
+    new_wines = names(spark, *(f"vino tinto nuevo {tier} 750 ml" for tier in tiers))
     plain, fine = (row.predicted_unit_price for row in fair_price.price(model, new_wines).collect())
     assert 0 < plain < fine
 
@@ -62,8 +64,9 @@ def test_fair_price(spark, sample_dir, tmp_path):
 def test_a_products_own_price_does_not_affect_its_prediction(spark):
     def prediction(own_price):
         rows = [(f"vino {n} {'abc'[n % 3]}", 1000.0 * (n % 3 + 1)) for n in range(30)]
-        daily = spark.createDataFrame([*rows, ("único a", own_price)], "product string, unit_price double")
-        return fair_price.train(daily).scored.where("product = 'único a'").first().predicted_unit_price
+        daily = spark.createDataFrame([*rows, ("único a", own_price)], ["product", "unit_price"])
+        scored = fair_price.train(daily).scored
+        return scored.where("product = 'único a'").first().predicted_unit_price
 
     assert prediction(10.0) == pytest.approx(prediction(900_000.0), rel=1e-6)
 
@@ -88,14 +91,15 @@ def test_next_promotion(spark, sample_dir):
     assert_rows(scored.drop("offer_probability"), expected)
 
     rows = scored.toPandas()
-    offers, others = (rows.offer_probability[mask].to_numpy() for mask in (rows.on_offer, ~rows.on_offer))
+    chances = rows.offer_probability.to_numpy()
+    offers, others = chances[rows.on_offer], chances[~rows.on_offer]
     assert (offers[:, None] > others).mean() >= 0.8
 
 
 def test_an_offer_is_predicted_without_looking_at_its_day(spark, tiny_dir):
     daily, last_day = Inputs(spark, tiny_dir).daily(), period_start(tiny_dir) + timedelta(27)
     flipped = daily.withColumn("on_offer", F.col("on_offer") != (F.col("price_day") == last_day))
-    before, after = (next_promotion.predict_offers(days).drop("on_offer") for days in (daily, flipped))
+    before, after = (next_promotion.predict_offers(d).drop("on_offer") for d in (daily, flipped))
     assert_rows(after, rows_of(before))
 
 
@@ -149,7 +153,8 @@ def test_discovered_brands_are_those_that_the_pages_declare(spark, sample_dir):
         for name in re.findall(r'"Brand",\s*"name":\s*("[^"]*")', page["html"] or "")
     }
     declared = {name.lower().replace("'", "") for name in declared}
-    shares = {r["brand"]: r["shelf_share"] for r in rows_of(models.discover_brands(spark, sample_dir))}
+    brands = rows_of(models.discover_brands(spark, sample_dir))
+    shares = {row["brand"]: row["shelf_share"] for row in brands}
     assert len(declared & shares.keys()) >= 0.85 * max(len(declared), len(shares))
     assert 0.9 <= sum(shares[brand] for brand in declared & shares.keys()) <= 1
 

@@ -46,7 +46,10 @@ def published(folder: Path) -> list[dict]:
 
 def as_archive(folder, data_dir, records):
     """A data folder in which the records are the archive, so that the SQL statements apply."""
-    texts = [{name: None if r[name] is None else str(r[name]) for name in RAW_COLUMNS} for r in records]
+    texts = [
+        {name: str(record[name]) for name in RAW_COLUMNS if record[name] is not None}
+        for record in records
+    ]
     archive = [row | {"row_seq": number, "loaded_at": NOON} for number, row in enumerate(texts)]
     catalog = table_rows(data_dir, "retailer_catalog")
     return write_tables(folder, raw_listings=archive, retailer_catalog=catalog)
@@ -133,14 +136,16 @@ def test_single_jobs_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
 
 def expected_days(spark, folder, data_dir):
     quality = sql_rows(extracted_archive(spark, folder, data_dir), "daily_quality_report")
-    days = {day: (0, 0, 0, None) for day in grouped(table_rows(data_dir, "page_captures"), "captured_on")}
+    captured = grouped(table_rows(data_dir, "page_captures"), "captured_on")
+    days = dict.fromkeys(captured, (0, 0, 0, None))
     figures = ("filas_raw", "filas_clean", "retailers", "precio_promedio_750ml")
     days |= {row["listed_on"]: tuple(row[name] for name in figures) for row in quality}
     return [(day, *values) for day, values in days.items()]
 
 
 def test_daily_runs(spark, data_dir, tmp_path):
-    assert_rows(daily_runs.resume_daily_runs(spark, data_dir), expected_days(spark, tmp_path, data_dir))
+    expected = expected_days(spark, tmp_path, data_dir)
+    assert_rows(daily_runs.resume_daily_runs(spark, data_dir), expected)
 
 
 def test_daily_runs_redo_an_interrupted_day_and_skip_finished_ones(spark, tiny_dir, tmp_path):
@@ -160,6 +165,15 @@ def test_daily_runs_redo_an_interrupted_day_and_skip_finished_ones(spark, tiny_d
     assert finished_files == set(tmp_path.glob(f"out/*/*={first_day}/*.parquet")) != set()
 
 
+def test_a_day_that_gains_a_late_capture_is_outstanding_again(spark, tiny_dir, tmp_path):
+    inputs, outputs = Inputs(spark, tiny_dir), Outputs(spark, tmp_path)
+    late = table_rows(tiny_dir, "page_captures")[0]
+    on_time = inputs.captures().where(f"capture_id != {late['capture_id']}")
+    daily_runs.DailyRuns(inputs.catalog(), on_time, outputs).resume()
+    runs = daily_runs.DailyRuns(inputs.catalog(), inputs.captures(), outputs)
+    assert runs.outstanding_days() == [late["captured_on"]]
+
+
 def test_rerunning_a_day_that_now_yields_nothing_empties_only_that_day(spark, tiny_dir, tmp_path):
     inputs, outputs, day = Inputs(spark, tiny_dir), Outputs(spark, tmp_path), date(2026, 5, 23)
     before = rows_of(daily_runs.resume_daily_runs(spark, tiny_dir, tmp_path, instalments=1))
