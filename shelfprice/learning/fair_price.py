@@ -13,8 +13,8 @@ from shelfprice.functions.text import name_words
 from shelfprice.learning.validation import Trained, cross_fit, with_prior
 from shelfprice.scaling.quantiles import exact_median
 
-# Bounds the model, which every task receives, at about a million coefficients.
-MOST_HASH_BITS = 20
+# Every task receives the model and returns a gradient of its size, so this bounds both at 2 MB.
+MOST_HASH_BITS = 18
 
 
 def _fit(examples: DataFrame) -> PipelineModel:

@@ -34,7 +34,9 @@ def _scan_preceding(
         .select(*keys, "_slice", aggregate("_whole").over(earlier_slices).alias("_far"))
         .where(F.col("_far").isNotNull())
     )
-    scanned = sliced.withColumn("_near", aggregate(value).over(earlier_rows))
+    # Hashing the few slice numbers, as the window would, gives some tasks several and others none.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    scanned = one_per_task.withColumn("_near", aggregate(value).over(earlier_rows))
     return scanned.join(F.broadcast(carries), [*keys, "_slice"], "left")
 
 

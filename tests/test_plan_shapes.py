@@ -5,9 +5,11 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfprice.operators import cleaning, extraction, history, promotions, reports
 from shelfprice.plans.inputs import Inputs
+from shelfprice.scaling.ordering import with_row_number
 from shelfprice.sources import storage
 from shelfprice.sources.tables import spread
 
@@ -59,6 +61,12 @@ def test_extraction_parses_each_page_once_and_never_shuffles_it(inputs):
     assert "LessThan(status,400)" in nodes(listings, "Scan parquet")[0]
 
 
+def test_running_figures_give_each_slice_a_task(spark, as_if_large):
+    numbered = with_row_number(spark.range(4000), "n", ["id"])
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
+    assert len(tasks) == 4 and all(rows < 1400 for _, rows, _ in tasks)
+
+
 def test_a_table_with_enough_partitions_is_not_spread(spark):
     assert not nodes(spread(spark.range(100, numPartitions=8)), "Exchange")
     assert nodes(spread(spark.range(100, numPartitions=1)), "Exchange")
