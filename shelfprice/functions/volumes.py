@@ -19,24 +19,18 @@ def _is_multipack(name: Column) -> Column:
     return name.contains("/") & name.rlike(MULTIPACK)
 
 
-def _millilitres(size: Column) -> Column:
-    """The volume of one container, from a size that ends in its quantity and unit."""
-    quantity = F.replace(F.regexp_extract(size, "([0-9.,]++)[^0-9]*+$", 1), F.lit(","), F.lit("."))
-    return quantity.cast("double") * F.when(F.lower(size).endswith("ml"), 1).otherwise(1000)
-
-
 def parse_volume(name: Column) -> Column:
     """The total volume in ml; a name that states none means a standard bottle.
 
     Unlike in prices, a dot or comma in a volume is always a decimal mark.
     """
     pack, container = F.regexp_extract(name, MULTIPACK, 0), F.regexp_extract(name, CONTAINER, 0)
-    bottles = F.regexp_extract(name, MULTIPACK, 1).cast("double")
-    return (
-        F.when(_is_multipack(name), bottles * _millilitres(pack))
-        .when(container != "", _millilitres(container))
-        .otherwise(STANDARD_BOTTLE_ML)
-    )
+    size = F.when(_is_multipack(name), pack).otherwise(container)
+    size = F.lower(F.replace(size, F.lit(","), F.lit(".")))
+    bottles = F.regexp_extract(size, "^([0-9]++)[^/]*+/", 1).try_cast("double")
+    quantity = F.regexp_extract(size, "([0-9.]++)[^0-9]*+$", 1).try_cast("double")
+    each = quantity * F.when(size.endswith("ml"), 1).otherwise(1000)
+    return F.coalesce(bottles, F.lit(1)) * F.coalesce(each, F.lit(STANDARD_BOTTLE_ML))
 
 
 def name_stem(name: Column) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.prices import cents
 from shelfprice.functions.text import name_terms, name_words, trigrams
+from shelfprice.scaling import similarity
 from shelfprice.scaling.components import component_roots
 from shelfprice.scaling.joins import HotKeys, salted_join
-from shelfprice.scaling.similarity import probably_all_similar_sets, similar_small_sets
 from shelfprice.sources.storage import materialize
 
 # Red, white, rosé and sparkling.
@@ -76,10 +76,10 @@ def _names_by_word_set(daily: DataFrame) -> DataFrame:
     return materialize(products.withColumn("id", F.array_join(words, " ")))
 
 
-def _similar_word_sets(names: DataFrame, threshold: Fraction) -> DataFrame:
-    # Names with the same words are compared as one, however many there are.
+def _word_sets(names: DataFrame) -> DataFrame:
+    """The distinct sets of words, so that names with the same words are compared as one."""
     sets = names.where(F.col("id") != "").select("id").distinct()
-    return similar_small_sets(sets.withColumn("members", F.split("id", " ")), threshold)
+    return sets.withColumn("members", F.split("id", " "))
 
 
 def similar_product_names(daily: DataFrame, threshold: Fraction = SAME_WORDS) -> DataFrame:
@@ -92,7 +92,7 @@ def similar_product_names(daily: DataFrame, threshold: Fraction = SAME_WORDS) ->
         F.size(F.split("id", " ")).alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    pairs = _similar_word_sets(names, threshold).unionByName(identical)
+    pairs = similarity.similar_small_sets(_word_sets(names), threshold).unionByName(identical)
 
     crowded = HotKeys(names, ["id"], F.pow(F.count("*"), 2))
     for side in ("a", "b"):
@@ -109,7 +109,7 @@ def similar_product_names(daily: DataFrame, threshold: Fraction = SAME_WORDS) ->
 def product_clusters(daily: DataFrame, threshold: Fraction = SAME_WORDS) -> DataFrame:
     """Each name with the most listed name that a chain of similar names links it to."""
     names = _names_by_word_set(daily)
-    roots = component_roots(_similar_word_sets(names, threshold))
+    roots = component_roots(similarity.linking_pairs(_word_sets(names), threshold))
     # A name without words stands alone; holding no letter or digit, it cannot equal a word set.
     cluster = F.when(F.col("id") == "", F.col("product")).otherwise(F.coalesce("root", "id"))
     rooted = salted_join(names, roots, ["id"], "left")
@@ -125,7 +125,8 @@ def product_clusters(daily: DataFrame, threshold: Fraction = SAME_WORDS) -> Data
 def misspelt_names(daily: DataFrame, threshold: Fraction = SAME_SPELLING) -> DataFrame:
     """Nearly all pairs of names that share at least ``threshold`` of their trigrams."""
     names = daily.select(F.col("product").alias("id")).distinct()
-    pairs = probably_all_similar_sets(names.withColumn("members", trigrams(F.col("id"))), threshold)
+    sets = names.withColumn("members", trigrams(F.col("id")))
+    pairs = similarity.probably_all_similar_sets(sets, threshold)
     return pairs.select(
         F.least("id_a", "id_b").alias("product_a"),
         F.greatest("id_a", "id_b").alias("product_b"),

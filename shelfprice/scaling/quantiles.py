@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 _BAND_DENSITY = 256
 
 
+def _band(value: Column) -> Column:
+    """A number that never decreases as the value grows."""
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_DENSITY)
+    # Known not to be null, it needs no filter before the join, so both readers share one shuffle.
+    return F.coalesce(band, F.lit(0))
+
+
 def _neighbour_ranks(fraction: float) -> tuple[Column, Column, Column]:
     """The ranks, from 0, on both sides of a quantile, and how far it lies towards the upper."""
     position = (F.col("observations") - 1) * float(fraction)
@@ -41,7 +48,7 @@ def exact_quantiles(
         table.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.coalesce(F.floor(F.asinh("_value") * _BAND_DENSITY), F.lit(0)))
+        .withColumn("_band", _band(F.col("_value")))
     )
 
     group = Window.partitionBy(*keys)

@@ -22,6 +22,8 @@ from shelfprice.sources.storage import materialize
 _COUNTED_MEMBERS = 100_000
 # How many members make one signature, by the greatest set size that can afford the combinations.
 _SIGNATURE_WIDTHS = {24: 4, 100: 2}
+# Cores are listed for sets up to this size that may leave at most so many members unshared.
+_LARGEST_WITH_CORES, _MOST_DROPPED = 16, 2
 # The similarity that MinHash bands assume for unrelated sets.
 _BACKGROUND_SIMILARITY = 0.4
 # Spark's size estimates ignore the length of arrays, and could have it broadcast a huge table.
@@ -98,13 +100,8 @@ def _signature_width(smaller_size: Column, threshold: Fraction) -> Column:
     return F.least(width, _least_overlaps(smaller_size, threshold)[1])
 
 
-def similar_small_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All similar pairs among sets given as an ``id`` and an array of distinct ``members``.
-
-    A signature is a combination of several of a set's rarest members. One common member, such as
-    a big brand among the words of names, therefore does not make its sets meet each other.
-    """
-    sets = _stored_as_hashes(sets)
+def _prefix_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets that share a combination of several of their rarest members."""
     size, width, position = F.col("size"), F.col("width"), F.col("position")
     with_any, with_larger = _least_overlaps(size, threshold)
     partner_sizes = F.sequence(with_any, size)
@@ -121,8 +118,57 @@ def similar_small_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         picks = picks.withColumn("signature", F.xxhash64("signature", picked))
 
     as_smaller = (position <= size - with_larger + width).alias("as_smaller")
-    candidates = _candidates(picks.select("id", "size", "signature", as_smaller), threshold)
-    return _verified(candidates, sets, threshold)
+    return _candidates(picks.select("id", "size", "signature", as_smaller), threshold)
+
+
+def similar_small_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All similar pairs among sets given as an ``id`` and an array of distinct ``members``.
+
+    Sets must share several rare members to be compared. One common member, such as a big brand
+    among the words of names, therefore does not make its sets meet each other.
+    """
+    sets = _stored_as_hashes(sets)
+    return _verified(_prefix_candidates(sets, threshold), sets, threshold)
+
+
+def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each part of a set that could be its overlap with a similar set, as a ``core`` hash."""
+    size, position, kept = F.col("size"), F.col("position"), F.col("kept")
+    whole = F.aggregate("members", F.lit(0).cast("bigint"), lambda core, it: core.bitwiseXOR(it))
+    cores = sets.withColumns({"core": whole, "position": F.lit(0), "kept": size})
+    for _ in range(_MOST_DROPPED):
+        may_drop = (kept > _least_overlaps(size, threshold)[0]) & (position < size)
+        # A null position stands for dropping no further member.
+        choices = F.when(may_drop, F.array_append(F.sequence(position + 1, size), None))
+        cores = cores.withColumn("position", F.explode_outer(choices))
+        dropped = F.coalesce(F.get("members", position - 1), F.lit(0))
+        cores = cores.withColumn("core", F.col("core").bitwiseXOR(dropped))
+        cores = cores.withColumn("kept", kept - position.isNotNull().cast("int"))
+    return cores.select("id", "size", "kept", "core")
+
+
+def linking_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough of ``similar_small_sets`` to link the same sets, however many are all alike.
+
+    Among the sets that hold a core, one that is similar to another through it is also similar to
+    the smallest. So each is paired with that one only. Sets with too many cores are compared.
+    """
+    sets = _stored_as_hashes(sets)
+    size, kept, hub = F.col("size"), F.col("kept"), F.col("hub")
+    sizes = range(1, _LARGEST_WITH_CORES + 1)
+    largest = max(n for n in sizes if n - math.ceil(n * threshold) <= _MOST_DROPPED)
+
+    cores = _cores(sets.where(size <= largest), threshold)
+    smallest = F.min(F.struct("size", "id"))
+    hubs = cores.groupBy("core").agg(smallest.alias("hub"), F.count("*").alias("sets"))
+    spokes = salted_join(cores, hubs.where(F.col("sets") > 1).hint(_NO_BROADCAST), ["core"])
+    is_similar = reaches(kept, size + hub["size"] - kept, threshold)
+    links = spokes.where(is_similar & (F.col("id") != hub["id"]))
+
+    partners = sets.where(reaches(size, F.lit(largest + 1), threshold))
+    candidates = _prefix_candidates(partners, threshold).where(F.col("size_b") > largest)
+    compared = _verified(candidates, partners, threshold).select("id_a", "id_b")
+    return compared.union(links.select("hub.id", "id").distinct())
 
 
 def overlapping_large_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:

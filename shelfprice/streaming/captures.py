@@ -14,7 +14,7 @@ from shelfprice.scaling.joins import HotKeys, salted_join
 from shelfprice.sources.batch_tables import AppendTable, KeyedTable
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import materialize
-from shelfprice.streaming.jobs import StreamJob
+from shelfprice.streaming.jobs import StreamJob, earliest
 
 ATTEMPTS_SCHEMA = """
     capture_id bigint, url string, site string, captured_on date, fetched_at timestamp,
@@ -119,8 +119,9 @@ class CrawlSessions(StreamJob):
         known = self.sessions.read().join(arrivals, "site")
         reached = known.where(silence < crawl.SESSION_GAP_MICROS)
         starts = arrivals.union(reached.select("site", "started_at"))
-        starts = starts.groupBy("site").agg(F.min("since").alias("since"))
-        attempts = salted_join(self._attempts.read(), starts, ["site"]).where("fetched_at >= since")
+        starts = materialize(starts.groupBy("site").agg(F.min("since").alias("since")))
+        recent = self._attempts.read().where(F.col("fetched_at") >= earliest(starts, "since"))
+        attempts = salted_join(recent, starts, ["site"]).where("fetched_at >= since")
         self.sessions.upsert(label, crawl.crawl_sessions(attempts), replacing=reached)
 
     def result(self) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.schemas import INPUT_SCHEMAS
@@ -34,6 +35,12 @@ def read_stream(spark: SparkSession, table: str, path: str, **options: object) -
     return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**options).parquet(path)
 
 
+def earliest(table: DataFrame, moment: str) -> Column:
+    """A table's least timestamp as a literal, with which a filter can skip older files."""
+    micros = table.agg(F.min(F.unix_micros(moment))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 class StreamJob(ABC):
     """A streaming query that writes each micro-batch to tables which skip batches they have.
 

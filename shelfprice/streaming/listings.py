@@ -10,7 +10,7 @@ from shelfprice.schemas import FINAL_PRICE, SEGMENT, UNIT_PRICE, VOLUME
 from shelfprice.sources.batch_tables import AppendTable, KeyedTable
 from shelfprice.sources.outputs import Outputs
 from shelfprice.streaming.item_views import ItemView
-from shelfprice.streaming.jobs import StreamJob
+from shelfprice.streaming.jobs import StreamJob, earliest
 
 
 class CleanListings(StreamJob):
@@ -145,13 +145,12 @@ class UsdListings(StreamJob):
         parsed = indicators.parse_responses(batch.where(F.col("response_id").isNotNull()))
         series = indicators.indicator_series(self._listed_indicators, parsed, end=self._end)
         new_rates = self.rates.append(label, series.where("valor > 0"))
-        earliest = new_rates.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
 
         listing, rate = ["row_seq", "loaded_at", "price"], F.struct("rate_day", "usd_rate")
         arrived = batch.where(F.col("row_seq").isNotNull()).select(listing)
         overtaken = (
             self.listings.read()
-            .where(F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+            .where(F.col("loaded_at") >= earliest(new_rates, "fetched_at"))
             .select(*listing, rate.alias("old_rate"))
         )
         due = arrived.unionByName(overtaken, allowMissingColumns=True)
