@@ -31,7 +31,7 @@ def load_indicator_series(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     parsed = materialize(inputs.responses())
-    outputs.write("failed_responses", indicators.failed_responses(parsed))
+    outputs.quarantine("failed_responses", indicators.failed_responses(parsed))
     listed = inputs.table("indicator_catalog")
     series = indicators.indicator_series(listed, parsed, start, end, codes)
     return outputs.write("indicator_series", series.drop("fetched_at"))

@@ -11,63 +11,53 @@ def stream_extract_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Extract listings as page captures arrive."""
-    inputs = Inputs(spark, data_dir)
-    job = captures.ExtractListings(Outputs(spark, out_dir), inputs.catalog())
-    return job.backfill({"page_captures": inputs.captures()})
+    catalog = Inputs(spark, data_dir).catalog()
+    return captures.ExtractListings(Outputs(spark, out_dir), catalog).backfill(data_dir)
 
 
 def stream_source_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Track failures and outages of every page address as captures arrive."""
-    job = captures.SourceHealth(Outputs(spark, out_dir))
-    return job.backfill({"page_captures": Inputs(spark, data_dir).table("page_captures")})
+    return captures.SourceHealth(Outputs(spark, out_dir)).backfill(data_dir)
 
 
 def stream_crawl_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Group arriving captures into visits per host and count pauses that were too short."""
-    job = captures.CrawlSessions(Outputs(spark, out_dir))
-    return job.backfill({"page_captures": Inputs(spark, data_dir).table("page_captures")})
+    return captures.CrawlSessions(Outputs(spark, out_dir)).backfill(data_dir)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load CSV deliveries as they arrive, refusing bad files and ignoring files sent again."""
-    job = deliveries.CsvIngest(Outputs(spark, out_dir))
-    return job.backfill({"listing_files": Inputs(spark, data_dir).table("listing_files")})
+    return deliveries.CsvIngest(Outputs(spark, out_dir)).backfill(data_dir)
 
 
 def stream_clean_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the clean table up to date while raw listings stream in."""
-    job = listings.CleanListings(Outputs(spark, out_dir))
-    return job.backfill({"raw_listings": Inputs(spark, data_dir).raw()})
+    return listings.CleanListings(Outputs(spark, out_dir)).backfill(data_dir)
 
 
 def stream_weekly_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain weekly price figures per retailer, setting very late rows aside."""
-    job = listings.WeeklySummary(Outputs(spark, out_dir))
-    return job.backfill({"raw_listings": Inputs(spark, data_dir).raw()})
+    return listings.WeeklySummary(Outputs(spark, out_dir)).backfill(data_dir)
 
 
 def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when a product becomes a fifth cheaper or more at a retailer."""
-    job = listings.PriceDropAlerts(Outputs(spark, out_dir))
-    return job.backfill({"raw_listings": Inputs(spark, data_dir).raw()})
+    return listings.PriceDropAlerts(Outputs(spark, out_dir)).backfill(data_dir)
 
 
 def stream_usd_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Price arriving listings in dollars at the newest rate known when they were loaded."""
-    inputs = Inputs(spark, data_dir)
-    listed = inputs.table("indicator_catalog")
-    job = listings.UsdListings(Outputs(spark, out_dir), listed, STUDY_END)
-    responses = inputs.table("indicator_responses")
-    return job.backfill({"raw_listings": inputs.raw(), "indicator_responses": responses})
+    listed = Inputs(spark, data_dir).table("indicator_catalog")
+    return listings.UsdListings(Outputs(spark, out_dir), listed, STUDY_END).backfill(data_dir)

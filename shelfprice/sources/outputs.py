@@ -1,5 +1,6 @@
 """The folder into which a job writes its tables."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,6 +12,8 @@ from shelfprice.sources.csv_files import CSV_DIALECT
 from shelfprice.sources.storage import matching_paths, materialize, new_folder
 from shelfprice.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 # A CSV file with quoted line breaks is read by one task, so no file may grow large.
 CSV_ROWS_PER_FILE = 250_000
 
@@ -45,6 +48,11 @@ class Outputs:
         table.write.mode("overwrite").parquet(self.path(name))
         return self.read(name, table.schema)
 
+    def quarantine(self, name: str, rejects: DataFrame) -> None:
+        """Store input that a job had to set aside, and warn if there is any."""
+        if count := self.write(name, rejects).count():
+            log.warning("Set %d rows aside in %s", count, self.path(name))
+
     def write_by_day(
         self, name: str, table: DataFrame, day: str, keep_other_days: bool = True
     ) -> DataFrame:

@@ -6,9 +6,14 @@ from pyspark.sql.types import StructType
 from shelfprice.schemas import INPUT_SCHEMAS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """An input table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

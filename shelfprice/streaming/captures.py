@@ -25,6 +25,7 @@ class ExtractListings(StreamJob):
     """Appends the listings of each new capture to a raw table, and failed captures to another."""
 
     name = "live_raw_listings"
+    reads = ("page_captures",)
     schema = """
         catalog_pos bigint, category_pos int, capture_id bigint, item_pos int,
         fecha_extraccion date, retailer string, categoria string, producto string,
@@ -67,6 +68,7 @@ class SourceHealth(StreamJob):
     """
 
     name = "source_health"
+    reads = ("page_captures",)
     schema = """
         url string, captures bigint, failures bigint, current_streak bigint, longest_streak bigint,
         last_ok_day date, last_attempt struct<fetched_at: timestamp, capture_id: bigint>"""
@@ -100,6 +102,7 @@ class CrawlSessions(StreamJob):
     """Keeps the visits of every site, rebuilding them from the first one that a batch can reach."""
 
     name = "crawl_sessions"
+    reads = ("page_captures",)
     schema = """
         site string, started_at timestamp, ended_at timestamp, captures bigint, failures bigint,
         short_pauses bigint"""

@@ -22,6 +22,7 @@ class CsvIngest(StreamJob):
     """
 
     name = "ingested_listings"
+    reads = ("listing_files",)
     schema = ", ".join([_RECORD_ID, *(f"{column} string" for column in RAW_COLUMNS)])
     refused_schema = f"{INPUT_SCHEMAS['listing_files']}, verdict string, missing_columns string"
     overlong_schema = f"{_RECORD_ID}, record string"

@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, restarting and backfilling from an archive."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from shelfprice.schemas import INPUT_SCHEMAS
 from shelfprice.sources.loads import Load, split_loads
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import create_folder
+from shelfprice.sources.tables import read_table, spread, table_path
 
 
 class ArchiveColumns(NamedTuple):
@@ -48,6 +49,8 @@ class StreamJob(ABC):
     """
 
     name: str
+    # The input tables whose streams ``prepare`` takes, in order.
+    reads: tuple[str, ...]
 
     def __init__(self, outputs: Outputs):
         self.outputs = outputs
@@ -78,24 +81,35 @@ class StreamJob(ABC):
         """Work through everything that has arrived, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def backfill(self, archives: Mapping[str, DataFrame], loads: int = 3) -> DataFrame:
-        """Run archived input tables through the job, in loads of rows that arrived together.
+    def backfill(self, data_dir: str, loads: int = 3) -> DataFrame:
+        """Run the archived input tables of a data folder through the job, in several batches.
 
-        A repeated backfill delivers only the rows that the job has not been given yet.
+        A repeated backfill takes in only what the archive has gained.
         """
-        streams, schedule = [], []
-        for table, archive in archives.items():
-            inbox = self.outputs.path(self._inbox(table))
-            create_folder(self.outputs.spark, inbox)
-            streams.append(read_stream(self.outputs.spark, table, inbox))
-            schedule.append(split_loads(archive, ARCHIVE_COLUMNS[table].arrival, loads))
-        for arrivals in zip_longest(*schedule):
-            for table, load in zip(archives, arrivals):
+        streams, schedules = zip(*(self._replay(data_dir, table, loads) for table in self.reads))
+        for arrivals in list(zip_longest(*schedules)) or [()]:
+            for table, load in zip(self.reads, arrivals):
                 if load:
                     self._deliver(table, load)
             self.drain(*streams)
         return self.result()
 
+    def _replay(self, data_dir: str, table: str, loads: int) -> tuple[DataFrame, list[Load]]:
+        """An archive as a stream, and the loads that have yet to be delivered to that stream.
+
+        A file stream cannot divide a file between batches. So an archive of many files is read
+        in place, and one of too few goes through an inbox, in order of arrival.
+        """
+        spark, inbox = self.outputs.spark, self._inbox(table)
+        archive = read_table(spark, data_dir, table)
+        files = len(archive.inputFiles())
+        if files >= max(loads, 2) and not self.outputs.has(inbox):
+            path = table_path(data_dir, table)
+            return read_stream(spark, table, path, maxFilesPerTrigger=math.ceil(files / loads)), []
+        create_folder(spark, self.outputs.path(inbox))
+        schedule = split_loads(spread(archive), ARCHIVE_COLUMNS[table].arrival, loads)
+        return read_stream(spark, table, self.outputs.path(inbox)), schedule
+
     def _inbox(self, table: str) -> str:
         return f"{self.name}_inbox/{table}"
 

@@ -20,6 +20,7 @@ class CleanListings(StreamJob):
     """
 
     name = "live_clean_listings"
+    reads = ("raw_listings",)
     schema = f"""
         row_seq bigint, retailer_normalizado string, producto_normalizado string,
         {FINAL_PRICE} double, {UNIT_PRICE} double, {SEGMENT} string, sightings bigint"""
@@ -47,6 +48,7 @@ class WeeklySummary(StreamJob):
     """Keeps price figures per retailer and week; rows loaded too long after their day go aside."""
 
     name = "weekly_summary"
+    reads = ("raw_listings",)
     keys = ("retailer", "week_start")
     schema = """
         retailer string, week_start date, listings bigint, late_listings bigint, cents double,
@@ -97,6 +99,7 @@ class PriceDropAlerts(StreamJob):
     """Keeps an alert for each day on which an item became a fifth cheaper or more."""
 
     name = "price_drop_alerts"
+    reads = ("raw_listings",)
     schema = """
         retailer string, product string, price_day date, previous_day date,
         previous_price double, price double, drop_share double"""
@@ -123,6 +126,7 @@ class UsdListings(StreamJob):
     """
 
     name = "usd_listings"
+    reads = ("raw_listings", "indicator_responses")
     schema = """
         row_seq bigint, loaded_at timestamp, price double, rate_day date, usd_rate double,
         price_usd double"""

@@ -11,9 +11,9 @@ from tests.support import awkward
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC shows up any result that depends on the session's zone.
     settings = {
         "spark.driver.memory": "6g",
+        # A time zone far from UTC shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -62,7 +62,7 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=[pytest.param("sample", marks=pytest.mark.slow), "awkward"])
 def data_dir(request) -> str:
     """The sample tables with default settings, then the awkward ones as if they were large."""
     if request.param == "awkward":

@@ -69,16 +69,16 @@ def test_loads_cover_the_archive_and_change_label_when_it_grows(spark):
     ("job", "failing_commit"),
     [
         (history.upsert_current_prices, 2),
-        (history.price_history_intervals, 4),
-        (indicators.upsert_indicator_values, 2),
-        (streams.stream_extract_listings, 5),
-        (streams.stream_source_health, 4),
-        (streams.stream_crawl_sessions, 4),
-        (streams.stream_csv_ingest, 7),
         (streams.stream_clean_listings, 2),
-        (streams.stream_weekly_summary, 4),
-        (streams.stream_price_drop_alerts, 4),
-        (streams.stream_usd_listings, 4),
+        pytest.param(history.price_history_intervals, 4, marks=pytest.mark.slow),
+        pytest.param(indicators.upsert_indicator_values, 2, marks=pytest.mark.slow),
+        pytest.param(streams.stream_extract_listings, 5, marks=pytest.mark.slow),
+        pytest.param(streams.stream_source_health, 4, marks=pytest.mark.slow),
+        pytest.param(streams.stream_crawl_sessions, 4, marks=pytest.mark.slow),
+        pytest.param(streams.stream_csv_ingest, 7, marks=pytest.mark.slow),
+        pytest.param(streams.stream_weekly_summary, 4, marks=pytest.mark.slow),
+        pytest.param(streams.stream_price_drop_alerts, 4, marks=pytest.mark.slow),
+        pytest.param(streams.stream_usd_listings, 4, marks=pytest.mark.slow),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -130,6 +130,15 @@ def test_a_rerun_takes_in_what_the_archive_has_gained(spark, awkward_dir, tmp_pa
     assert_rows(job(spark, awkward_dir, tmp_path), sql_rows(awkward_dir, job.__name__))
 
 
+def test_an_archive_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
+    raw = Inputs(spark, awkward_dir).table("raw_listings")
+    raw.repartition(5).write.parquet(str(tmp_path / "raw_listings.parquet"))
+    result = streams.stream_clean_listings(spark, str(tmp_path), tmp_path / "out")
+    assert_rows(result, sql_rows(awkward_dir, "stream_clean_listings"))
+    assert len(list(tmp_path.glob("out/live_clean_listings/*"))) == 3
+    assert not list(tmp_path.glob("out/*_inbox"))
+
+
 def test_streamed_extraction_equals_the_batch_job(spark, awkward_dir, tmp_path):
     job = captures.ExtractListings(Outputs(spark, tmp_path), Inputs(spark, awkward_dir).catalog())
     rows = table_rows(awkward_dir, "page_captures")
