@@ -35,7 +35,8 @@ def _scan_preceding(
         .where(F.col("_far").isNotNull())
     )
     # Hashing the few slice numbers, as the window would, gives some tasks several and others none.
-    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    most_slices = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_per_task = sliced.repartitionById(most_slices, "_slice")
     scanned = one_per_task.withColumn("_near", aggregate(value).over(earlier_rows))
     return scanned.join(F.broadcast(carries), [*keys, "_slice"], "left")
 

@@ -23,6 +23,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, as libraries other than Spark need it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     file_system, location = _resolve(spark, path)
@@ -43,6 +49,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfprice-")
+        file_system, location = _resolve(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,6 +61,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder inside the shared one, removed when the application ends."""
+    path = new_folder(spark, purpose)
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def store(table: DataFrame) -> DataFrame:
+    """Compute a table once, into Parquet, so that later steps read only the columns they need."""
+    spark = table.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into a reliable checkpoint, because several steps will read it."""
     shared_folder(table.sparkSession)
