@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from shelfprice.functions.expressions import bind
 from shelfprice.functions.text import strip_whitespace
 
-_TEMPLATE_NESTING = 8
-
 _NAME_END = r"(?![^\s/>])"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+"""
 _TAG = rf"[a-z/!]{_ATTRIBUTES}>?+"
@@ -28,22 +26,22 @@ def _end_tag(name: str) -> str:
     return f"/{name}{_NAME_END}[^>]*+>"
 
 
-def _content(name: str, inner_markup: str = "") -> str:
-    return f"(?:[^<]++|<(?!{_end_tag(name)})(?:{inner_markup})?+)*+"
-
+def _content(name: str) -> str:
+    return f"(?:[^<]++|<(?!{_end_tag(name)}))*+"
 
-def _element(name: str, inner_markup: str = "") -> str:
-    return f"{_start_tag(name)}{_content(name, inner_markup)}(?:<{_end_tag(name)})?+"
 
+def _element(name: str) -> str:
+    return f"{_start_tag(name)}{_content(name)}(?:<{_end_tag(name)})?+"
 
-def _markup(template_nesting: int) -> str:
-    pieces = [_COMMENT, _element("script"), _element("style")]
-    if template_nesting:
-        pieces.append(_element("template", _markup(template_nesting - 1)))
-    return "|".join([*pieces, _TAG])
 
+_MARKUP = "|".join([_COMMENT, _element("script"), _element("style"), _TAG])
+_MARKUP_RUN = rf"(?i)(?:<(?:{_MARKUP})\s*+)++"
 
-_MARKUP_RUN = rf"(?i)(?:<(?:{_markup(_TEMPLATE_NESTING)})\s*+)++"
+# Cuts a page before each template tag that is not inside a comment, script, style or attribute.
+_TEMPLATE_TAG = f"{_start_tag('template')}|{_end_tag('template')}"
+_UP_TO_TEMPLATE_TAG = (
+    f"(?i)(?:<(?:{_TEMPLATE_TAG}))?+(?:[^<]++|<(?!{_TEMPLATE_TAG})(?:{_MARKUP})?+)*+"
+)
 
 _OTHER_ATTRIBUTE = r"""(?!type[\s=/>])[^\s=/>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _JSONLD_TYPE = r"(?-i:application/ld\+json)"
@@ -52,11 +50,12 @@ _IS_JSONLD = (
     rf"""(?:"{_JSONLD_TYPE}"|'{_JSONLD_TYPE}'|{_JSONLD_TYPE}[\s>])"""
 )
 _NEXT_JSONLD_BODY = (
-    rf"(?i)\G(?:[^<]++|<(?!{_IS_JSONLD})(?:{_markup(0)})?+)*+"
+    rf"(?i)\G(?:[^<]++|<(?!{_IS_JSONLD})(?:{_MARKUP})?+)*+"
     rf"<{_start_tag('script')}({_content('script')})<{_end_tag('script')}"
 )
 
-_LEADING_ENTITY = "^&(#[0-9]{1,10}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]*+);"
+# After its leading zeros, a number with more digits than these is no code point.
+_LEADING_ENTITY = "^&(#0*[0-9]{1,7}|#[xX]0*[0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*+);"
 _ENTITY_CODES = ",".join(f"{name}:{code}" for name, code in name2codepoint.items())
 
 
@@ -88,14 +87,28 @@ def decode_entities(text: Column) -> Column:
     return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
+def _without_templates(html: Column) -> Column:
+    """The page without the content of its template elements, however deeply they nest."""
+
+    def read(so_far: Column, stretch: Column) -> Column:
+        change = F.when(stretch.rlike(f"(?i)^<{_start_tag('template')}"), 1).otherwise(-1)
+        depth = F.greatest(so_far.depth + change, F.lit(0))
+        shown = F.when(depth == 0, F.concat(so_far.shown, stretch)).otherwise(so_far.shown)
+        return F.struct(depth.alias("depth"), shown.alias("shown"))
+
+    stretches = F.regexp_extract_all(html, F.lit(_UP_TO_TEMPLATE_TAG), 0)
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("shown"))
+    outside = F.aggregate(stretches, nothing, read).shown
+    return F.when(html.rlike("(?i)<template"), outside).otherwise(html)
+
+
 def visible_text(html: Column) -> Column:
     """The page's text nodes, decoded, stripped and joined by single spaces.
 
     Comments, scripts, styles and templates give no text. White space inside a node is kept.
     """
-    nodes = F.transform(
-        F.split(html, _MARKUP_RUN), lambda node: strip_whitespace(decode_entities(node))
-    )
+    written = F.split(_without_templates(html), _MARKUP_RUN)
+    nodes = F.transform(written, lambda node: strip_whitespace(decode_entities(node)))
     return F.array_join(F.array_remove(nodes, ""), " ")
 
 
