@@ -14,6 +14,8 @@ DEFAULT_ROWS_PER_TASK = 100_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and is
 # joined without salt.
 MOST_HOT_KEYS = 10_000
+# Bounds the broadcast key hashes of ``probably_matching``, whatever the number of keys.
+FILTER_SLOTS = 1 << 22
 
 
 class HotKeys:
@@ -38,16 +40,22 @@ class HotKeys:
         self._keys = list(keys)
         self._salts = spark.createDataFrame(hottest) if hottest.num_rows else None
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join on the keys, copying a hot key's lookup rows to each salt."""
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner or left join on the keys, copying a hot key's lookup rows to each salt.
+
+        ``also`` names further columns in which the two sides must agree.
+        """
+        keys = [*self._keys, *also]
         if self._salts is None:
-            return rows.join(lookup, self._keys, how)
+            return rows.join(lookup, keys, how)
         # The salt comes from the row's content, so a retried task sends it to the same place.
         own_salt = F.pmod(F.hash(*rows.columns), F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         salted = self._with_salt(rows, own_salt)
         copied = self._with_salt(lookup, every_salt)
-        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
     def _with_salt(self, table: DataFrame, salt: Column) -> DataFrame:
         return (
@@ -63,3 +71,13 @@ def salted_join(
 ) -> DataFrame:
     """Join with the hot keys of ``rows`` split. Reads ``rows`` twice, so they should be stored."""
     return HotKeys(rows, keys).join(rows, lookup, how)
+
+
+def probably_matching(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in ``lookup``, and a few others, without shuffling the rows.
+
+    This is a Bloom filter with one hash. It spares costly work before an exact join.
+    """
+    slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
+    taken = lookup.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")

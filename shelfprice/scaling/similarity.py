@@ -73,12 +73,11 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     members = sets.select("id", "members").hint(_NO_BROADCAST)
     shared = F.col("shared")
     union = F.size("members_a") + F.size("members_b") - shared
+    filled = pairs = materialize(candidates.select("id_a", "id_b").distinct())
+    for side in ("_a", "_b"):
+        filled = HotKeys(pairs, [f"id{side}"]).join(filled, _suffixed(members, side))
     return (
-        candidates.select("id_a", "id_b")
-        .distinct()
-        .join(_suffixed(members, "_a"), "id_a")
-        .join(_suffixed(members, "_b"), "id_b")
-        .withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
+        filled.withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
         .where(reaches(shared, union, threshold))
         .select("id_a", "id_b", "shared", (shared / union).alias("similarity"))
     )
@@ -204,10 +203,13 @@ def overlapping_large_sets(memberships: DataFrame, threshold: Fraction) -> DataF
     most_shared = F.least("rest_a", "rest_b")
     least_union = F.col("size_a") + F.col("size_b") - most_shared
     pairs = _candidates(signed, threshold).where(reaches(most_shared, least_union, threshold))
-    pairs = pairs.select("id_a", "id_b", "size_a", "size_b").distinct()
+    pairs = materialize(pairs.select("id_a", "id_b", "size_a", "size_b").distinct())
     shareable = ranked.where(F.col("sets") > 1).drop("sets")
-    wanted = salted_join(_suffixed(shareable, "_a", "member"), pairs, ["id_a"])
-    return wanted.join(_suffixed(shareable, "_b", "member"), ["id_b", "member"])
+    # A set's work is its members times its partners. Then each partner asks once for a member.
+    busy = HotKeys(pairs, ["id_a"], work=F.sum("size_a"))
+    wanted = busy.join(_suffixed(shareable, "_a", "member"), pairs)
+    offered = _suffixed(shareable, "_b", "member")
+    return HotKeys(pairs, ["id_b"]).join(wanted, offered, also=["member"])
 
 
 def _minhash_bands(member_hashes: Column, bands: int, band_width: int, seed: int) -> Column:
