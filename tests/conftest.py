@@ -7,6 +7,7 @@ import pytest
 from shelfprice.scaling.joins import ROWS_PER_TASK_SETTING
 from shelfprice.session import build_session
 from tests.support import awkward
+from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,14 +24,26 @@ def spark():
     session.stop()
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on input tables that are given as lists of rows."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path, **tables))
 
 
 @pytest.fixture(scope="session")

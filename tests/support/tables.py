@@ -55,6 +55,10 @@ COLUMNS = {
 }
 
 NOON = datetime(2026, 5, 21, 12, tzinfo=UTC)
+DOLLAR = {"codigo_indicador": 318, "indicador": "Venta"}
+DATED_HEADER = (
+    "fecha_extraccion,retailer,categoria,producto,precio_lista_crc,precio_oferta_crc,presentacion_ml"
+)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -66,6 +70,17 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_in_files(folder: Path, data_dir: str, files: int) -> str:
+    """A copy of a data folder in which each table is dealt over so many files."""
+    for name, columns in COLUMNS.items():
+        rows, target = table_rows(data_dir, name), folder / f"{name}.parquet"
+        target.mkdir(parents=True)
+        for number in range(files):
+            part = pa.Table.from_pylist(rows[number::files], pa.schema(columns))
+            pq.write_table(part, target / f"{number}-of-{files}.parquet")
+    return str(folder)
+
+
 def listing(row_seq: int, product: str | None = "Vino Uno", price: object = 5000, **fields) -> dict:
     return {
         "row_seq": row_seq,
@@ -91,6 +106,19 @@ def entry(catalog_pos: int, retailer: str, *pages: tuple[str | None, str | None]
     return {"catalog_pos": catalog_pos, "retailer": retailer, **known, **fields}
 
 
+def rate_response(response_id: int, rates: dict[str, float], **fields) -> dict:
+    """An answer that reports the dollar's selling rate for some days."""
+    rows = "".join(f'<dato fecha="{day}" valor="{rate}"/>' for day, rate in rates.items())
+    known = {"codigo_indicador": 318, "fetched_at": NOON, "status": 200}
+    return {"response_id": response_id, "xml_body": f"<serie>{rows}</serie>", **known, **fields}
+
+
+def delivery(file_id: int, *lines: str, **fields) -> dict:
+    """A delivered file of these lines; the first is its header."""
+    known = {"file_path": f"{file_id}.csv", "received_at": NOON}
+    return {"file_id": file_id, "csv_text": "\n".join(lines), **known, **fields}
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
