@@ -1,16 +1,20 @@
 """Finding brands in product names, without a list of brands.
 
-Once the words for the kind of wine are gone, a name reads *brand, line, description*, as in
+Once the words for the kind of wine are gone, most names read *brand, line, description*, as in
 "Viña Alba | Cumbre | Malbec Reserva". A line belongs to one brand, so it nearly always follows the
 same word, whereas a grape follows many different lines. That marks the line; the brand precedes it.
+
+Shops differ in word order, so those readings only nominate brands. A name then gets the most often
+nominated brand that stands anywhere in it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.text import strip_accents
-from shelfprice.operators.names import WINE_STYLES, mean_of_totals, price_totals
+from shelfprice.operators.names import WINE_STYLES, find_phrases, mean_of_totals, price_totals
 from shelfprice.scaling.joins import salted_join
+from shelfprice.scaling.rows import first_per_key
 from shelfprice.sources.storage import materialize
 
 KIND_WORDS = ("vino", "sangria", *WINE_STYLES)
@@ -32,11 +36,12 @@ def _words(name: Column) -> Column:
 
 
 def _commonest(table: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Per key, its commonest value as ``name`` and the ``share`` of its rows that have it."""
+    """Per key, its commonest value as ``name``, and the ``share`` of its ``names`` that have it."""
     counts = table.groupBy(key, value).agg(F.count("*").alias("rows"))
     return counts.groupBy(key).agg(
         F.min_by(value, F.struct(-F.col("rows"), value)).alias(name),
         (F.max("rows") / F.sum("rows")).alias("share"),
+        F.sum("rows").alias("names"),
     )
 
 
@@ -61,12 +66,15 @@ def product_brands(products: DataFrame) -> DataFrame:
     )
 
     # A line's commonest reading overrules the names in which the brand is misspelt.
-    readings = materialize(readings)
-    brands = _commonest(readings, "line", "reading", "brand")
-    return salted_join(readings, brands, ["line"]).select("product", "brand")
+    by_line = _commonest(readings, "line", "reading", "phrase")
+    brands = materialize(by_line.groupBy("phrase").agg(F.sum("names").alias("support")))
+    best_known = [F.desc("support"), "length", "position"]
+    names = names.withColumn("words", F.split(F.array_join(words, " "), " "))
+    found = first_per_key(find_phrases(names, brands), ["product"], best_known)
+    return found.select("product", F.col("phrase").alias("brand"))
 
 
-def brand_shares(daily: DataFrame, min_products: int = 2) -> DataFrame:
+def brand_shares(daily: DataFrame) -> DataFrame:
     """Each brand's share of all daily prices, and its price level against the whole market."""
     items = materialize(price_totals(daily, "retailer", "product"))
     branded = salted_join(items, product_brands(items.select("product").distinct()), ["product"])
@@ -77,7 +85,7 @@ def brand_shares(daily: DataFrame, min_products: int = 2) -> DataFrame:
         mean_of_totals(),
     )
     all_rows, market_price = items.agg(F.sum("rows"), mean_of_totals()).first()
-    return report.where(F.col("products") >= min_products).withColumns(
+    return report.withColumns(
         {
             "shelf_share": F.col("observations") / F.lit(all_rows).cast("double"),
             "price_level": F.col("mean_unit_price") / F.lit(market_price).cast("double"),

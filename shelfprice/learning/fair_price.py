@@ -1,6 +1,7 @@
 """What a wine should cost per 750 ml, by ridge regression on the words of its name and its size."""
 
 import math
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF
@@ -13,13 +14,12 @@ from shelfprice.functions.text import name_words
 from shelfprice.learning.validation import Trained, cross_fit, with_prior
 from shelfprice.scaling.quantiles import exact_median
 
-# Every task receives the model and returns a gradient of its size, so this bounds both at 2 MB.
-MOST_HASH_BITS = 18
+# Words are hashed into this many features. Every task receives the model and returns a gradient
+# of its size, half a megabyte here. Raise it if the names have far more distinct words than this.
+WORD_BUCKETS = 2**16
 
 
-def _fit(examples: DataFrame) -> PipelineModel:
-    # Brands and lines carry the price, and there are more of them the more products there are.
-    buckets = 2 ** min(examples.count().bit_length() + 2, MOST_HASH_BITS)
+def _fit(examples: DataFrame, buckets: int) -> PipelineModel:
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
         LinearRegression(weightCol="weight", regParam=0.05, solver="l-bfgs", maxIter=15),
@@ -32,13 +32,14 @@ def _fair_price() -> Column:
     return F.exp("prediction").alias("predicted_unit_price")
 
 
-def train(daily: DataFrame, folds: int = 4) -> Trained:
+def train(daily: DataFrame, folds: int = 4, word_buckets: int = WORD_BUCKETS) -> Trained:
     """Learn from each product's median unit price, which offers and misread prices barely move."""
     medians = exact_median(daily, ["product"], "unit_price", "median_unit_price")
     examples = medians.withColumns(
         {"words": name_words(F.col("product")), "label": F.log("median_unit_price")}
     )
-    model, scored = cross_fit(examples, F.col("product"), _fit, folds)
+    fit = partial(_fit, buckets=word_buckets)
+    model, scored = cross_fit(examples, F.col("product"), fit, folds)
     return Trained(model, scored.select("product", "median_unit_price", _fair_price()))
 
 

@@ -7,7 +7,7 @@ price and each horizon, is chosen by backtesting on the four weeks before the fo
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.learning.validation import TEST_PERIOD_DAYS, start_of_test_period
@@ -16,8 +16,6 @@ from shelfprice.sources.storage import materialize
 
 # The shares of the way to the regular price that the backtest tries.
 REVERSIONS = (0.0, 0.25, 0.5, 0.75, 1.0)
-# How many of an item's earlier rows are searched for its regular price.
-RECENT_ROWS = 12
 # A price this many times above or below the regular one is a jump; no offer goes as deep.
 JUMP_FACTOR = 2.0
 # With fewer backtest cases than this, offers and jumps are simply assumed to end.
@@ -27,12 +25,13 @@ MIN_BACKTEST_CASES = 30
 def _with_outlook(daily: DataFrame) -> DataFrame:
     """Add what each row says about its item's future, from that row and earlier ones alone."""
     price, on_offer, regular = F.col("unit_price"), F.col("on_offer"), F.col("regular_price")
-    recent = item_timeline().rowsBetween(-RECENT_ROWS, -1)
+    before = item_timeline().rowsBetween(Window.unboundedPreceding, -1)
     # Today's undiscounted price is checked against the last two without an offer, because list
     # prices are misread at times, and raised for an offer at others.
     undiscounted = F.when(on_offer, price * (F.col("list_price") / F.col("price"))).otherwise(price)
-    earlier = F.reverse(F.collect_list(F.when(~on_offer, price)).over(recent))
-    evidence = F.array_sort(F.array_append(F.slice(earlier, 1, 2), undiscounted))
+    daily = daily.withColumn("last_plain", F.last(F.when(~on_offer, price), True).over(before))
+    second_last = F.last(F.when(~on_offer, F.col("last_plain")), True).over(before)
+    evidence = F.array_sort(F.array_compact(F.array("last_plain", second_last, undiscounted)))
     median = F.get("evidence", F.when(F.size("evidence") == 3, 1).otherwise(0))
 
     has_jumped = F.greatest(price / regular, regular / price) > JUMP_FACTOR

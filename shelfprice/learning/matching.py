@@ -44,7 +44,7 @@ def _abbreviates(short: Column, word: Column) -> Column:
 def _unmatched(words: Column, others: Column) -> Column:
     def corresponds(word: Column, other: Column) -> Column:
         typos = F.greatest(F.length(word), F.length(other)) / LETTERS_PER_TYPO
-        is_misspelt = F.levenshtein(word, other, 3).between(0, typos)
+        is_misspelt = F.levenshtein(word, other) <= typos
         return is_misspelt | _abbreviates(word, other) | _abbreviates(other, word)
 
     return F.filter(words, lambda word: ~F.exists(others, lambda other: corresponds(word, other)))

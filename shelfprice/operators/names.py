@@ -69,6 +69,21 @@ def name_term_prices(daily: DataFrame, min_products: int = 5) -> DataFrame:
     return terms.where(F.col("products") >= min_products)
 
 
+def find_phrases(names: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Where each ``phrase`` stands, whole and in order, among the ``words`` of each ``product``.
+
+    Gives the columns of ``phrases`` with ``product``, ``position`` and ``length`` in words. A run of
+    words is only looked up if a phrase has its first word and its length. Pass stored tables.
+    """
+    parts = F.split("phrase", " ")
+    shapes = phrases.select(parts[0].alias("word"), F.size(parts).alias("length")).distinct()
+    places = names.select("product", "words", F.posexplode("words").alias("position", "word"))
+    position, length = F.col("position"), F.col("length")
+    run = F.array_join(F.slice("words", position + 1, length), " ").alias("phrase")
+    runs = salted_join(places, shapes, ["word"]).where(position + length <= F.size("words"))
+    return salted_join(materialize(runs.select("product", position, length, run)), phrases, ["phrase"])
+
+
 def _names_by_word_set(daily: DataFrame) -> DataFrame:
     """Each product with its ``rows`` and its sorted distinct words as ``id``."""
     words = F.array_sort(F.array_distinct(name_words(F.col("product"))))

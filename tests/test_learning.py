@@ -4,7 +4,7 @@ import json
 import re
 import unicodedata
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -19,6 +19,8 @@ from shelfprice.sources.csv_files import read_csv
 from tests.support.compare import assert_rows, grouped, rows_of
 from tests.support.tables import listing, sql_rows, table_rows, write_tables
 
+START = date(2026, 1, 1)
+
 
 def names(spark, *products):
     return spark.createDataFrame([(product,) for product in products], "product string")
@@ -174,3 +176,34 @@ def test_discovered_brands_are_those_that_the_pages_declare(spark, sample_dir):
 def test_models_score_awkward_rows(spark, awkward_dir, job, column, low, high):
     values = [row[column] for row in rows_of(job(spark, awkward_dir))]
     assert values and all(low <= value <= high for value in values)
+
+
+def test_a_long_offer_does_not_hide_the_regular_price(run):
+    def on(day, price, **fields):
+        return listing(day, price=price, fecha_extraccion=str(START + timedelta(day)), **fields)
+
+    # The list price was raised for the offer, so only the two early rows show the regular one.
+    offers = [on(day, 9000, precio_oferta_crc="4000") for day in range(2, 30)]
+    forecasts = run(models.forecast_prices, raw_listings=[on(0, 5000), on(1, 5000), *offers, on(70, 1)])
+    assert_rows(forecasts.select("forecast_unit_price"), [(5000,)])
+
+
+def test_a_long_word_may_have_a_typo_for_every_four_letters(spark):
+    word = "trockenbeerenauslese"
+    pairs = [(word, "x" * typos + word[typos:]) for typos in (5, 6)]
+    compared = matching._with_evidence(spark.createDataFrame(pairs, ["producto_a", "producto_b"]))
+    assert [word in row.evidence for row in compared.collect()] == [False, True]
+
+
+def test_brands_with_one_product_or_reordered_names_are_reported(run):
+    grapes = ("Malbec", "Merlot", "Syrah")
+    ranges = {"Alba": ("Cumbre", "Ribera", "Paraje"), "Torres": ("Lucero", "Espiga", "Molino")}
+    products = [
+        f"Vino Tinto {brand} {line} {grape}"
+        for brand, lines in ranges.items()
+        for line in lines
+        for grape in grapes
+    ]
+    products += ["Alba Cumbre Syrah Vino Tinto", "Malbec Alba Ribera", "Vino Solitario Unico Merlot"]
+    report = run(models.discover_brands, raw_listings=[listing(*row) for row in enumerate(products)])
+    assert_rows(report.select("brand", "products"), [("alba", 11), ("torres", 9), ("solitario", 1)])
