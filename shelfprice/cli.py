@@ -12,12 +12,26 @@ from shelfprice.operators.extraction import RENDERED_SITES
 from shelfprice.plans.registry import all_jobs
 from shelfprice.plans.study import publish_charts, run_study
 from shelfprice.session import build_session
-from shelfprice.sources.csv_files import read_csv, read_deliveries
+from shelfprice.sources.csv_files import read_saved
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.tables import read_catalog, spread
 
 log = logging.getLogger("shelfprice")
 
+_RENDERED_HELP = "parts of the URLs whose browser-rendered text is read instead of their HTML"
+# Options that are passed on to the jobs which have a parameter of that name.
+_JOB_OPTIONS = {
+    "start": {"help": "first day of indicator values, as day/month/year"},
+    "end": {"help": "last day of indicator values; by default today"},
+    "codes": {"help": "the indicators to load", "nargs": "+", "type": int},
+    "rendered_sites": {"help": _RENDERED_HELP, "nargs": "*"},
+    "clean_table": {"help": "saved clean listings to chart, CSV or Parquet"},
+}
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
 
 def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.cores)
@@ -29,7 +43,7 @@ def _study(options: argparse.Namespace) -> None:
         read_catalog(spark, options.catalog),
         Outputs(spark, options.out),
         captures=spread(spark.read.parquet(options.pages)) if options.pages else None,
-        csv_files=read_deliveries(spark, options.replay) if options.replay else None,
+        csv_files=options.replay,
         rendered_sites=options.rendered_sites,
     )
     study.quality.orderBy("metric_pos").show(truncate=False)
@@ -38,13 +52,18 @@ def _study(options: argparse.Namespace) -> None:
 def _charts(options: argparse.Namespace) -> None:
     spark = _session(options)
     catalog = read_catalog(spark, options.catalog) if options.catalog else None
-    publish_charts(read_csv(spark, options.clean), catalog, Outputs(spark, options.out))
+    publish_charts(read_saved(spark, options.clean), catalog, Outputs(spark, options.out))
 
 
 def _job(options: argparse.Namespace) -> None:
-    spark, job = _session(options), all_jobs()[options.name]
-    stores_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, **({"out_dir": options.out} if stores_tables else {}))
+    job = all_jobs()[options.name]
+    accepted = inspect.signature(job).parameters
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := sorted(given.keys() - accepted.keys()):
+        raise InputError(f"{options.name} does not take {', '.join(map(_flag, unknown))}")
+
+    spark, stores_tables = _session(options), "out_dir" in accepted
+    result = job(spark, options.data, **given, **({"out_dir": options.out} if stores_tables else {}))
     if options.out and not stores_tables:
         result = Outputs(spark, options.out).write(options.name, result)
     result.show()
@@ -66,16 +85,11 @@ def _parser() -> argparse.ArgumentParser:
     origin = study.add_mutually_exclusive_group(required=True)
     origin.add_argument("--pages", help="Parquet table of captured pages")
     origin.add_argument("--replay", help="raw CSV file or folder to start from instead")
-    study.add_argument(
-        "--rendered-sites",
-        nargs="*",
-        default=RENDERED_SITES,
-        help="parts of the URLs whose browser-rendered text is read instead of their HTML",
-    )
+    study.add_argument("--rendered-sites", nargs="*", default=RENDERED_SITES, help=_RENDERED_HELP)
     study.set_defaults(command=_study)
 
     charts = commands.add_parser("charts", help="rebuild the chart tables from clean listings")
-    charts.add_argument("--clean", required=True, help="CSV file or folder of clean listings")
+    charts.add_argument("--clean", required=True, help="saved clean listings, CSV or Parquet")
     charts.add_argument("--catalog", help="retailer catalog, YAML or Parquet")
     charts.add_argument("--out", required=True, help="folder for the chart tables")
     charts.set_defaults(command=_charts)
@@ -84,6 +98,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("--data", required=True, help="folder of input tables")
     job.add_argument("--out", help="folder for the job's tables")
+    for name, settings in _JOB_OPTIONS.items():
+        job.add_argument(_flag(name), **settings)
     job.set_defaults(command=_job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)

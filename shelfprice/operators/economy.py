@@ -18,6 +18,12 @@ from shelfprice.scaling.quantiles import exact_median
 from shelfprice.sources.storage import materialize
 
 PASS_THROUGH_LAGS = (0, 7, 14, 28, 56)
+MACRO_SERIES = {
+    indicators.USD_BUY: "usd_buy",
+    indicators.USD_SELL: "usd_sell",
+    indicators.CONSUMER_PRICES: "ipc",
+    indicators.ECONOMIC_ACTIVITY: "imae",
+}
 
 
 class ValueInForce:
@@ -39,17 +45,12 @@ class ValueInForce:
 
 def monthly_macro_table(values: DataFrame) -> DataFrame:
     """Monthly means of the exchange rates, consumer prices and activity, side by side."""
-    names = {
-        indicators.USD_BUY: "usd_buy",
-        indicators.USD_SELL: "usd_sell",
-        indicators.CONSUMER_PRICES: "ipc",
-        indicators.ECONOMIC_ACTIVITY: "imae",
-    }
     code, value = F.col("codigo_indicador"), F.col("valor")
+    series = (F.max(F.when(code == own, value)).alias(name) for own, name in MACRO_SERIES.items())
     days = (
-        values.where(code.isin(*names))
+        values.where(code.isin(*MACRO_SERIES))
         .groupBy("fecha")
-        .agg(*(F.max(F.when(code == number, value)).alias(name) for number, name in names.items()))
+        .agg(*series)
         .withColumn("usd_spread", F.col("usd_sell") - F.col("usd_buy"))
     )
     columns = ("usd_buy", "usd_sell", "usd_spread", "ipc", "imae")

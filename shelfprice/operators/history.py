@@ -18,6 +18,11 @@ ITEM = ("retailer", "product")
 ITEM_DAY = (*ITEM, "price_day")
 NO_CATEGORY = "sin categoria"
 
+_FIGURES = ("price", "ml", "unit_price")
+_FIGURE_TYPES = ", ".join(f"{name}: double" for name in _FIGURES)
+_ARCHIVED = f"struct<row_seq: bigint, {_FIGURE_TYPES}>"
+_DELIVERED = f"struct<received_at: timestamp, file_id: bigint, earliness: int, {_FIGURE_TYPES}>"
+
 
 def item_timeline() -> WindowSpec:
     """The rows of one item, oldest first."""
@@ -56,25 +61,43 @@ def daily_prices(raw: DataFrame, *carried: str) -> DataFrame:
     return first_of_day(price_observations(raw, "row_seq", *carried))
 
 
-def delivered_prices(records: DataFrame) -> DataFrame:
-    """The daily prices in delivered CSV records; a later file overrules an earlier one."""
-    observations = price_observations(records, "file_id", "record_pos", "received_at")
-    order = [F.desc("received_at"), F.desc("file_id"), "record_pos"]
-    return first_per_key(observations, ITEM_DAY, order).drop("record_pos", "received_at")
+def archived_versions(raw: DataFrame) -> DataFrame:
+    """The prices in raw listings, as input to ``corrected_prices``."""
+    return price_observations(raw, "row_seq").select(
+        *ITEM_DAY,
+        F.struct("row_seq", *_FIGURES).alias("archived"),
+        F.lit(None).cast(_DELIVERED).alias("delivered"),
+    )
 
 
-def apply_corrections(daily: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Daily prices with delivered ones in their place, and the ``merge_action`` taken for each."""
-    known = daily.select(*ITEM_DAY, F.struct("price", "ml").alias("known"))
+def delivered_versions(records: DataFrame) -> DataFrame:
+    """The prices in delivered CSV records, as input to ``corrected_prices``."""
+    earliness = (-F.col("record_pos")).alias("earliness")
+    return price_observations(records, "file_id", "record_pos", "received_at").select(
+        *ITEM_DAY,
+        F.lit(None).cast(_ARCHIVED).alias("archived"),
+        F.struct("received_at", "file_id", earliness, *_FIGURES).alias("delivered"),
+    )
+
+
+def corrected_prices(versions: DataFrame) -> DataFrame:
+    """Daily prices with delivered ones in their place, and the ``merge_action`` taken for each.
+
+    The archive's first row and the latest file's first record count. Both stay in the result, so
+    more versions can be merged into it, in any order and any number of times.
+    """
+    archived, delivered = F.col("archived"), F.col("delivered")
     action = (
-        F.when(F.col("known").isNull(), "inserted")
-        .when(F.col("known") == F.struct("price", "ml"), "confirmed")
+        F.when(delivered.isNull(), "kept")
+        .when(archived.isNull(), "inserted")
+        .when((archived.price == delivered.price) & (archived.ml == delivered.ml), "confirmed")
         .otherwise("updated")
     )
-    corrected = delivered.join(known, list(ITEM_DAY), "left").withColumn("merge_action", action)
-    untouched = daily.join(delivered, list(ITEM_DAY), "left_anti")
-    merged = untouched.unionByName(corrected.drop("known"), allowMissingColumns=True)
-    return merged.fillna("kept", "merge_action")
+    winners = versions.groupBy(*ITEM_DAY).agg(
+        F.min(archived).alias("archived"), F.max(delivered).alias("delivered")
+    )
+    figures = {name: F.coalesce(delivered[name], archived[name]) for name in _FIGURES}
+    return winners.withColumns({**figures, "file_id": delivered.file_id, "merge_action": action})
 
 
 def combine_latest(latest: DataFrame) -> DataFrame:

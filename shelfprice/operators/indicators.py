@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.errors import InputError
 from shelfprice.functions.coercion import to_day, to_number
 from shelfprice.functions.xml_text import xml_rows
 from shelfprice.operators.pages import was_answered
-from shelfprice.sources.storage import materialize
 
 # The service's codes for the dollar's buying and selling rates, consumer prices and activity.
 USD_BUY, USD_SELL, CONSUMER_PRICES, ECONOMIC_ACTIVITY = 317, 318, 9001, 9002
@@ -18,20 +16,32 @@ USD_BUY, USD_SELL, CONSUMER_PRICES, ECONOMIC_ACTIVITY = 317, 318, 9001, 9002
 # Date ranges are written as the service expects them, day first.
 DAY_FORMAT = "%d/%m/%Y"
 DEFAULT_START = "01/01/2025"
+NO_START, NO_END = "01/01/1900", "31/12/9999"
 
 TEXT_FIELDS = ("estado", "unidad", "nota")
+USUAL_FIELDS = ("fecha", "valor", *TEXT_FIELDS)
 VALUE_KEY = ("codigo_indicador", "fecha")
 # Of several reports for one day, the last in this order is the current one.
 REPORT_ORDER = ("fetched_at", "response_id", "row_pos")
 
 
-def parse_day(text: str) -> date:
-    """A day written as day/month/year."""
-    return datetime.strptime(text, DAY_FORMAT).date()
+def parse_day(text: str | None) -> date:
+    """A day written as day/month/year; today if there is none."""
+    return datetime.strptime(text, DAY_FORMAT).date() if text else date.today()
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each distinct response with its XML ``rows``, or with the ``problem`` that it has."""
+def in_range(start: str, end: str | None) -> Column:
+    """Whether ``fecha`` lies from ``start`` through ``end``, by default today."""
+    return F.col("fecha").between(parse_day(start), parse_day(end))
+
+
+def parse_responses(responses: DataFrame, codes: Sequence[int] | None = None) -> DataFrame:
+    """Each response for ``codes`` with its XML ``rows``, or with its body and its ``problem``.
+
+    Responses are parsed in the tasks that scan them, so copies of a response are still there.
+    """
+    if codes is not None:
+        responses = responses.where(F.col("codigo_indicador").isin(*codes))
     problem = (
         F.when(F.col("status").isNull(), "no_response")
         .when(~was_answered(), "http_error")
@@ -39,9 +49,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("rows").isNull(), "malformed_xml")
     )
     return (
-        responses.dropDuplicates(["response_id"])
-        .withColumn("rows", xml_rows(F.when(was_answered(), F.col("xml_body"))))
+        responses.withColumn("rows", xml_rows(F.when(was_answered(), F.col("xml_body"))))
         .withColumn("problem", problem)
+        .withColumn("xml_body", F.when(F.col("problem").isNotNull(), F.col("xml_body")))
     )
 
 
@@ -67,44 +77,38 @@ def xml_fields(parsed: DataFrame) -> DataFrame:
     return fields.select("response_id", "row_pos", "field_name", "codigo_indicador", "field_text")
 
 
-def xml_table(indicators: DataFrame, parsed: DataFrame, most_fields: int = 500) -> DataFrame:
-    """The XML rows of the listed indicators, with a text column for every field any of them has.
+def xml_table(
+    indicators: DataFrame, parsed: DataFrame, fields: Sequence[str] = USUAL_FIELDS
+) -> DataFrame:
+    """The XML rows of the listed indicators, with a text column for each of ``fields``.
 
-    Column names ignore case, so a field whose name is already taken gets underscores appended.
+    All other fields, however many, are in ``other_fields`` as a JSON object. Column names ignore
+    case, so a field whose name is already taken gets underscores appended.
     """
-    rows = materialize(_xml_rows(parsed).join(indicators, "codigo_indicador"))
-    found = rows.select(F.explode(F.map_keys("fields"))).distinct().take(most_fields + 1)
-    if len(found) > most_fields:
-        raise InputError(f"The responses have over {most_fields} field names; use xml_fields")
-
+    others = F.map_filter("fields", lambda name, _: ~name.isin(*fields))
     columns = {name: F.col(name) for name in ("response_id", "row_pos", *indicators.columns)}
-    for (field,) in sorted(found, key=lambda row: row[0].swapcase()):
+    for field in fields:
         name = field
-        while name.lower() in map(str.lower, columns):
+        while name.lower() in {"other_fields", *map(str.lower, columns)}:
             name += "_"
         columns[name] = F.col("fields")[field]
+    columns["other_fields"] = F.to_json(others, {"ignoreNullFields": "false"})
+    rows = _xml_rows(parsed).join(indicators, "codigo_indicador")
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def indicator_series(
-    indicators: DataFrame,
-    parsed: DataFrame,
-    start: str = DEFAULT_START,
-    end: str | None = None,
-    codes: Sequence[int] | None = None,
+    indicators: DataFrame, parsed: DataFrame, start: str = DEFAULT_START, end: str | None = None
 ) -> DataFrame:
     """All reports of the listed indicators from ``start`` through ``end``, by default today.
 
-    ``codes`` narrows the list. A day that was reported several times appears each time.
+    A day that was reported several times appears each time.
     """
-    if codes is not None:
-        indicators = indicators.where(F.col("codigo_indicador").isin(*codes))
     field = F.col("fields").getItem
-    last_day = parse_day(end) if end else date.today()
     return (
         _xml_rows(parsed)
         .withColumn("fecha", to_day(F.substring(field("fecha"), 1, len("yyyy-MM-dd"))))
-        .where(F.col("fecha").between(parse_day(start), last_day))
+        .where(in_range(start, end))
         .join(indicators, "codigo_indicador")
         .select(
             "response_id",
@@ -147,6 +151,11 @@ def current_values(revisions: DataFrame) -> DataFrame:
     )
 
 
+def latest_values(indicators: DataFrame, parsed: DataFrame, start: str, end: str | None) -> DataFrame:
+    """The ``current_values`` of the listed indicators in a range. Repeated responses do no harm."""
+    return current_values(summarize_revisions(indicator_series(indicators, parsed, start, end)))
+
+
 def indicator_coverage(
     indicators: DataFrame, parsed: DataFrame, values: DataFrame, as_of: date
 ) -> DataFrame:

@@ -9,7 +9,13 @@ from shelfprice.functions.markup import visible_text
 from shelfprice.functions.prices import parse_price
 from shelfprice.functions.text import tidy_name
 from shelfprice.operators.catalog import SOURCE_KEY, enabled_sources, is_enabled
-from shelfprice.operators.extraction import RENDERED_SITES, page_listings, parse_pages, route_pages
+from shelfprice.operators.extraction import (
+    RENDERED_SITES,
+    page_listings,
+    parse_pages,
+    route_pages,
+    worth_parsing,
+)
 from shelfprice.operators.pages import was_answered
 from shelfprice.scaling.joins import salted_join
 from shelfprice.scaling.ordering import with_preceding_max
@@ -64,7 +70,7 @@ def source_yield(
         "ok_captures": F.count_if("is_ok"),
         "listings": F.sum("listings"),
     }
-    per_url = _capture_yields(captures, rendered_sites).groupBy("url")
+    per_url = _capture_yields(worth_parsing(catalog, captures), rendered_sites).groupBy("url")
     per_url = per_url.agg(*(count.alias(name) for name, count in counts.items()))
     state = (
         F.when(F.col("captures") == 0, "never_captured")
@@ -93,7 +99,7 @@ def source_yield_drops(
     recent, count = F.col("recent"), F.size("recent")
     middles = [F.get(recent, F.floor(index / 2).cast("int")) for index in (count - 1, count)]
     days = (
-        _capture_yields(captures, rendered_sites)
+        _capture_yields(worth_parsing(catalog, captures), rendered_sites)
         .where("is_ok")
         .groupBy("url", "captured_on")
         .agg(F.max("listings").alias("listings"))
@@ -174,7 +180,7 @@ def extraction_agreement(
 ) -> DataFrame:
     """Per retailer, whether structured data and visible text show the same products and prices."""
     kinds = ("same_price", "other_price", "structured_only", "text_only")
-    parsed = parse_pages(captures.where(was_answered()), rendered_sites)
+    parsed = parse_pages(worth_parsing(catalog, captures.where(was_answered())), rendered_sites)
     per_capture = (
         _name_agreement(parsed.where("route = 'static' AND outcome = 'ok'"))
         .groupBy("url", "capture_id")

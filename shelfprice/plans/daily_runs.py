@@ -97,11 +97,15 @@ class DailyRuns:
 
 
 def resume_daily_runs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    instalments: int = 2,
+    rendered_sites: Sequence[str] = RENDERED_SITES,
 ) -> DataFrame:
     """Work off the unfinished capture days in instalments; returns the figures of every day."""
     inputs = Inputs(spark, data_dir)
-    runs = DailyRuns(inputs.catalog(), inputs.captures(), Outputs(spark, out_dir))
+    runs = DailyRuns(inputs.catalog(), inputs.captures(), Outputs(spark, out_dir), rendered_sites)
     days_at_once = math.ceil(len(runs.outstanding_days()) / instalments)
     for _ in range(instalments):
         runs.resume(days_at_once)

@@ -8,17 +8,16 @@ from shelfprice.errors import require_rows
 from shelfprice.operators import catalog, extraction, monitoring, pages
 from shelfprice.plans.inputs import Inputs
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import materialize
 
 
-def extract_or_fail(
-    entries: DataFrame, captures: DataFrame, rendered_sites: Sequence[str]
+def store_extracted(
+    entries: DataFrame, captures: DataFrame, outputs: Outputs, rendered_sites: Sequence[str]
 ) -> DataFrame:
-    """Extract raw listings, failing before any earlier output is replaced if there are none."""
+    """Extract and store raw listings. Fails, keeping any earlier output, if there are none."""
     require_rows(catalog.enabled_sources(entries), "The catalog has no enabled source")
-    raw = materialize(extraction.extract_listings(entries, captures, rendered_sites))
-    require_rows(raw, "No listing was extracted; check the sources and their captures")
-    return raw
+    raw = extraction.extract_listings(entries, captures, rendered_sites)
+    problem = "No listing was extracted; check the sources and their captures"
+    return outputs.write_unless_empty("extracted_listings", raw, "tipo_extraccion", problem)
 
 
 def extract_listings(
@@ -28,9 +27,8 @@ def extract_listings(
     rendered_sites: Sequence[str] = extraction.RENDERED_SITES,
 ) -> DataFrame:
     """Turn the captured pages of all enabled sources into a stored table of raw listings."""
-    inputs = Inputs(spark, data_dir)
-    raw = extract_or_fail(inputs.catalog(), inputs.captures(), rendered_sites)
-    return Outputs(spark, out_dir).write("extracted_listings", raw)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    return store_extracted(inputs.catalog(), inputs.captures(), outputs, rendered_sites)
 
 
 def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +79,22 @@ def rendered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.rendered_listings(Inputs(spark, data_dir).captures())
 
 
-def source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_yield(
+    spark: SparkSession, data_dir: str, rendered_sites: Sequence[str] = extraction.RENDERED_SITES
+) -> DataFrame:
     """Report how many listings each source gave, and which sources failed."""
     inputs = Inputs(spark, data_dir)
-    return monitoring.source_yield(inputs.catalog(), inputs.captures())
+    return monitoring.source_yield(inputs.catalog(), inputs.captures(), rendered_sites)
 
 
-def source_yield_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_yield_drops(
+    spark: SparkSession, data_dir: str, rendered_sites: Sequence[str] = extraction.RENDERED_SITES
+) -> DataFrame:
     """Detect sources whose pages still load but suddenly give far fewer listings."""
     inputs = Inputs(spark, data_dir)
-    return monitoring.source_yield_drops(inputs.catalog(), inputs.captures())
+    return monitoring.source_yield_drops(
+        inputs.catalog(), inputs.captures(), rendered_sites=rendered_sites
+    )
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,9 @@ def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.page_changes(Inputs(spark, data_dir).captures())
 
 
-def extraction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_agreement(
+    spark: SparkSession, data_dir: str, rendered_sites: Sequence[str] = extraction.RENDERED_SITES
+) -> DataFrame:
     """Check per retailer whether structured data and visible text agree."""
     inputs = Inputs(spark, data_dir)
-    return monitoring.extraction_agreement(inputs.catalog(), inputs.captures())
+    return monitoring.extraction_agreement(inputs.catalog(), inputs.captures(), rendered_sites)

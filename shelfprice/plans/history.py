@@ -1,13 +1,15 @@
-"""Jobs that keep the stored price history up to date as loads and corrections arrive."""
+"""Jobs that keep the stored price history up to date as loads and corrections arrive.
+
+Run again with the same ``out_dir``, each takes in only the rows that the archive has gained.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfprice.operators import history
 from shelfprice.plans.deliveries import load_deliveries
 from shelfprice.plans.inputs import Inputs
-from shelfprice.sources.batch_tables import KeyedTable
-from shelfprice.sources.loads import split_loads
+from shelfprice.sources.batch_tables import DayTable, KeyedTable
+from shelfprice.sources.loads import Load
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import materialize
 from shelfprice.streaming.item_views import ItemView
@@ -20,30 +22,19 @@ INTERVALS_SCHEMA = """
     previous_price double, observations bigint"""
 
 
-def _on_days_of(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored day partitions that ``incoming`` has rows for."""
-    days = [row.price_day for row in incoming.select("price_day").distinct().collect()]
-    return stored.where(F.col("price_day").isin(days))
-
-
-def merge_daily_load(raw: DataFrame, outputs: Outputs) -> DataFrame:
-    """Merge raw listings into the stored ``daily_prices``, rewriting only the days they hold."""
-    daily = history.daily_prices(raw)
-    if outputs.has("daily_prices"):
-        incoming = materialize(daily)
-        known = _on_days_of(incoming, outputs.read("daily_prices", incoming.schema))
-        daily = history.first_of_day(known.unionByName(incoming))
-    return outputs.write_by_day("daily_prices", daily, "price_day")
-
-
 def daily_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Store the price history by day: one usable price per retailer, product and day."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    for load in split_loads(inputs.raw(), "loaded_at", loads):
-        merge_daily_load(load.rows, outputs)
-    return outputs.read("daily_prices", inputs.daily().schema)
+    schema = history.daily_prices(inputs.table("raw_listings")).schema
+    table = DayTable(outputs, "daily_prices", schema, "price_day")
+
+    def merge(load: Load) -> None:
+        table.merge(history.price_observations(load.rows, "row_seq"), history.first_of_day)
+
+    inputs.take_in("raw_listings", outputs, "daily_prices", loads, merge)
+    return table.read()
 
 
 def merge_csv_corrections(
@@ -51,15 +42,20 @@ def merge_csv_corrections(
 ) -> DataFrame:
     """Store the price history and merge delivered CSV files into the days that they cover."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    uncorrected = {"file_id": F.lit(None).cast("bigint"), "merge_action": F.lit("kept")}
-    daily = inputs.daily().withColumns(uncorrected)
-    stored = outputs.write_by_day("corrected_prices", daily, "price_day", keep_other_days=False)
+    schema = history.corrected_prices(history.archived_versions(inputs.table("raw_listings"))).schema
+    table = DayTable(outputs, "corrected_prices", schema, "price_day")
+
+    def merge_listings(load: Load) -> None:
+        table.merge(history.archived_versions(load.rows), history.corrected_prices)
 
-    records = load_deliveries(inputs.table("listing_files"), outputs)
-    delivered = materialize(history.delivered_prices(records))
-    corrected = history.apply_corrections(_on_days_of(delivered, stored), delivered)
-    merged = outputs.write_by_day("corrected_prices", corrected, "price_day")
-    return merged.select(*history.ITEM_DAY, "price", "ml", "unit_price", *uncorrected)
+    def merge_files(load: Load) -> None:
+        records = load_deliveries(load.rows, outputs, load.label)
+        table.merge(history.delivered_versions(records), history.corrected_prices)
+
+    inputs.take_in("raw_listings", outputs, "corrected_listings", 1, merge_listings)
+    inputs.take_in("listing_files", outputs, "correction_files", 1, merge_files)
+    figures = ("price", "ml", "unit_price", "file_id", "merge_action")
+    return table.read().select(*history.ITEM_DAY, *figures)
 
 
 def upsert_current_prices(
@@ -68,10 +64,12 @@ def upsert_current_prices(
     """Keep a table of the latest known price of each product at each retailer."""
     outputs = Outputs(spark, out_dir)
     table = KeyedTable(outputs, "current_prices", CURRENT_PRICES_SCHEMA, history.ITEM)
-    for load in split_loads(Inputs(spark, data_dir).raw(), "loaded_at", loads):
-        if not table.has(load.label):
-            latest = materialize(history.latest_prices(load.rows))
-            table.merge(load.label, latest, history.combine_latest)
+
+    def merge(load: Load) -> None:
+        latest = materialize(history.latest_prices(load.rows))
+        table.merge(load.label, latest, history.combine_latest)
+
+    Inputs(spark, data_dir).take_in("raw_listings", outputs, "current_prices", loads, merge)
     return table.read()
 
 
@@ -81,6 +79,9 @@ def price_history_intervals(
     """Keep the price history as validity intervals, which later and late rows close or split."""
     outputs = Outputs(spark, out_dir)
     view = ItemView(outputs, "price_intervals", INTERVALS_SCHEMA, history.price_intervals)
-    for load in split_loads(Inputs(spark, data_dir).raw(), "loaded_at", loads):
+
+    def merge(load: Load) -> None:
         view.update(load.label, history.price_observations(load.rows, "row_seq"))
+
+    Inputs(spark, data_dir).take_in("raw_listings", outputs, "price_intervals", loads, merge)
     return view.read()

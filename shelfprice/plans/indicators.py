@@ -1,13 +1,18 @@
-"""Jobs on economic indicators, alone and together with prices."""
+"""Jobs on economic indicators, alone and together with prices.
+
+``start`` and ``end`` give the range of indicator values as day/month/year, both included. Without
+an end it runs to today. ``codes`` picks some of the listed indicators.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.operators import economy, indicators
-from shelfprice.plans.inputs import STUDY_END, Inputs
+from shelfprice.operators.indicators import CONSUMER_PRICES, DEFAULT_START, USD_SELL
+from shelfprice.plans.inputs import Inputs
 from shelfprice.sources.batch_tables import KeyedTable
-from shelfprice.sources.loads import split_loads
+from shelfprice.sources.loads import ArchiveColumns, Intake, Load
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import materialize
 
@@ -21,81 +26,114 @@ def load_indicator_series(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    start: str = indicators.DEFAULT_START,
-    end: str | None = STUDY_END,
+    start: str = DEFAULT_START,
+    end: str | None = None,
     codes: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Store all series of a day/month/year range in one table, and failed responses in another.
-
-    With ``end=None`` the range runs to today; ``codes`` picks some of the listed indicators.
-    """
+    """Store all series of a range of days in one table, and failed responses in another."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    parsed = materialize(inputs.responses())
+    parsed = materialize(inputs.responses(codes))
     outputs.quarantine("failed_responses", indicators.failed_responses(parsed))
-    listed = inputs.table("indicator_catalog")
-    series = indicators.indicator_series(listed, parsed, start, end, codes)
+    series = indicators.indicator_series(inputs.table("indicator_catalog"), parsed, start, end)
     return outputs.write("indicator_series", series.drop("fetched_at"))
 
 
-def indicator_xml_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_xml_fields(
+    spark: SparkSession, data_dir: str, codes: Sequence[int] | None = None
+) -> DataFrame:
     """Unpack XML responses of any layout into rows and named fields."""
-    return indicators.xml_fields(Inputs(spark, data_dir).responses())
+    return indicators.xml_fields(Inputs(spark, data_dir).responses(codes))
 
 
-def indicator_xml_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_xml_table(
+    spark: SparkSession,
+    data_dir: str,
+    codes: Sequence[int] | None = None,
+    fields: Sequence[str] = indicators.USUAL_FIELDS,
+) -> DataFrame:
     """Combine the responses of all listed indicators in one table, aligned by field name."""
     inputs = Inputs(spark, data_dir)
-    return indicators.xml_table(inputs.table("indicator_catalog"), inputs.responses())
+    return indicators.xml_table(inputs.table("indicator_catalog"), inputs.responses(codes), fields)
 
 
-def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_coverage(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str | None = None
+) -> DataFrame:
     """Show which indicators fail to load, get revised or have gone stale."""
     inputs = Inputs(spark, data_dir)
-    parsed = materialize(inputs.responses().drop("xml_body"))
-    values, as_of = inputs.indicator_values(parsed), indicators.parse_day(STUDY_END)
-    return indicators.indicator_coverage(inputs.table("indicator_catalog"), parsed, values, as_of)
+    listed, parsed = inputs.table("indicator_catalog"), materialize(inputs.responses())
+    values = indicators.latest_values(listed, parsed, start, end)
+    return indicators.indicator_coverage(listed, parsed, values, indicators.parse_day(end))
 
 
 def upsert_indicator_values(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    loads: int = 3,
+    start: str = DEFAULT_START,
+    end: str | None = None,
 ) -> DataFrame:
-    """Keep one current value per indicator and day as overlapping responses bring revisions."""
+    """Keep one current value per indicator and day as overlapping responses bring revisions.
+
+    All days are stored, so a later run may ask for another range without reading responses again.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     listed = inputs.table("indicator_catalog")
     table = KeyedTable(outputs, "indicator_values", REVISIONS_SCHEMA, indicators.VALUE_KEY)
-    for load in split_loads(inputs.table("indicator_responses"), "response_id", loads):
-        if not table.has(load.label):
-            parsed = indicators.parse_responses(load.rows)
-            series = indicators.indicator_series(listed, parsed, end=STUDY_END)
-            revisions = materialize(indicators.summarize_revisions(series))
-            table.merge(load.label, revisions, indicators.combine_revisions)
-    return indicators.current_values(table.read())
 
+    def merge(load: Load) -> None:
+        parsed = indicators.parse_responses(load.rows)
+        series = indicators.indicator_series(listed, parsed, indicators.NO_START, indicators.NO_END)
+        revisions = materialize(indicators.summarize_revisions(series))
+        table.merge(load.label, revisions, indicators.combine_revisions)
+
+    intake = Intake(outputs, "indicator_values", ArchiveColumns("response_id", "response_id"))
+    intake.take(inputs.table("indicator_responses"), loads, merge)
+    return indicators.current_values(table.read().where(indicators.in_range(start, end)))
 
-def indicator_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def indicator_daily_fill(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = DEFAULT_START,
+    end: str | None = None,
+    codes: Sequence[int] | None = None,
+) -> DataFrame:
     """Give every indicator a value for each day by carrying the last published one forward."""
-    values = Inputs(spark, data_dir).indicator_values()
-    return indicators.fill_calendar(values, indicators.parse_day(STUDY_END))
+    values = Inputs(spark, data_dir).indicator_values(codes, start, end)
+    return indicators.fill_calendar(values, indicators.parse_day(end))
 
 
-def monthly_macro_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_macro_table(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str | None = None
+) -> DataFrame:
     """Put exchange rates, consumer prices and economic activity side by side, month by month."""
-    return economy.monthly_macro_table(Inputs(spark, data_dir).indicator_values())
+    values = Inputs(spark, data_dir).indicator_values(list(economy.MACRO_SERIES), start, end)
+    return economy.monthly_macro_table(values)
 
 
-def prices_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_in_usd(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str | None = None
+) -> DataFrame:
     """Convert every daily price to dollars."""
     inputs = Inputs(spark, data_dir)
-    return economy.prices_in_usd(inputs.daily(), inputs.indicator_values())
+    return economy.prices_in_usd(inputs.daily(), inputs.indicator_values([USD_SELL], start, end))
 
 
-def real_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def real_monthly_prices(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str | None = None
+) -> DataFrame:
     """Show monthly category prices with inflation taken out."""
     inputs = Inputs(spark, data_dir)
-    return economy.real_monthly_prices(inputs.daily(), inputs.indicator_values())
+    levels = inputs.indicator_values([CONSUMER_PRICES], start, end)
+    return economy.real_monthly_prices(inputs.daily(), levels)
 
 
-def exchange_rate_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def exchange_rate_pass_through(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str | None = None
+) -> DataFrame:
     """Measure how strongly, and with what delay, shelf prices follow the dollar."""
     inputs = Inputs(spark, data_dir)
-    return economy.exchange_rate_pass_through(inputs.daily(), inputs.indicator_values())
+    rates = inputs.indicator_values([USD_SELL], start, end)
+    return economy.exchange_rate_pass_through(inputs.daily(), rates)

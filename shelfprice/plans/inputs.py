@@ -1,13 +1,14 @@
 """The tables of a data folder, and the derived tables on which most jobs rest."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.operators import cleaning, history, indicators
+from shelfprice.sources.loads import ARCHIVE_COLUMNS, Intake, Load
+from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.tables import read_table, spread
 
-# The last day of the study, up to which jobs load indicator values.
-STUDY_END = "27/05/2026"
-
 
 class Inputs:
     """Lazy access to one data folder. Nothing is read or cached until a result is computed."""
@@ -40,12 +41,19 @@ class Inputs:
         """The price history of the archive."""
         return history.daily_prices(self.raw(), *carried)
 
-    def responses(self) -> DataFrame:
-        """The indicator responses, parsed."""
-        return indicators.parse_responses(self.table("indicator_responses"))
-
-    def indicator_values(self, parsed: DataFrame | None = None) -> DataFrame:
-        """Each indicator's current value on each day of the study; reuses ``parsed`` responses."""
-        parsed = self.responses() if parsed is None else parsed
-        series = indicators.indicator_series(self.table("indicator_catalog"), parsed, end=STUDY_END)
-        return indicators.current_values(indicators.summarize_revisions(series))
+    def responses(self, codes: Sequence[int] | None = None) -> DataFrame:
+        """The distinct responses for these indicators, or for all, parsed."""
+        parsed = indicators.parse_responses(self.table("indicator_responses"), codes)
+        return parsed.dropDuplicates(["response_id"])
+
+    def indicator_values(self, codes: Sequence[int] | None, start: str, end: str | None) -> DataFrame:
+        """The current value of these indicators, or of all, on each day of a range."""
+        parsed = indicators.parse_responses(self.table("indicator_responses"), codes)
+        return indicators.latest_values(self.table("indicator_catalog"), parsed, start, end)
+
+    def take_in(
+        self, table: str, outputs: Outputs, job: str, loads: int, apply: Callable[[Load], None]
+    ) -> None:
+        """Hand ``apply`` the rows of a table that ``job`` has not yet taken in, load by load."""
+        intake = Intake(outputs, job, ARCHIVE_COLUMNS[table])
+        intake.take(self.table(table), loads, lambda load: apply(Load(load.label, spread(load.rows))))

@@ -8,7 +8,7 @@ from shelfprice.functions.prices import parse_price
 from shelfprice.operators import charts, cleaning, estimates, quality, reports
 from shelfprice.plans.inputs import Inputs
 from shelfprice.schemas import FINAL_PRICE, LIST_PRICE, OFFER_PRICE, UNIT_PRICE, VOLUME
-from shelfprice.sources.csv_files import read_csv
+from shelfprice.sources.csv_files import read_csv, read_saved
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import materialize
 
@@ -80,23 +80,30 @@ def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_mix(Inputs(spark, data_dir).clean())
 
 
+def _saved_prices(outputs: Outputs, data_dir: str, clean_table: str | None) -> DataFrame:
+    """The chartable prices of a saved clean table; without one, the archive is cleaned and saved."""
+    if clean_table:
+        return charts.chartable_prices(read_saved(outputs.spark, clean_table))
+    return charts.chartable_prices(clean_listings(outputs.spark, data_dir, outputs.folder))
+
+
 def chart_retailer_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clean_table: str | None = None
 ) -> DataFrame:
-    """Store the clean listings and publish the bar chart of mean prices per retailer from them."""
+    """Publish the bar chart of mean prices per retailer, from saved clean listings."""
     outputs = Outputs(spark, out_dir)
-    prices = charts.chartable_prices(clean_listings(spark, data_dir, outputs.folder))
+    prices = _saved_prices(outputs, data_dir, clean_table)
     require_rows(prices, charts.NOTHING_TO_CHART)
     bars = charts.retailer_bars(prices, Inputs(spark, data_dir).catalog())
     return outputs.publish("chart_retailer_means", bars, ["bar_pos"])
 
 
 def chart_price_histogram(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clean_table: str | None = None
 ) -> DataFrame:
-    """Store the clean listings and publish the distribution of their unit prices."""
+    """Publish the distribution of unit prices, from saved clean listings."""
     outputs = Outputs(spark, out_dir)
-    prices = charts.chartable_prices(clean_listings(spark, data_dir, outputs.folder))
+    prices = _saved_prices(outputs, data_dir, clean_table)
     return outputs.publish("chart_price_histogram", charts.price_histogram(prices), ["bin_no"])
 
 

@@ -1,18 +1,25 @@
 """Backfills of the streaming jobs: each replays the archive as a stream and returns its table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.plans.inputs import STUDY_END, Inputs
+from shelfprice.operators.extraction import RENDERED_SITES
+from shelfprice.operators.indicators import DEFAULT_START
+from shelfprice.plans.inputs import Inputs
 from shelfprice.sources.outputs import Outputs
 from shelfprice.streaming import captures, deliveries, listings
 
 
 def stream_extract_listings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rendered_sites: Sequence[str] = RENDERED_SITES,
 ) -> DataFrame:
     """Extract listings as page captures arrive."""
-    catalog = Inputs(spark, data_dir).catalog()
-    return captures.ExtractListings(Outputs(spark, out_dir), catalog).backfill(data_dir)
+    catalog, outputs = Inputs(spark, data_dir).catalog(), Outputs(spark, out_dir)
+    return captures.ExtractListings(outputs, catalog, rendered_sites).backfill(data_dir)
 
 
 def stream_source_health(
@@ -56,8 +63,12 @@ def stream_price_drop_alerts(
 
 
 def stream_usd_listings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: str = DEFAULT_START,
+    end: str | None = None,
 ) -> DataFrame:
     """Price arriving listings in dollars at the newest rate known when they were loaded."""
     listed = Inputs(spark, data_dir).table("indicator_catalog")
-    return listings.UsdListings(Outputs(spark, out_dir), listed, STUDY_END).backfill(data_dir)
+    return listings.UsdListings(Outputs(spark, out_dir), listed, start, end).backfill(data_dir)

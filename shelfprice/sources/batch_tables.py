@@ -1,72 +1,169 @@
 """Parquet tables that incremental jobs change one batch at a time.
 
-Each batch goes to a folder of its own, ``<number>-<label>``, and counts only once its commit marker
-exists. So a job that stops midway leaves the table as it was, and a batch whose label is already
-committed is skipped, which makes retries exactly-once. A batch writes only the rows it changes.
+Each batch goes to a folder of its own, ``<number>-<label>``, and counts only once its marker exists
+in ``_commits``. So a job that stops midway leaves the table as it was, and a batch whose label is
+already committed is skipped, which makes retries exactly-once. A table has one writer at a time.
+
+A batch writes only the rows it changes, and reads only the stored rows near its own keys: rows are
+sorted by a hash bucket of their key, so Parquet's statistics let a lookup skip the other buckets.
+Small folders are merged into larger ones, tier by tier, which keeps the folders few.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import create_marker, matching_paths
+from shelfprice.sources.storage import OwnFolders, create_marker, matching_paths, store
 from shelfprice.sources.tables import empty_table
 
-_MARKER = "_COMMITTED"
-_SNAPSHOT = "snapshot"
+KEY_BUCKETS = 4096
+FOLDERS_PER_MERGE = 8
+_MERGE = "merge_of_"
+
+
+class _Folder(NamedTuple):
+    name: str
+    tier: int
+
+
+class _Commits:
+    """What a table's markers say: the folder of each label, and the folders now in force."""
+
+    def __init__(self, names: Sequence[str]):
+        self.count = 0
+        self.labelled: dict[str, str] = {}
+        self.live: list[_Folder] = []
+        for name in names:
+            self.add(name)
+
+    def add(self, name: str) -> None:
+        """Note a commit. A merge of n folders replaces the n before the newest batch."""
+        label = name.partition("-")[2]
+        self.count += 1
+        if label.startswith(_MERGE):
+            merged = slice(-1 - int(label.removeprefix(_MERGE)), -1)
+            self.live[merged] = [_Folder(name, self.live[-2].tier + 1)]
+        else:
+            self.labelled[label] = name
+            self.live.append(_Folder(name, 0))
+
+    def smallest(self) -> list[str]:
+        """The folders of the lowest tier, but for the newest batch, which a retry may ask for."""
+        earlier = self.live[-2::-1]
+        return [folder.name for folder in takewhile(lambda it: it.tier == earlier[0].tier, earlier)]
 
 
 class _BatchFolders:
-    def __init__(self, outputs: Outputs, name: str, stored_schema: str):
+    def __init__(
+        self,
+        outputs: Outputs,
+        name: str,
+        schema: str,
+        clustered_by: Sequence[str] = (),
+        folders_per_merge: int = FOLDERS_PER_MERGE,
+    ):
         self._spark = outputs.spark
         self._path = outputs.path(name)
-        self._stored_schema = StructType.fromDDL(stored_schema)
+        self._schema = schema
+        self._clustered_by = list(clustered_by)
+        self._folders_per_merge = folders_per_merge
+        self._own_folders = OwnFolders(outputs.spark)
+        self._superseded: list[str] = []
+        self._written: _Commits | None = None
+
+    def labels(self) -> list[str]:
+        """The labels of the committed batches, oldest first."""
+        return list(self._commits().labelled)
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label is committed."""
-        return bool(self._labelled(label))
+        return label in self._commits().labelled
 
-    def _labelled(self, label: str) -> list[str]:
-        return [folder for folder in self._committed() if folder.partition("-")[2] == label]
+    def _commits(self) -> _Commits:
+        """The writer knows the commits once it has made one; a reader lists them each time."""
+        if self._written:
+            return self._written
+        markers = matching_paths(self._spark, f"{self._path}/_commits/*")
+        return _Commits([marker.rpartition("/")[2] for marker in markers])
 
-    def _committed(self) -> list[str]:
-        markers = matching_paths(self._spark, f"{self._path}/*/{_MARKER}")
-        return [marker.split("/")[-2] for marker in markers]
+    def _live(self) -> list[str]:
+        return [folder.name for folder in self._commits().live]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        # As text, a key has one bucket whatever its type in the rows at hand.
+        key = [F.lit(""), *(F.col(name).cast("string") for name in self._clustered_by)]
+        return rows.withColumn("_bucket", F.pmod(F.hash(*key), F.lit(KEY_BUCKETS)))
+
+    def _scan(self, folders: Sequence[str], near: DataFrame | None = None) -> DataFrame:
+        """The rows in these folders; with ``near``, only those in the buckets of its keys."""
         if not folders:
-            return empty_table(self._spark, self._stored_schema)
+            return empty_table(self._spark, self._schema)
         paths = [f"{self._path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+        rows = self._spark.read.schema(f"{self._schema}, _bucket int").parquet(*paths)
+        if near is not None and self._clustered_by:
+            (buckets,) = self._with_bucket(near).agg(F.collect_set("_bucket")).first()
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        return rows.drop("_bucket")
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def _add_batch(self, label: str, rows: DataFrame) -> None:
+        self._commit(label, rows)
+        # These were merged a batch ago, so the plans that still named them have run.
+        while self._superseded:
+            self._own_folders.remove(f"{self._path}/{self._superseded.pop()}")
+        while len(folders := self._commits().smallest()) >= self._folders_per_merge:
+            self._commit(f"{_MERGE}{len(folders)}", self._merged(folders), is_merge=True)
+            self._superseded += folders
 
-    def _commit(self, number: int, label: str, rows: DataFrame) -> None:
-        folder = f"{self._path}/{number:09d}-{label}"
-        rows.to(self._stored_schema).write.mode("overwrite").parquet(folder)
-        create_marker(self._spark, f"{folder}/{_MARKER}")
+    def _commit(self, label: str, rows: DataFrame, is_merge: bool = False) -> None:
+        commits, self._written = self._commits(), None
+        name = f"{commits.count:09d}-{label}"
+        rows = self._with_bucket(rows.to(StructType.fromDDL(self._schema)))
+        if self._clustered_by:
+            if is_merge:
+                rows = rows.repartitionByRange("_bucket", F.hash(*rows.columns))
+            rows = rows.sortWithinPartitions("_bucket")
+        self._own_folders.write(f"{self._path}/{name}", rows)
+        create_marker(self._spark, f"{self._path}/_commits/{name}")
+        commits.add(name)
+        self._written = commits
 
 
 class AppendTable(_BatchFolders):
-    """A table to which batches only add rows."""
+    """A table to which batches only add rows. ``clustered_by`` names the columns to look up by."""
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows of all committed batches, or of those before the batch with a given label."""
-        folders = self._committed()
-        if before is not None and self.has(before):
-            folders = folders[: folders.index(self._labelled(before)[0])]
-        return self._scan(folders)
+    def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The committed rows, leaving out the newest batch if it has the label ``before``.
+
+        With ``near``, most rows that differ from all of its rows in ``clustered_by`` are skipped.
+        """
+        newest = self._commits().labelled.get(before)
+        return self._scan([folder for folder in self._live() if folder != newest], near)
+
+    def batch(self, label: str) -> DataFrame:
+        """The stored rows of the newest batch, which has this label."""
+        return self._scan([self._commits().labelled[label]])
 
     def append(self, label: str, rows: DataFrame) -> DataFrame:
-        """Add a batch, unless it was added before, and return its stored rows."""
+        """Add a batch, unless it was just added, and return its stored rows."""
         if not self.has(label):
-            self._commit(len(self._committed()), label, rows)
-        return self._scan(self._labelled(label))
+            self._add_batch(label, rows)
+        return self.batch(label)
 
     def append_unseen(self, label: str, rows: DataFrame, key: str) -> DataFrame:
-        """Like ``append``, with one of ``rows`` for each key that no earlier batch holds."""
-        seen = self.read(before=label).select(key)
+        """Like ``append``, with one of ``rows`` for each key that no earlier batch holds.
+
+        Rows with one key must agree in the ``clustered_by`` columns.
+        """
+        seen = self.read(before=label, near=rows).select(key)
         # An anti join would be pushed below the aggregation and so shuffle every copy of a hot key.
         marked = rows.dropDuplicates([key]).join(seen.withColumn("_seen", F.lit(True)), key, "left")
         return self.append(label, marked.where(F.col("_seen").isNull()))
@@ -75,8 +172,7 @@ class AppendTable(_BatchFolders):
 class KeyedTable(_BatchFolders):
     """A table in which the latest batch to mention a key supplies all the rows of that key.
 
-    After ``snapshot_every`` batches the current rows are written out in full, and reading starts
-    from there.
+    It is clustered by its keys, or by those of them that ``clustered_by`` names.
     """
 
     def __init__(
@@ -85,22 +181,24 @@ class KeyedTable(_BatchFolders):
         name: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 20,
+        clustered_by: Sequence[str] | None = None,
+        folders_per_merge: int = FOLDERS_PER_MERGE,
     ):
-        super().__init__(outputs, name, f"{schema}, _batch int, _deleted boolean")
+        stored = f"{schema}, _batch int, _deleted boolean"
+        clustered_by = keys if clustered_by is None else clustered_by
+        super().__init__(outputs, name, stored, clustered_by, folders_per_merge)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``."""
-        folders = self._since_snapshot()
-        changes = self._scan(folders)
+        """The current rows, or only those that agree with a row of ``matching`` in the clustering."""
+        folders = self._live()
+        changes = self._scan(folders, matching)
         if matching is not None:
-            changes = changes.join(matching.select(self._keys), self._keys, "left_semi")
+            wanted = matching.select(self._clustered_by)
+            changes = changes.join(wanted, self._clustered_by, "left_semi")
         if len(folders) > 1:
-            newest_first = Window.partitionBy(self._keys).orderBy(F.desc("_batch"))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return changes.where(~F.col("_deleted")).drop("_batch", "_deleted", "_age")
+            changes = self._latest(changes)
+        return changes.where(~F.col("_deleted")).drop("_batch", "_deleted")
 
     def upsert(self, label: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the rows with their keys, or with a key in ``replacing``."""
@@ -110,18 +208,67 @@ class KeyedTable(_BatchFolders):
         if replacing is not None:
             deletions = replacing.select(*self._keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._commit_changes(label, changes)
-        if len(self._since_snapshot()) > self._snapshot_every:
-            self._commit_changes(_SNAPSHOT, self.read().withColumn("_deleted", F.lit(False)))
+        self._add_batch(label, changes.withColumn("_batch", F.lit(self._commits().count)))
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
         self.upsert(label, combine(rows.unionByName(self.read(matching=rows))))
 
-    def _commit_changes(self, label: str, changes: DataFrame) -> None:
-        number = len(self._committed())
-        self._commit(number, label, changes.withColumn("_batch", F.lit(number)))
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("_batch")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """Deletions are kept for as long as an older folder may hold the rows that they hide."""
+        latest = self._latest(self._scan(folders))
+        return latest.where(~F.col("_deleted")) if self._live()[0] in folders else latest
+
+
+class DayTable:
+    """An ordinary Parquet table partitioned by day, into which a merge loses nothing if it stops.
+
+    The new content of the days is first saved in a journal, between a ``begun`` and a ``done``
+    marker. A merge that has only the first is completed from the journal before anything is read.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, schema: StructType, day: str):
+        self._outputs = outputs
+        self._name = name
+        self._schema = schema
+        self._day = day
+
+    def read(self) -> DataFrame:
+        """All stored days."""
+        spark, journal = self._outputs.spark, self._outputs.path(f"{self._name}_journal")
+        begun, done = (
+            {marker.removesuffix(state) for marker in matching_paths(spark, f"{journal}/*{state}")}
+            for state in (".begun", ".done")
+        )
+        for entry in begun - done:
+            self._publish(entry)
+        return self._outputs.read(self._name, self._schema)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the days of ``rows`` by what ``combine`` makes of them and those days' old rows.
+
+        Merging the same rows again must change nothing. No other day is read or written.
+        """
+        spark = self._outputs.spark
+        if not self._outputs.has(self._name):
+            self._outputs.write_by_day(self._name, combine(rows), self._day)
+            return
+        rows = store(rows)
+        (days,) = rows.agg(F.collect_set(self._day)).first()
+        known = self.read().where(F.col(self._day).isin(days)).select(rows.columns)
+
+        entry, own = self._outputs.path(f"{self._name}_journal/{uuid.uuid4().hex}"), OwnFolders(spark)
+        own.write(entry, combine(known.unionByName(rows)))
+        create_marker(spark, f"{entry}.begun")
+        self._publish(entry)
+        own.remove(entry)
 
-    def _since_snapshot(self) -> list[str]:
-        snapshot = max(self._labelled(_SNAPSHOT), default="")
-        return [folder for folder in self._committed() if folder >= snapshot]
+    def _publish(self, entry: str) -> None:
+        spark = self._outputs.spark
+        days = spark.read.schema(self._schema).parquet(entry)
+        self._outputs.write_by_day(self._name, days, self._day)
+        create_marker(spark, f"{entry}.done")

@@ -1,10 +1,13 @@
 """Readers for folders of CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfprice.functions.csv_text import missing_as_null
+from shelfprice.sources.storage import matching_paths, store
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and white space is significant.
 CSV_DIALECT = {
@@ -14,6 +17,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A block is the part of a file that one task scans.
+_BLOCK = ["file_id", "block"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -23,15 +28,70 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return table.withColumns({name: missing_as_null(table[f"`{name}`"]) for name in texts})
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with headers of their own, one row per file like the ``listing_files`` table.
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """A saved table: a CSV file, a folder of CSV files, or else Parquet."""
+    is_csv = path.endswith(".csv") or matching_paths(spark, f"{path}/*.csv")
+    return read_csv(spark, path) if is_csv else spark.read.parquet(path)
+
 
-    The path serves as ``file_id``, so files count in the order of their names.
+class CsvFiles(NamedTuple):
+    """Files with headers of their own. The path is the ``file_id``, so they count in name order.
+
+    ``heads`` has each file's header as ``csv_text``. ``records`` has every later ``record`` as it
+    is written, with its ``record_pos`` in the file from 1. An empty file is in neither.
     """
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.select(
+
+    heads: DataFrame
+    records: DataFrame
+
+
+def _before_each_block(lines: DataFrame, total: Column, name: str) -> DataFrame:
+    """For each block, the sum of an aggregate over the earlier blocks of its file."""
+    so_far = F.sum("total").over(Window.partitionBy("file_id").orderBy("block"))
+    blocks = lines.groupBy(_BLOCK).agg(total.alias("total"))
+    return store(blocks.select(*_BLOCK, (so_far - F.col("total")).alias(name)))
+
+
+def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of records, each with how many records have ``begun`` in its block so far."""
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    line, quotes = F.col("value"), F.col("quotes")
+    lines = text.select(
         F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("csv_text"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        line,
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+    )
+    so_far = Window.partitionBy(_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    unquoted = (F.col("quotes_before") + F.sum(quotes).over(so_far) - quotes) % 2 == 0
+    return (
+        lines.join(_before_each_block(lines, F.sum(quotes), "quotes_before"), _BLOCK)
+        .withColumn("starts", unquoted)
+        .where(~(F.col("starts") & line.isin("", "\r")))
+        .select(
+            *_BLOCK,
+            "line_no",
+            line,
+            F.count_if("starts").over(so_far).alias("begun"),
+            (F.col("starts") & (quotes % 2 == 0)).alias("is_whole"),
+        )
     )
+
+
+def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
+    """Split a CSV file, or a folder of them, into records; many tasks share a large file.
+
+    A line starts a record if an even number of quotes precedes it. Blocks pass on only their counts
+    of quotes and of records, and only records with quoted line breaks have to be pieced together.
+    """
+    lines = store(_marked_lines(spark, path))
+    numbered = lines.join(_before_each_block(lines, F.max("begun"), "records_before"), _BLOCK)
+    numbered = numbered.withColumn("record_pos", F.col("records_before") + F.col("begun") - 1)
+    place = ["file_id", "record_pos"]
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value"))).value
+    pieced = numbered.where("NOT is_whole").groupBy(place).agg(F.array_join(in_order, "\n"))
+    records = numbered.where("is_whole").select(*place, "value").union(pieced)
+    records = records.select(*place, F.regexp_replace("value", r"\r\z", "").alias("record"))
+    heads = records.where("record_pos = 0").select("file_id", F.col("record").alias("csv_text"))
+    return CsvFiles(store(heads), records.where("record_pos > 0"))

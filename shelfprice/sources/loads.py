@@ -1,37 +1,110 @@
-"""Dividing an archive into the successive loads in which an incremental job takes it in."""
+"""Taking in a growing archive load by load, each row once."""
 
+import math
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from shelfprice.sources.batch_tables import AppendTable
+from shelfprice.sources.outputs import Outputs
+from shelfprice.sources.storage import create_marker, store
+
+LOAD_ROWS_SETTING = "spark.shelfprice.loadRows"
+DEFAULT_LOAD_ROWS = 500_000_000
+
+
+class ArchiveColumns(NamedTuple):
+    """The columns that identify a row of an input table and tell when it arrived."""
+
+    id: str
+    arrival: str
+
+
+ARCHIVE_COLUMNS = {
+    "page_captures": ArchiveColumns("capture_id", "fetched_at"),
+    "raw_listings": ArchiveColumns("row_seq", "loaded_at"),
+    "listing_files": ArchiveColumns("file_id", "received_at"),
+    "indicator_responses": ArchiveColumns("response_id", "fetched_at"),
+}
+
 
 class Load(NamedTuple):
-    """The rows that meet a condition, and a label by which a stored table remembers them."""
+    """Rows to take in together, and a label by which a stored table remembers them."""
 
     label: str
-    condition: Column
     rows: DataFrame
 
 
-def split_loads(archive: DataFrame, arrival: str, count: int) -> list[Load]:
-    """Up to ``count`` loads that cover equal ranges of a timestamp or id column, earliest first.
+def arrival_ranges(rows: DataFrame, arrival: str, fewest: int) -> list[Column]:
+    """Conditions that divide rows into loads of about equal size, earliest first.
 
-    The same archive always gives the same labels, so a restarted job skips what it has finished.
-    An archive that has grown gives new labels, so none of its rows can be skipped by mistake.
+    There are ``fewest`` of them, or as many more as keep a load near ``spark.shelfprice.loadRows``.
+    Rows that arrived at one moment stay together.
     """
-    is_time = isinstance(archive.schema[arrival].dataType, TimestampType)
-    position = F.unix_micros(arrival) if is_time else F.col(arrival)
-    first, last, size = archive.agg(F.min(position), F.max(position), F.count("*")).first()
-    if not size:
-        return []
-
-    width = (last - first) // count + 1
-    loads = []
-    for start in range(first, last + 1, width):
-        end = min(start + width - 1, last)
-        bounds = [F.timestamp_micros(F.lit(edge)) if is_time else edge for edge in (start, end)]
-        in_range = F.col(arrival).between(*bounds)
-        loads.append(Load(f"{start}_to_{end}_of_{size}", in_range, archive.where(in_range)))
-    return loads
+    total = rows.count()
+    most_rows = int(rows.sparkSession.conf.get(LOAD_ROWS_SETTING, str(DEFAULT_LOAD_ROWS)))
+    count = min(total, max(fewest, math.ceil(total / most_rows)))
+    if count <= 1:
+        return [F.lit(True)] * count
+
+    moment, is_time = F.col(arrival), isinstance(rows.schema[arrival].dataType, TimestampType)
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(moment) if is_time else moment, shares))
+    edges = [F.lit(cut) for cut in sorted(set(cuts.first()[0]))]
+    edges = [F.timestamp_micros(edge) for edge in edges] if is_time else edges
+    inner = [(moment > low) & (moment <= high) for low, high in pairwise(edges)]
+    return [moment <= edges[0], *inner, moment > edges[-1]]
+
+
+class Intake:
+    """A job's record of the archive rows that it has taken in, by their ids.
+
+    Late rows are therefore never missed, and the archive's files may be rewritten between runs.
+    A load's ids are recorded before it is applied, so a job that stops gets the same load again.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, columns: ArchiveColumns):
+        self._outputs = outputs
+        self._name = f"{name}_intake"
+        self._id, self._arrival = columns
+        self._ids = AppendTable(outputs, self._name, f"{self._id} bigint")
+
+    def take(self, archive: DataFrame, fewest: int, apply: Callable[[Load], object]) -> None:
+        """Apply the rows not yet taken in, in up to ``fewest`` loads or as many as they need."""
+        list(self.step_through(archive, fewest, apply))
+
+    def step_through(
+        self, archive: DataFrame, fewest: int, apply: Callable[[Load], object]
+    ) -> Iterator[object]:
+        """Like ``take``, but yields what ``apply`` returned after each finished load."""
+        for load in self._loads(archive, fewest):
+            result = apply(load)
+            create_marker(self._outputs.spark, self._outputs.path(self._finished(load.label)))
+            yield result
+
+    def _finished(self, label: str) -> str:
+        return f"{self._name}/_finished/{label}"
+
+    def _loads(self, archive: DataFrame, fewest: int) -> Iterator[Load]:
+        labels = self._ids.labels()
+        if labels and not self._outputs.has(self._finished(labels[-1])):
+            yield Load(labels[-1], self._rows(archive, self._ids.batch(labels[-1])))
+
+        new = archive.select(*dict.fromkeys([self._id, self._arrival]))
+        if labels:
+            new = store(new.join(self._ids.read(), self._id, "left_anti"))
+        for in_range in arrival_ranges(new, self._arrival, fewest):
+            if not new.where(in_range).isEmpty():
+                label, rows = f"load_{len(self._ids.labels())}", archive.where(in_range)
+                ids = self._ids.append(label, new.where(in_range))
+                yield Load(label, self._rows(rows, ids) if labels else rows)
+
+    def _rows(self, archive: DataFrame, ids: DataFrame) -> DataFrame:
+        """The rows with these ids. Their range reaches the scan, which skips the older files."""
+        least, greatest = ids.agg(F.min(self._id), F.max(self._id)).first()
+        nearby = archive.where(F.col(self._id).between(least, greatest))
+        return nearby.join(ids, self._id, "left_semi")

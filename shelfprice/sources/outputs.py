@@ -4,12 +4,20 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfprice.errors import NoDataError
 from shelfprice.functions.csv_text import BYTE_ORDER_MARK
 from shelfprice.sources.csv_files import CSV_DIALECT
-from shelfprice.sources.storage import matching_paths, materialize, new_folder
+from shelfprice.sources.storage import (
+    concatenate,
+    matching_paths,
+    materialize,
+    new_folder,
+    scratch_folder,
+)
 from shelfprice.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -48,8 +56,22 @@ class Outputs:
         table.write.mode("overwrite").parquet(self.path(name))
         return self.read(name, table.schema)
 
-    def quarantine(self, name: str, rejects: DataFrame) -> None:
-        """Store input that a job had to set aside, and warn if there is any."""
+    def write_unless_empty(self, name: str, table: DataFrame, by: str, problem: str) -> DataFrame:
+        """Like ``write``, but fails with ``problem``, keeping the earlier version, without rows.
+
+        ``by`` is a constant column. Spark replaces its partition only once it has rows for it, so
+        the table is computed and written just once.
+        """
+        written = Observation()
+        writer = table.observe(written, F.count("*").alias("rows")).write.partitionBy(by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        if not written.get.get("rows"):
+            raise NoDataError(problem)
+        return self.read(name, table.schema)
+
+    def quarantine(self, name: str, rejects: DataFrame, load: str | None = None) -> None:
+        """Store input that a job, or one ``load`` of it, set aside, and warn if there is any."""
+        name = f"{name}/load={load}" if load else name
         if count := self.write(name, rejects).count():
             log.warning("Set %d rows aside in %s", count, self.path(name))
 
@@ -86,6 +108,18 @@ class Outputs:
         writer = marked.write.mode("overwrite").option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         writer.csv(self.path(name), **CSV_DIALECT)
 
+    def write_csv_file(self, name: str, table: DataFrame) -> str:
+        """Store a table as one CSV file, for tools that take no folder, and return its path.
+
+        The rows keep their order. They are formatted in parallel, and only bytes are joined.
+        """
+        parts = f"{scratch_folder(self.spark, 'csv')}/parts"
+        table.write.csv(parts, **{**CSV_DIALECT, "header": False})
+        header = f"{BYTE_ORDER_MARK}{','.join(table.columns)}\n".encode()
+        in_order = sorted(matching_paths(self.spark, f"{parts}/*.csv"), key=len)
+        concatenate(self.spark, header, in_order, self.path(name))
+        return self.path(name)
+
     def publish(self, name: str, report: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store a report as CSV files whose names follow the row order, and return its rows."""
         rows = materialize(report)

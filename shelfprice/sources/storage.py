@@ -5,7 +5,8 @@ Intermediate results go to ``spark.checkpoint.dir``, where they outlive any exec
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,38 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+class OwnFolders:
+    """Parquet folders written in this run. These are the only ones that may be removed again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def write(self, path: str, table: DataFrame) -> str:
+        """Write a table, in place of what an attempt that stopped there may have left."""
+        table.write.mode("overwrite").parquet(path)
+        self._paths.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove a folder if this object wrote it, and leave any other alone."""
+        if path in self._paths:
+            self._paths.remove(path)
+            file_system, location = _resolve(self._spark, path)
+            file_system.delete(location, True)
+
+
+def concatenate(spark: SparkSession, head: bytes, parts: Sequence[str], path: str) -> None:
+    """Write one file that holds ``head`` and then the bytes of the files ``parts``."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as joined:
+        joined.write(head)
+        for part in parts:
+            part_system, part_location = _resolve(spark, part)
+            with closing(part_system.open(part_location)) as stream:
+                stream.transferTo(joined)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -42,7 +42,9 @@ class ExtractListings(StreamJob):
         super().__init__(outputs)
         self.listings = AppendTable(outputs, self.name, self.schema)
         self.failures = AppendTable(outputs, "failed_captures", self.failures_schema)
-        self._extracted = AppendTable(outputs, "extracted_captures", "capture_id bigint")
+        self._extracted = AppendTable(
+            outputs, "extracted_captures", "capture_id bigint", ["capture_id"]
+        )
         self._sources = enabled_sources(catalog)
         self._rendered_sites = rendered_sites
 
@@ -76,7 +78,7 @@ class SourceHealth(StreamJob):
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
         self.health = KeyedTable(outputs, self.name, self.schema, ["url"])
-        self._attempts = AppendTable(outputs, f"{self.name}_attempts", ATTEMPTS_SCHEMA)
+        self._attempts = AppendTable(outputs, f"{self.name}_attempts", ATTEMPTS_SCHEMA, ["url"])
 
     def prepare(self, captures: DataFrame) -> DataFrame:
         return crawl.fetch_attempts(captures)
@@ -90,7 +92,8 @@ class SourceHealth(StreamJob):
 
         reopened = known.where(~in_order).select("url")
         if not reopened.isEmpty():
-            earlier = salted_join(self._attempts.read(before=label), reopened, ["url"])
+            stored = self._attempts.read(before=label, near=reopened)
+            earlier = salted_join(stored, reopened, ["url"])
             records = records.unionByName(crawl.attempt_health(earlier))
         self.health.upsert(label, crawl.combine_health(records))
 
@@ -109,8 +112,10 @@ class CrawlSessions(StreamJob):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.sessions = KeyedTable(outputs, self.name, self.schema, ["site", "started_at"])
-        self._attempts = AppendTable(outputs, f"{self.name}_attempts", ATTEMPTS_SCHEMA)
+        self.sessions = KeyedTable(
+            outputs, self.name, self.schema, ["site", "started_at"], clustered_by=["site"]
+        )
+        self._attempts = AppendTable(outputs, f"{self.name}_attempts", ATTEMPTS_SCHEMA, ["site"])
 
     def prepare(self, captures: DataFrame) -> DataFrame:
         return crawl.fetch_attempts(captures)
@@ -119,11 +124,12 @@ class CrawlSessions(StreamJob):
         new = self._attempts.append_unseen(label, batch, "capture_id")
         arrivals = new.groupBy("site").agg(F.min("fetched_at").alias("since"))
         silence = F.unix_micros("since") - F.unix_micros("ended_at")
-        known = self.sessions.read().join(arrivals, "site")
+        known = self.sessions.read(matching=arrivals).join(arrivals, "site")
         reached = known.where(silence < crawl.SESSION_GAP_MICROS)
         starts = arrivals.union(reached.select("site", "started_at"))
         starts = materialize(starts.groupBy("site").agg(F.min("since").alias("since")))
-        recent = self._attempts.read().where(F.col("fetched_at") >= earliest(starts, "since"))
+        stored = self._attempts.read(near=starts)
+        recent = stored.where(F.col("fetched_at") >= earliest(starts, "since"))
         attempts = salted_join(recent, starts, ["site"]).where("fetched_at >= since")
         self.sessions.upsert(label, crawl.crawl_sessions(attempts), replacing=reached)
 

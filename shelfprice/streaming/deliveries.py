@@ -26,13 +26,14 @@ class CsvIngest(StreamJob):
     schema = ", ".join([_RECORD_ID, *(f"{column} string" for column in RAW_COLUMNS)])
     refused_schema = f"{INPUT_SCHEMAS['listing_files']}, verdict string, missing_columns string"
     overlong_schema = f"{_RECORD_ID}, record string"
+    files_schema = "file_id bigint, digest string"
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
         self.listings = AppendTable(outputs, self.name, self.schema)
         self.refused = AppendTable(outputs, "ingest_refused_files", self.refused_schema)
         self.overlong = AppendTable(outputs, "ingest_overlong_records", self.overlong_schema)
-        self._files = AppendTable(outputs, "ingested_files", "file_id bigint, digest string")
+        self._files = AppendTable(outputs, "ingested_files", self.files_schema, ["digest"])
 
     def prepare(self, files: DataFrame) -> DataFrame:
         # Files without any text have no digest to tell them apart, so each of them is reported.

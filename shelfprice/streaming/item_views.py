@@ -20,14 +20,16 @@ class ItemView:
     def __init__(
         self, outputs: Outputs, name: str, schema: str, derive: Callable[[DataFrame], DataFrame]
     ):
-        self._prices = AppendTable(outputs, f"{name}_history", PRICES_SCHEMA)
+        self._prices = AppendTable(outputs, f"{name}_history", PRICES_SCHEMA, ITEM)
         self._rows = KeyedTable(outputs, name, schema, ITEM)
         self._derive = derive
 
     def update(self, label: str, observations: DataFrame) -> None:
         """Take in a load of price observations, unless that was done before."""
-        touched = self._prices.append(label, first_of_day(observations)).select(*ITEM).distinct()
-        daily = first_of_day(self._prices.read().join(touched, list(ITEM), "left_semi"))
+        added = self._prices.append(label, first_of_day(observations))
+        touched = added.select(*ITEM).distinct()
+        earlier = self._prices.read(before=label, near=added).join(touched, list(ITEM), "left_semi")
+        daily = first_of_day(earlier.unionByName(added))
         self._rows.upsert(label, self._derive(daily), replacing=touched)
 
     def read(self) -> DataFrame:

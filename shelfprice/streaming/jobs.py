@@ -1,38 +1,31 @@
 """What all streaming jobs share: starting, restarting and backfilling from an archive."""
 
-import math
 from abc import ABC, abstractmethod
-from itertools import zip_longest
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import chain, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.schemas import INPUT_SCHEMAS
-from shelfprice.sources.loads import Load, split_loads
+from shelfprice.sources.loads import ARCHIVE_COLUMNS, Intake
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import create_folder
-from shelfprice.sources.tables import read_table, spread, table_path
+from shelfprice.sources.storage import OwnFolders, create_folder
+from shelfprice.sources.tables import read_table, spread
 
-
-class ArchiveColumns(NamedTuple):
-    """The columns that identify a row of an input table and tell when it arrived."""
-
-    id: str
-    arrival: str
-
-
-ARCHIVE_COLUMNS = {
-    "page_captures": ArchiveColumns("capture_id", "fetched_at"),
-    "raw_listings": ArchiveColumns("row_seq", "loaded_at"),
-    "listing_files": ArchiveColumns("file_id", "received_at"),
-    "indicator_responses": ArchiveColumns("response_id", "fetched_at"),
-}
+BATCH_BYTES_SETTING = "spark.shelfprice.batchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
 
 
 def read_stream(spark: SparkSession, table: str, path: str, **options: object) -> DataFrame:
-    """The Parquet files of an input table, as they appear in a folder."""
+    """The Parquet files of an input table, as they appear in a folder.
+
+    A micro-batch takes at most ``spark.shelfprice.batchBytes`` of files, however many are waiting.
+    """
+    if "maxFilesPerTrigger" not in options:
+        most_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        options = {"maxBytesPerTrigger": most_bytes, **options}
     return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**options).parquet(path)
 
 
@@ -84,41 +77,35 @@ class StreamJob(ABC):
     def backfill(self, data_dir: str, loads: int = 3) -> DataFrame:
         """Run the archived input tables of a data folder through the job, in several batches.
 
-        A repeated backfill takes in only what the archive has gained.
+        A file stream knows rows only by their file's name. So the rows not yet taken in are picked
+        by id and passed through an inbox, one load at a time, however the archive is laid out.
         """
-        streams, schedules = zip(*(self._replay(data_dir, table, loads) for table in self.reads))
-        for arrivals in list(zip_longest(*schedules)) or [()]:
-            for table, load in zip(self.reads, arrivals):
-                if load:
-                    self._deliver(table, load)
+        spark, delivered = self.outputs.spark, OwnFolders(self.outputs.spark)
+        streams, deliveries = [], []
+        for table in self.reads:
+            inbox = self.outputs.path(f"{self.name}_inbox/{table}")
+            create_folder(spark, inbox)
+            streams.append(read_stream(spark, table, inbox, recursiveFileLookup=True))
+            deliveries.append(self._deliveries(data_dir, table, loads, inbox, delivered))
+
+        # Even without a new load, an earlier run may have left one in the inbox.
+        arrivals = zip_longest(*deliveries)
+        for folders in chain([next(arrivals, ())], arrivals):
             self.drain(*streams)
+            for folder in filter(None, folders):
+                delivered.remove(folder)
         return self.result()
 
-    def _replay(self, data_dir: str, table: str, loads: int) -> tuple[DataFrame, list[Load]]:
-        """An archive as a stream, and the loads that have yet to be delivered to that stream.
-
-        A file stream cannot divide a file between batches. So an archive of many files is read
-        in place, and one of too few goes through an inbox, in order of arrival.
-        """
-        spark, inbox = self.outputs.spark, self._inbox(table)
-        archive = read_table(spark, data_dir, table)
-        files = len(archive.inputFiles())
-        if files >= max(loads, 2) and not self.outputs.has(inbox):
-            path = table_path(data_dir, table)
-            return read_stream(spark, table, path, maxFilesPerTrigger=math.ceil(files / loads)), []
-        create_folder(spark, self.outputs.path(inbox))
-        schedule = split_loads(spread(archive), ARCHIVE_COLUMNS[table].arrival, loads)
-        return read_stream(spark, table, self.outputs.path(inbox)), schedule
-
-    def _inbox(self, table: str) -> str:
-        return f"{self.name}_inbox/{table}"
-
-    def _deliver(self, table: str, load: Load) -> None:
-        inbox, rows = self._inbox(table), load.rows
-        delivered = self.outputs.read(inbox, INPUT_SCHEMAS[table]).where(load.condition)
-        if not delivered.isEmpty():
-            rows = rows.join(delivered, ARCHIVE_COLUMNS[table].id, "left_anti")
-        rows.write.mode("append").parquet(self.outputs.path(inbox))
+    def _deliveries(
+        self, data_dir: str, table: str, loads: int, inbox: str, delivered: OwnFolders
+    ) -> Iterator[str]:
+        """Put the next load of a table into its inbox, and yield the folder that holds it."""
+        intake = Intake(self.outputs, f"{self.name}_{table}", ARCHIVE_COLUMNS[table])
+        return intake.step_through(
+            read_table(self.outputs.spark, data_dir, table),
+            loads,
+            lambda load: delivered.write(f"{inbox}/{load.label}", spread(load.rows)),
+        )
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()

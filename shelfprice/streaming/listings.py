@@ -9,6 +9,7 @@ from shelfprice.operators import cleaning, economy, history, indicators
 from shelfprice.schemas import FINAL_PRICE, SEGMENT, UNIT_PRICE, VOLUME
 from shelfprice.sources.batch_tables import AppendTable, KeyedTable
 from shelfprice.sources.outputs import Outputs
+from shelfprice.sources.storage import materialize
 from shelfprice.streaming.item_views import ItemView
 from shelfprice.streaming.jobs import StreamJob, earliest
 
@@ -79,7 +80,7 @@ class WeeklySummary(StreamJob):
             F.min(timely_price).alias("min_unit_price"),
             F.max(timely_price).alias("max_unit_price"),
         )
-        self.weeks.merge(label, totals, self._add_up)
+        self.weeks.merge(label, materialize(totals), self._add_up)
 
     def result(self) -> DataFrame:
         mean = (F.try_divide("cents", "listings") / 100).alias("mean_unit_price")
@@ -132,13 +133,21 @@ class UsdListings(StreamJob):
         price_usd double"""
     rates_schema = "fetched_at timestamp, response_id bigint, row_pos int, fecha date, valor double"
 
-    def __init__(self, outputs: Outputs, listed_indicators: DataFrame, end: str | None = None):
+    def __init__(
+        self,
+        outputs: Outputs,
+        listed_indicators: DataFrame,
+        start: str = indicators.DEFAULT_START,
+        end: str | None = None,
+    ):
         super().__init__(outputs)
-        # With the load time in the key, a filter on it reaches the files and skips old batches.
-        self.listings = KeyedTable(outputs, self.name, self.schema, ["row_seq", "loaded_at"])
+        # Rows stay in order of arrival. With the load time in the key, and as a number, for which
+        # Parquet keeps statistics, a filter on it skips the older files.
+        stored = f"{self.schema}, loaded_micros bigint"
+        self.listings = KeyedTable(outputs, self.name, stored, ["row_seq", "loaded_micros"], ())
         self.rates = AppendTable(outputs, "usd_rates", self.rates_schema)
         self._listed_indicators = listed_indicators
-        self._end = end
+        self._range = start, end
 
     def prepare(self, raw: DataFrame, responses: DataFrame) -> DataFrame:
         listings = raw.select("row_seq", "loaded_at", cleaning.final_price().alias("price"))
@@ -147,19 +156,20 @@ class UsdListings(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         parsed = indicators.parse_responses(batch.where(F.col("response_id").isNotNull()))
-        series = indicators.indicator_series(self._listed_indicators, parsed, end=self._end)
+        series = indicators.indicator_series(self._listed_indicators, parsed, *self._range)
         new_rates = self.rates.append(label, series.where("valor > 0"))
 
         listing, rate = ["row_seq", "loaded_at", "price"], F.struct("rate_day", "usd_rate")
         arrived = batch.where(F.col("row_seq").isNotNull()).select(listing)
         overtaken = (
             self.listings.read()
-            .where(F.col("loaded_at") >= earliest(new_rates, "fetched_at"))
+            .where(F.col("loaded_micros") >= F.unix_micros(earliest(new_rates, "fetched_at")))
             .select(*listing, rate.alias("old_rate"))
         )
         due = arrived.unionByName(overtaken, allowMissingColumns=True)
         priced = economy.priced_as_known(due, self.rates.read())
-        self.listings.upsert(label, priced.where(~rate.eqNullSafe(F.col("old_rate"))))
+        changed = priced.where(~rate.eqNullSafe(F.col("old_rate")))
+        self.listings.upsert(label, changed.withColumn("loaded_micros", F.unix_micros("loaded_at")))
 
     def result(self) -> DataFrame:
-        return self.listings.read().drop("loaded_at", "price")
+        return self.listings.read().drop("loaded_at", "loaded_micros", "price")

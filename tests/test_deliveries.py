@@ -5,13 +5,18 @@ from operator import itemgetter
 from pathlib import Path
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
+from shelfprice.errors import MissingColumnsError
 from shelfprice.functions.csv_text import MISSING_TOKENS
 from shelfprice.plans import deliveries, history, listings, streams
 from shelfprice.sources.csv_files import read_csv
 from shelfprice.sources.outputs import Outputs
+from tests.conftest import changed_settings
 from tests.support.compare import assert_rows, grouped
 from tests.support.slow_files import delivered_files, number
-from tests.support.tables import NOON, sql_rows, write_tables
+from tests.support.tables import DATED_HEADER, NOON, delivery, sql_rows, table_rows, write_tables
 
 
 def as_read_back(row):
@@ -93,3 +98,30 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
         with path.open(encoding="utf-8-sig", newline="") as file:
             written += [row | {"id": int(row["id"])} for row in csv.DictReader(file)]
     assert written == rows
+
+
+def test_files_on_disk_are_split_over_tasks_and_read_like_stored_ones(spark, awkward_dir, tmp_path):
+    # Quoted line breaks, and blank lines inside and outside quotes, fall on all sides of the splits.
+    tall = [f'2026-05-21,A,"""t""","Vino\r\n\n{"x" * n}\n",{n},,750\r\n' for n in range(60)]
+    stored = [*table_rows(awkward_dir, "listing_files"), delivery(10**6, DATED_HEADER, *tall)]
+    files = delivered_files(write_tables(tmp_path / "tables", listing_files=stored))
+    (tmp_path / "raw").mkdir()
+    for file in files:
+        (tmp_path / "raw" / f"{file['file_id']}.csv").write_bytes((file["csv_text"] or "").encode())
+
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        records = deliveries.load_csv_path(f"{tmp_path}/raw", Outputs(spark, tmp_path))
+    file_id = F.regexp_extract("file_id", r"(-?\d+)\.csv$", 1).cast("bigint")
+    accepted = [file for file in files if file["verdict"] == "ok"]
+    expected = [record for file in accepted for record in file["records"]]
+    assert_rows(records.withColumn("file_id", file_id), expected)
+    overlong = spark.read.parquet(f"{tmp_path}/overlong_records")
+    assert overlong.count() == sum(file["overlong_records"] for file in accepted) > 0
+    refused = spark.read.parquet(f"{tmp_path}/refused_files").select("missing_columns")
+    assert_rows(refused, [file for file in files if file["verdict"] == "missing_columns"])
+
+
+def test_a_lone_file_without_required_columns_fails_and_names_them(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("retailer,producto,precio_lista_crc,precio_oferta_crc\na,b,1,")
+    with pytest.raises(MissingColumnsError, match="categoria, presentacion_ml"):
+        deliveries.load_csv_path(f"{tmp_path}/raw.csv", Outputs(spark, tmp_path))

@@ -2,12 +2,14 @@
 
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from statistics import median
 
 import pytest
 
 from shelfprice.errors import NoDataError
 from shelfprice.plans import extraction
+from shelfprice.plans.registry import all_jobs
 from shelfprice.schemas import LIST_PRICE, VOLUME
 from tests.support import slow_pages
 from tests.support.compare import assert_rows, grouped, rows_of
@@ -198,3 +200,30 @@ def test_a_failed_extraction_keeps_the_earlier_output(spark, tmp_path, changes,
     with pytest.raises(NoDataError, match=message):
         extraction.extract_listings(spark, broken_dir, out_dir)
     assert len(rows_of(earlier)) == 1
+
+
+@pytest.mark.parametrize("depth", [9, 1000])
+def test_a_listing_inside_nested_templates_is_not_extracted(run, depth):
+    hidden = "<template>" * depth + "</template>" * (depth - 1) + "Vino Oculto 750 ml ₡9.999"
+    page = capture(1, URL, f"{hidden}</template><p>Vino Uno ₡2.330</p>")
+    catalog = [entry(1, "Tienda", ("Tinto", URL))]
+    found = run(extraction.extract_listings, retailer_catalog=catalog, page_captures=[page])
+    assert_rows(found.select("producto"), [("Vino Uno",)])
+
+
+@pytest.mark.parametrize(
+    ("name", "figure", "expected"),
+    [
+        ("source_yield", "listings", [(1,)]),
+        ("source_yield_drops", "listings", [(1,)]),
+        ("extraction_agreement", "captures", []),
+        ("resume_daily_runs", "raw_rows", [(1,)]),
+        ("full_price_run", "productos", [(1,)]),
+        ("stream_extract_listings", "producto", [("Vino Uno",)]),
+    ],
+)
+def test_every_job_can_be_told_which_sites_are_rendered(run, name, figure, expected):
+    page = capture(1, URL, "<p>Cargando</p>", rendered_text="Vino Uno\n₡2.330")
+    job = partial(all_jobs()[name], rendered_sites=[URL.upper()])
+    result = run(job, retailer_catalog=[entry(1, "Tienda", ("Tinto", URL))], page_captures=[page])
+    assert_rows(result.select(figure), expected)

@@ -1,14 +1,26 @@
 """Indicator series and the prices that rest on them, against slow versions."""
 
+import json
 import math
 from datetime import date, timedelta
 from statistics import correlation, fmean, linear_regression
 
+from shelfprice.cli import main
 from shelfprice.plans import indicators, streams
 from tests.support import slow_files
-from tests.support.compare import assert_rows, grouped
+from tests.support.compare import assert_rows, grouped, rows_of
 from tests.support.slow_files import in_force, indicator_values
-from tests.support.tables import listing, sql_rows, table_rows, write_tables
+from tests.support.tables import (
+    DOLLAR,
+    listing,
+    rate_response,
+    sql_rows,
+    table_rows,
+    write_tables,
+)
+
+# The slow versions load values up to this day.
+END = "27/05/2026"
 
 
 def test_xml_fields(spark, data_dir):
@@ -21,20 +33,49 @@ def test_xml_fields(spark, data_dir):
     assert_rows(indicators.indicator_xml_fields(spark, data_dir), expected)
 
 
-def test_xml_table_has_a_column_for_every_field(spark, data_dir):
+def test_xml_table_holds_every_field(spark, data_dir):
     listed = grouped(table_rows(data_dir, "indicator_catalog"), "codigo_indicador")
-    table = indicators.indicator_xml_table(spark, data_dir)
-    expected = [
-        response | name | {"row_pos": position, "fields": fields}
+    usual = dict.fromkeys(["fecha", "valor", "estado", "unidad", "nota"])
+    expected = {
+        (response["response_id"], position, *name.values()): usual | fields
         for response in slow_files.responses(data_dir)
         for name in listed[response["codigo_indicador"]]
         for position, fields in enumerate(response["rows"] or (), 1)
-    ]
-    columns = {name: name.rstrip("_") for name in table.columns[4:]}
-    assert set(columns.values()) == {field for row in expected for field in row["fields"]}
-    for row in expected:
-        row |= {name: row["fields"].get(field) for name, field in columns.items()}
-    assert_rows(table, expected)
+    }
+    rows = rows_of(indicators.indicator_xml_table(spark, data_dir))
+    found = {
+        tuple(row.values())[:4]: {name: row[name] for name in usual} | json.loads(row["other_fields"])
+        for row in rows
+    }
+    assert found == expected and len(rows) == len(expected)
+
+
+def test_any_number_of_xml_fields_survives(spark, tmp_path):
+    fields = {f"f{n}": str(n) for n in range(501)} | {"row_pos": "x"}
+    body = f"<s><d>{''.join(f'<{name}>{text}</{name}>' for name, text in fields.items())}</d></s>"
+    response = rate_response(1, {}) | {"xml_body": body}
+    data_dir = write_tables(tmp_path, indicator_catalog=[DOLLAR], indicator_responses=[response])
+    (row,) = rows_of(indicators.indicator_xml_table(spark, data_dir, fields=["f7", "row_pos"]))
+    assert json.loads(row["other_fields"]) | {"f7": row["f7"], "row_pos": row["row_pos_"]} == fields
+
+
+def test_the_range_runs_to_today_unless_an_end_is_given(spark, tmp_path):
+    tomorrow = str(date.today() + timedelta(1))
+    data_dir = write_tables(
+        tmp_path,
+        raw_listings=[listing(1, price=6000, fecha_extraccion="2026-06-05")],
+        indicator_catalog=[DOLLAR],
+        indicator_responses=[rate_response(1, {"2026-05-27": 500, "2026-06-04": 600, tomorrow: 1})],
+    )
+    assert_rows(indicators.prices_in_usd(spark, data_dir).select("price_usd"), [(10,)])
+    for end, rates in [(END, [(500,)]), (None, [(500,), (600,)])]:
+        stored = indicators.upsert_indicator_values(spark, data_dir, tmp_path / "out", end=end)
+        assert_rows(stored.select("valor"), rates)
+
+    command = ["job", "prices_in_usd", "--data", data_dir, "--out", str(tmp_path)]
+    assert main([*command, "--end", END]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/prices_in_usd").select("price_usd"), [(12,)])
+    assert main([*command, "--codes", "317"]) == 1
 
 
 def test_coverage(spark, data_dir):
@@ -47,11 +88,11 @@ def test_coverage(spark, data_dir):
         days = [row["fecha"] for row in values[code]]
         span = (min(days), max(days), (date(2026, 5, 27) - max(days)).days) if days else (None,) * 3
         expected.append((code, name, *requests, *counts, *span))
-    assert_rows(indicators.indicator_coverage(spark, data_dir), expected)
+    assert_rows(indicators.indicator_coverage(spark, data_dir, end=END), expected)
 
 
 def test_series_are_stored_and_failures_set_aside(spark, data_dir, tmp_path):
-    series = indicators.load_indicator_series(spark, data_dir, tmp_path)
+    series = indicators.load_indicator_series(spark, data_dir, tmp_path, end=END)
     assert_rows(series, slow_files.series(data_dir))
     failed = [response for response in slow_files.responses(data_dir) if response["rows"] is None]
     assert_rows(spark.read.parquet(str(tmp_path / "failed_responses")).drop("problem"), failed)
@@ -70,7 +111,8 @@ def test_codes_and_range_are_parameters(spark, awkward_dir):
 
 
 def test_current_values(spark, data_dir):
-    assert_rows(indicators.upsert_indicator_values(spark, data_dir), indicator_values(data_dir))
+    values = indicators.upsert_indicator_values(spark, data_dir, end=END)
+    assert_rows(values, indicator_values(data_dir))
 
 
 def test_daily_fill(spark, data_dir):
@@ -82,7 +124,7 @@ def test_daily_fill(spark, data_dir):
             source = day if day in published else source
             expected.append((code, day, source, published[source], (day - source).days))
             day += timedelta(1)
-    assert_rows(indicators.indicator_daily_fill(spark, data_dir), expected)
+    assert_rows(indicators.indicator_daily_fill(spark, data_dir, end=END), expected)
 
 
 def test_monthly_macro_table(spark, data_dir):
@@ -98,7 +140,7 @@ def test_monthly_macro_table(spark, data_dir):
         spread = {day: sell[day] - buy[day] for day in buy.keys() & sell.keys()}
         columns = (buy, sell, spread, prices, activity)
         expected.append((month, *(fmean(days.values()) if days else None for days in columns)))
-    assert_rows(indicators.monthly_macro_table(spark, data_dir), expected)
+    assert_rows(indicators.monthly_macro_table(spark, data_dir, end=END), expected)
 
 
 def test_prices_in_usd(spark, data_dir):
@@ -107,7 +149,7 @@ def test_prices_in_usd(spark, data_dir):
         day, rate = in_force(data_dir, 318, row["price_day"])
         dollars = {f"{name}_usd": rate and row[name] / rate for name in ("price", "unit_price")}
         expected.append(row | {"rate_day": day, "usd_rate": rate} | dollars)
-    assert_rows(indicators.prices_in_usd(spark, data_dir), expected)
+    assert_rows(indicators.prices_in_usd(spark, data_dir, end=END), expected)
 
 
 def test_real_monthly_prices(spark, data_dir):
@@ -119,7 +161,7 @@ def test_real_monthly_prices(spark, data_dir):
         real = base and level and row["p50"] * base / level
         figures = {"median_unit_price": row["p50"], "ipc": level, "real_unit_price": real}
         expected.append(row | figures)
-    assert_rows(indicators.real_monthly_prices(spark, data_dir), expected)
+    assert_rows(indicators.real_monthly_prices(spark, data_dir, end=END), expected)
 
 
 def test_exchange_rate_pass_through(spark, data_dir):
@@ -136,7 +178,7 @@ def test_exchange_rate_pass_through(spark, data_dir):
                     points.append((math.log(now / then), math.log(new["price"] / old["price"])))
         x, y = zip(*points)
         expected.append((lag, len(points), linear_regression(x, y).slope, correlation(x, y)))
-    assert_rows(indicators.exchange_rate_pass_through(spark, data_dir), expected)
+    assert_rows(indicators.exchange_rate_pass_through(spark, data_dir, end=END), expected)
 
 
 def test_prices_stay_when_no_rate_is_known(spark, tmp_path):
@@ -145,7 +187,7 @@ def test_prices_stay_when_no_rate_is_known(spark, tmp_path):
     assert_rows(indicators.prices_in_usd(spark, data_dir).select("price_usd"), [(None,)] * 2)
     assert_rows(streams.stream_usd_listings(spark, data_dir).select("price_usd"), [(None,)] * 2)
     expected = [(lag, 0, None, None) for lag in (0, 7, 14, 28, 56)]
-    assert_rows(indicators.exchange_rate_pass_through(spark, data_dir), expected)
+    assert_rows(indicators.exchange_rate_pass_through(spark, data_dir, end=END), expected)
 
 
 def test_streamed_listings_get_the_rate_known_when_they_were_loaded(spark, data_dir):
@@ -161,4 +203,4 @@ def test_streamed_listings_get_the_rate_known_when_they_were_loaded(spark, data_
             known = (report for report in reversed(reports) if report[1] <= loaded[row["row_seq"]])
             day, *_, rate = next(known, (None, None))
             expected.append((row["row_seq"], day, rate, rate and price / rate))
-    assert_rows(streams.stream_usd_listings(spark, data_dir), expected)
+    assert_rows(streams.stream_usd_listings(spark, data_dir, end=END), expected)

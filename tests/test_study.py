@@ -9,7 +9,7 @@ import pytest
 from shelfprice.cli import main
 from shelfprice.errors import NoDataError
 from shelfprice.operators.extraction import EXTRACTION_ORDER
-from shelfprice.plans import daily_runs, extraction, study
+from shelfprice.plans import daily_runs, extraction, listings, study
 from shelfprice.plans.inputs import Inputs
 from shelfprice.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from shelfprice.sources.outputs import Outputs
@@ -98,8 +98,9 @@ def test_replaying_a_runs_own_files_in_place_changes_nothing(spark, tiny_dir, tm
 
     assert main(["study", *common, "--replay", str(tmp_path / "raw_listings_csv")]) == 0
     assert {name: published(tmp_path / name) for name in first} == first
-    assert main(["charts", *common, "--clean", str(tmp_path / "clean_listings_csv")]) == 0
-    assert {name: published(tmp_path / name) for name in first} == first
+    for saved in ("clean_listings_csv", "clean_listings"):
+        assert main(["charts", *common, "--clean", str(tmp_path / saved)]) == 0
+        assert {name: published(tmp_path / name) for name in first} == first
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
@@ -134,6 +135,13 @@ def test_single_jobs_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
         assert_rows(spark.read.parquet(str(tmp_path / name)), sql_rows(tiny_dir, name))
 
 
+def test_a_chart_job_starts_from_a_saved_clean_table(spark, tiny_dir, tmp_path):
+    listings.clean_listings(spark, tiny_dir, tmp_path)
+    no_archive = write_tables(tmp_path / "empty")
+    chart = listings.chart_price_histogram(spark, no_archive, clean_table=f"{tmp_path}/clean_listings")
+    assert_rows(chart, sql_rows(tiny_dir, "chart_price_histogram"))
+
+
 def expected_days(spark, folder, data_dir):
     quality = sql_rows(extracted_archive(spark, folder, data_dir), "daily_quality_report")
     captured = grouped(table_rows(data_dir, "page_captures"), "captured_on")
