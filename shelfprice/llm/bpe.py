@@ -63,7 +63,7 @@ class _Automaton:
 
 
 class PrefixEncoder:
-    """Encodes words of base symbols by a list of ``(left, right, merged)`` tokens, in merge order."""
+    """Encodes words of base symbols by merges ``(left, right, merged)``, listed by rank."""
 
     def __init__(self, base: Sequence[int], merges: Sequence[tuple[int, int, int]]):
         self._span = 1 + max([*base, *(merged for _, _, merged in merges)])
@@ -148,7 +148,8 @@ class _TextEncoder:
         self._final = {letter: ids[letter + suffix] for letter in _byte_letters()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._encoder = PrefixEncoder(sorted({*self._inner.values(), *self._final.values()}), merges)
+        base = sorted({*self._inner.values(), *self._final.values()})
+        self._encoder = PrefixEncoder(base, merges)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
@@ -164,7 +165,7 @@ class _TextEncoder:
 
 
 def _byte_letters() -> list[str]:
-    """The letter for each byte in a byte-level vocabulary; invisible bytes get those from U+0100."""
+    """Each byte's letter in a byte-level vocabulary; invisible bytes get those from U+0100."""
     spare = iter(range(0x100, 0x200))
     visible = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
     return [chr(byte if byte in visible else next(spare)) for byte in range(256)]
@@ -219,13 +220,14 @@ class BpeCodec:
         for token in settings["added_tokens"]:
             options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
         byte_level = "ByteLevel" in json.dumps(settings["pre_tokenizer"])
-        if (model["type"], decoder["type"]) != ("BPE", "ByteLevel") or any(options) or not byte_level:
+        is_bpe = (model["type"], decoder["type"]) == ("BPE", "ByteLevel")
+        if not (is_bpe and byte_level) or any(options):
             raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
         self._encoder = PerWorker(spark, _chunk_encoder, definition)
         self._decoder = PerWorker(spark, _Decoder, definition)
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text; none for null. No special token is added, but any in it counts."""
+        """The ids of a whole text; none for null. Special tokens are recognised but not added."""
         encoder = self._encoder
         return map_texts(lambda texts: encoder.get().encode(texts), ArrayType(IntegerType()), text)
 
@@ -237,7 +239,7 @@ class BpeCodec:
         decoder, step = self._decoder, _ROWS_DECODED_AT_ONCE
 
         def decode(batch: pa.Array) -> pa.Array:
-            parts = [decoder.get().decode(batch[at : at + step]) for at in range(0, len(batch), step)]
+            parts = [decoder.get().decode(batch[at:][:step]) for at in range(0, len(batch), step)]
             return pa.chunked_array(parts, pa.string()).combine_chunks()
 
         return F.arrow_udf(decode, "string")(ids)

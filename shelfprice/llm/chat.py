@@ -106,7 +106,7 @@ class ChatTemplate:
         return _is_one_of(state, [name for name, own in self.states.items() if own.final])
 
     def segments(self, state: Column, role: Column, text: Column) -> Column:
-        """What the machine emits on entering a state: the ``kind``, ``text`` and ``loss`` of each."""
+        """The ``kind``, ``text`` and ``loss`` of each segment emitted on entering a state."""
         parts = {
             "header": F.concat(F.lit(self.turn_start), self.escaped(role), F.lit(self.text_start)),
             "text": self.escaped(text),
@@ -144,7 +144,7 @@ def _step() -> Column:
 
 
 def _refused_steps(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Run the machine, and list the steps that it has no transition for or that have no clear place."""
+    """Run the machine, and list the steps without a transition or without a clear place."""
     steps = turns.groupBy("conversation", "step").count()
     steps = with_preceding_max(steps, "previous", F.col("step"), ["step"], ["conversation"])
     step, previous = F.col("step"), F.col("previous")
@@ -179,7 +179,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 def join_turns(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per conversation of ``format_turns``: its ``segments`` in order and its whole ``text``.
+    """One row per conversation of ``format_turns``: its ``segments`` in order and its ``text``.
 
     It is ``valid`` if all turns were accepted, and ``complete`` if it ends in a final state. Turns
     with one number are ordered by role and text. A conversation becomes one value here, so it must

@@ -39,7 +39,7 @@ class EditEmbedding:
         self.coins = random.integers(2, size=1 << 16).astype(bool)
         self.letter_places = random.permutation(1 << 16).astype(np.uint16)
         self.walk_places = (np.arange(WALKS) * ((1 << 16) // WALKS)).astype(np.uint16)
-        self._sample_keys = random.integers(1 << 64, size=(WALKS, SAMPLES_PER_WALK), dtype=np.uint64)
+        self._sample_keys = random.integers(0, 1 << 64, (WALKS, SAMPLES_PER_WALK), np.uint64)
         heads, places = np.flatnonzero(np.tile(self.coins, 2)), np.arange(1 << 16)
         self._stay = (heads[np.searchsorted(heads, places)] - places + 1).astype(np.uint16)
 
@@ -149,7 +149,8 @@ def verified_edits(
         def distance(*pair: bytes | None) -> int | None:
             if None in pair:
                 return None
-            return bounded_edit_distance(*(text.decode(errors="replace") for text in pair), max_edits)
+            texts = (text.decode(errors="replace") for text in pair)
+            return bounded_edit_distance(*texts, max_edits)
 
         return pa.array(map(distance, lefts.to_pylist(), rights.to_pylist()), pa.int32())
 

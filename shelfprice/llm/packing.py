@@ -83,7 +83,8 @@ def _epoch(packings: DataFrame, epoch: int, capacity: int, search: Search) -> Da
     def evolve(rows: pa.Table) -> pa.Table:
         pool, number = rows["pool"][0].as_py(), rows["island"][0].as_py()
         lengths = rows["lengths"].drop_null()[0].values.to_numpy()
-        island = Island(lengths, capacity, np.random.default_rng([search.seed, pool, number, epoch]))
+        random = np.random.default_rng([search.seed, pool, number, epoch])
+        island = Island(lengths, capacity, random)
         if epoch == 0:
             population = island.founders(search.population)
         else:
@@ -115,7 +116,8 @@ def _best_packings(pools: DataFrame, count: int, capacity: int, search: Search)
         # The rows are small for the work they cause, so Spark would give them too few tasks.
         packings = packings.repartition(count * search.islands, "pool", "island")
         packings = _epoch(packings, epoch, capacity, search)
-    return first_per_key(packings.where("elite"), ["pool"], ["cost", "island"]).select("pool", "bins")
+    winners = first_per_key(packings.where("elite"), ["pool"], ["cost", "island"])
+    return winners.select("pool", "bins")
 
 
 def pack_pieces(
@@ -153,7 +155,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_bytes``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's ``token_bytes``, with the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_bytes")))
     joined = F.aggregate("pieces.token_bytes", F.lit(b""), lambda head, tail: F.concat(head, tail))
     return (

@@ -140,7 +140,8 @@ def _bucket_entries(prints: DataFrame, layout: Sequence[Partition]) -> DataFrame
         (_mask(part.bits), flip) for part in layout for flip in _flips(part.bits, part.threshold)
     ]
     masks, flips = map(_longs, zip(*probes))
-    probed = prints.select("fingerprint", F.inline(F.arrays_zip(masks, flips)).alias("mask", "flip"))
+    each_probe = F.inline(F.arrays_zip(masks, flips)).alias("mask", "flip")
+    probed = prints.select("fingerprint", each_probe)
     value = F.col("fingerprint").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip"))
     # Two buckets with one hash only add candidates, which verification removes.
     bucket = F.xxhash64("mask", value).alias("bucket")

@@ -94,7 +94,8 @@ def features(text: bytes, metadata: Sequence[str]) -> Features:
     tags = np.array([zlib.crc32(tag.encode()) for tag in metadata], np.int64)
     # The squares of the words' values add up to 1, whatever the length of the text.
     squares = np.concatenate([counts / max(len(words), 1), np.full(len(tags), _METADATA_SCALE**2)])
-    hashed, places = np.unique(np.concatenate([distinct, tags]) % HASHED_FEATURES, return_inverse=True)
+    buckets = np.concatenate([distinct, tags]) % HASHED_FEATURES
+    hashed, places = np.unique(buckets, return_inverse=True)
     numbers = np.concatenate([np.arange(STRUCTURE_FEATURES), STRUCTURE_FEATURES + hashed])
     structure = _STRUCTURE_SCALE * _structure(text, words, len(distinct))
     values = np.concatenate([structure, np.sqrt(np.bincount(places, squares))])
@@ -239,7 +240,7 @@ def fit_quality_model(
 
 
 def quality_score(model: QualityModel) -> Column:
-    """The probability that a row's whole ``text`` is good. A null text is scored as an empty one."""
+    """The probability that a row's whole ``text`` is good. Null is scored as the empty text."""
 
     def score(texts: pa.Array, tags: pa.Array) -> pa.Array:
         found = (features(text.as_py(), own.as_py()) for text, own in zip(texts, tags))
@@ -248,7 +249,9 @@ def quality_score(model: QualityModel) -> Column:
     return F.arrow_udf(score, "double")(utf8("text"), _tags(model.metadata))
 
 
-def filter_by_score(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def filter_by_score(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score at least ``threshold``, with all their columns.
 
     Each row is scored alone, so repeated rows all stay or all go, and an id may be null. An empty

@@ -237,6 +237,7 @@ def with_rule_verdicts(
     def report(doc: Measures) -> Column:
         counts = (getattr(doc, name).alias(name) for name in COUNTS)
         base_failed = F.greatest(*(rule(doc) for rule in BASE_RULES.values()))
-        return F.array(F.struct(*counts, base_failed.alias("base_failed"), passes(doc).alias("kept")))
+        verdicts = base_failed.alias("base_failed"), passes(doc).alias("kept")
+        return F.array(F.struct(*counts, *verdicts))
 
     return docs.drop(*COUNTS, "base_failed", "kept").select("*", F.inline(_counted_first(report)))

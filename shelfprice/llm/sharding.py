@@ -81,7 +81,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id")
 
 
 def _stored_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, Column]:
-    rows = spark.read.schema(spark.read.parquet(f"{folder}/schema").schema).parquet(f"{folder}/rows")
+    schema = spark.read.parquet(f"{folder}/schema").schema
+    rows = spark.read.schema(schema).parquet(f"{folder}/rows")
     return rows, rows.metadataColumn("_metadata")
 
 

@@ -52,7 +52,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def _components(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add ``root``, one fingerprint of its component, to a stored table of distinct fingerprints."""
+    """Add ``root``, one fingerprint of its component, to stored distinct fingerprints."""
     roots = component_roots(hamming_links(prints, max_distance)).toDF("fingerprint", "root")
     linked = prints.join(roots, "fingerprint", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))

@@ -43,7 +43,8 @@ class MergeTable:
             for at in range(1, len(piece)):
                 neighbours.add(self._pair(ids[piece[at - 1]], ids[piece[at]]))
                 if piece[:at] in ids and piece[at:] in ids:
-                    self._merges[self._pair(ids[piece[:at]], ids[piece[at:]])] = ranks[number], number
+                    pair = self._pair(ids[piece[:at]], ids[piece[at:]])
+                    self._merges[pair] = ranks[number], number
         self._neighbours = np.array(sorted(neighbours), np.int64)
         # The last row is greater than any pair, so that every search ends inside the table.
         rows = [(pair, *merge) for pair, merge in sorted(self._merges.items())]

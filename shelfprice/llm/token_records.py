@@ -100,7 +100,8 @@ def _write_part(
             index = []
             for run in by_size(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][run])
-                for doc_id, own in zip(batch["doc_id"][run].to_pylist(), np.split(ids, bounds[1:-1])):
+                doc_ids = batch["doc_id"][run].to_pylist()
+                for doc_id, own in zip(doc_ids, np.split(ids, bounds[1:-1])):
                     size = file.write(frame_record(doc_id, own))
                     index.append((doc_id, part, offset, size, len(own), tokens))
                     offset, tokens = offset + size, tokens + len(own)
@@ -170,7 +171,9 @@ def read_token_records(
     index = spark.read.parquet(f"{folder}/index").join(parts, "part")
     start = (F.col("first_token") + F.col("tokens_before")).alias("start")
     places = index.select("part", "offset", "size", start)
-    order = ["start"] if shuffle_seed is None else [F.xxhash64(F.lit(shuffle_seed), "start"), "start"]
+    order = ["start"]
+    if shuffle_seed is not None:
+        order.insert(0, F.xxhash64(F.lit(shuffle_seed), "start"))
     ordered = places.repartitionByRange(max(parts.count(), 1), *order).sortWithinPartitions(*order)
     uri = full_uri(spark, f"{folder}/records")
     return ordered.mapInArrow(

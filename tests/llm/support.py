@@ -41,14 +41,16 @@ def prose(seed: int, words: int = 80) -> str:
     chance = random.Random(seed)
     ends = chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1], k=words - 1) + ["."]
     return "".join(
-        "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 8))) + end for end in ends
+        "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 8))) + end
+        for end in ends
     )
 
 
 def tricky_texts(count: int) -> list[str]:
     chance = random.Random(1)
     mixed = ["".join(chance.choices(_TRICKY, k=chance.randint(0, 14))) for _ in range(count)]
-    unbroken = ["a" * 3001, " " * 777 + "x", "ab" * 900, "".join(chance.choices("ethanoris", k=5000))]
+    letters = "".join(chance.choices("ethanoris", k=5000))
+    unbroken = ["a" * 3001, " " * 777 + "x", "ab" * 900, letters]
     return mixed + unbroken
 
 
@@ -71,7 +73,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 
 def _table(rows: Iterable[tuple[int | None, str | None]]) -> pa.Table:
-    return pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows], DOCUMENTS)
+    return pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -19,7 +19,7 @@ from tests.support.tables import table_rows
 
 def slow_encode(symbols: list[int], merges: list[tuple[int, int, int]]) -> list[int]:
     ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-    while found := [(ranks[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in ranks]:
+    while found := [(ranks[two], at) for at, two in enumerate(pairwise(symbols)) if two in ranks]:
         rank, at = min(found)
         symbols = [*symbols[:at], merges[rank][2], *symbols[at + 2 :]]
     return symbols
