@@ -63,7 +63,9 @@ def _job(options: argparse.Namespace) -> None:
         raise InputError(f"{options.name} does not take {', '.join(map(_flag, unknown))}")
 
     spark, stores_tables = _session(options), "out_dir" in accepted
-    result = job(spark, options.data, **given, **({"out_dir": options.out} if stores_tables else {}))
+    if stores_tables:
+        given["out_dir"] = options.out
+    result = job(spark, options.data, **given)
     if options.out and not stores_tables:
         result = Outputs(spark, options.out).write(options.name, result)
     result.show()

@@ -1,6 +1,6 @@
 """The crawler's conduct and luck: visits per host and failures per address."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.calendar import utc_day
@@ -14,11 +14,15 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 ATTEMPT_ORDER = ("fetched_at", "capture_id")
 
 
+def site() -> Column:
+    """The host of a ``url``, in lower case; empty if it has none."""
+    return F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)).alias("site")
+
+
 def fetch_attempts(captures: DataFrame) -> DataFrame:
     """Captures without their bodies, with the ``site`` asked and whether the request ``failed``."""
-    site = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)).alias("site")
     failed = (~was_answered()).alias("failed")
-    return captures.select("capture_id", "url", site, "captured_on", "fetched_at", failed)
+    return captures.select("capture_id", "url", site(), "captured_on", "fetched_at", failed)
 
 
 def attempt_health(attempts: DataFrame) -> DataFrame:

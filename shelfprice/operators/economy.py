@@ -18,6 +18,7 @@ from shelfprice.scaling.quantiles import exact_median
 from shelfprice.sources.storage import materialize
 
 PASS_THROUGH_LAGS = (0, 7, 14, 28, 56)
+DAILY_CONTEXT = (indicators.USD_BUY, indicators.USD_SELL, indicators.CONSUMER_PRICES)
 MACRO_SERIES = {
     indicators.USD_BUY: "usd_buy",
     indicators.USD_SELL: "usd_sell",
@@ -57,6 +58,15 @@ def monthly_macro_table(values: DataFrame) -> DataFrame:
     return days.groupBy(month_start("fecha")).agg(*(F.avg(name).alias(name) for name in columns))
 
 
+def with_daily_context(prices: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the exchange rates and the consumer price index in force on each ``price_day``."""
+    for code in DAILY_CONTEXT:
+        name = MACRO_SERIES[code]
+        prices = ValueInForce(values, code).attach(prices, F.col("price_day"), name)
+        prices = prices.drop(f"{name}_day")
+    return prices
+
+
 def prices_in_usd(daily: DataFrame, values: DataFrame) -> DataFrame:
     """Every daily price in dollars, at the selling rate in force on its day."""
     rated = ValueInForce(values, indicators.USD_SELL).attach(daily, F.col("price_day"), "rate")

@@ -4,6 +4,8 @@ A retailer and product make an *item*. After ``daily_prices`` an item has at mos
 so a window over an item is bounded by the calendar, however often the item was scraped.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -100,6 +102,29 @@ def corrected_prices(versions: DataFrame) -> DataFrame:
     return winners.withColumns({**figures, "file_id": delivered.file_id, "merge_action": action})
 
 
+def prices_of_all_feeds(
+    delivered: DataFrame, archived: DataFrame, extracted: DataFrame
+) -> DataFrame:
+    """One price per item and day, with its ``origin``: a file, else the archive, else a page.
+
+    The latest file counts, and otherwise the first row of its feed.
+    """
+    latest_first = [-F.unix_micros("received_at"), F.bitwise_not("file_id"), "record_pos"]
+    feeds = {
+        "file": (delivered, latest_first),
+        "archive": (archived, ["row_seq"]),
+        "page": (extracted, ["catalog_pos", "category_pos", "capture_id", "item_pos"]),
+    }
+    observations = []
+    for number, (origin, (rows, order)) in enumerate(feeds.items()):
+        tags = {"origin": F.lit(origin), "precedence": F.array(F.lit(number), *order)}
+        observations.append(price_observations(rows.withColumns(tags), *tags))
+    winners = first_per_key(reduce(DataFrame.unionByName, observations), ITEM_DAY, ["precedence"])
+    discount = 100 * (F.col("list_price") - F.col("price")) / F.col("list_price")
+    priced = winners.withColumn("discount_pct", F.when(F.col("on_offer"), discount).otherwise(0.0))
+    return priced.drop("precedence", "list_price", "on_offer")
+
+
 def combine_latest(latest: DataFrame) -> DataFrame:
     """Merge latest-price rows of the same item. Order and repeats do not matter."""
     newest = F.struct(-F.unix_date("last_day"), "row_seq")

@@ -151,7 +151,9 @@ def current_values(revisions: DataFrame) -> DataFrame:
     )
 
 
-def latest_values(indicators: DataFrame, parsed: DataFrame, start: str, end: str | None) -> DataFrame:
+def latest_values(
+    indicators: DataFrame, parsed: DataFrame, start: str, end: str | None
+) -> DataFrame:
     """The ``current_values`` of the listed indicators in a range. Repeated responses do no harm."""
     return current_values(summarize_revisions(indicator_series(indicators, parsed, start, end)))
 

@@ -8,6 +8,7 @@ from shelfprice.functions.prices import cents
 from shelfprice.functions.text import tidy_name
 from shelfprice.functions.volumes import STANDARD_BOTTLE_ML, name_stem
 from shelfprice.operators.history import ITEM, ITEM_DAY
+from shelfprice.operators.names import product_clusters
 from shelfprice.scaling.joins import salted_join
 from shelfprice.scaling.quantiles import exact_median, exact_quantiles
 from shelfprice.scaling.rows import top_per_key
@@ -49,20 +50,20 @@ def cheapest_per_category(daily: DataFrame, count: int = 10) -> DataFrame:
     return best.select("category", "price_day", rank, "retailer", "product", "price", "unit_price")
 
 
-def product_price_spread(daily: DataFrame) -> DataFrame:
-    """What a product cost at its cheapest, median and dearest retailer, on days it had several."""
-    prices = materialize(daily.select(*ITEM_DAY, "unit_price"))
+def _spread(prices: DataFrame, keys: list[str]) -> DataFrame:
+    """The range and median of the groups that have several retailers, each with one price."""
+    prices = materialize(prices.select(*keys, "retailer", "unit_price"))
     cheapest = F.min(F.struct("unit_price", "retailer"))
-    ranges = prices.groupBy(_PRODUCT_DAY).agg(
+    ranges = prices.groupBy(keys).agg(
         F.count("*").alias("retailers"),
         cheapest["unit_price"].alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
         cheapest["retailer"].alias("cheapest_retailer"),
     )
-    medians = exact_median(prices, _PRODUCT_DAY, "unit_price", "median_unit_price")
-    contested = ranges.where("retailers > 1").join(medians.where("observations > 1"), _PRODUCT_DAY)
+    medians = exact_median(prices, keys, "unit_price", "median_unit_price")
+    contested = ranges.where("retailers > 1").join(medians.where("observations > 1"), keys)
     return contested.select(
-        *_PRODUCT_DAY,
+        *keys,
         "retailers",
         "min_unit_price",
         "median_unit_price",
@@ -72,6 +73,26 @@ def product_price_spread(daily: DataFrame) -> DataFrame:
     )
 
 
+def product_price_spread(daily: DataFrame) -> DataFrame:
+    """What a product cost at its cheapest, median and dearest retailer, on days it had several."""
+    return _spread(daily, _PRODUCT_DAY)
+
+
+def matched_price_spread(daily: DataFrame) -> DataFrame:
+    """Like ``product_price_spread``, for one wine in one size over all its ``spellings``.
+
+    A retailer that lists the wine under several names counts once, with its least price.
+    """
+    keys = ["canonical_product", "ml", "price_day"]
+    daily = materialize(daily.select(*ITEM_DAY, "ml", "unit_price"))
+    matched = materialize(salted_join(daily, product_clusters(daily), ["product"]))
+    least = matched.groupBy(*keys, "retailer").agg(F.min("unit_price").alias("unit_price"))
+    spellings = matched.groupBy(keys).agg(F.count_distinct("product").alias("spellings"))
+    spread = _spread(least, keys)
+    figures = spread.drop(*keys, "retailers").columns
+    return spread.join(spellings, keys).select(*keys, "retailers", "spellings", *figures)
+
+
 def retailer_price_position(daily: DataFrame) -> DataFrame:
     """A monthly index of each retailer against the median price of identical products."""
     prices = materialize(daily.select(*ITEM_DAY, "unit_price"))

@@ -9,8 +9,10 @@ from shelfprice.functions.markup import visible_text
 from shelfprice.functions.prices import parse_price
 from shelfprice.functions.text import tidy_name
 from shelfprice.operators.catalog import SOURCE_KEY, enabled_sources, is_enabled
+from shelfprice.operators.crawl import site
 from shelfprice.operators.extraction import (
     RENDERED_SITES,
+    needs_rendering,
     page_listings,
     parse_pages,
     route_pages,
@@ -112,6 +114,39 @@ def source_yield_drops(
     )
 
 
+def _yields_of_both_routes(captures: DataFrame) -> DataFrame:
+    """Each distinct capture with its listings on the ``static`` and the ``rendered`` route."""
+    capture = ["url", "capture_id"]
+    # No marker sends every page down the static route, and the empty one down the rendered route.
+    routes = {"static": [], "rendered": [""]}
+    rows = captures.select(*capture, F.lit(None).alias("route"))
+    for route, markers in routes.items():
+        listings = page_listings(parse_pages(captures, markers))
+        rows = rows.unionByName(listings.select(*capture, F.lit(route).alias("route")))
+    return rows.groupBy(capture).agg(*(F.count_if(rows.route == it).alias(it) for it in routes))
+
+
+def rendered_site_audit(
+    catalog: DataFrame, captures: DataFrame, rendered_sites: Sequence[str] = RENDERED_SITES
+) -> DataFrame:
+    """Per site, the listings that each route finds and those that the configured route gets."""
+    static, rendered = F.col("static"), F.col("rendered")
+    configured = F.when(needs_rendering(rendered_sites), rendered).otherwise(static)
+    counts = {
+        "captures": F.count("*"),
+        "static_listings": F.sum(static),
+        "rendered_listings": F.sum(rendered),
+        "configured_listings": F.sum(configured),
+        "missed_captures": F.count_if((configured == 0) & (static + rendered > 0)),
+    }
+    yields = _yields_of_both_routes(worth_parsing(catalog, captures.where(was_answered())))
+    per_url = yields.groupBy("url").agg(*(count.alias(name) for name, count in counts.items()))
+    listed = per_url.join(enabled_sources(catalog).select("url").distinct(), "url")
+    sites = listed.groupBy(site()).agg(*(F.sum(name).alias(name) for name in counts))
+    is_better = F.col("rendered_listings") > F.col("static_listings")
+    return sites.withColumn("better_route", F.when(is_better, "rendered").otherwise("static"))
+
+
 def page_changes(captures: DataFrame) -> DataFrame:
     """How each capture differs from the previous one of its URL: in text, in markup or not at all.
 

@@ -72,7 +72,7 @@ def name_term_prices(daily: DataFrame, min_products: int = 5) -> DataFrame:
 def find_phrases(names: DataFrame, phrases: DataFrame) -> DataFrame:
     """Where each ``phrase`` stands, whole and in order, among the ``words`` of each ``product``.
 
-    Gives the columns of ``phrases`` with ``product``, ``position`` and ``length`` in words. A run of
+    Adds to ``phrases`` the ``product``, and the ``position`` and ``length`` in words. A run of
     words is only looked up if a phrase has its first word and its length. Pass stored tables.
     """
     parts = F.split("phrase", " ")
@@ -81,7 +81,8 @@ def find_phrases(names: DataFrame, phrases: DataFrame) -> DataFrame:
     position, length = F.col("position"), F.col("length")
     run = F.array_join(F.slice("words", position + 1, length), " ").alias("phrase")
     runs = salted_join(places, shapes, ["word"]).where(position + length <= F.size("words"))
-    return salted_join(materialize(runs.select("product", position, length, run)), phrases, ["phrase"])
+    runs = materialize(runs.select("product", position, length, run))
+    return salted_join(runs, phrases, ["phrase"])
 
 
 def _names_by_word_set(daily: DataFrame) -> DataFrame:

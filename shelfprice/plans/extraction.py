@@ -97,6 +97,14 @@ def source_yield_drops(
     )
 
 
+def rendered_site_audit(
+    spark: SparkSession, data_dir: str, rendered_sites: Sequence[str] = extraction.RENDERED_SITES
+) -> DataFrame:
+    """Find the sites that need the rendered route, by trying both routes on their pages."""
+    inputs = Inputs(spark, data_dir)
+    return monitoring.rendered_site_audit(inputs.catalog(), inputs.captures(), rendered_sites)
+
+
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the catalog with what was captured."""
     inputs = Inputs(spark, data_dir)

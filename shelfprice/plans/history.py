@@ -42,7 +42,8 @@ def merge_csv_corrections(
 ) -> DataFrame:
     """Store the price history and merge delivered CSV files into the days that they cover."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    schema = history.corrected_prices(history.archived_versions(inputs.table("raw_listings"))).schema
+    versions = history.archived_versions(inputs.table("raw_listings"))
+    schema = history.corrected_prices(versions).schema
     table = DayTable(outputs, "corrected_prices", schema, "price_day")
 
     def merge_listings(load: Load) -> None:

@@ -46,7 +46,9 @@ class Inputs:
         parsed = indicators.parse_responses(self.table("indicator_responses"), codes)
         return parsed.dropDuplicates(["response_id"])
 
-    def indicator_values(self, codes: Sequence[int] | None, start: str, end: str | None) -> DataFrame:
+    def indicator_values(
+        self, codes: Sequence[int] | None, start: str, end: str | None
+    ) -> DataFrame:
         """The current value of these indicators, or of all, on each day of a range."""
         parsed = indicators.parse_responses(self.table("indicator_responses"), codes)
         return indicators.latest_values(self.table("indicator_catalog"), parsed, start, end)
@@ -56,4 +58,4 @@ class Inputs:
     ) -> None:
         """Hand ``apply`` the rows of a table that ``job`` has not yet taken in, load by load."""
         intake = Intake(outputs, job, ARCHIVE_COLUMNS[table])
-        intake.take(self.table(table), loads, lambda load: apply(Load(load.label, spread(load.rows))))
+        intake.take(self.table(table), loads, lambda new: apply(Load(new.label, spread(new.rows))))

@@ -81,7 +81,7 @@ def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_prices(outputs: Outputs, data_dir: str, clean_table: str | None) -> DataFrame:
-    """The chartable prices of a saved clean table; without one, the archive is cleaned and saved."""
+    """The chartable prices of a saved clean table; without one, the archive is cleaned first."""
     if clean_table:
         return charts.chartable_prices(read_saved(outputs.spark, clean_table))
     return charts.chartable_prices(clean_listings(outputs.spark, data_dir, outputs.folder))

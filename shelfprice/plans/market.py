@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.operators import assortment, estimates, fitting, history, market, names, promotions
+from shelfprice.operators import (
+    assortment,
+    brands,
+    estimates,
+    fitting,
+    history,
+    market,
+    names,
+    promotions,
+)
 from shelfprice.plans.inputs import Inputs
 from shelfprice.sources.outputs import Outputs
 
@@ -32,6 +41,11 @@ def product_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.product_price_spread(Inputs(spark, data_dir).daily())
 
 
+def matched_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what one wine in one size costs across retailers, over all its spellings."""
+    return market.matched_price_spread(Inputs(spark, data_dir).daily())
+
+
 def retailer_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index each retailer against the market on identical products, month by month."""
     return market.retailer_price_position(Inputs(spark, data_dir).daily())
@@ -144,3 +158,12 @@ def product_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the mapping from all spellings of a wine to one representative name."""
     clusters = names.product_clusters(Inputs(spark, data_dir).daily())
     return Outputs(spark, out_dir).write("product_clusters", clusters)
+
+
+def tag_declared_brands(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the brands that shops declare in their pages, and tag every product with its brand."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    declared = outputs.write("declared_brands", brands.declared_brands(inputs.captures()))
+    return brands.tag_brands(inputs.daily(), declared)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from shelfprice.plans import (
     daily_runs,
+    dataset,
     deliveries,
     extraction,
     history,
@@ -20,6 +21,7 @@ from shelfprice.plans import (
 
 _MODULES = (
     study,
+    dataset,
     daily_runs,
     extraction,
     listings,

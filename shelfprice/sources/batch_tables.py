@@ -190,7 +190,7 @@ class KeyedTable(_BatchFolders):
         self._keys = list(keys)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in the clustering."""
+        """The current rows, or only those whose clustering columns occur in ``matching``."""
         folders = self._live()
         changes = self._scan(folders, matching)
         if matching is not None:
@@ -261,7 +261,8 @@ class DayTable:
         (days,) = rows.agg(F.collect_set(self._day)).first()
         known = self.read().where(F.col(self._day).isin(days)).select(rows.columns)
 
-        entry, own = self._outputs.path(f"{self._name}_journal/{uuid.uuid4().hex}"), OwnFolders(spark)
+        entry = self._outputs.path(f"{self._name}_journal/{uuid.uuid4().hex}")
+        own = OwnFolders(spark)
         own.write(entry, combine(known.unionByName(rows)))
         create_marker(spark, f"{entry}.begun")
         self._publish(entry)

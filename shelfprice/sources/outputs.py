@@ -64,7 +64,7 @@ class Outputs:
         """
         written = Observation()
         writer = table.observe(written, F.count("*").alias("rows")).write.partitionBy(by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
         if not written.get.get("rows"):
             raise NoDataError(problem)
         return self.read(name, table.schema)
@@ -108,8 +108,8 @@ class Outputs:
         writer = marked.write.mode("overwrite").option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         writer.csv(self.path(name), **CSV_DIALECT)
 
-    def write_csv_file(self, name: str, table: DataFrame) -> str:
-        """Store a table as one CSV file, for tools that take no folder, and return its path.
+    def write_csv_file(self, name: str, table: DataFrame) -> None:
+        """Store a table as one CSV file, for tools that take no folder.
 
         The rows keep their order. They are formatted in parallel, and only bytes are joined.
         """
@@ -118,7 +118,6 @@ class Outputs:
         header = f"{BYTE_ORDER_MARK}{','.join(table.columns)}\n".encode()
         in_order = sorted(matching_paths(self.spark, f"{parts}/*.csv"), key=len)
         concatenate(self.spark, header, in_order, self.path(name))
-        return self.path(name)
 
     def publish(self, name: str, report: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store a report as CSV files whose names follow the row order, and return its rows."""

@@ -57,7 +57,8 @@ COLUMNS = {
 NOON = datetime(2026, 5, 21, 12, tzinfo=UTC)
 DOLLAR = {"codigo_indicador": 318, "indicador": "Venta"}
 DATED_HEADER = (
-    "fecha_extraccion,retailer,categoria,producto,precio_lista_crc,precio_oferta_crc,presentacion_ml"
+    "fecha_extraccion,retailer,categoria,producto,"
+    "precio_lista_crc,precio_oferta_crc,presentacion_ml"
 )
 
 

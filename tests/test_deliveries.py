@@ -101,7 +101,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
 
 
 def test_files_on_disk_are_split_over_tasks_and_read_like_stored_ones(spark, awkward_dir, tmp_path):
-    # Quoted line breaks, and blank lines inside and outside quotes, fall on all sides of the splits.
+    # Quoted line breaks, and blank lines in and outside quotes, fall on all sides of the splits.
     tall = [f'2026-05-21,A,"""t""","Vino\r\n\n{"x" * n}\n",{n},,750\r\n' for n in range(60)]
     stored = [*table_rows(awkward_dir, "listing_files"), delivery(10**6, DATED_HEADER, *tall)]
     files = delivered_files(write_tables(tmp_path / "tables", listing_files=stored))
@@ -122,6 +122,7 @@ def test_files_on_disk_are_split_over_tasks_and_read_like_stored_ones(spark, awk
 
 
 def test_a_lone_file_without_required_columns_fails_and_names_them(spark, tmp_path):
-    (tmp_path / "raw.csv").write_text("retailer,producto,precio_lista_crc,precio_oferta_crc\na,b,1,")
+    header = "retailer,producto,precio_lista_crc,precio_oferta_crc"
+    (tmp_path / "raw.csv").write_text(f"{header}\na,b,1,")
     with pytest.raises(MissingColumnsError, match="categoria, presentacion_ml"):
         deliveries.load_csv_path(f"{tmp_path}/raw.csv", Outputs(spark, tmp_path))

@@ -108,7 +108,7 @@ def test_loads_are_bounded_and_hand_out_each_row_once(spark, tmp_path):
         loads = {}
         intake = Intake(Outputs(spark, tmp_path), "job", ArchiveColumns("id", "id"))
         archive = spark.createDataFrame([(n,) for n in ids], "id bigint")
-        intake.take(archive, 1, lambda load: loads.update({load.label: sorted(load.rows.collect())}))
+        intake.take(archive, 1, lambda new: loads.update({new.label: sorted(new.rows.collect())}))
         return {label: [row.id for row in rows] for label, rows in loads.items()}
 
     ids = [-(2**63), -1, 0, 0, 5, 2**63 - 1]
@@ -267,11 +267,12 @@ def test_a_rate_that_arrives_after_its_listings_reprices_them(spark, tmp_path):
 
 def test_streamed_deliveries_are_quarantined_once(spark, tmp_path):
     good, overlong = "2026-05-21,A,tinto,Uno,100,,750", "2026-05-21,A,tinto,Dos,100,,750,extra"
-    files = [delivery(1, DATED_HEADER, good, overlong), delivery(2, "retailer,producto"), delivery(3)]
+    files = [delivery(1, DATED_HEADER, good, overlong), delivery(2, "producto"), delivery(3)]
     job = deliveries.CsvIngest(Outputs(spark, tmp_path))
     feed(spark, job, "listing_files", files)
     feed(spark, job, "listing_files", [file | {"file_id": file["file_id"] + 10} for file in files])
-    assert_rows(job.refused.read().select("file_id", "verdict"), [(2, "missing_columns"), (3, "empty")])
+    refused = job.refused.read().select("file_id", "verdict")
+    assert_rows(refused, [(2, "missing_columns"), (3, "empty")])
     assert_rows(job.overlong.read(), [(1, 2, overlong)])
     assert_rows(job.result(), [("a", 1, 1, 1)])
 

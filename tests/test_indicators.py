@@ -44,7 +44,7 @@ def test_xml_table_holds_every_field(spark, data_dir):
     }
     rows = rows_of(indicators.indicator_xml_table(spark, data_dir))
     found = {
-        tuple(row.values())[:4]: {name: row[name] for name in usual} | json.loads(row["other_fields"])
+        tuple(row.values())[:4]: {key: row[key] for key in usual} | json.loads(row["other_fields"])
         for row in rows
     }
     assert found == expected and len(rows) == len(expected)

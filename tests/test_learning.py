@@ -184,7 +184,8 @@ def test_a_long_offer_does_not_hide_the_regular_price(run):
 
     # The list price was raised for the offer, so only the two early rows show the regular one.
     offers = [on(day, 9000, precio_oferta_crc="4000") for day in range(2, 30)]
-    forecasts = run(models.forecast_prices, raw_listings=[on(0, 5000), on(1, 5000), *offers, on(70, 1)])
+    rows = [on(0, 5000), on(1, 5000), *offers, on(70, 1)]
+    forecasts = run(models.forecast_prices, raw_listings=rows)
     assert_rows(forecasts.select("forecast_unit_price"), [(5000,)])
 
 
@@ -204,6 +205,7 @@ def test_brands_with_one_product_or_reordered_names_are_reported(run):
         for line in lines
         for grape in grapes
     ]
-    products += ["Alba Cumbre Syrah Vino Tinto", "Malbec Alba Ribera", "Vino Solitario Unico Merlot"]
-    report = run(models.discover_brands, raw_listings=[listing(*row) for row in enumerate(products)])
+    products += ["Alba Cumbre Syrah Vino Tinto", "Malbec Alba Ribera", "Solitario Unico Merlot"]
+    rows = [listing(*row) for row in enumerate(products)]
+    report = run(models.discover_brands, raw_listings=rows)
     assert_rows(report.select("brand", "products"), [("alba", 11), ("torres", 9), ("solitario", 1)])

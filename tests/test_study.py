@@ -8,12 +8,14 @@ import pytest
 
 from shelfprice.cli import main
 from shelfprice.errors import NoDataError
+from shelfprice.functions.csv_text import MISSING_TOKENS
 from shelfprice.operators.extraction import EXTRACTION_ORDER
 from shelfprice.plans import daily_runs, extraction, listings, study
 from shelfprice.plans.inputs import Inputs
 from shelfprice.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.tables import read_catalog
+from tests.conftest import changed_settings
 from tests.support.compare import assert_rows, grouped, rows_of
 from tests.support.slow_files import delivered_files
 from tests.support.tables import NOON, sql_rows, table_rows, write_tables
@@ -90,6 +92,23 @@ def test_replay(spark, data_dir, tmp_path):
     assert_reports_match(tmp_path, archive_dir)
 
 
+def test_replay_of_the_archive_as_one_file(spark, data_dir, tmp_path):
+    rows = sorted(table_rows(data_dir, "raw_listings"), key=lambda row: row["row_seq"])
+    read_back = [{k: None if v in MISSING_TOKENS else v for k, v in row.items()} for row in rows]
+    archive_dir = as_archive(tmp_path / "archive", data_dir, read_back)
+    survivors = sql_rows(archive_dir, "clean_listings")
+    clean = [row | {"record_pos": row["row_seq"] + 1} for row in survivors]
+    with changed_settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
+        assert_rows(study.replay_single_csv(spark, data_dir, tmp_path), clean)
+    assert_reports_match(tmp_path, archive_dir)
+
+    raw_file = tmp_path / study.RAW_FILE
+    written = raw_file.stat().st_mtime_ns
+    assert raw_file.read_bytes().startswith(b"\xef\xbb\xbffecha_extraccion,retailer,")
+    assert_rows(study.replay_single_csv(spark, data_dir, tmp_path), clean)
+    assert raw_file.stat().st_mtime_ns == written
+
+
 def test_replaying_a_runs_own_files_in_place_changes_nothing(spark, tiny_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     common = ["--catalog", f"{tiny_dir}/retailer_catalog.parquet", "--out", str(tmp_path)]
@@ -138,7 +157,8 @@ def test_single_jobs_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
 def test_a_chart_job_starts_from_a_saved_clean_table(spark, tiny_dir, tmp_path):
     listings.clean_listings(spark, tiny_dir, tmp_path)
     no_archive = write_tables(tmp_path / "empty")
-    chart = listings.chart_price_histogram(spark, no_archive, clean_table=f"{tmp_path}/clean_listings")
+    saved = f"{tmp_path}/clean_listings"
+    chart = listings.chart_price_histogram(spark, no_archive, clean_table=saved)
     assert_rows(chart, sql_rows(tiny_dir, "chart_price_histogram"))
 
 

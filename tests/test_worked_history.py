@@ -16,7 +16,9 @@ def may(day: int) -> date:
     return MAY + timedelta(day - 1)
 
 
-def seen(shop: str, product: str, day: int, price: float, was: float | None = None, **fields) -> dict:
+def seen(
+    shop: str, product: str, day: int, price: float, was: float | None = None, **fields
+) -> dict:
     """A sighting; with ``was`` it is an offer against that list price."""
     offer = {"precio_oferta_crc": str(price)} if was else {}
     known = {"retailer": shop, "fecha_extraccion": str(may(day))}
@@ -112,7 +114,8 @@ def test_pack_size_savings(on):
     def magnum(shop, name, day, price):
         return seen(shop, name, day, price, presentacion_ml="1500")
 
-    rows = [seen("a", "sol 750 ml", 1, 100), seen("a", "sol", 1, 150), seen("a", "mar 750ml", 1, 50)]
+    bottles = {"sol 750 ml": 100, "sol": 150, "mar 750ml": 50}
+    rows = [seen("a", name, 1, price) for name, price in bottles.items()]
     rows += [magnum("a", "sol - 1.5 l", 1, 160), magnum("a", "mar 1500 ml", 1, 100)]
     rows += [magnum("a", "sol 1.5 l", 2, 1), magnum("b", "sol 1.5 l", 1, 1)]
     rows += [seen("a", "750 ml", 1, 9), magnum("a", "1.5 l", 1, 1)]
@@ -138,7 +141,11 @@ def test_chained_price_index(on):
     # 4 May is a Monday. Nothing was seen in the week of the 18th, so the next one matches nothing.
     rows = [seen("a", "x", *price) for price in [(4, 100), (10, 400), (11, 1600), (25, 7)]]
     rows += [seen("a", "y", 5, 100), seen("a", "y", 17, 50), seen("a", "new", 12, 9999)]
-    expected = [("tinto", may(4), 0, 1, 100), ("tinto", may(11), 2, 2, 200), ("tinto", may(25), 0, 1, 200)]
+    expected = [
+        ("tinto", may(4), 0, 1, 100),
+        ("tinto", may(11), 2, 2, 200),
+        ("tinto", may(25), 0, 1, 200),
+    ]
     assert_rows(on(market.chained_price_index, rows), expected)
 
 
@@ -152,7 +159,7 @@ def test_segment_transitions(on):
 
 def test_promotion_summary(on):
     stated = [(80, "21"), (80, "21.5"), (50, None)]
-    rows = [seen("a", "x", day, p, 100, descuento_pct=pct) for day, (p, pct) in enumerate(stated, 1)]
+    rows = [seen("a", "x", n, p, 100, descuento_pct=pct) for n, (p, pct) in enumerate(stated, 1)]
     rows += [seen("a", "x", 4, 100, was=100), seen("a", "x", 32, 100, descuento_pct="30")]
     expected = [("a", "tinto", MAY, 4, 3, 30, 50, 2), ("a", "tinto", JUNE, 1, 0, None, None, 0)]
     assert_rows(on(market.promotion_summary, rows), expected)
@@ -171,7 +178,7 @@ def test_promotion_spells(on):
 def test_inflated_discounts(on):
     rows = [seen("a", "30 days", 1, 100), seen("a", "30 days", 31, 99, was=100)]
     rows += [seen("a", "31 days", 1, 100), seen("a", "31 days", 32, 99, was=100)]
-    rows += [seen("a", "same", 1, 100), seen("a", "same", 2, 120), seen("a", "same", 3, 100, was=121)]
+    rows += [seen("a", "same", *price) for price in [(1, 100), (2, 120), (3, 100, 121)]]
     expected = [
         ("a", "30 days", may(31), 99, 100, 100, 100, "genuine", False),
         ("a", "31 days", may(32), 99, 100, None, None, "unknown", None),
@@ -211,7 +218,7 @@ def test_availability_gaps(on):
 def test_similar_assortments(on):
     # "a" and "b" share exactly half of their union; "c" shares only two of five with "a".
     rows = [seen("a", "x", 1, 7), seen("a", "x", 2, 800), seen("a", "y", 1, 50)]
-    rows += [seen(shop, name, 1, 100) for shop, names in [("a", "z"), ("b", "xyw")] for name in names]
+    rows += [seen("a", "z", 1, 100), *(seen("b", name, 1, 100) for name in "xyw")]
     rows += [seen("c", name, 1, 100) for name in "xzuv"]
     assert_rows(on(market.similar_assortments, rows), [("a", "b", 2, 0.5, 2)])
 
@@ -220,7 +227,11 @@ def test_wine_style_summary(on):
     rows = [seen("a", "Espumóso Blanco", day, price) for day, price in [(1, 100), (2, 201)]]
     rows += [seen("a", "blancos", 1, 10), seen("a", "tinto joven", 1, 30, categoria="ofertas")]
     rows += [seen("a", "sangría", 1, 7, categoria=None)]
-    expected = [("a", "espumoso", 2, 1, 150.5, 2), ("a", "tinto", 2, 2, 20, 0), ("a", "otro", 1, 1, 7, 0)]
+    expected = [
+        ("a", "espumoso", 2, 1, 150.5, 2),
+        ("a", "tinto", 2, 2, 20, 0),
+        ("a", "otro", 1, 1, 7, 0),
+    ]
     assert_rows(on(market.wine_style_summary, rows), expected)
 
 
@@ -230,3 +241,12 @@ def test_name_term_prices(on):
     rows += [seen("b", "vina sol 2 mar sol", day, 400) for day in (1, 2)]
     expected = [(term, 5, 2, 200) for term in ("vina", "sol", "mar", "vina sol")]
     assert_rows(on(market.name_term_prices, rows), expected)
+
+
+def test_matched_price_spread(on):
+    rows = [seen("b", "viña sol malbec", 1, 300), seen("b", "malbec vina sol", 1, 100)]
+    rows += [seen("a", "viña sol malbec", 1, 100), seen("c", "Sol, Viña Malbec", 1, 800)]
+    rows += [seen("d", "viña sol malbec", 1, 5, presentacion_ml="375"), seen("d", "otro", 1, 1)]
+    rows += [seen("a", name, 2, 100) for name in ("viña sol malbec", "malbec vina sol")]
+    expected = [("viña sol malbec", 750, may(1), 3, 3, 100, 100, 800, "a", 8)]
+    assert_rows(on(market.matched_price_spread, rows), expected)

@@ -1,10 +1,21 @@
 """Catalog, cleaning and quality jobs on a few made-up rows, with results worked out by hand."""
 
+import json
 from datetime import date, timedelta
 
-from shelfprice.plans import extraction, listings, streams
+from shelfprice.plans import dataset, extraction, listings, market, streams
 from tests.support.compare import assert_rows
-from tests.support.tables import NOON, capture, entry, listing
+from tests.support.tables import (
+    DATED_HEADER,
+    DOLLAR,
+    NOON,
+    capture,
+    delivery,
+    entry,
+    listing,
+    rate_response,
+    write_tables,
+)
 
 DAY = date(2026, 5, 21)
 OFF = {"has_enabled": True, "enabled": False}
@@ -29,7 +40,10 @@ def test_source_catalog(run):
 
 def test_page_scan(run):
     club = "https://ClubMayor.example/x"
-    catalog = [entry(1, "A", ("a", "u"), ("b", club), ("c", None)), entry(2, "B", ("a", "v"), **OFF)]
+    catalog = [
+        entry(1, "A", ("a", "u"), ("b", club), ("c", None)),
+        entry(2, "B", ("a", "v"), **OFF),
+    ]
     captures = [
         *[capture(1, "u", "<p>", status=399)] * 2,
         capture(2, "u", "<p>", status=400),
@@ -54,7 +68,7 @@ def test_page_scan(run):
 
 def test_catalog_audit(run):
     catalog = [
-        entry(1, "A", *(("x", url) for url in ("fine", "twice", "twice", "missed", "missed", None))),
+        entry(1, "A", *(("x", url) for url in ("fine", *("twice", "missed") * 2, None))),
         entry(2, "B", *(("x", url) for url in ("fine", "off", "leak")), **OFF),
     ]
     captures = [capture(1, "fine"), capture(1, "fine"), capture(2, "twice", status=500)]
@@ -79,8 +93,13 @@ def test_stream_source_health(run):
     statuses = [500, None, 400, 399, 404]
     captures = [attempt(10 - day, "a", day, status) for day, status in enumerate(statuses)]
     # The two attempts at "b" tie in time, so their ids order them.
-    captures += [attempt(21, "b", 0, 200), attempt(20, "b", 0, 500), *[attempt(30, "c", 1, 503)] * 2]
-    expected = [("a", 5, 4, 1, 3, date(2026, 5, 24)), ("b", 2, 1, 0, 1, DAY), ("c", 1, 1, 1, 1, None)]
+    captures += [attempt(21, "b", 0, 200), attempt(20, "b", 0, 500)]
+    captures += [attempt(30, "c", 1, 503)] * 2
+    expected = [
+        ("a", 5, 4, 1, 3, date(2026, 5, 24)),
+        ("b", 2, 1, 0, 1, DAY),
+        ("c", 1, 1, 1, 1, None),
+    ]
     assert_rows(run(streams.stream_source_health, page_captures=captures), expected)
 
 
@@ -194,3 +213,84 @@ def test_price_outliers(run):
     rows += [listing(n, "Four only", price) for n, price in enumerate([1, 300, 301, 9000], 10)]
     expected = [(0, "vino uno", 99, 300, 6, "low"), (5, "vino uno", 901, 300, 6, "high")]
     assert_rows(run(listings.price_outliers, raw_listings=rows), expected)
+
+
+def test_rendered_site_audit(run):
+    shop, club = "https://Shop.example/a?b", "https://clubmayor.example#x"
+    catalog = [entry(1, "A", ("x", shop), ("y", shop), ("z", club), ("w", "nowhere"))]
+    html, lines = "<p>Vino Uno ₡2.330</p>", "Vino Uno\n₡1.000\nVino Dos\n₡2.000\nVino Uno\n₡1.000"
+    captures = [
+        *[capture(1, shop, html, rendered_text=lines)] * 2,
+        capture(2, shop, rendered_text=lines),
+        capture(3, shop, html, status=400),
+        capture(4, club, html),
+        capture(5, "nowhere", ""),
+        capture(6, "https://unlisted.example", html),
+    ]
+    expected = [
+        ("shop.example", 2, 1, 4, 1, 1, "rendered"),
+        ("clubmayor.example", 1, 1, 0, 0, 1, "static"),
+        ("", 1, 0, 0, 0, 0, "static"),
+    ]
+    audit = run(extraction.rendered_site_audit, retailer_catalog=catalog, page_captures=captures)
+    assert_rows(audit, expected)
+
+
+def test_tag_declared_brands(run):
+    def page(capture_id, *brands, **fields):
+        block = json.dumps([{"@type": "Product", "brand": brand} for brand in brands])
+        html = f'<script type="application/ld+json">{block}</script>'
+        return capture(capture_id, "u", html, **fields)
+
+    captures = [
+        page(1, "Viña  SOL", {"name": "Sol"}, {"name": "Mar"}, ["Listed"], {"name": 7}, "!!"),
+        page(2, "vina-sol"),
+        page(3, "Tinto", status=500),
+    ]
+    expected = [
+        ("mar viña sol", "vina sol", 3),
+        ("sol y mar y sol", "sol", 2),
+        ("viña del sol", "sol", 1),
+        ("solar tinto listed 7", None, 0),
+    ]
+    rows = [listing(n, product) for n, (product, *_) in enumerate(expected)]
+    tagged = run(market.tag_declared_brands, raw_listings=rows, page_captures=captures)
+    assert_rows(tagged, expected)
+
+
+def test_build_study_dataset(spark, tmp_path):
+    def delivered(file_id, *prices):
+        records = (f"2026-05-21,Tienda A,x,Vino Uno,1000,{price},750" for price in prices)
+        return delivery(file_id, DATED_HEADER, *records)
+
+    def page(capture_id, day, name, price):
+        return capture(capture_id, "u", f"<p>{name} ₡{price}</p>", captured_on=day)
+
+    june = date(2026, 6, 9)
+    data_dir = write_tables(
+        tmp_path,
+        listing_files=[delivered(1, 700), delivered(2, 800, 900), delivery(3, "producto")],
+        raw_listings=[listing(1), listing(3, "Vino Dos", 300), listing(2, "Vino Dos", 200)],
+        retailer_catalog=[entry(1, "Tienda A", ("Rosado", "u"))],
+        page_captures=[
+            page(1, DAY, "Vino Dos", 111),
+            page(3, june, "Vino Dos", 333),
+            page(2, june, "Vino Dos", 222),
+            capture(4, "u", status=503),
+        ],
+        indicator_catalog=[DOLLAR, {"codigo_indicador": 9001, "indicador": "IPC"}],
+        indicator_responses=[
+            rate_response(1, {"2025-01-02": 500, "2026-05-21": 0, "2026-06-09": 600}),
+            rate_response(2, {"2024-12-01": 99, "2026-06-01": 110}, codigo_indicador=9001),
+            rate_response(3, {}, status=None),
+        ],
+    )
+    expected = [
+        ("vino uno", DAY, "file", "x", 800, 750, 800, "económico", 20, None, 500, None),
+        ("vino dos", DAY, "archive", "tinto", 200, 750, 200, "económico", 0, None, 500, None),
+        ("vino dos", june, "page", "rosado", 222, 750, 222, "económico", 0, None, 600, 110),
+    ]
+    table = dataset.build_study_dataset(spark, data_dir, tmp_path)
+    assert_rows(table, [("tienda a", *row) for row in expected])
+    for set_aside in ("refused_files", "failed_pages", "failed_responses"):
+        assert spark.read.parquet(f"{tmp_path}/{set_aside}").count() == 1
