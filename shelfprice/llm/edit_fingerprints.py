@@ -19,6 +19,7 @@ from shelfprice.scaling.components import component_roots
 from shelfprice.scaling.joins import HotKeys, salted_join
 from shelfprice.scaling.rows import first_per_key
 from shelfprice.sources.storage import store
+from shelfprice.sources.tables import empty_table
 
 WALKS = 4
 SAMPLES_PER_WALK = 32
@@ -28,6 +29,8 @@ MAX_EDITS = 32
 # Texts are walked side by side, this many characters at a time, in batches of this many bytes.
 _STRIDE = 64
 _BATCH_BYTES = 16 << 20
+# About this many texts of a bucket are pivots at first, and so many times more in each later pass.
+_FIRST_PIVOTS, _PIVOT_GROWTH = 4, 16
 
 
 class EditEmbedding:
@@ -159,7 +162,7 @@ def verified_edits(
 
 def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """The pairs ``id_a``, ``id_b`` whose texts are within ``max_edits`` of each other."""
-    pairs = store(pairs.where("id_a != id_b").distinct())
+    pairs = store(pairs.distinct())
     joined = pairs
     for side in "ab":
         own = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
@@ -173,32 +176,56 @@ def _with_root(table: DataFrame, links: DataFrame) -> DataFrame:
     return store(rooted.withColumn("root", F.coalesce("root", "id")))
 
 
-def _near_copy_links(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Links that connect exactly what all verified pairs of candidates connect.
-
-    Each text is first verified against one pivot per bucket, which settles a group of near copies
-    in linear work. Only texts that this leaves outside the pivot's class meet the other members of
-    their bucket, and only those of other classes and of nearly their length.
-    """
+def _band_entries(texts: DataFrame) -> DataFrame:
+    """Each text in each ``bucket`` that it shares with another, with a random ``turn`` there."""
     starts = F.sequence(F.lit(1), F.lit(SAMPLES), F.lit(BAND_SAMPLES))
     bands = F.transform(
         starts, lambda at: F.xxhash64(at, F.substring("fingerprint", at, BAND_SAMPLES))
     )
     entries = texts.select("id", "size", F.explode(bands).alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("members"))
-    entries = store(salted_join(entries, pivots.where("members > 1"), ["bucket"]))
-    links = _verified(entries.selectExpr("id AS id_a", "pivot AS id_b"), texts, max_edits)
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    turn = F.pmod(F.xxhash64("id"), F.col("count")).alias("turn")
+    return store(salted_join(entries, shared, ["bucket"]).select("bucket", "id", "size", turn))
+
+
+def _with_waiting(entries: DataFrame) -> DataFrame:
+    """Mark the entries that have not been a pivot and are outside their bucket's largest class."""
+    classes = entries.groupBy("bucket", "root").count()
+    largest = classes.groupBy("bucket").agg(F.max(F.struct("count", "root")).root.alias("largest"))
+    waiting = ~F.col("was_pivot") & (F.col("root") != F.col("largest"))
+    marked = salted_join(entries, largest, ["bucket"]).withColumn("waiting", waiting)
+    return store(marked.drop("largest"))
+
 
-    entries = _with_root(entries, links)
-    settled = entries.where("id = pivot").select("bucket", F.col("root").alias("settled"))
-    strays = salted_join(entries, settled, ["bucket"]).where("root != settled")
+def _pivot_pairs(entries: DataFrame, is_pivot: Column, max_edits: int) -> DataFrame:
+    """Each pivot with the members of its bucket that are in another class and of about its size."""
     stratum = F.floor(F.col("size") / (max_edits + 1))
-    nearby = F.explode(F.sequence(stratum - 1, stratum + 1)).alias("stratum")
-    strays = strays.select("bucket", nearby, F.col("id").alias("id_b"), F.col("root").alias("other"))
-    members = entries.select("bucket", stratum.alias("stratum"), F.col("id").alias("id_a"), "root")
-    crowded = HotKeys(members, ["bucket", "stratum"], work=F.pow(F.count("*"), 2))
-    pairs = crowded.join(members, strays).where("root != other").select("id_a", "id_b")
-    return links.unionByName(_verified(pairs, texts, max_edits))
+    nearby = F.explode(F.sequence(stratum - 1, stratum + 1))
+    pivots = entries.where(is_pivot).select("bucket", nearby, "id", "root")
+    members = entries.select("bucket", stratum.alias("stratum"), "id", "root")
+    busy = HotKeys(entries, ["bucket"], work=F.count("*") * F.count_if(is_pivot))
+    met = busy.join(members, pivots.toDF("bucket", "stratum", "pivot", "other"), also=["stratum"])
+    return met.where("root != other").select(
+        F.least("id", "pivot").alias("id_a"), F.greatest("id", "pivot").alias("id_b")
+    )
+
+
+def _near_copy_links(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Links that connect exactly what all verified pairs of candidates connect.
+
+    In each pass a few pivots per bucket are verified against its other classes, so a group of near
+    copies is settled in linear work. Later passes take ever more pivots, until every text has been
+    one or belongs to its bucket's largest class, which leaves no pair that could add a link.
+    """
+    entries = _band_entries(texts).withColumns({"root": F.col("id"), "was_pivot": F.lit(False)})
+    links, turns = empty_table(texts.sparkSession, "id_a binary, id_b binary"), _FIRST_PIVOTS
+    while not (entries := _with_waiting(entries)).where("waiting").isEmpty():
+        is_pivot = F.col("waiting") & (F.col("turn") < turns)
+        pairs = _pivot_pairs(entries, is_pivot, max_edits)
+        links = links.unionByName(_verified(pairs, texts, max_edits))
+        entries = entries.withColumn("was_pivot", F.col("was_pivot") | is_pivot)
+        entries, turns = _with_root(entries.drop("root"), links), turns * _PIVOT_GROWTH
+    return links
 
 
 def near_copy_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) -> DataFrame:
