@@ -110,12 +110,13 @@ def _migrate(packings: DataFrame, islands: int) -> DataFrame:
 def _best_packings(pools: DataFrame, count: int, capacity: int, search: Search) -> DataFrame:
     numbers = F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island")
     packings = pools.select("pool", "lengths", numbers)
+    # The rows are small for the work they cause, so Spark would merge them into too few tasks.
+    most_tasks = int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(count * search.islands, most_tasks)
     for epoch in range(search.epochs):
         if epoch:
             packings = _migrate(packings, search.islands)
-        # The rows are small for the work they cause, so Spark would give them too few tasks.
-        packings = packings.repartition(count * search.islands, "pool", "island")
-        packings = _epoch(packings, epoch, capacity, search)
+        packings = _epoch(packings.repartition(tasks, "pool", "island"), epoch, capacity, search)
     winners = first_per_key(packings.where("elite"), ["pool"], ["cost", "island"])
     return winners.select("pool", "bins")
 
