@@ -7,7 +7,7 @@ result is written as Parquet and read back as the next stage's ``docs``.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.llm import jobs, packing, quality_classifier, quality_rules, simhash
-from shelfprice.sources.outputs import Outputs
+from shelfprice.sources.storage import scratch_folder
 from shelfprice.sources.tables import read_table
 
 
@@ -43,9 +43,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all stages on ``documents``, keeping each one's table in ``out_dir`` under its name."""
-    outputs = Outputs(spark, out_dir)
+    """Run all stages on ``documents``, keeping each one's table under its name in a new folder."""
+    folder = out_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = outputs.write(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
