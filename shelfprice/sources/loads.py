@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,19 +44,21 @@ def arrival_ranges(rows: DataFrame, arrival: str, fewest: int) -> list[Column]:
     There are ``fewest`` of them, or as many more as keep a load near ``spark.shelfprice.loadRows``.
     Rows that arrived at one moment stay together.
     """
-    total = rows.count()
-    most_rows = int(rows.sparkSession.conf.get(LOAD_ROWS_SETTING, str(DEFAULT_LOAD_ROWS)))
-    count = min(total, max(fewest, math.ceil(total / most_rows)))
-    if count <= 1:
-        return [F.lit(True)] * count
-
     moment, is_time = F.col(arrival), isinstance(rows.schema[arrival].dataType, TimestampType)
+    position = F.unix_micros(moment) if is_time else moment
+    total, last = rows.agg(F.count("*"), F.max(position)).first()
+    if not total:
+        return []
+
+    most_rows = int(rows.sparkSession.conf.get(LOAD_ROWS_SETTING, str(DEFAULT_LOAD_ROWS)))
+    count = max(fewest, math.ceil(total / most_rows))
     shares = [number / count for number in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(F.unix_micros(moment) if is_time else moment, shares))
-    edges = [F.lit(cut) for cut in sorted(set(cuts.first()[0]))]
+    cuts = shares and rows.agg(F.percentile_approx(position, shares)).first()[0]
+    edges = [F.lit(cut) for cut in sorted(set(cuts)) if cut < last]
     edges = [F.timestamp_micros(edge) for edge in edges] if is_time else edges
-    inner = [(moment > low) & (moment <= high) for low, high in pairwise(edges)]
-    return [moment <= edges[0], *inner, moment > edges[-1]]
+    after = [F.lit(True), *(moment > edge for edge in edges)]
+    up_to = [*(moment <= edge for edge in edges), F.lit(True)]
+    return [low & high for low, high in zip(after, up_to)]
 
 
 class Intake:
@@ -98,10 +99,9 @@ class Intake:
         if labels:
             new = store(new.join(self._ids.read(), self._id, "left_anti"))
         for in_range in arrival_ranges(new, self._arrival, fewest):
-            if not new.where(in_range).isEmpty():
-                label, rows = f"load_{len(self._ids.labels())}", archive.where(in_range)
-                ids = self._ids.append(label, new.where(in_range))
-                yield Load(label, self._rows(rows, ids) if labels else rows)
+            label, rows = f"load_{len(self._ids.labels())}", archive.where(in_range)
+            ids = self._ids.append(label, new.where(in_range))
+            yield Load(label, self._rows(rows, ids) if labels else rows)
 
     def _rows(self, archive: DataFrame, ids: DataFrame) -> DataFrame:
         """The rows with these ids. Their range reaches the scan, which skips the older files."""
