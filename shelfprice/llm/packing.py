@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfprice.functions.expressions import bind
 from shelfprice.llm.grouping import Island
 from shelfprice.llm.token_ids import ID_TYPE, DocumentEncoder
 from shelfprice.scaling.ordering import with_row_number
@@ -58,8 +59,12 @@ def cut_pieces(
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_path, end_id)
     encoded = docs.select("doc_id", encoder.token_bytes("text").alias("whole"))
     step = F.lit(sequence_tokens * ID_TYPE.itemsize)
-    starts = F.sequence(F.lit(1), F.length("whole"), step)
-    pieces = F.transform(starts, lambda start: F.substring("whole", start, step))
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(whole), step)
+        return F.transform(starts, lambda start: F.substring(whole, start, step))
+
+    pieces = bind(F.col("whole"), cut)
     return encoded.select("doc_id", F.posexplode(pieces).alias("piece", "token_bytes")).select(
         "doc_id",
         "piece",
