@@ -2,6 +2,10 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its
 result is written as Parquet and read back as the next stage's ``docs``.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Only
+``doc_id`` and ``text`` matter: the first three stages pass all columns on unchanged, whatever their
+names and also where they are null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +16,10 @@ from shelfprice.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    Each row is judged alone, so repeated rows all stay or all go.
+    """
     return quality_rules.filter_by_rules(docs)
 
 
@@ -20,17 +27,25 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents that the classifier rejects.
 
     It learns from the labelled documents of the input, as the rules leave too few bad examples.
+    Each row is scored alone, a null text as an empty one, and a score at the threshold stays.
     """
     return quality_classifier.filter_by_score(docs, jobs.quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each group of near duplicates."""
+    """Keep the document with the least id in each group of near duplicates.
+
+    Texts without words form one group. A null id ranks last, a hash of the row decides between
+    equal ids, and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of a document, with its token ids, a place in a training sequence."""
+    """Give every piece of a document, with its token ids, a place in a training sequence.
+
+    A null or empty text is the end id alone. Every row is packed, whatever its id.
+    """
     return packing.pack_pieces(jobs.checksummed_pieces(docs))
 
 

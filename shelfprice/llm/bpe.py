@@ -249,7 +249,7 @@ def with_bpe_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``, the encoding of each whole ``text``, and ``decoded``, the text they give back.
 
     Null and empty texts have no ids and decode to the empty text. Every row is returned, repeated
-    or not, and an input column with the name of a result is replaced. Nothing is shuffled.
+    or not, and an input column with the name of a result is replaced. A table may be empty.
     """
     codec = BpeCodec(docs.sparkSession, tokenizer_path)
     return docs.withColumn("ids", codec.encode("text")).withColumn("decoded", codec.decode("ids"))

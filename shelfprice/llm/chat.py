@@ -161,7 +161,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     repeats that of the turn before; copies of one number and role are all refused. It is formatted
     all the same, and the machine goes on from its state. A null role or text is empty. An unknown
     role has no state and no loss. Rows without a ``conv_id`` form one conversation. Other columns
-    are ignored, and an empty table gives an empty one.
+    are ignored, texts stay whole, and an empty table gives an empty one.
     """
     # In a struct, a null id is a key like any other.
     conversation = F.struct("conv_id").alias("conversation")

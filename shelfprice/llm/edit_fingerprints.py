@@ -90,7 +90,11 @@ class EditEmbedding:
 
 
 def edit_fingerprint(text: Column | str, seed: int = 0) -> Column:
-    """The fingerprint of a whole text, ``SAMPLES`` bytes long. Null counts as the empty text."""
+    """The fingerprint of a whole text, ``SAMPLES`` bytes long.
+
+    It depends on nothing else in the row or the table, so equal texts have equal fingerprints.
+    Null and empty texts have the fingerprint of all zeros.
+    """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         decoded = [text.as_py().decode(errors="replace") for text in texts]

@@ -54,7 +54,7 @@ def cut_pieces(
 
     Gives ``doc_id``, ``piece`` from 0, its ``start`` in the document, ``length`` and
     ``token_bytes``. A null or empty text is one piece of the end id alone. Every row gives its own
-    pieces, whether its id is null or repeated. Other columns are ignored.
+    pieces, whether its id is null or repeated. Other columns are ignored; a table may be empty.
     """
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_path, end_id)
     encoded = docs.select("doc_id", encoder.token_bytes("text").alias("whole"))

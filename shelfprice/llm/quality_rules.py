@@ -230,7 +230,7 @@ def with_rule_verdicts(
     ``word_chars`` counts code points in words, ``n_dup_lines`` the lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words in eight-word windows that occur twice or more.
     Null and empty texts count zero of each and fail. Every row is returned, repeated or not, and an
-    input column with the name of a result is replaced.
+    input column with the name of a result is replaced. An empty table gives an empty one.
     """
     passes = _cascade(docs, rules, sample_rows, _counted_first)
 

@@ -171,7 +171,7 @@ def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
 
     No begin or end token is counted, and strings such as ``<s>`` are ordinary text. Null and empty
     texts count 0. Every row is returned, repeated or not, and an input column named ``n_tokens`` is
-    replaced. Nothing is shuffled.
+    replaced. An empty table gives an empty one. Nothing is shuffled.
     """
     counter = PerWorker(docs.sparkSession, TokenCounter, Path(model_path).read_bytes())
     counts = map_texts(lambda texts: counter.get().count(texts), LongType(), "text")

@@ -5,8 +5,9 @@ import shutil
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, odd_rows, write_documents
-from tests.support.compare import rows_of
+from shelfprice.sources.storage import store
+from tests.llm.support import DOCUMENTS, documents, odd_rows, write_documents
+from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import table_rows
 
 
@@ -35,5 +36,13 @@ def test_junk_and_copies_go_and_every_survivor_is_packed(spark, tiny_dir, tmp_pa
     assert sum(piece["piece"] == 0 for piece in pieces) == len(set(tables[-1]["text"].to_pylist()))
 
 
+def test_odd_rows_and_clashing_columns_pass_through_the_stages(spark, tiny_dir):
+    docs = given = documents(spark, odd_rows())
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == given.columns
+        docs = store(stage(spark, docs, tiny_dir))
+    assert_rows(docs.where("piece = 0").select("doc_id"), [(1,), (2,), (2,), (-7,), (None,)])
+
+
 def test_no_documents_give_no_sequences(spark, tiny_dir, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], tiny_dir)).collect() == []
