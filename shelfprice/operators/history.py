@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.calendar import month_start, week_start
 from shelfprice.operators.cleaning import typed_listings, with_unit_price
-from shelfprice.scaling.quantiles import exact_median
+from shelfprice.scaling.quantiles import RATIO_BANDING, exact_median
 from shelfprice.scaling.rows import first_per_key
 from shelfprice.schemas import FINAL_PRICE, LIST_PRICE, SEGMENT, UNIT_PRICE, VOLUME
 from shelfprice.sources.storage import materialize
@@ -191,8 +191,8 @@ def price_change_stats(daily: DataFrame) -> DataFrame:
         F.count_if(price < previous).alias("cuts"),
     )
     moves = steps.where(price != previous).withColumn("size", F.abs(price - previous) / previous)
-    medians = exact_median(moves, keys, "size", "median_change").drop("observations")
-    return counts.join(medians, keys, "left")
+    medians = exact_median(moves, keys, "size", "median_change", RATIO_BANDING)
+    return counts.join(medians.drop("observations"), keys, "left")
 
 
 def price_trends(daily: DataFrame, min_observations: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfprice.functions.volumes import STANDARD_BOTTLE_ML, name_stem
 from shelfprice.operators.history import ITEM, ITEM_DAY
 from shelfprice.operators.names import product_clusters
 from shelfprice.scaling.joins import salted_join
-from shelfprice.scaling.quantiles import exact_median, exact_quantiles
+from shelfprice.scaling.quantiles import RATIO_BANDING, exact_median, exact_quantiles
 from shelfprice.scaling.rows import top_per_key
 from shelfprice.sources.storage import materialize
 
@@ -146,5 +146,5 @@ def pack_size_savings(daily: DataFrame) -> DataFrame:
     counts = ratios.groupBy(keys).agg(
         F.count("*").alias("comparisons"), F.count_if(F.col("ratio") < 1).alias("cheaper")
     )
-    medians = exact_median(ratios, keys, "ratio", "median_ratio")
+    medians = exact_median(ratios, keys, "ratio", "median_ratio", RATIO_BANDING)
     return counts.join(medians.drop("observations"), keys)

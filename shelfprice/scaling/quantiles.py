@@ -9,13 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands per factor of e, which makes a band 0.4% wide.
-_BAND_DENSITY = 256
+# Bands per factor of e. A band of prices is 0.4% wide and holds a bounded number of whole cents.
+PRICE_BANDING = 256
+# Ratios take any value and crowd near 1, so their bands must be far narrower.
+RATIO_BANDING = 262_144
 
 
-def _band(value: Column) -> Column:
+def _band(value: Column, banding: int) -> Column:
     """A number that never decreases as the value grows."""
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_DENSITY)
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * banding)
     # Known not to be null, it needs no filter before the join, so both readers share one shuffle.
     return F.coalesce(band, F.lit(0))
 
@@ -38,7 +40,11 @@ def _interpolated(fraction: float) -> Column:
 
 
 def exact_quantiles(
-    table: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    table: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    banding: int = PRICE_BANDING,
 ) -> DataFrame:
     """Per group, its non-null ``observations`` and one linearly interpolated quantile per name.
 
@@ -48,7 +54,7 @@ def exact_quantiles(
         table.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", _band(F.col("_value")))
+        .withColumn("_band", _band(F.col("_value"), banding))
     )
 
     group = Window.partitionBy(*keys)
@@ -71,6 +77,8 @@ def exact_quantiles(
     )
 
 
-def exact_median(table: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    table: DataFrame, keys: Sequence[str], value: str, name: str, banding: int = PRICE_BANDING
+) -> DataFrame:
     """Per group, its ``observations`` and the median, as in ``exact_quantiles``."""
-    return exact_quantiles(table, keys, value, {name: 0.5})
+    return exact_quantiles(table, keys, value, {name: 0.5}, banding)

@@ -6,7 +6,8 @@ already committed is skipped, which makes retries exactly-once. A table has one
 
 A batch writes only the rows it changes, and reads only the stored rows near its own keys: rows are
 sorted by a hash bucket of their key, so Parquet's statistics let a lookup skip the other buckets.
-Small folders are merged into larger ones, tier by tier, which keeps the folders few.
+Small folders are merged into larger ones, tier by tier, which keeps the folders few. Merged
+folders go one batch later, so a reader must finish within that time or read the table again.
 """
 
 import uuid
