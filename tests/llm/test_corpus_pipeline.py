@@ -36,6 +36,15 @@ def test_junk_and_copies_go_and_every_survivor_is_packed(spark, tiny_dir, tmp_pa
     assert sum(piece["piece"] == 0 for piece in pieces) == len(set(tables[-1]["text"].to_pylist()))
 
 
+def test_the_classifier_drops_the_junk_that_reaches_it(spark, tiny_dir):
+    unfiltered = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    kept = corpus_pipeline.apply_quality_classifier(spark, unfiltered, tiny_dir)
+    labels = spark.read.parquet(f"{tiny_dir}/labels.parquet")
+    good = rows_of(labels.where("quality = 1"))
+    assert len(good) < labels.count()
+    assert_rows(labels.join(kept, "doc_id", "left_semi"), good)
+
+
 def test_odd_rows_and_clashing_columns_pass_through_the_stages(spark, tiny_dir):
     docs = given = documents(spark, odd_rows())
     for _, stage in corpus_pipeline.STAGES:
