@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfprice.errors import NoDataError
@@ -62,10 +61,13 @@ class Outputs:
         ``by`` is a constant column. Spark replaces its partition only once it has rows for it, so
         the table is computed and written just once.
         """
-        written = Observation()
-        writer = table.observe(written, F.count("*").alias("rows")).write.partitionBy(by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
-        if not written.get.get("rows"):
+        # New files show that there were rows. Counting them with an Observation would leave the
+        # session unserialisable, and so break every MLlib model that is used in it afterwards.
+        files = f"{self.path(name)}/*/*.parquet"
+        earlier = matching_paths(self.spark, files)
+        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(by).parquet(self.path(name))
+        if matching_paths(self.spark, files) == earlier:
             raise NoDataError(problem)
         return self.read(name, table.schema)
 

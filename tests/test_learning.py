@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.learning import fair_price, forecast, matching, next_promotion, wine_category
 from shelfprice.learning.retailer_types import SHARES
-from shelfprice.plans import models
+from shelfprice.plans import extraction, models
 from shelfprice.plans.inputs import Inputs
 from shelfprice.sources.csv_files import read_csv
 from tests.support.compare import assert_rows, grouped, rows_of
@@ -73,6 +73,11 @@ def test_a_products_own_price_does_not_affect_its_prediction(spark):
     assert prediction(10.0) == pytest.approx(prediction(900_000.0), rel=1e-6)
 
 
+def test_a_model_still_works_in_a_session_that_has_extracted_pages(spark, awkward_dir):
+    extraction.extract_listings(spark, awkward_dir)
+    assert rows_of(models.learn_product_match(spark, awkward_dir))
+
+
 def test_product_match(spark, sample_dir, tmp_path):
     scored = models.learn_product_match(spark, sample_dir, tmp_path)
     assert_rows(scored.select("pair_id", "same_product"), table_rows(sample_dir, "match_labels"))
