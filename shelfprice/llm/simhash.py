@@ -88,6 +88,8 @@ def drop_near_duplicates(
     ranked = docs.select(rank.alias("rank"), F.struct("*").alias("row"))
     rows = ranked.select("rank", simhash("row.text", shingle_words).alias("fingerprint"))
     prints = store(first_per_key(rows, ["fingerprint"], ["rank"]))
-    keepers = first_per_key(_components(prints, max_distance), ["root"], ["rank"]).select("rank")
-    distinct = first_per_key(ranked, ["rank"], ["rank.content"])
-    return distinct.join(store(keepers), "rank", "semi").select("row.*")
+    keepers = first_per_key(_components(prints, max_distance), ["root"], ["rank"])
+    # With a plain column as its key, the join reuses the shuffle that removed repeated rows.
+    key = F.col("rank").cast("string").alias("key")
+    distinct = first_per_key(ranked.select(key, "row"), ["key"], ["key"])
+    return distinct.join(store(keepers.select(key)), "key", "semi").select("row.*")
