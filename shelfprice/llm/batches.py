@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 class PerWorker:
@@ -60,6 +60,8 @@ def by_size(texts: pa.Array, most_bytes: int = BATCH_BYTES) -> Iterator[slice]:
         fitting = int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
+        # Arrow would keep the memory that the run has freed, in every worker of the executor.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
