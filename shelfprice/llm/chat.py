@@ -1,22 +1,24 @@
 """Formatting conversations for training, with a finite-state machine over their roles.
 
 A template declares the machine, the markers around a turn and what the loss covers. The machine
-runs on roles and turn numbers alone, in slices of bounded size, so one conversation may be any
-share of a table. Everything is done in native expressions.
+runs on roles and turn numbers alone. A turn is a *move*, a table from each state to the next, and
+the moves of a block of turns compose into one. So blocks of bounded size run in parallel, and one
+conversation may be any share of a table. Everything is done in native expressions.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.scaling.joins import salted_join
-from shelfprice.scaling.ordering import with_preceding_max
+from shelfprice.scaling.ordering import with_preceding_total
 from shelfprice.sources.storage import store
 
 START = "start"
+BLOCK_MOVES = 64
 # The code that follows the escape character: for that character itself, then for each control.
 _CODES = "0123456789"
 
@@ -27,7 +29,7 @@ class State:
 
     It may be entered from the states named in ``after``. ``loss`` names the segments of the turn
     that are trained on, out of "header", "text" and "footer". A conversation may end in a ``final``
-    state.
+    state. A role may have several states; a refused turn falls back on the first of them.
     """
 
     role: str
@@ -71,8 +73,11 @@ class ChatTemplate:
         for marker in (self.text_start, self.turn_end):
             if any(marker.endswith(marker[:size]) for size in range(1, len(marker))):
                 raise ValueError(f"{marker!r} ends as it starts, so a text could run into it")
-        if len({state.role for state in self.states.values()}) < len(self.states):
-            raise ValueError("Each role must lead to one state")
+        ways = [(before, state.role) for state in self.states.values() for before in state.after]
+        if len(set(ways)) < len(ways):
+            raise ValueError("From each state, a role may lead to one state only")
+        if START in self.states or {before for before, _ in ways} - {START, *self.states}:
+            raise ValueError(f"States follow {START!r} or each other, and none has that name")
 
     def _escaped_strings(self) -> list[str]:
         return [self.escape, self.turn_start, self.text_start, self.turn_end, *self.reserved]
@@ -89,10 +94,29 @@ class ChatTemplate:
             text = F.replace(text, F.lit(self.escape + code), F.lit(plain))
         return text
 
-    def state(self, role: Column) -> Column:
-        """The state that a role leads to; null for an unknown role."""
-        pairs = (F.lit(part) for name, state in self.states.items() for part in (state.role, name))
-        return F.try_element_at(F.create_map(*pairs), role)
+    def _next_state(self, before: str | None, role: str) -> str:
+        own = [name for name, state in self.states.items() if state.role == role]
+        return next((name for name in own if before in self.states[name].after), own[0])
+
+    def move(self, role: Column) -> Column:
+        """For each state, by number, the state that this role leads to.
+
+        The start is state 0. Unknown roles lead to the last one, which has no name.
+        """
+        names = [START, *self.states, None]
+        known = (
+            F.when(role == own, F.lit([names.index(self._next_state(name, own)) for name in names]))
+            for own in dict.fromkeys(state.role for state in self.states.values())
+        )
+        return F.coalesce(*known, F.lit([names.index(None)] * len(names)))
+
+    def state_name(self, number: Column) -> Column:
+        """The name of a state that a move gives by its number."""
+        return F.get(F.lit([START, *self.states]), number)
+
+    def first_state(self, role: Column) -> Column:
+        """The first state declared for a role; null for an unknown role."""
+        return F.coalesce(*(F.when(role == own.role, name) for name, own in self.states.items()))
 
     def allows(self, before: Column, after: Column) -> Column:
         """Whether the machine has this transition."""
@@ -138,43 +162,80 @@ def _is_one_of(value: Column, names: Sequence[str]) -> Column:
 
 
 def _step() -> Column:
-    """Orders the turns of a conversation: by number, those without one last, then by role."""
-    role = F.coalesce("role", F.lit("")).alias("role")
-    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", role).alias("step")
+    """Orders the turns of a conversation: by number, those without one last."""
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn").alias("step")
+
 
+def _run(moves: Column, state: Column) -> Column:
+    return F.aggregate(moves, state, lambda current, move: move[current])
 
-def _refused_steps(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Run the machine, and list the steps without a transition or without a clear place."""
-    steps = turns.groupBy("conversation", "step").count()
-    steps = with_preceding_max(steps, "previous", F.col("step"), ["step"], ["conversation"])
-    step, previous = F.col("step"), F.col("previous")
-    before = F.when(previous.isNull(), START).otherwise(template.state(previous.role))
-    misnumbered = step.unnumbered | (F.col("count") > 1) | step.turn.eqNullSafe(previous.turn)
-    refused = steps.where(misnumbered | ~template.allows(before, template.state(step.role)))
-    return refused.select("conversation", "step", F.lit(True).alias("refused"))
+
+def _with_state_before(moves: DataFrame) -> DataFrame:
+    """Add ``before``: where the moves at the earlier places of a conversation lead from the start.
+
+    Each block of a long conversation is composed into one move. The same scan over those moves
+    gives the state in which each block is entered.
+    """
+    keys = ["conversation", "block"]
+    moves = moves.withColumn("block", F.floor(F.col("place") / BLOCK_MOVES))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "move"))).move
+    blocks = moves.groupBy(*keys).agg(in_order.alias("moves"))
+    composed = F.transform(F.col("moves")[0], lambda _, state: _run(F.col("moves"), state))
+    chained = blocks.where((F.col("block") > 0) | (F.size("moves") == BLOCK_MOVES))
+    chained = store(chained.select(*keys, composed).toDF("conversation", "place", "move"))
+
+    entry = F.lit(0)
+    if not chained.where("place > 0").isEmpty():
+        entries = _with_state_before(chained).select("conversation", "place", "before")
+        moves = moves.join(entries.toDF(*keys, "entry"), keys, "left")
+        entry = F.coalesce("entry", entry)
+    earlier = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return moves.withColumn("before", _run(F.collect_list("move").over(earlier), entry))
+
+
+def _unusual_steps(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Run the machine, and list the steps that it refuses or that lead to a role's later states.
+
+    These are mostly few, so the texts need no shuffle to meet them.
+    """
+    misnumbered = (F.col("step.unnumbered") | (F.count("*") > 1)).alias("misnumbered")
+    steps = turns.groupBy("conversation", "step").agg(F.max("role").alias("role"), misnumbered)
+    placed = with_preceding_total(steps, "place", F.lit(1), ["step"], ["conversation"])
+    regular = template.move(F.col("role"))
+    fallback = F.array_repeat(F.element_at(regular, -1), F.size(regular))
+    move = F.when(F.col("misnumbered"), fallback).otherwise(regular)
+    walked = _with_state_before(placed.withColumn("move", move))
+
+    before = template.state_name(F.col("before"))
+    after = template.state_name(F.col("move")[F.col("before")])
+    accepted = ~F.col("misnumbered") & template.allows(before, after)
+    return walked.where(~accepted | (after != template.first_state(F.col("role")))).select(
+        "conversation", "step", accepted.alias("accepted"), F.when(accepted, after).alias("state")
+    )
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """For each row its ``conv_id``, ``turn``, ``role``, ``state``, ``accepted`` and ``segments``.
 
-    A turn is not accepted if its role may not follow the one before, or if its number is null or
-    repeats that of the turn before; copies of one number and role are all refused. It is formatted
-    all the same, and the machine goes on from its state. A null role or text is empty. An unknown
-    role has no state and no loss. Rows without a ``conv_id`` form one conversation. Other columns
-    are ignored, texts stay whole, and an empty table gives an empty one.
+    A turn is not accepted if the machine has no transition for its role, or if its number is null
+    or shared with another turn. It is formatted all the same, in its role's first state, and the
+    machine goes on from there; after a shared number, from the role that sorts last. A null role or
+    text is empty. An unknown role has no state and no loss. Rows without a ``conv_id`` form one
+    conversation. Other columns are ignored, texts stay whole, and a table may be empty.
     """
     # In a struct, a null id is a key like any other.
     conversation = F.struct("conv_id").alias("conversation")
-    turns = turns.select(conversation, _step(), F.coalesce("text", F.lit("")).alias("text"))
-    refused = store(_refused_steps(turns, template))
-    role = F.col("step.role")
-    return salted_join(turns, refused, ["conversation", "step"], "left").select(
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turns = turns.select(conversation, _step(), *said)
+    unusual = store(_unusual_steps(turns, template))
+    state = F.coalesce("state", template.first_state(F.col("role")))
+    return salted_join(turns, unusual, ["conversation", "step"], "left").select(
         "conversation.conv_id",
         "step.turn",
-        role,
-        template.state(role).alias("state"),
-        F.isnull("refused").alias("accepted"),
-        template.segments(template.state(role), role, F.col("text")).alias("segments"),
+        "role",
+        state.alias("state"),
+        F.coalesce("accepted", F.lit(True)).alias("accepted"),
+        template.segments(state, F.col("role"), F.col("text")).alias("segments"),
     )
 
 
@@ -185,7 +246,8 @@ def join_turns(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     with one number are ordered by role and text. A conversation becomes one value here, so it must
     fit in memory; keep the rows of ``format_turns`` for those that may not.
     """
-    turns = F.sort_array(F.collect_list(F.struct(_step(), "segments", "state"))).alias("turns")
+    turn = F.struct(_step(), "role", "segments", "state")
+    turns = F.sort_array(F.collect_list(turn)).alias("turns")
     joined = formatted.groupBy("conv_id").agg(turns, F.bool_and("accepted").alias("valid"))
     segments = F.flatten("turns.segments")
     return joined.select(
