@@ -3,10 +3,13 @@
 Intermediate results go to ``spark.checkpoint.dir``, where they outlive any executor.
 """
 
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from itertools import accumulate
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +66,28 @@ class OwnFolders:
             file_system.delete(location, True)
 
 
-def concatenate(spark: SparkSession, head: bytes, parts: Sequence[str], path: str) -> None:
-    """Write one file that holds ``head`` and then the bytes of the files ``parts``."""
+def _mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The path for the operating system, if it lies on a mounted file system."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
+def _join_in_tasks(spark: SparkSession, head: bytes, parts: Sequence[Path], path: Path) -> None:
+    """Each task copies one part to its place in the file. A retry writes the same bytes there."""
+
+    def copy(place: tuple[Path, int]) -> None:
+        part, offset = place
+        with part.open("rb") as source, path.open("r+b") as joined:
+            joined.seek(offset)
+            shutil.copyfileobj(source, joined)
+
+    path.write_bytes(head)
+    offsets = accumulate((part.stat().st_size for part in parts), initial=len(head))
+    spark.sparkContext.parallelize(zip(parts, offsets), max(len(parts), 1)).foreach(copy)
+
+
+def _join_in_one_stream(spark: SparkSession, head: bytes, parts: Sequence[str], path: str) -> None:
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location)) as joined:
         joined.write(head)
@@ -74,6 +97,20 @@ def concatenate(spark: SparkSession, head: bytes, parts: Sequence[str], path: st
                 stream.transferTo(joined)
 
 
+def concatenate(spark: SparkSession, head: bytes, parts: Sequence[str], path: str) -> None:
+    """Write one file that holds ``head`` and then the bytes of the files ``parts``.
+
+    On a shared mount the executors fill it in parallel. Other file systems allow a file only one
+    writer, so there the bytes pass through one stream.
+    """
+    mounted = [_mounted_path(spark, own) for own in (path, *parts)]
+    if None in mounted:
+        _join_in_one_stream(spark, head, parts, path)
+    else:
+        mounted[0].parent.mkdir(parents=True, exist_ok=True)
+        _join_in_tasks(spark, head, mounted[1:], mounted[0])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
