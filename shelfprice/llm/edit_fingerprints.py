@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shelfprice.llm.batches import map_texts, ragged, utf8
+from shelfprice.llm.batches import by_size, map_texts, ragged, utf8
+from shelfprice.llm.edit_distance import bounded_distances
 from shelfprice.llm.sharding import jump_hash
 from shelfprice.scaling.components import component_roots
 from shelfprice.scaling.joins import HotKeys, salted_join
@@ -89,6 +90,10 @@ class EditEmbedding:
         return mixed.astype(np.uint8).reshape(-1, SAMPLES)
 
 
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.as_py().decode(errors="replace") for text in texts]
+
+
 def edit_fingerprint(text: Column | str, seed: int = 0) -> Column:
     """The fingerprint of a whole text, ``SAMPLES`` bytes long.
 
@@ -97,8 +102,7 @@ def edit_fingerprint(text: Column | str, seed: int = 0) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        decoded = [text.as_py().decode(errors="replace") for text in texts]
-        rows = EditEmbedding(seed).fingerprints(decoded)
+        rows = EditEmbedding(seed).fingerprints(_decoded(texts))
         return ragged(rows, np.arange(len(rows) + 1) * SAMPLES)
 
     return map_texts(fingerprints, BinaryType(), text, _BATCH_BYTES)
@@ -121,45 +125,19 @@ def share_band(left: Column | str, right: Column | str) -> Column:
     return _equal_parts(left, right, BAND_SAMPLES) > 0
 
 
-def _common_run(left: str, right: str, at: int, shift: int) -> int:
-    """Where ``left`` from ``at`` stops matching ``right`` from ``at + shift``."""
-    end, size = min(len(left), len(right) - shift), 1
-    while size := min(size, end - at):
-        if left[at : at + size] == right[at + shift : at + shift + size]:
-            at, size = at + size, size * 2
-        else:
-            size //= 2
-    return at
-
-
-def bounded_edit_distance(left: str, right: str, most: int) -> int | None:
-    """The Levenshtein distance if it is at most ``most``, by Ukkonen's diagonal method."""
-    goal = len(right) - len(left)
-    reached = {0: -1}
-    for edits in range(most + 1 if abs(goal) <= most else 0):
-        before, reached = reached, {}
-        for shift in range(max(-edits, -len(left)), min(edits, len(right)) + 1):
-            moves = ((shift, 1), (shift + 1, 1), (shift - 1, 0))
-            at = max(before[source] + used for source, used in moves if source in before)
-            reached[shift] = _common_run(left, right, min(at, len(left), len(right) - shift), shift)
-        if reached.get(goal) == len(left):
-            return edits
-    return None
-
-
 def verified_edits(
     candidate: Column, left: Column | str, right: Column | str, max_edits: int = MAX_EDITS
 ) -> Column:
     """The edit distance of two candidate texts; null above ``max_edits`` or if not candidates."""
 
     def distances(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        def distance(*pair: bytes | None) -> int | None:
-            if None in pair:
-                return None
-            texts = (text.decode(errors="replace") for text in pair)
-            return bounded_edit_distance(*texts, max_edits)
-
-        return pa.array(map(distance, lefts.to_pylist(), rights.to_pylist()), pa.int32())
+        found = np.full(len(lefts), max_edits + 1, np.int32)
+        asked = np.flatnonzero(lefts.is_valid().to_numpy(zero_copy_only=False))
+        lefts, rights = lefts.take(asked), rights.take(asked)
+        for run in by_size(lefts):
+            pairs = _decoded(lefts[run]), _decoded(rights[run])
+            found[asked[run]] = bounded_distances(*pairs, max_edits)
+        return pa.array(found, mask=found > max_edits)
 
     return F.arrow_udf(distances, "int")(*(F.when(candidate, utf8(text)) for text in (left, right)))
 
