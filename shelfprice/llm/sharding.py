@@ -49,6 +49,18 @@ def moved_rows(docs: DataFrame, shards: int, new_shards: int, key: str = "doc_id
     return docs.withColumns(both).where("shard != new_shard")
 
 
+def _with_distinct_names(table: DataFrame) -> DataFrame:
+    """Add underscores to each name that an earlier column has, in any case, as Parquet needs."""
+    given = {name.lower() for name in table.columns}
+    names: dict[str, str] = {}
+    for name in table.columns:
+        if name.lower() in names:
+            while name.lower() in given | names.keys():
+                name += "_"
+        names[name.lower()] = name
+    return table.toDF(*names.values())
+
+
 def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
     """Write all rows into a new folder, as Parquet under ``rows/shard=N``, with a list of files.
 
@@ -57,9 +69,10 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id")
     many tasks, and even the rows of one key may be split over them.
 
     Rows are stored unchanged, whatever their text. Rows with equal or null keys share a shard and
-    are all kept. Input columns named ``shard`` or ``slot`` are replaced. A table may be empty.
+    are all kept. Input columns named ``shard`` or ``slot`` are replaced, and a column with the
+    name of an earlier one gets underscores added to it. A table may be empty.
     """
-    rows = docs.withColumn("shard", shard_of(key, shards)).drop("slot")
+    rows = _with_distinct_names(docs).withColumn("shard", shard_of(key, shards)).drop("slot")
     keyed = rows.select(
         F.struct("*").alias("row"),
         "shard",

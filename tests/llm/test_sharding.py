@@ -61,6 +61,14 @@ def test_slots_do_not_depend_on_the_layout_and_a_hot_key_is_split(spark, tmp_pat
     assert len(list(tmp_path.glob(f"one/rows/shard={slow_shard(77, 3)}/*.parquet"))) >= 3
 
 
+def test_columns_that_share_a_name_are_all_stored(spark, tmp_path):
+    docs = spark.range(1).selectExpr("id AS doc_id", "1 AS x", "2 AS X", "3 AS x_", "4 AS x")
+    write_shards(docs, str(tmp_path), 1)
+    stored = read_shards(spark, str(tmp_path))
+    assert stored.columns == ["doc_id", "x", "X__", "x_", "x___", "shard", "slot"]
+    assert_rows(stored, [(0, 1, 2, 3, 4, 0, 0)])
+
+
 def test_an_empty_table_gives_empty_shards_and_is_never_overwritten(spark, tmp_path):
     write_shards(documents(spark, []), str(tmp_path), 4)
     assert read_shards(spark, str(tmp_path)).select("doc_id", "shard", "slot").collect() == []
