@@ -12,19 +12,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfprice.llm.batches import flat, ragged
+from shelfprice.llm.batches import by_size, flat, ragged
 
 CACHE_BYTES = 64 << 20
+# A tokenizer may need some hundred bytes of memory for each byte that it is given at once.
+_BYTES_PER_CALL = 64 << 10
 # Has every kind of cut. A tokenizer is refused unless it reads this the same whole and in chunks.
-PROBE = "It's one of the  best, isn't it?\nYes: 12.50 €!\n\n  Über\u00a0 naïve; New York 東京\t x \n"
+PROBE = (
+    "It's one of the  best, isn't it?\nYes: 12.50 €!\n\n  Über\u00a0 naïve; New York 東京\t x \n"
+    "1st of 750ml, mp3 x86 的。了，中、人\n"
+)
 
-_LETTER, _WORD_START, _VISIBLE, _STOP = 1, 2, 4, 8
+_LETTER, _WORD_START, _VISIBLE, _STOP, _DIGIT = 1, 2, 4, 8, 16
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[list(string.ascii_letters.encode())] |= _LETTER | _WORD_START
 # Digits, and the first bytes of UTF-8 sequences among which there is no white space.
 _KINDS[[*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] |= _WORD_START
 _KINDS[0x21:0x7F] |= _VISIBLE
 _KINDS[list(b".,!?;:\n")] |= _STOP
+_KINDS[list(string.digits.encode())] |= _DIGIT
+# In UTF-8, read as numbers: the first and last of the common ideographs, and their punctuation.
+_FIRST_IDEOGRAPH, _LAST_IDEOGRAPH = (int.from_bytes(sign.encode()) for sign in "\u4e00\u9fa5")
+_WIDE_STOPS = [int.from_bytes(sign.encode()) for sign in "、。！，：；？"]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,20 +44,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _three_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    first, second, third = (data.take(at + n, mode="clip").astype(np.int32) for n in range(3))
+    return first << 16 | second << 8 | third
+
+
+def _stops_after_ideographs(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    wide = np.flatnonzero(data[:-3] >= _FIRST_IDEOGRAPH >> 16)
+    signs = _three_bytes(data, wide)
+    after = wide[(_FIRST_IDEOGRAPH <= signs) & (signs <= _LAST_IDEOGRAPH)] + 3
+    return after[(kinds[after] & _STOP > 0) | np.isin(_three_bytes(data, after), _WIDE_STOPS)]
+
+
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the offsets at which each text's chunks start and end.
 
-    A cut lies before a single space that leads a word, between a letter and a punctuation mark,
-    and between a single line break and a letter.
+    A cut lies before a single space that leads a word, before punctuation that follows a letter,
+    digit or ideograph, between letters and digits, and between a single line break and a letter.
     """
     data, offsets = flat(texts)
     kinds = _KINDS[data]
-    space, letter = data == ord(" "), kinds & _LETTER > 0
+    space, letter, digit = data == ord(" "), kinds & _LETTER > 0, kinds & _DIGIT > 0
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-2] = ~space[:-2] & space[1:-1] & (kinds[2:] & _WORD_START > 0)
     # A text's last byte was judged by the start of the next text.
     cut[offsets[1:] - 1] = False
-    cut[1:-1] |= letter[:-1] & (kinds[1:] & _STOP > 0)
+    cut[1:-1] |= (letter | digit)[:-1] & (kinds[1:] & _STOP > 0)
+    cut[1:-1] |= letter[:-1] & digit[1:] | digit[:-1] & letter[1:]
+    cut[_stops_after_ideographs(data, kinds)] = True
     cut[2:-1] |= (kinds[:-2] & _VISIBLE > 0) & (data[1:-1] == ord("\n")) & letter[2:]
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
@@ -74,9 +97,12 @@ class ChunkCache:
 
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
-        computed = self._compute([chunk.decode(errors="replace") for chunk in new.to_pylist()])
+        computed = [
+            self._compute([chunk.decode(errors="replace") for chunk in new[run].to_pylist()])
+            for run in by_size(new, _BYTES_PER_CALL)
+        ]
         self._chunks = pa.concat_arrays([self._chunks, new])
-        self._values = pa.concat_arrays([self._values, computed])
+        self._values = pa.concat_arrays([self._values, *computed])
 
         found = self._values.take(places)
         if self._chunks.nbytes + self._values.nbytes > self._most_bytes:
@@ -87,11 +113,9 @@ class ChunkCache:
 class ChunkEncoder:
     """Encodes whole texts with a function that gives the token ids of each of a list of chunks."""
 
-    _CHUNKS_PER_CALL = 2048
-
     def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]]):
-        self._encode_chunks = encode_chunks
-        self._cache = ChunkCache(self._encode_new)
+        lists = pa.list_(pa.int32())
+        self._cache = ChunkCache(lambda chunks: pa.array(encode_chunks(chunks), lists))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -104,10 +128,9 @@ class ChunkEncoder:
         if self.encode(pa.array([PROBE])).to_pylist() != [expected]:
             raise ValueError("Only tokenizers that encode each word on its own are supported")
 
-    def _encode_new(self, chunks: list[str]) -> pa.Array:
-        step, lists = self._CHUNKS_PER_CALL, pa.list_(pa.int32())
-        parts = [
-            pa.array(self._encode_chunks(chunks[start : start + step]), lists)
-            for start in range(0, len(chunks), step)
-        ]
-        return pa.chunked_array(parts, lists).combine_chunks()
+
+def require_uncut(added_tokens: list[str]) -> None:
+    """Refuse added tokens with a cut inside, as no chunk would hold the whole of one."""
+    _, offsets = split_chunks(pa.array(added_tokens, pa.string()))
+    if cut := [token for token, chunks in zip(added_tokens, np.diff(offsets)) if chunks > 1]:
+        raise ValueError(f"Added tokens of several words, such as {cut[0]!r}, are not supported")

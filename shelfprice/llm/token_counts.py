@@ -2,10 +2,15 @@
 
 A batch of pre-tokens lies end to end in one array. In each step every pre-token merges its
 lowest-ranked pair, all at once, and those with no pair left drop out with their symbols counted.
+A long pre-token goes through the same steps as many overlapping windows.
 """
 
-import heapq
 import re
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +25,30 @@ from shelfprice.llm.chunks import PROBE, ChunkCache, split_chunks
 
 # A longer pre-token would keep the steps going on its own, at a cost quadratic in its length.
 LONGEST_IN_STEP = 128
+_WINDOWS_AT_ONCE = 512
+_MOST_REMEMBERED_WINDOWS = 2048
 _WORD_MARK = "▁"
 _NO_MERGE = 1 << 30
 # What a piece would contain if it reached across the cut between two chunks.
-_ACROSS_CHUNKS = re.compile(r"[^ ] |[A-Za-z][.,!?;:\n]|\n[A-Za-z]")
+_ACROSS_CHUNKS = re.compile(
+    r"[^ ] |[A-Za-z0-9\u4e00-\u9fa5][.,!?;:\n]|[\u4e00-\u9fa5][、。！，：；？]"
+    r"|[0-9\n][A-Za-z]|[A-Za-z][0-9]"
+)
+
+
+def _join(bounds: array, start: int, window: Sequence[int]) -> bool:
+    """Continue a prefix's token bounds with those of a window, if the two share a token.
+
+    Tokens are the encoding of their text exactly if every two neighbours are the encoding of
+    theirs. After such a join, any two neighbours were neighbours in the prefix or in the window.
+    """
+    for place, (left, right) in enumerate(pairwise(window)):
+        at = bisect_left(bounds, start + left)
+        if start == 0 or bounds[at : at + 2].tolist() == [start + left, start + right]:
+            del bounds[at:]
+            bounds.extend(start + bound for bound in window[place:])
+            return True
+    return False
 
 
 class MergeTable:
@@ -35,8 +60,7 @@ class MergeTable:
         # This symbol merges with nothing. It ends pre-tokens and stands for unknown characters.
         self.inert = len(ids)
         self.symbol_of = np.full(0x110000, self.inert, np.int32)
-        self._merges: dict[int, tuple[int, int]] = {}
-        neighbours = set()
+        rows, neighbours = [], set()
         for piece, number in ids.items():
             if len(piece) == 1:
                 self.symbol_of[ord(piece)] = number
@@ -44,12 +68,12 @@ class MergeTable:
                 neighbours.add(self._pair(ids[piece[at - 1]], ids[piece[at]]))
                 if piece[:at] in ids and piece[at:] in ids:
                     pair = self._pair(ids[piece[:at]], ids[piece[at:]])
-                    self._merges[pair] = ranks[number], number
+                    rows.append((pair, ranks[number], number))
         self._neighbours = np.array(sorted(neighbours), np.int64)
         # The last row is greater than any pair, so that every search ends inside the table.
-        rows = [(pair, *merge) for pair, merge in sorted(self._merges.items())]
         rows.append((self._pair(self.inert + 1, 0), _NO_MERGE, self.inert))
-        self._pairs, self._ranks, self._merged = np.array(rows, np.int64).T.copy()
+        self._pairs, self._ranks, self._merged = np.array(sorted(rows), np.int64).T.copy()
+        self._remembered_bounds = lru_cache(_MOST_REMEMBERED_WINDOWS)(self._bounds_of_one)
 
     def _pair(self, left, right):
         return left * (self.inert + 1) + right
@@ -68,7 +92,13 @@ class MergeTable:
 
     def merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many symbols survive in each of the pre-tokens that lie end to end in ``symbols``."""
+        return _sums(self._surviving(symbols, lengths), np.cumsum(np.insert(lengths, 0, 0)))
+
+    def _surviving(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each symbol, whether a token starts with it once all merging is done."""
         survivors, active = lengths.copy(), np.arange(len(lengths))
+        surviving = np.ones(len(symbols), bool)
+        places = np.insert(np.arange(len(symbols)), np.cumsum(lengths), -1)
         symbols = np.insert(symbols, np.cumsum(lengths), self.inert)
         rows = self._rows(symbols, np.roll(symbols, -1))
         while len(active):
@@ -79,40 +109,49 @@ class MergeTable:
             merging = best >> 32 != _NO_MERGE
             active, at = active[merging], best[merging] & 0xFFFFFFFF
             survivors[active] -= 1
+            surviving[places[at + 1]] = False
             symbols[at] = self._merged[rows[at]]
 
             keep = np.repeat(merging, spans)
             keep[at + 1] = False
-            symbols, rows, at = symbols[keep], rows[keep], np.cumsum(keep)[at] - 1
+            symbols, rows, places = symbols[keep], rows[keep], places[keep]
+            at = np.cumsum(keep)[at] - 1
             rows[at - 1] = self._rows(symbols[at - 1], symbols[at])
             rows[at] = self._rows(symbols[at], symbols[at + 1])
-        return survivors
-
-    def merge_alone(self, pre_token: np.ndarray) -> int:
-        """The same count for one long pre-token, whose pairs wait in a heap."""
-        symbols = [self.inert, *pre_token.tolist(), self.inert]
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        waiting, survivors = [], len(pre_token)
-
-        def merge_at(at: int) -> tuple[int, int] | None:
-            return self._merges.get(self._pair(symbols[at], symbols[after[at]]))
-
-        def offer(at: int) -> None:
-            if merge := merge_at(at):
-                heapq.heappush(waiting, (merge[0], at, merge[1]))
-
-        for at in range(1, len(pre_token)):
-            offer(at)
-        while waiting:
-            rank, at, merged = heapq.heappop(waiting)
-            if merge_at(at) == (rank, merged):
-                symbols[at], symbols[after[at]] = merged, self.inert
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                survivors -= 1
-                offer(before[at])
-                offer(at)
-        return survivors
+        return surviving
+
+    def merge_in_windows(
+        self, pre_tokens: Sequence[np.ndarray], width: int = LONGEST_IN_STEP
+    ) -> list[int]:
+        """The same counts for pre-tokens of any length, from overlapping windows of ``width``."""
+        overlap = width // 4
+        starts = [range(0, max(len(own) - overlap, 1), width - overlap) for own in pre_tokens]
+        merged = self._bounds(
+            own[start : start + width] for own, its in zip(pre_tokens, starts) for start in its
+        )
+        counts = []
+        for own, its in zip(pre_tokens, starts):
+            bounds = array("q")
+            for start, window in zip(its, merged):
+                end, back = start + window[-1], 4
+                # A window that began out of step with a repeating pattern is merged again from a
+                # known bound. Such windows repeat too, so they are remembered.
+                while not _join(bounds, start, window):
+                    start, back = bounds[max(len(bounds) - back, 0)], 2 * back
+                    window = self._remembered_bounds(own[start:end].tobytes())
+            counts.append(len(bounds) - 1)
+        return counts
+
+    def _bounds(self, windows: Iterator[np.ndarray]) -> Iterator[list[int]]:
+        """For each window, where its tokens start, and its length."""
+        while batch := list(islice(windows, _WINDOWS_AT_ONCE)):
+            lengths = np.array([len(window) for window in batch])
+            surviving = self._surviving(np.concatenate(batch), lengths)
+            for own in np.split(surviving, np.cumsum(lengths)[:-1]):
+                yield [*np.flatnonzero(own).tolist(), len(own)]
+
+    def _bounds_of_one(self, window: bytes) -> list[int]:
+        return next(self._bounds(iter([np.frombuffer(window, np.int64)])))
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -157,8 +196,8 @@ class TokenCounter:
         short = lengths <= LONGEST_IN_STEP
         survivors = np.zeros_like(lengths)
         survivors[short] = table.merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
-        for long in np.flatnonzero(~short):
-            survivors[long] = table.merge_alone(symbols[bounds[long] : bounds[long + 1]])
+        long = [symbols[bounds[at] : bounds[at + 1]] for at in np.flatnonzero(~short)]
+        survivors[~short] = table.merge_in_windows(long)
 
         # An unknown character survives as one symbol, but is a token for each of its UTF-8 bytes.
         further_bytes = np.searchsorted([0x80, 0x800, 0x10000], points, "right")

@@ -10,15 +10,16 @@ from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from shelfprice.llm.batches import PerWorker, map_texts, ragged
-from shelfprice.llm.chunks import PROBE, ChunkEncoder
+from shelfprice.llm.chunks import PROBE, ChunkEncoder, require_uncut
 
 # A ``token_bytes`` column holds ids as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a JSON definition, set never to truncate or pad."""
+    """The tokenizer of a JSON definition, for use on chunks, set never to truncate or pad."""
     tokenizer = Tokenizer.from_str(definition)
+    require_uncut([token.content for token in tokenizer.get_added_tokens_decoder().values()])
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer

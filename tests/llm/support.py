@@ -33,6 +33,7 @@ _TRICKY = (
     "a", "b", "A", "the", "ing", "aaaa", "1", "23", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r",
     ".", ",", "!", "'", "'s", "<", "----", "é", "é", "İ", "Σ", "ß", "東", "😀", "▁", " ",
     " ", "　", "\x85", "\x00", "\x1c", "﻿", "<|endoftext|>", "<|startoftext|>", "<s>",
+    "。", "，", "一", "龥", "䷀", "²", ":",
 )
 
 
@@ -51,7 +52,8 @@ def tricky_texts(count: int) -> list[str]:
     mixed = ["".join(chance.choices(_TRICKY, k=chance.randint(0, 14))) for _ in range(count)]
     letters = "".join(chance.choices("ethanoris", k=5000))
     unbroken = ["a" * 3001, " " * 777 + "x", "ab" * 900, letters]
-    return mixed + unbroken
+    runs = "".join(chance.choice("-=*") * chance.randint(1, 300) for _ in range(30))
+    return [*mixed, *unbroken, runs]
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:

@@ -4,6 +4,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from shelfprice.llm import jobs
@@ -25,17 +26,20 @@ def slow_count(word: str, scores: dict[str, float]) -> int:
         pieces[at : at + 2] = [pairs[at]]
 
 
-def test_both_ways_of_merging_take_the_leftmost_pair_of_lowest_rank():
-    chance = random.Random(0)
+@pytest.mark.parametrize("seed", range(4))
+def test_whole_and_in_windows_the_leftmost_pair_of_lowest_rank_merges_first(seed):
+    chance = random.Random(seed)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("ab", repeat=size)]
     scores = {piece: -chance.randint(1, 4) for piece in ["a", "b", *chance.sample(longer, 16)]}
     table = MergeTable(scores)
     words = ["".join(chance.choices("ab", k=chance.randint(1, 25))) for _ in range(500)]
+    words += ["b" * lead + unit * 40 for lead in range(4) for unit in ("a", "ab", "aab")]
     symbols = [table.symbol_of[list(word.encode())].astype(np.int64) for word in words]
     expected = [slow_count(word, scores) for word in words]
     lengths = np.array(list(map(len, words)))
     assert table.merge_in_step(np.concatenate(symbols), lengths).tolist() == expected
-    assert list(map(table.merge_alone, symbols)) == expected
+    for width in (4, 9, 16, 128):
+        assert table.merge_in_windows(symbols, width) == expected
 
 
 def test_the_job_matches_the_library(spark, tiny_dir, tmp_path):
