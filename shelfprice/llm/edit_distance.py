@@ -2,7 +2,8 @@
 
 Ukkonen's method keeps, for each diagonal of the table of distances, how far a number of edits
 reaches on it. So a pair costs about its length plus the square of the bound. All diagonals of all
-pairs advance together, as arrays.
+pairs advance together, as arrays. For pairs that are many edits apart, that square is too costly,
+and Myers' method takes over, which holds a column of the table in the bits of two integers.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ import numpy as np
 
 _COMPARED_AT_ONCE = 1 << 18
 _UNREACHED = -(1 << 40)
+# Myers' method takes over beyond this many edits, and moves its rows after this many columns.
+_FEW_EDITS, _COLUMNS_AT_ONCE = 32, 1024
 
 
 class _Texts:
@@ -23,6 +26,9 @@ class _Texts:
         points = np.frombuffer("".join(texts).encode("utf-32-le"), "<i4")
         self._points = np.insert(points, stops, end)
 
+    def __getitem__(self, text: int) -> np.ndarray:
+        return self._points[self.starts[text] : self.starts[text] + self.sizes[text]]
+
     def windows(self, starts: np.ndarray, width: int) -> np.ndarray:
         """A row of ``width`` code points for each start."""
         return self._points.take(starts[:, None] + np.arange(width), mode="clip")
@@ -42,12 +48,11 @@ def _common_runs(left: _Texts, right: _Texts, at: np.ndarray, other: np.ndarray)
     return runs
 
 
-def bounded_distances(lefts: Sequence[str], rights: Sequence[str], most: int) -> np.ndarray:
-    """The distance of each pair in code points, or ``most + 1`` if it is above ``most``."""
-    left, right = _Texts(lefts, -1), _Texts(rights, -2)
+def _by_diagonals(left: _Texts, right: _Texts, asked: np.ndarray, most: int) -> np.ndarray:
+    """The distance of each ``asked`` pair, or ``most + 1``, by Ukkonen's method."""
     goals = right.sizes - left.sizes
     distances = np.full(len(goals), most + 1, np.int32)
-    pairs = np.flatnonzero(abs(goals) <= most)
+    pairs = np.flatnonzero(asked & (abs(goals) <= most))
     reached, edits = np.zeros((len(pairs), 1), np.int64), 0
     while len(pairs) and edits <= most:
         shifts = np.arange(-edits, edits + 1)
@@ -67,3 +72,80 @@ def bounded_distances(lefts: Sequence[str], rights: Sequence[str], most: int) ->
         reached = np.maximum(inserted, np.maximum(replaced, deleted))
         pairs, edits = pairs[~arrived], edits + 1
     return distances
+
+
+def _may_be_within(left: str, right: str, most: int) -> bool:
+    """False only above ``most`` edits: each piece that is not found near its place needs one."""
+    width = max(2 * len(left) // (3 * most), 1)
+    missing = [
+        right.find(left[at : at + width], at - most if at > most else 0, at + width + most) < 0
+        for at in range(0, len(left), width)
+    ]
+    return sum(missing) <= most
+
+
+def _bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """By how much the distance grows over the first ``rows`` rows of a column."""
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _by_columns(shorter: np.ndarray, longer: np.ndarray, most: int) -> int:
+    """The distance of one pair, or ``most + 1``, by Myers' method.
+
+    Only the rows that ``most`` edits can reach are kept. Distances never fall along a diagonal, so
+    the work ends as soon as the diagonal that leads to the goal is above the bound.
+    """
+    distance = goal = len(longer) - len(shorter)
+    slack, width = (most - goal) // 2, min(most, _COLUMNS_AT_ONCE)
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(shorter), width):
+        letters = shorter[start : start + width].tolist()
+        stop = start + len(letters)
+        dropped, added = max(start - slack, 0) - top, min(stop + goal + slack, len(longer)) - bottom
+        rises |= ((1 << added) - 1) << (bottom - top)
+        at_top += _climb(rises, falls, dropped) + len(letters)
+        rises, falls = rises >> dropped, falls >> dropped
+        top, bottom = top + dropped, bottom + added
+
+        rows, every = longer[top:bottom], (1 << (bottom - top)) - 1
+        matches = {letter: _bits(rows == letter) for letter in set(letters)}
+        for letter in letters:
+            free = matches[letter] | falls
+            level = (((free & rises) + rises) ^ rises) | free
+            gains = (falls | (every ^ (level | rises))) << 1 | 1
+            rises = ((rises & level) << 1 | (every ^ (free | gains))) & every
+            falls = gains & free
+        distance = at_top + _climb(rises, falls, stop + goal - top)
+        if distance > most:
+            return most + 1
+    return distance
+
+
+def bounded_distances(
+    lefts: Sequence[str], rights: Sequence[str], most: int | np.ndarray
+) -> np.ndarray:
+    """The distance of each pair in code points, or ``most + 1`` if it is above ``most``.
+
+    ``most`` is one bound for all pairs, or one for each.
+    """
+    left, right = _Texts(lefts, -1), _Texts(rights, -2)
+    most = np.broadcast_to(most, len(lefts))
+    possible = abs(right.sizes - left.sizes) <= most
+    wide, prefixes = np.flatnonzero(possible & (most > _FEW_EDITS)), np.zeros_like(left.sizes)
+    prefixes[wide] = _common_runs(left, right, left.starts[wide], right.starts[wide])
+    for pair in wide:
+        rests = (texts[pair][prefixes[pair] :] for texts in (lefts, rights))
+        possible[pair] = _may_be_within(*rests, int(most[pair]))
+
+    few = min(int(most.max(initial=0)), _FEW_EDITS)
+    found = _by_diagonals(left, right, possible, few)
+    distances = np.where(found <= np.minimum(few, most), found, most + 1).astype(np.int32)
+    for pair in np.flatnonzero(possible & (found > few) & (most > few)):
+        rests = sorted((texts[pair][prefixes[pair] :] for texts in (left, right)), key=len)
+        distances[pair] = _by_columns(*rests, int(most[pair]))
+    return distances

@@ -5,13 +5,17 @@ character says so. After an insertion or deletion the walks over two texts soon
 (Chakraborty, Goldenberg and Koucký, 2016). A fingerprint samples bits from what several walks
 write. Texts that agree on a whole band of samples are candidates, and their edit distance decides
 (Zhang and Zhang, "EmbedJoin", 2017).
+
+A longer text may have more edits, but the more edits there are, the less the walks are in step. So
+further bands sample short passages, chosen by their content. How often these agree depends on the
+share of a text that was edited, not on its length.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from shelfprice.llm.batches import by_size, map_texts, ragged, utf8
 from shelfprice.llm.edit_distance import bounded_distances
@@ -26,7 +30,9 @@ WALKS = 4
 SAMPLES_PER_WALK = 32
 SAMPLES = WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 8
-MAX_EDITS = 32
+PASSAGE_BANDS, BAND_PASSAGES = 96, 4
+# Near copies may differ by one edit in so many characters, and short ones by the least budget.
+CHARACTERS_PER_EDIT, LEAST_BUDGET = 20, 32
 # Texts are walked side by side, this many characters at a time, in batches of this many bytes.
 _STRIDE = 64
 _BATCH_BYTES = 16 << 20
@@ -44,6 +50,9 @@ class EditEmbedding:
         self.letter_places = random.permutation(1 << 16).astype(np.uint16)
         self.walk_places = (np.arange(WALKS) * ((1 << 16) // WALKS)).astype(np.uint16)
         self._sample_keys = random.integers(0, 1 << 64, (WALKS, SAMPLES_PER_WALK), np.uint64)
+        self._passage_factors = random.integers(0, 1 << 32, 4, np.uint32) | 1
+        self._marks = random.integers(0, 1 << 32, (PASSAGE_BANDS, BAND_PASSAGES), np.uint32)
+        self._mark_factors = random.integers(0, 1 << 63, self._marks.shape) | 1
         heads, places = np.flatnonzero(np.tile(self.coins, 2)), np.arange(1 << 16)
         self._stay = (heads[np.searchsorted(heads, places)] - places + 1).astype(np.uint16)
 
@@ -89,6 +98,18 @@ class EditEmbedding:
         mixed = (steps.astype(np.uint64) << 16 | written) * (self._sample_keys | 1) >> 56
         return mixed.astype(np.uint8).reshape(-1, SAMPLES)
 
+    def passage_bands(self, text: str) -> np.ndarray:
+        """A key for each band of passages of eight characters; none for a shorter text."""
+        hashes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        for width, factor in zip((1, 2, 4), self._passage_factors):
+            hashes = hashes[:-width] * factor + hashes[width:]
+        if not len(hashes):
+            return np.empty(0, np.int64)
+        # The passages lie on a ring, and each mark there samples the one that follows it.
+        ring = np.sort((hashes ^ hashes >> 16) * self._passage_factors[-1])
+        sampled = ring.take(ring.searchsorted(self._marks), mode="wrap")
+        return (sampled * self._mark_factors).sum(axis=1)
+
 
 def _decoded(texts: pa.Array) -> list[str]:
     return [text.as_py().decode(errors="replace") for text in texts]
@@ -108,6 +129,16 @@ def edit_fingerprint(text: Column | str, seed: int = 0) -> Column:
     return map_texts(fingerprints, BinaryType(), text, _BATCH_BYTES)
 
 
+def passage_bands(text: Column | str, seed: int = 0) -> Column:
+    """The keys of a text's bands of passages. Texts with a key in common are candidates."""
+
+    def bands(texts: pa.Array) -> pa.Array:
+        keys = map(EditEmbedding(seed).passage_bands, _decoded(texts))
+        return pa.array(list(keys), pa.list_(pa.int64()))
+
+    return map_texts(bands, ArrayType(LongType()), text)
+
+
 def _equal_parts(left: Column | str, right: Column | str, size: int) -> Column:
     starts = F.sequence(F.lit(1), F.lit(SAMPLES), F.lit(size))
     return F.size(
@@ -125,25 +156,52 @@ def share_band(left: Column | str, right: Column | str) -> Column:
     return _equal_parts(left, right, BAND_SAMPLES) > 0
 
 
+def _budget(size: Column, other_size: Column, max_edits: int | None) -> Column:
+    """By how many edits near copies of these sizes may differ."""
+    if max_edits is not None:
+        return F.lit(max_edits)
+    share = F.floor(F.greatest(size, other_size) / CHARACTERS_PER_EDIT)
+    return F.greatest(share.cast("int"), F.lit(LEAST_BUDGET))
+
+
+def close_in_size(size: Column, other_size: Column, max_edits: int | None = None) -> Column:
+    """Whether texts of these sizes can be within their budget of edits at all."""
+    return F.abs(size - other_size) <= _budget(size, other_size, max_edits)
+
+
+def _stratum(size: Column, max_edits: int | None) -> Column:
+    """A class of sizes, such that sizes within the budget are in the same or in adjacent ones."""
+    if max_edits is not None:
+        return F.floor(size / (max_edits + 1))
+    growth = CHARACTERS_PER_EDIT / (CHARACTERS_PER_EDIT - 1)
+    return F.floor(F.log(growth, size + CHARACTERS_PER_EDIT * (LEAST_BUDGET + 1)))
+
+
 def verified_edits(
-    candidate: Column, left: Column | str, right: Column | str, max_edits: int = MAX_EDITS
+    candidate: Column, left: Column | str, right: Column | str, max_edits: int | None = None
 ) -> Column:
-    """The edit distance of two candidate texts; null above ``max_edits`` or if not candidates."""
+    """The edit distance of two candidate texts; null above their budget or if not candidates.
+
+    The budget is 5% of the longer text's length and at least 32, unless ``max_edits`` fixes it.
+    """
 
-    def distances(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        found = np.full(len(lefts), max_edits + 1, np.int32)
+    def distances(lefts: pa.Array, rights: pa.Array, budgets: pa.Array) -> pa.Array:
+        most = budgets.to_numpy()
+        found = most + 1
         asked = np.flatnonzero(lefts.is_valid().to_numpy(zero_copy_only=False))
         lefts, rights = lefts.take(asked), rights.take(asked)
         for run in by_size(lefts):
             pairs = _decoded(lefts[run]), _decoded(rights[run])
-            found[asked[run]] = bounded_distances(*pairs, max_edits)
-        return pa.array(found, mask=found > max_edits)
+            found[asked[run]] = bounded_distances(*pairs, most[asked[run]])
+        return pa.array(found, mask=found > most)
 
-    return F.arrow_udf(distances, "int")(*(F.when(candidate, utf8(text)) for text in (left, right)))
+    texts = (F.when(candidate, utf8(text)) for text in (left, right))
+    budget = _budget(F.length(left), F.length(right), max_edits)
+    return F.arrow_udf(distances, "int")(*texts, budget)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs ``id_a``, ``id_b`` whose texts are within ``max_edits`` of each other."""
+def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
+    """The pairs ``id_a``, ``id_b`` whose texts are within their budget of edits."""
     pairs = store(pairs.distinct())
     joined = pairs
     for side in "ab":
@@ -164,7 +222,7 @@ def _band_entries(texts: DataFrame) -> DataFrame:
     bands = F.transform(
         starts, lambda at: F.xxhash64(at, F.substring("fingerprint", at, BAND_SAMPLES))
     )
-    entries = texts.select("id", "size", F.explode(bands).alias("bucket"))
+    entries = texts.select("id", "size", F.explode(F.concat(bands, "passages")).alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     turn = F.pmod(F.xxhash64("id"), F.col("count")).alias("turn")
     return store(salted_join(entries, shared, ["bucket"]).select("bucket", "id", "size", turn))
@@ -179,20 +237,22 @@ def _with_waiting(entries: DataFrame) -> DataFrame:
     return store(marked.drop("largest"))
 
 
-def _pivot_pairs(entries: DataFrame, is_pivot: Column, max_edits: int) -> DataFrame:
+def _pivot_pairs(entries: DataFrame, is_pivot: Column, max_edits: int | None) -> DataFrame:
     """Each pivot with the members of its bucket that are in another class and of about its size."""
-    stratum = F.floor(F.col("size") / (max_edits + 1))
+    size, pivot_size = F.col("size"), F.col("pivot_size")
+    stratum = _stratum(size, max_edits)
     nearby = F.explode(F.sequence(stratum - 1, stratum + 1))
-    pivots = entries.where(is_pivot).select("bucket", nearby, "id", "root")
-    members = entries.select("bucket", stratum.alias("stratum"), "id", "root")
+    pivots = entries.where(is_pivot).select("bucket", nearby, "id", "root", "size")
+    pivots = pivots.toDF("bucket", "stratum", "pivot", "other", "pivot_size")
+    members = entries.select("bucket", stratum.alias("stratum"), "id", "root", "size")
     busy = HotKeys(entries, ["bucket"], work=F.count("*") * F.count_if(is_pivot))
-    met = busy.join(members, pivots.toDF("bucket", "stratum", "pivot", "other"), also=["stratum"])
-    return met.where("root != other").select(
+    met = busy.join(members, pivots, also=["stratum"]).where("root != other")
+    return met.where(close_in_size(size, pivot_size, max_edits)).select(
         F.least("id", "pivot").alias("id_a"), F.greatest("id", "pivot").alias("id_b")
     )
 
 
-def _near_copy_links(texts: DataFrame, max_edits: int) -> DataFrame:
+def _near_copy_links(texts: DataFrame, max_edits: int | None) -> DataFrame:
     """Links that connect exactly what all verified pairs of candidates connect.
 
     In each pass a few pivots per bucket are verified against its other classes, so a group of near
@@ -210,10 +270,11 @@ def _near_copy_links(texts: DataFrame, max_edits: int) -> DataFrame:
     return links
 
 
-def near_copy_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0) -> DataFrame:
+def near_copy_classes(docs: DataFrame, max_edits: int | None = None, seed: int = 0) -> DataFrame:
     """Each row's ``doc_id`` and ``class_id``, the least id that a chain of near copies leads to.
 
-    Two texts are near copies if they share a band and are within ``max_edits`` edits. No link is
+    Two texts are near copies if they share a band of either kind and are within their budget of
+    edits: 5% of the longer one's length and at least 32, unless ``max_edits`` fixes it. No link is
     false, but texts whose edits are many for their length may share no band. Equal texts always
     link, null counting as empty. Repeated rows are all returned, sharing an id links nothing, and a
     class without any id has a null one. Other columns are ignored; a table may be empty.
@@ -222,7 +283,7 @@ def near_copy_classes(docs: DataFrame, max_edits: int = MAX_EDITS, seed: int = 0
     rows = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("id"))
     distinct = first_per_key(rows, ["id"], [F.asc_nulls_last("doc_id")])
     measured = {"size": F.length("text"), "fingerprint": edit_fingerprint("text", seed)}
-    texts = store(distinct.withColumns(measured))
+    texts = store(distinct.withColumns({**measured, "passages": passage_bands("text", seed)}))
     members = _with_root(texts.select("id", "doc_id"), _near_copy_links(texts, max_edits))
     names = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     classes = salted_join(members, names, ["root"]).select("id", "class_id")
