@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,13 +11,7 @@ from pyspark.sql.types import StructType
 from shelfprice.errors import NoDataError
 from shelfprice.functions.csv_text import BYTE_ORDER_MARK
 from shelfprice.sources.csv_files import CSV_DIALECT
-from shelfprice.sources.storage import (
-    concatenate,
-    matching_paths,
-    materialize,
-    new_folder,
-    scratch_folder,
-)
+from shelfprice.sources.storage import matching_paths, materialize, new_folder, write_joined
 from shelfprice.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -115,11 +110,9 @@ class Outputs:
 
         The rows keep their order. They are formatted in parallel, and only bytes are joined.
         """
-        parts = f"{scratch_folder(self.spark, 'csv')}/parts"
-        table.write.csv(parts, **{**CSV_DIALECT, "header": False})
+        write_parts = partial(table.write.csv, **{**CSV_DIALECT, "header": False})
         header = f"{BYTE_ORDER_MARK}{','.join(table.columns)}\n".encode()
-        in_order = sorted(matching_paths(self.spark, f"{parts}/*.csv"), key=len)
-        concatenate(self.spark, header, in_order, self.path(name))
+        write_joined(self.spark, header, write_parts, self.path(name))
 
     def publish(self, name: str, report: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store a report as CSV files whose names follow the row order, and return its rows."""

@@ -111,6 +111,60 @@ def concatenate(spark: SparkSession, head: bytes, parts: Sequence[str], path: st
         _join_in_tasks(spark, head, mounted[1:], mounted[0])
 
 
+def _written_parts(spark: SparkSession, write: Callable[[str], None], folder: str) -> list[str]:
+    """Write part files below ``folder``, and list them in the order of their numbers."""
+    write(f"{folder}/parts")
+    file_system, location = _resolve(spark, f"{folder}/parts")
+    files = (found.getPath() for found in file_system.listStatus(location))
+    parts = [file.toString() for file in files if file.getName().startswith("part-")]
+    return sorted(parts, key=lambda part: (len(part), part))
+
+
+def _can_splice(spark: SparkSession, path: str) -> bool:
+    """Whether the file system joins files at this path by itself, as HDFS does unless encrypted."""
+    file_system, location = _resolve(spark, path)
+    able = file_system.hasPathCapability(location, "fs.capability.paths.concat")
+    if not able or _mounted_path(spark, path):
+        return False
+    folder = file_system.makeQualified(location).getParent()
+    file_system.mkdirs(folder)
+    return not file_system.getFileStatus(folder).isEncrypted()
+
+
+def write_joined(
+    spark: SparkSession, head: bytes, write_parts: Callable[[str], None], path: str
+) -> None:
+    """Write one file of ``head`` and the part files that ``write_parts`` puts into a new folder.
+
+    A file system that can splice files takes over the parts' blocks, so no byte is copied.
+    """
+
+    if not _can_splice(spark, path):
+        parts = _written_parts(spark, write_parts, scratch_folder(spark, "parts"))
+        concatenate(spark, head, parts, path)
+        return
+
+    file_system, location = _resolve(spark, path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    own = f"{file_system.makeQualified(location).getParent().toString()}/_parts-{uuid.uuid4().hex}"
+    _join_in_one_stream(spark, head, [], f"{own}/head")
+    file_system.deleteOnExit(hadoop_path(own))
+    # HDFS splices only files that are not empty and lie beside their target.
+    beside = []
+    for part in map(hadoop_path, [f"{own}/head", *_written_parts(spark, write_parts, own)]):
+        if file_system.getFileStatus(part).getLen():
+            beside.append(hadoop_path(f"{own}-{len(beside)}"))
+            if not file_system.rename(part, beside[-1]):
+                raise OSError(f"Could not move {part.toString()} beside {path}")
+            file_system.deleteOnExit(beside[-1])
+    create_marker(spark, path)
+    if beside:
+        sources = spark.sparkContext._gateway.new_array(hadoop_path, len(beside))
+        for at, part in enumerate(beside):
+            sources[at] = part
+        file_system.concat(location, sources)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

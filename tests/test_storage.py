@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from shelfprice.sources import storage
+from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import concatenate
 from tests.conftest import changed_settings
 
@@ -45,3 +47,32 @@ def test_other_file_systems_get_the_same_bytes(spark, tmp_path, parts):
     with changed_settings(spark, {"fs.viewfs.mounttable.joining.link./data": tmp_path.as_uri()}):
         concatenate(spark, b"head", [f"{folder}/{part.name}" for part in parts], f"{folder}/joined")
     assert (tmp_path / "joined").read_bytes() == b"".join([b"head", *CONTENTS])
+
+
+@pytest.mark.parametrize("rows", [0, 1000])
+def test_a_file_system_that_splices_files_joins_the_parts(spark, tmp_path, monkeypatch, rows):
+    # Hadoop's raw local file system can splice too, and stands in for HDFS.
+    raw = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    monkeypatch.setattr(storage, "_mounted_path", lambda *_: None)
+    streamed, stream = [], storage._join_in_one_stream
+
+    def watched(spark, head, parts, path):
+        streamed.extend(parts)
+        stream(spark, head, parts, path)
+
+    monkeypatch.setattr(storage, "_join_in_one_stream", watched)
+    (tmp_path / "ids.csv").write_bytes(b"half of an earlier attempt")
+    with changed_settings(spark, raw):
+        table = spark.range(-200, 1000, numPartitions=12).where(f"id >= 0 and id < {rows}")
+        Outputs(spark, tmp_path).write_csv_file("ids.csv", table)
+    assert (tmp_path / "ids.csv").read_text("utf-8").split() == ["\ufeffid", *map(str, range(rows))]
+    assert streamed == []
+
+
+def test_a_file_system_that_cannot_splice_still_gets_one_csv_file(spark, tmp_path):
+    with changed_settings(spark, {"fs.viewfs.mounttable.export.link./data": tmp_path.as_uri()}):
+        Outputs(spark, "viewfs://export/data").write_csv_file("ids.csv", spark.range(3))
+    assert (tmp_path / "ids.csv").read_text("utf-8") == "\ufeffid\n0\n1\n2\n"
