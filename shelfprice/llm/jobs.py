@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm import (
     bpe,
+    language_id,
     packing,
     quality_classifier,
     quality_rules,
@@ -130,3 +131,12 @@ def document_lengths(
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. The labels of one id in four are held out for testing."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.fit_language_model(docs.where(~held_out))
+    marked = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return language_id.with_language(marked, model).drop("text")
