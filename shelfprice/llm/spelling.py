@@ -1,7 +1,7 @@
 """Grouping the spellings of a word under the commonest one.
 
-Every prefix of a word is a node of the vocabulary's trie, and every suffix a node of the trie of the
-reversed words. With the nodes numbered, cutting a word gives a pair of integers: either with a
+Every prefix of a word is a node of the vocabulary's trie, and every suffix a node of the trie of
+the reversed words. With the nodes numbered, cutting a word gives a pair of integers: either with a
 letter skipped between prefix and suffix, or at a gap where one could be inserted. Two words are one
 edit apart exactly if a skip of one has the pair of a skip or of a gap of the other (Belazzougui,
 "Faster and Space-Optimal Edit Distance 1 Dictionary", 2009).
@@ -11,21 +11,27 @@ of a pair are summed up rather than paired with each other.
 """
 
 import string
+from collections.abc import Iterator
+from itertools import count, islice
+from os.path import commonprefix
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.expressions import bind
-from shelfprice.scaling.components import component_roots
+from shelfprice.llm.batches import PerWorker
 from shelfprice.scaling.joins import salted_join
-from shelfprice.scaling.ordering import with_preceding_max, with_preceding_total, with_row_number
-from shelfprice.sources.storage import store
+from shelfprice.sources.storage import iterate, materialize, store
 
 # The letters of ASCII and the upper quarter of Latin-1.
 WORD = r"[A-Za-zÀ-ÿ]+"
 MIN_LETTERS, MIN_COUNT = 5, 3
 FORM_RATIO = 2
 
+# Each slice of the sorted words numbers its own trie nodes in a range of this size.
+_NODES_PER_SLICE = 1 << 40
+
 
 def word_occurrences(docs: DataFrame, pattern: str = WORD) -> DataFrame:
     """Every ``word`` of every whole text with its ``doc_id``; only A to Z are lower-cased.
@@ -50,97 +56,131 @@ def count_words(
     return occurrences.groupBy("word").agg(n).where(F.col("n") >= max(min_count, 1))
 
 
+class _Branch:
+    """The nodes along the latest of a sorted series of paths, from the root down."""
+
+    def __init__(self, first_number: int, path: str = "", nodes: tuple[int, ...] = ()):
+        self._numbers, self._path, self._nodes = count(first_number), path, nodes
+
+    def move_to(self, path: str, known: tuple[int, ...] = ()) -> tuple[int, ...]:
+        """Keep the nodes that the next path shares, adopt ``known`` ones and number the rest."""
+        kept = max(self._nodes[: len(commonprefix([self._path, path]))], known, key=len)
+        self._path, self._nodes = path, (*kept, *islice(self._numbers, len(path) - len(kept)))
+        return self._nodes
+
+
+def _borders(firsts: list[tuple[int, str]]) -> dict[int, tuple]:
+    """For each slice, its first path and that of the next slice, each with its numbered nodes."""
+    trunk = _Branch(0)
+    numbered = [(path, trunk.move_to(path)) for _, path in firsts]
+    following = [*numbered[1:], ("", ())]
+    return {number: pair for (number, _), pair in zip(firsts, zip(numbered, following))}
+
+
 def trie_nodes(words: DataFrame) -> DataFrame:
-    """The ``node`` that each ``id``'s distinct ``word`` reaches at each ``depth`` of both tries.
+    """For each ``id``, the nodes of its ``word``'s ``prefixes`` and ``suffixes``, shortest first.
 
-    ``backward`` marks the trie of the reversed words. In each trie the root is 0 and the others are
-    numbered in preorder: taken in sorted order, a word adds the nodes beyond what it shares with the
-    word before it, and for the rest has the newest node of that depth. No task needs a whole branch.
-    ``doubled`` says that the next letter is the same as the last one.
+    The words are sorted into slices of equal size, however long a prefix they share. A node that
+    several slices use lies on the first path of a slice. Every task numbers those few paths in the
+    same way, and its other nodes from a range of its own.
     """
-    both = F.posexplode(F.array("word", F.reverse("word"))).alias("side", "path")
-    paths = words.select("id", both).select("id", (F.col("side") == 1).alias("backward"), "path")
-    paths = with_preceding_max(paths, "before", F.col("path"), ["path"], ["backward"])
-    agreeing = F.zip_with(F.split("path", ""), F.split("before", ""), lambda a, b: a.eqNullSafe(b))
-    shared = F.coalesce(F.array_position(agreeing, False) - 1, F.lit(0))
-    paths = store(paths.select("id", "backward", "path", shared.alias("shared")))
-    added = F.length("path") - F.col("shared")
-    paths = with_preceding_total(paths, "earlier", added, ["path"], ["backward"])
-
-    def doubled(letters: Column) -> Column:
-        following = F.transform(letters, lambda own, at: own.eqNullSafe(F.get(letters, at + 1)))
-        return F.array_prepend(following, False)
-
-    sized = paths.withColumn("size", F.length("path"))
-    depths = F.posexplode(bind(F.split("path", ""), doubled)).alias("depth", "doubled")
-    steps = store(sized.select("id", "backward", "size", "shared", "earlier", depths))
-    beyond = F.col("depth") - F.col("shared")
-    own = F.when(beyond > 0, F.col("earlier") + beyond)
-    steps = with_preceding_max(steps, "newest", own, ["earlier"], ["backward", "depth"])
-    node = F.coalesce(own, "newest", F.lit(0)).alias("node")
-    return steps.select("id", "backward", "size", "depth", "doubled", node)
-
-
-def _cuts(nodes: DataFrame) -> DataFrame:
-    """Each word's pairs of ``prefix`` and ``suffix``, with 0 or 1 letters ``skipped`` between."""
-    prefixes = nodes.where("NOT backward").select("id", "depth", "doubled", "node")
-    suffixes = nodes.where("backward").withColumn("skipped", F.explode(F.lit([0, 1])))
-    before = (F.col("size") - F.col("depth") - F.col("skipped")).alias("depth")
-    suffixes = suffixes.select("id", before, "skipped", F.col("node").alias("suffix"))
-    return prefixes.withColumnRenamed("node", "prefix").join(suffixes, ["id", "depth"])
+    # The two tries hang below two marks, which stand for the empty prefix and the empty suffix.
+    both = F.array(F.concat(F.lit(">"), "word"), F.concat(F.lit("<"), F.reverse("word")))
+    paths = words.select("id", F.explode(both).alias("path")).orderBy("path")
+    sliced = materialize(paths.withColumn("slice", F.spark_partition_id()))
+    firsts = sorted(map(tuple, sliced.groupBy("slice").agg(F.min("path")).collect()))
+    borders = PerWorker(words.sparkSession, _borders, firsts)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        branch = None
+        for batch in batches:
+            own, paths = batch["slice"][0].as_py(), batch["path"].to_pylist()
+            first, (ahead, shared) = borders.get()[own]
+            branch = branch or _Branch((own + 1) * _NODES_PER_SLICE, *first)
+            nodes = [branch.move_to(it, shared[: len(commonprefix([it, ahead]))]) for it in paths]
+            forward = [path.startswith(">") for path in paths]
+            yield pa.record_batch({"id": batch["id"], "forward": forward, "nodes": nodes})
+
+    numbered = sliced.mapInArrow(number, "id long, forward boolean, nodes array<long>")
+    return numbered.groupBy("id").agg(
+        F.max_by("nodes", "forward").alias("prefixes"),
+        F.min_by("nodes", "forward").alias("suffixes"),
+    )
+
+
+def _cuts(words: DataFrame) -> DataFrame:
+    """Each word's pairs of ``prefix`` and ``suffix``, and whether a letter is skipped between.
+
+    Dropping any letter of a run of equal ones gives the same word, so only the first skip of a run
+    ``is_drop``.
+    """
+    prefixes, suffixes = F.col("prefixes"), F.col("suffixes")
+
+    def at_each_place(letters: Column, skipped: int) -> Column:
+        def cut(prefix: Column, at: Column) -> Column:
+            suffix = F.get(suffixes, F.size(letters) - at - skipped)
+            is_skip = F.lit(skipped > 0)
+            is_drop = is_skip & ~F.get(letters, at).eqNullSafe(F.get(letters, at - 1))
+            named = {"prefix": prefix, "suffix": suffix, "is_skip": is_skip, "is_drop": is_drop}
+            return F.struct(*(value.alias(name) for name, value in named.items()))
+
+        return F.transform(prefixes, cut)
+
+    cuts = bind(F.split("word", ""), lambda own: F.concat(*(at_each_place(own, n) for n in (0, 1))))
+    numbered = words.join(trie_nodes(words), "id")
+    return numbered.select("id", F.inline(cuts)).where(F.col("suffix").isNotNull())
 
 
 def _neighbours(words: DataFrame) -> DataFrame:
     """For each ``id`` with near words, their number ``n_near`` and their least id ``nearest``."""
-    cuts, pair = store(_cuts(store(trie_nodes(words))).drop("depth")), ["prefix", "suffix"]
-    is_skip = F.col("skipped") == 1
-    # Dropping any letter of a run of equal ones gives the same word, so only the first counts.
-    is_drop = is_skip & ~F.col("doubled")
+    cuts, pair = store(_cuts(words)), ["prefix", "suffix"]
+    is_skip, is_drop, own = F.col("is_skip"), F.col("is_drop"), F.col("id")
     kinds = {"skip": is_skip, "drop": is_drop, "gap": ~is_skip}
+    # A pair has at most one gap, and one skip for each letter of the alphabet.
     dictionary = cuts.groupBy(pair).agg(
         *(F.count_if(holds).alias(f"{kind}s") for kind, holds in kinds.items()),
-        *(F.min(F.when(holds, F.col("id"))).alias(f"first_{kind}") for kind, holds in kinds.items()),
+        *(F.min(F.when(holds, own)).alias(f"first_{kind}") for kind, holds in kinds.items()),
     )
     shorter = F.when(is_drop, F.col("first_gap"))
-    same_size = F.nullif("first_skip", "id")
-    count = F.when(is_skip, F.col("skips") - 1 + shorter.isNotNull().cast("int"))
+    # A word that leads a pair's skips hides the runner-up, which is rarer and cannot be its form.
+    same_size = F.nullif("first_skip", own)
+    found = F.when(is_skip, F.col("skips") - 1 + shorter.isNotNull().cast("int"))
     least = F.when(is_skip, F.least(same_size, shorter)).otherwise(F.col("first_drop"))
     met = cuts.join(dictionary.where("skips + gaps > 1"), pair).groupBy("id")
-    # A word that leads a pair's skips hides the runner-up, which is rarer and cannot be its form.
-    return met.agg(F.sum(F.coalesce(count, "drops")).alias("n_near"), F.min(least).alias("nearest"))
+    return met.agg(F.sum(F.coalesce(found, "drops")).alias("n_near"), F.min(least).alias("nearest"))
+
+
+def _jump(words: DataFrame) -> DataFrame:
+    """Words without a root look twice as far. Counts grow along a chain, so chains are short."""
+    ahead = words.select("id", "nearest", "root").toDF("nearest", "further", "root")
+    moved = salted_join(words.where("root IS NULL").drop("root"), ahead, ["nearest"])
+    moved = moved.drop("nearest").withColumnRenamed("further", "nearest")
+    return words.where("root IS NOT NULL").unionByName(moved)
 
 
 def group_spellings(counts: DataFrame, ratio: float = FORM_RATIO) -> DataFrame:
-    """Each ``word`` with its count ``n``, its ``form`` and ``root``, ``n_near`` and ``form_n``.
+    """Each ``word`` with its ``form`` and ``root``, its count ``n``, ``n_near`` and ``form_n``.
 
-    Near words differ by one inserted, deleted or replaced code point. A word's form is its commonest
-    near word, of equals the first in code-point order, provided it is ``ratio`` times as common;
-    else null. Following forms leads to the root. The counts of a repeated word add up, and null,
-    empty or uncounted words are left out. Other columns are ignored; a table may be empty.
+    Near words differ by one inserted, deleted or replaced code point. A word's form is its
+    commonest near word, of equals the first in code-point order, provided it is ``ratio`` times as
+    common; else null. Following forms leads to the root. The counts of a repeated word add up, and
+    null, empty or uncounted words are left out. Other columns are ignored; a table may be empty.
     """
     if ratio <= 1:
         raise ValueError("The ratio must be above 1, or forms could lead in a circle")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    known = store(totals).where("word != '' AND n > 0")
+    totals = counts.groupBy("word").agg(F.sum(F.when(F.col("word") != "", F.col("n"))).alias("n"))
     # Ids follow the order of preference, so the best near word is the one with the least id.
-    words = store(with_row_number(known, "id", [F.desc("n"), "word"]))
+    preferred = totals.where("n > 0").orderBy(F.desc("n"), "word")
+    words = store(preferred.withColumn("id", F.monotonically_increasing_id()))
 
-    def named(key: str, word: str, count: str) -> DataFrame:
-        return words.select("id", "word", "n").toDF(key, word, count)
-
-    near = words.join(_neighbours(words), "id", "left")
-    near = store(near.withColumn("nearest", F.coalesce("nearest", "id")))
-    near = salted_join(near, named("nearest", "form", "form_n"), ["nearest"])
+    near = words.join(_neighbours(words), "id", "left").fillna(0, "n_near")
+    near = near.withColumn("nearest", F.coalesce("nearest", "id"))
+    near = near.join(words.toDF("form", "form_n", "nearest"), "nearest")
     has_form = F.col("form_n") >= ratio * F.col("n")
-    formed = store(near.withColumns({own: F.when(has_form, near[own]) for own in ("form", "form_n")}))
-
-    # A form has a lower id than its word, so a root has the least id of all that lead to it.
-    links = formed.where(F.col("form").isNotNull()).select("id", "nearest").toDF("id_a", "id_b")
-    rooted = formed.join(component_roots(links), "id", "left")
-    rooted = store(rooted.withColumn("root_id", F.coalesce("root", "id")).drop("root"))
-    return salted_join(rooted, named("root_id", "root", "root_n"), ["root_id"]).select(
-        "word", "form", "root", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n"
-    )
+    kept = {name: F.when(has_form, F.col(name)) for name in ("form", "form_n")}
+    formed = near.withColumns({**kept, "root": F.when(~has_form, F.col("word"))})
+    rooted = iterate(formed, _jump, until=lambda state: state.where("root IS NULL").isEmpty())
+    return rooted.select("word", "form", "root", "n", "n_near", "form_n")
 
 
 def spelling_variants(docs: DataFrame) -> DataFrame:

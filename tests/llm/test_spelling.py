@@ -19,18 +19,16 @@ def crowded_words(count: int) -> list[str]:
     return list(dict.fromkeys(drawn))
 
 
-def test_trie_nodes_are_numbered_in_preorder(spark, as_if_large):
-    words = crowded_words(150)
-    expected = []
-    for backward, paths in [(False, words), (True, [word[::-1] for word in words])]:
-        prefixes = sorted({path[:depth] for path in paths for depth in range(len(path) + 1)})
-        expected += [
-            (number, backward, depth, prefixes.index(path[:depth]))
-            for number, path in enumerate(paths)
-            for depth in range(len(path) + 1)
-        ]
+def test_every_trie_node_has_one_number_of_its_own_across_slices(spark, as_if_large):
+    words = [*crowded_words(60), *(f"a long stem {word} and end" for word in crowded_words(200))]
     nodes = spelling.trie_nodes(spark.createDataFrame(enumerate(words), "id long, word string"))
-    assert_rows(nodes.select("id", "backward", "depth", "node"), expected)
+    named = {
+        ((side, path[:depth]), number)
+        for row in rows_of(nodes)
+        for side, path in [("prefixes", words[row["id"]]), ("suffixes", words[row["id"]][::-1])]
+        for depth, number in zip(range(len(path) + 1), row[side], strict=True)
+    }
+    assert len(named) == len(dict(named)) == len(set(dict(named).values())) > 2 * len(words)
 
 
 def test_groups_equal_those_from_all_pairs(spark, as_if_large):
