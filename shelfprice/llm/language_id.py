@@ -155,7 +155,7 @@ class LanguageModel:
         return as_one @ (share * (self.code > 0)).T + as_zero @ (share * (self.code < 0)).T
 
     def decode(self, margins: np.ndarray, clear_odds: float = CLEAR_ODDS) -> pa.StructArray:
-        """The nearest codeword's language and probability, the next one, and whether it is close."""
+        """The nearest codeword's language and probability, the next, and whether it is close."""
         if len(self.languages) < 2:
             known = bool(self.languages)
             only = (self.languages[0] if known else UNDETERMINED, float(known), None, not known)

@@ -1,8 +1,8 @@
 """A Merkle manifest: one hash that commits to a whole corpus, and a short proof for each document.
 
 Each source has a tree over its documents, and one more tree joins the sources' *subroots*. On every
-level, each run of ``arity`` consecutive nodes is hashed into a parent until one node remains. Hashes
-are SHA-256 in lower-case hexadecimal, and a parent hashes that text.
+level, each run of ``arity`` consecutive nodes is hashed into a parent until one node remains.
+Hashes are SHA-256 in lower-case hexadecimal, and a parent hashes that text.
 
 A node lives in the row of its first leaf, so its siblings are a fixed number of rows away, and
 ``lag`` and ``lead`` fetch them. A window covers one block of a tree, never a whole source, and
@@ -50,7 +50,7 @@ def leaf_hash(fields: Sequence[Column | str] = LEAF_FIELDS) -> Column:
 
 
 def _climb(nodes: DataFrame, arity: int, levels: int) -> DataFrame:
-    """Give each row its ``block`` and its ``steps`` up there; the first row gets the block's root."""
+    """Give each row its ``block`` and its ``steps`` there; the first row gets the block's root."""
     width = arity**levels
     block = Window.partitionBy("tree", "block").orderBy("position")
     whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -96,7 +96,7 @@ def _grow(nodes: DataFrame, order: Sequence[str], arity: int, block_rows: int) -
 
 
 def _descend(forest: _Forest, tops: DataFrame) -> DataFrame:
-    """Hand the columns of ``tops`` down to each tree's rows, putting their steps before ``proof``."""
+    """Hand the columns of ``tops`` down to each tree's rows, whose steps go before ``proof``."""
     handed = [name for name in tops.columns if name != "tree"]
     rows = tops.withColumn("position", F.lit(0).cast("long"))
     for tier in reversed(forest.tiers):
@@ -109,9 +109,9 @@ def with_proofs(leaves: DataFrame, arity: int = ARITY, block_rows: int = BLOCK_R
     """Add ``subroot``, ``root`` and ``proof`` to rows of ``doc_id``, ``source`` and ``leaf``.
 
     A proof has, for each level from the leaf up, the siblings to the ``left`` and to the ``right``.
-    Leaves ascend by id, null first and ties by hash; sources ascend bytewise, null first. A repeated
-    row is a leaf each time. Other columns are kept unless they have the name of a result, and an
-    empty table gives an empty one.
+    Leaves ascend by id, null first and ties by hash; sources ascend bytewise, null first. A
+    repeated row is a leaf each time. Other columns are kept unless they have the name of a result,
+    and an empty table gives an empty one.
     """
     if arity < 2:
         raise ValueError("A parent needs room for at least two children")
@@ -164,7 +164,7 @@ def with_verdicts(manifest: DataFrame, presented: Column | str) -> DataFrame:
 def verify_documents(
     docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = LEAF_FIELDS
 ) -> DataFrame:
-    """For each row its ``doc_id``, and whether it is ``verified`` as part of the corpus of ``root``.
+    """For each row its ``doc_id``, and whether it is ``verified`` as belonging to this ``root``.
 
     Only the root has to be trusted, not the manifest. The documents may be any part of the corpus;
     altered and added ones fail, and a repeated row is judged each time.
