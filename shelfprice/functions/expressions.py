@@ -20,13 +20,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def in_python(helper: Callable[[Any], Any], result: DataType, values: Column) -> Column:
-    """Apply a Python helper to each value, exchanging Arrow batches with the JVM.
-
-    The helper's module travels with the tasks, so executors need not have the package installed.
-    """
+def shipped(helper: Callable) -> Callable:
+    """Let a helper's module travel with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[helper.__module__])
-    arrow_type = to_arrow_type(result)
+    return helper
+
+
+def in_python(helper: Callable[[Any], Any], result: DataType, values: Column) -> Column:
+    """Apply a Python helper to each value, exchanging Arrow batches with the JVM."""
+    helper, arrow_type = shipped(helper), to_arrow_type(result)
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.array([helper(value) for value in batch.to_pylist()], arrow_type)

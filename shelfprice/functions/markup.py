@@ -49,7 +49,7 @@ _IS_JSONLD = (
     rf"script{_NAME_END}(?:[\s/]++|{_OTHER_ATTRIBUTE})*+type\s*+=\s*+"
     rf"""(?:"{_JSONLD_TYPE}"|'{_JSONLD_TYPE}'|{_JSONLD_TYPE}[\s>])"""
 )
-_NEXT_JSONLD_BODY = (
+NEXT_JSONLD_BODY = (
     rf"(?i)\G(?:[^<]++|<(?!{_IS_JSONLD})(?:{_MARKUP})?+)*+"
     rf"<{_start_tag('script')}({_content('script')})<{_end_tag('script')}"
 )
@@ -93,12 +93,17 @@ def _without_templates(html: Column) -> Column:
     def read(so_far: Column, stretch: Column) -> Column:
         change = F.when(stretch.rlike(f"(?i)^<{_start_tag('template')}"), 1).otherwise(-1)
         depth = F.greatest(so_far.depth + change, F.lit(0))
-        shown = F.when(depth == 0, F.concat(so_far.shown, stretch)).otherwise(so_far.shown)
-        return F.struct(depth.alias("depth"), shown.alias("shown"))
+        marks = F.concat(so_far.marks, F.when(depth == 0, "+").otherwise("-"))
+        return F.struct(depth.alias("depth"), marks.alias("marks"))
 
-    stretches = F.regexp_extract_all(html, F.lit(_UP_TO_TEMPLATE_TAG), 0)
-    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("shown"))
-    outside = F.aggregate(stretches, nothing, read).shown
+    def shown(stretches: Column) -> Column:
+        # Only one mark per stretch is carried along, so that the page itself is copied once.
+        nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("marks"))
+        marks = F.split(F.aggregate(stretches, nothing, read).marks, "")
+        kept = F.zip_with(stretches, marks, lambda stretch, mark: F.when(mark == "+", stretch))
+        return F.array_join(kept, "")
+
+    outside = bind(F.regexp_extract_all(html, F.lit(_UP_TO_TEMPLATE_TAG), 0), shown)
     return F.when(html.rlike("(?i)<template"), outside).otherwise(html)
 
 
@@ -114,4 +119,4 @@ def visible_text(html: Column) -> Column:
 
 def jsonld_bodies(html: Column) -> Column:
     """The bodies of the page's JSON-LD scripts; commented-out and unclosed ones do not count."""
-    return F.regexp_extract_all(html, F.lit(_NEXT_JSONLD_BODY), 1)
+    return F.regexp_extract_all(html, F.lit(NEXT_JSONLD_BODY), 1)

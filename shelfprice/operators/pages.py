@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shelfprice.functions import jsonld, listing_text, markup
 from shelfprice.functions.prices import parse_price
 from shelfprice.functions.text import tidy_name
+from shelfprice.scaling.rows import with_costly_columns
+from shelfprice.schemas import LIST_PRICE, OFFER_PRICE
 
 FIRST_ERROR_STATUS = 400
 
@@ -83,3 +85,23 @@ def rendered_listings(captures: DataFrame) -> DataFrame:
     pairs = listing_text.line_pairs(F.col("rendered_text"))
     matches = _items_per_capture(captures, pairs, "match_pos")
     return matches.select("capture_id", "item.line_no", "item.price_line_no", *_name_and_price())
+
+
+def page_discounts(captures: DataFrame) -> DataFrame:
+    """The listings of the three text rules whose price is followed by a higher, former one."""
+    offers = listing_text.shown_offers(markup.visible_text(F.col("html")), F.col("rendered_text"))
+    amounts = {
+        LIST_PRICE: parse_price(F.col("item.former_text")),
+        OFFER_PRICE: parse_price(F.col("item.current_text")),
+    }
+    priced = with_costly_columns(_items_per_capture(captures, offers, "match_pos"), amounts)
+    former, current = map(F.col, amounts)
+    return priced.where((current > 0) & (former > current)).select(
+        "capture_id",
+        "item.found_by",
+        "item.listing_pos",
+        tidy_name(F.col("item.name")).alias("producto"),
+        former,
+        current,
+        (100 * (former - current) / former).alias("descuento_pct"),
+    )

@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfprice.errors import require_rows
-from shelfprice.operators import catalog, extraction, monitoring, pages
+from shelfprice.operators import catalog, extraction, monitoring, pages, source_rules
 from shelfprice.plans.inputs import Inputs
+from shelfprice.scaling.joins import HotKeys
 from shelfprice.sources.outputs import Outputs
+from shelfprice.sources.saved_files import match_index, read_index
+from shelfprice.sources.storage import store
 
 
 def store_extracted(
@@ -20,6 +24,39 @@ def store_extracted(
     return outputs.write_unless_empty("extracted_listings", raw, "tipo_extraccion", problem)
 
 
+def extract_page_files(entries: DataFrame, folder: str, outputs: Outputs) -> DataFrame:
+    """Extract and store the raw listings of a folder of saved HTML files, with their ``encoding``.
+
+    The folder's index gives each file's ``capture_id``, ``url`` and ``captured_on``. Files that are
+    undecodable, missing or not in the index are reported, and stop nothing.
+    """
+    spark = outputs.spark
+    index = read_index(spark, folder, "capture_id bigint, url string, captured_on date")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(folder, pathGlobFilter="*.htm{,l}")
+    files = files.select(F.col("_metadata.file_path").alias("file_id"), "content")
+    parsed = store(match_index(extraction.parse_page_files(files), index, folder))
+    is_sound = F.col("problem").isNull()
+    unreadable = parsed.where(~is_sound).drop("structured", "textual")
+    outputs.quarantine("unreadable_page_files", unreadable)
+
+    sound, sources = parsed.where(is_sound), catalog.enabled_sources(entries)
+    raw = extraction.source_listings(sources, sound, HotKeys(sound, ["url"]), per=["encoding"])
+    return outputs.write("page_file_listings", raw)
+
+
+def extract_with_rules(
+    entries: DataFrame,
+    captures: DataFrame,
+    rules: DataFrame,
+    outputs: Outputs,
+    rendered_sites: Sequence[str] = extraction.RENDERED_SITES,
+) -> DataFrame:
+    """Extract and store listings in each source's own currency, by a table of rules per source."""
+    listings = source_rules.extract_by_rules(entries, captures, rules, rendered_sites)
+    return outputs.write("listings_by_currency", listings)
+
+
 def extract_listings(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +116,11 @@ def rendered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.rendered_listings(Inputs(spark, data_dir).captures())
 
 
+def extract_page_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the list price, offer price and discount of the listings that pages show as reduced."""
+    return pages.page_discounts(Inputs(spark, data_dir).captures())
+
+
 def source_yield(
     spark: SparkSession, data_dir: str, rendered_sites: Sequence[str] = extraction.RENDERED_SITES
 ) -> DataFrame:

@@ -73,11 +73,21 @@ def salted_join(
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 
+def _with_slots(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
+    taken = lookup.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col("_slot"), how)
+
+
 def probably_matching(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """All rows whose key is in ``lookup``, and a few others, without shuffling the rows.
 
     This is a Bloom filter with one hash. It spares costly work before an exact join.
     """
-    slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
-    taken = lookup.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
+    return _with_slots(rows, lookup, key, "left_semi")
+
+
+def with_probable_match(rows: DataFrame, name: str, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows, with a flag that says whether ``probably_matching`` would keep them."""
+    marked = _with_slots(rows, lookup, key, "left")
+    return marked.withColumn(name, F.col("_slot").isNotNull()).drop("_slot")

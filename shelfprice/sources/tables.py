@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfprice.errors import require_columns
 from shelfprice.schemas import INPUT_SCHEMAS
 
 
@@ -31,6 +32,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
+def read_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """These columns of a list that may be kept by hand: CSV with a header, or else Parquet."""
+    is_csv = path.rstrip("/").endswith(".csv")
+    table = spark.read.csv(path, header=True, escape='"') if is_csv else spark.read.parquet(path)
+    fields = StructType.fromDDL(schema)
+    require_columns(table, fields.names, f"The rows of {path}")
+    return table.select(*(table[field.name].cast(field.dataType) for field in fields))
+
+
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The retailer catalog, from a Parquet table or a hand-written YAML file.
 

@@ -5,12 +5,26 @@ import re
 from decimal import Decimal
 from functools import cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from tests.support.compare import grouped
 from tests.support.tables import sql_rows, table_rows
 
-AMOUNT = re.compile(r"(?i:₡|CRC|\\u20a1)\s*(?P<amount>[0-9][0-9.,\s]{2,})")
-NAME_AND_AMOUNT = re.compile(r"(?P<name>(?i:vino)[^₡]{3,140})\s+" + AMOUNT.pattern)
+
+class Rule(NamedTuple):
+    keyword: str = "Vino"
+    sign: str = "₡"
+    currency: str = "CRC"
+    lines_ahead: int = 4
+
+    def amount(self) -> re.Pattern:
+        markers = [self.sign, self.currency, *[r"\u20a1"] * (self.sign == "₡")]
+        marker = "|".join(map(re.escape, markers))
+        return re.compile(rf"(?:{marker})\s*(?P<amount>[0-9][0-9.,\s]{{2,}})", re.IGNORECASE)
+
+    def name_and_amount(self) -> re.Pattern:
+        name = rf"(?P<name>{re.escape(self.keyword)}[^{re.escape(self.sign)}]{{3,140}})\s+"
+        return re.compile(name + self.amount().pattern, re.IGNORECASE)
 
 
 class Page(HTMLParser):
@@ -106,29 +120,56 @@ def products(body: str) -> list[tuple]:
     ]
 
 
-def keyword_pairs(text: str) -> list[tuple]:
-    return [(tidy(m["name"]), amount_of(m["amount"])) for m in NAME_AND_AMOUNT.finditer(text)]
+def keyword_pairs(text: str, rule: Rule = Rule()) -> list[tuple]:
+    matches = rule.name_and_amount().finditer(text)
+    return [(tidy(match["name"]), amount_of(match["amount"])) for match in matches]
+
+
+def _fallback_chunks(text: str, rule: Rule = Rule()) -> list[str]:
+    chunks = [] if keyword_pairs(text, rule) else re.split(rf"\s{{2,}}|(?={rule.keyword}\b)", text)
+    named = (own for own in chunks if rule.keyword.lower() in re.findall(r"\w+", own.lower()))
+    return list(filter(rule.amount().search, named))
 
 
-def fallback_pairs(text: str) -> list[tuple]:
-    chunks = [] if keyword_pairs(text) else re.split(r"\s{2,}|(?=Vino\b)", text)
+def fallback_pairs(text: str, rule: Rule = Rule()) -> list[tuple]:
     return [
-        (tidy(AMOUNT.sub(" ", chunk)[:140]), amount_of(amounts[0]))
-        for chunk in chunks
-        if (amounts := AMOUNT.findall(chunk)) and "vino" in re.findall(r"\w+", chunk.lower())
+        (tidy(rule.amount().sub(" ", chunk)[:140]), amount_of(rule.amount().findall(chunk)[0]))
+        for chunk in _fallback_chunks(text, rule)
     ]
 
 
-def line_pairs(text: str) -> list[tuple]:
+def line_pairs(text: str, rule: Rule = Rule()) -> list[tuple]:
     lines = dict(enumerate(text.splitlines(), 1))
-    price_lines = [number for number in lines if re.search(r"(₡|CRC)\s*[0-9]", lines[number])]
+    priced = re.compile(rf"({re.escape(rule.sign)}|{rule.currency})\s*[0-9]")
+    price_lines = [number for number in lines if priced.search(lines[number])]
     return [
         (number, below[0], tidy(line), amount_of(lines[below[0]]))
         for number, line in lines.items()
-        if "Vino" in line and (below := [n for n in price_lines if number < n <= number + 4])
+        if rule.keyword in line
+        and (below := [n for n in price_lines if number < n <= number + rule.lines_ahead])
     ]
 
 
+def discounts(page: dict) -> list[tuple]:
+    """The reduced listings of one of the ``answered_captures``."""
+    amount, lines = Rule().amount(), (page["rendered_text"] or "").splitlines()
+    matches = list(Rule().name_and_amount().finditer(page["text"]))
+    kind = "text" if matches else "fallback"
+    matches = matches or list(map(amount.search, _fallback_chunks(page["text"])))
+    priced = [(kind, n + 1, page["textual"][n][0], match) for n, match in enumerate(matches)]
+    for number, price_line, name, _ in page["lines"]:
+        priced.append(("rendered", number, name, amount.search(lines[price_line - 1])))
+    rows = []
+    for *listing, match in priced:
+        after = match and amount.search(match.string, match.end())
+        if after and match.string[match.end() : after.start()].strip().lower() in ("", "antes"):
+            current, former = amount_of(match["amount"]) or 0, amount_of(after["amount"]) or 0
+            if 0 < current < former:
+                cut = 100 * (former - current) / former
+                rows.append((page["capture_id"], *listing, former, current, cut))
+    return rows
+
+
 @cache
 def answered_captures(data_dir: str) -> dict[int, dict]:
     """The distinct captures that are not errors, each with everything the rules find in it."""
@@ -163,3 +204,22 @@ def scanned_pages(data_dir: str) -> list[dict]:
         source = sources[scan["catalog_pos"], scan["category_pos"]][0]
         pages.append(source | scan | {"items": list(first_spellings.values())})
     return pages
+
+
+def listings_by_rule(data_dir: str, rule_of, body_for=lambda source, body: body) -> list[dict]:
+    """Each source's listings by its own rule, from the bodies as that source gets them."""
+    rows = []
+    for scan in (scan for scan in scanned_pages(data_dir) if scan["outcome"] == "ok"):
+        rule, stored = rule_of(scan), answered_captures(data_dir)[scan["capture_id"]]
+        if scan["route"] == "rendered":
+            found = line_pairs(body_for(scan, stored["rendered_text"]), rule)
+        else:
+            page = Page(body_for(scan, stored["html"]))
+            found = [(tidy(n), price) for body in page.blocks for n, price in products(body) if n]
+            found += keyword_pairs(page.text, rule) + fallback_pairs(page.text, rule)
+        firsts = {}
+        for *_, name, price in (pair for pair in found if pair[-1] is not None):
+            listing = {"item_pos": len(firsts) + 1, "producto": name, "price": price}
+            firsts.setdefault((name.lower(), price), scan | rule._asdict() | listing)
+        rows += firsts.values()
+    return rows
