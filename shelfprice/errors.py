@@ -21,6 +21,10 @@ class NoDataError(InputError):
     """A step produced no rows, so the steps after it have nothing to work on."""
 
 
+class UnfinishedRunError(InputError):
+    """A folder's tables are being written, or a stop has left them incomplete."""
+
+
 def require_columns(table: DataFrame, required: Iterable[str], name: str) -> None:
     """Fail while the plan is built, before any job runs, if columns are absent."""
     missing = set(required) - set(table.columns)

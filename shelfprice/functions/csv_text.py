@@ -1,4 +1,8 @@
-"""Splitting CSV text that is held in a column, where every file may have a header of its own."""
+"""Splitting CSV text that is held in a column, where every file may have a header of its own.
+
+As in spreadsheets, a quote opens quoting only as a field's first character, so ``Vino 12"`` needs
+none. Within quoting two quotes stand for one, and a lone one ends it; what follows joins the field.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +17,12 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_QUOTED = '"[^"]*+"?+'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++'
-_FIELD_AFTER_COMMA = rf',((?:[^",]++|{_QUOTED})*+)'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_OPENING_QUOTE, _STRAY_QUOTE = r'(?<![^,\n])"', r'(?<=[^,\n])"'
+_RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"?+|"|\r(?!\n))++'
+_CLOSED = rf'^(?:[^"]++|{_OPENING_QUOTE}{_QUOTED_TEXT}"|{_STRAY_QUOTE})*+\z'
+_FIELD_AFTER_COMMA = f',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+_QUOTED_FIELD = f'(?s)^"({_QUOTED_TEXT})"?+(.*+)'
 
 
 def _without_mark(text: Column) -> Column:
@@ -27,12 +34,18 @@ def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(_without_mark(text), F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(text: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether quoting is open after this text, which starts a record or goes on within quotes."""
+    opened = F.concat(F.lit('"'), text) if starts_in_quotes else text
+    return F.when(text.contains('"'), ~opened.rlike(_CLOSED)).otherwise(starts_in_quotes)
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of a record, unquoted and untrimmed."""
 
     def unquote(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+        inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)

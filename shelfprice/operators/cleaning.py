@@ -113,6 +113,16 @@ def rejected_listings(raw: DataFrame) -> DataFrame:
     return rejected.select(*raw.columns, "reason", "kept_row_seq")
 
 
+def record_outcomes(raw: DataFrame, clean: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Every raw row, typed, with its ``outcome``: "clean", "duplicate" or its defect.
+
+    ``clean`` is what cleaning kept of these rows, and the ``order`` columns identify a row.
+    """
+    kept = clean.select(*order, F.lit("clean").alias("outcome"))
+    outcome = F.coalesce("outcome", defect(), F.lit("duplicate"))
+    return with_prices_and_keys(raw).join(kept, list(order), "left").withColumn("outcome", outcome)
+
+
 def recoverable_listings(raw: DataFrame) -> DataFrame:
     """Rows that cleaning drops for an unreadable price or volume, but the page rules can read.
 

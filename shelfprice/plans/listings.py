@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shelfprice.errors import require_rows
 from shelfprice.functions.prices import parse_price
 from shelfprice.operators import charts, cleaning, estimates, quality, reports
+from shelfprice.plans.deliveries import load_saved
 from shelfprice.plans.inputs import Inputs
 from shelfprice.schemas import FINAL_PRICE, LIST_PRICE, OFFER_PRICE, UNIT_PRICE, VOLUME
-from shelfprice.sources.csv_files import read_csv, read_saved
+from shelfprice.sources.csv_files import read_csv
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import materialize
 
@@ -83,7 +84,7 @@ def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved_prices(outputs: Outputs, data_dir: str, clean_table: str | None) -> DataFrame:
     """The chartable prices of a saved clean table; without one, the archive is cleaned first."""
     if clean_table:
-        return charts.chartable_prices(read_saved(outputs.spark, clean_table))
+        return charts.chartable_prices(load_saved(clean_table, outputs, charts.CHART_COLUMNS))
     return charts.chartable_prices(clean_listings(outputs.spark, data_dir, outputs.folder))
 
 

@@ -1,12 +1,24 @@
-"""Readers for folders of CSV files."""
+"""Reading CSV files of any size, with many tasks to a file.
 
-from typing import NamedTuple
+Whether a line starts a record depends on whether the lines before it leave a quote open. A line is
+therefore a *move*: it leads from either state, outside or within quotes, to one of them. A task
+composes the moves of its *block* of a file for both states in which the block may start. Composing
+the blocks' own moves then tells which of the two readings holds. The text is scanned and stored
+once, and only records that span lines are shuffled.
+"""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfprice.functions.csv_text import missing_as_null
+from shelfprice.functions.csv_text import ends_in_quotes, missing_as_null
+from shelfprice.functions.expressions import shipped
+from shelfprice.scaling.joins import salted_join
+from shelfprice.sources.blocks import BLOCK, block_runs, most_record_bytes, scan_blocks
 from shelfprice.sources.storage import matching_paths, store
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and white space is significant.
@@ -17,81 +29,161 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A block is the part of a file that one task scans.
-_BLOCK = ["file_id", "block"]
+
+_RECORD = ["file_id", "record_pos"]
+# The two readings of a block, by the state in which it starts.
+_READINGS = ("outside", "within")
+_LINES = ", ".join(
+    ["file_id string, block long, text string, line_no long"]
+    + [f"{name} struct<begun: long, goes_on: boolean, is_open: boolean>" for name in _READINGS]
+)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV files that share one header, such as a published table. Without a schema all is text."""
+    """A table published as small CSV files, one task to each. Without a schema all is text."""
     table = spark.read.csv(path, schema=schema, multiLine=True, **CSV_DIALECT)
     texts = [name for name, kind in table.dtypes if kind == "string"]
     return table.withColumns({name: missing_as_null(table[f"`{name}`"]) for name in texts})
 
 
-def read_saved(spark: SparkSession, path: str) -> DataFrame:
-    """A saved table: a CSV file, a folder of CSV files, or else Parquet."""
-    is_csv = path.endswith(".csv") or matching_paths(spark, f"{path}/*.csv")
-    return read_csv(spark, path) if is_csv else spark.read.parquet(path)
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a CSV file or a folder of them."""
+    return path.endswith(".csv") or bool(matching_paths(spark, f"{path}/*.csv"))
 
 
-class CsvFiles(NamedTuple):
-    """Files with headers of their own. The path is the ``file_id``, so they count in name order.
+def _states_after(from_outside: np.ndarray, from_within: np.ndarray, start: bool) -> np.ndarray:
+    """Whether quoting is open after each move. A move keeps the state, swaps it or sets it."""
+    swapped = np.cumsum(from_outside & ~from_within) % 2 == 1
+    sets = from_outside == from_within
+    last_set = np.maximum.accumulate(np.where(sets, np.arange(len(sets)), -1))
+    return np.where(last_set < 0, start, (from_outside ^ swapped)[last_set]) ^ swapped
 
-    ``heads`` has each file's header as ``csv_text``. ``records`` has every later ``record`` as it
-    is written, with its ``record_pos`` in the file from 1. An empty file is in neither.
-    """
 
-    heads: DataFrame
-    records: DataFrame
+def _read_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number each block's lines, and give for both readings what is known of each line's record."""
+    for is_first, lines in block_runs(batches):
+        if is_first:
+            seen, carried = 0, {name: (name == "within", 0) for name in _READINGS}
+        moves = [lines[name].to_numpy(zero_copy_only=False) for name in _READINGS]
+        columns = {name: lines[name] for name in (*BLOCK, "text")}
+        columns["line_no"] = seen + 1 + np.arange(len(lines))
+        for name, (start, records) in carried.items():
+            is_open = _states_after(*moves, start)
+            goes_on = np.append(start, is_open[:-1])
+            starts = ~goes_on & ~lines["is_blank"].to_numpy(zero_copy_only=False)
+            facts = {"begun": records + np.cumsum(starts), "goes_on": goes_on, "is_open": is_open}
+            no_record = pa.array(~starts & ~goes_on)
+            columns[name] = pa.StructArray.from_arrays(facts.values(), list(facts), mask=no_record)
+            carried[name] = is_open[-1], facts["begun"][-1]
+        seen += len(lines)
+        yield pa.record_batch(columns)
 
 
-def _before_each_block(lines: DataFrame, total: Column, name: str) -> DataFrame:
-    """For each block, the sum of an aggregate over the earlier blocks of its file."""
-    so_far = F.sum("total").over(Window.partitionBy("file_id").orderBy("block"))
-    blocks = lines.groupBy(_BLOCK).agg(total.alias("total"))
-    return store(blocks.select(*_BLOCK, (so_far - F.col("total")).alias(name)))
+def _true_reading() -> Column:
+    return F.when(F.col("starts_within"), F.col("within")).otherwise(F.col("outside"))
 
 
-def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of records, each with how many records have ``begun`` in its block so far."""
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    line, quotes = F.col("value"), F.col("quotes")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line,
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
-    )
-    so_far = Window.partitionBy(_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    unquoted = (F.col("quotes_before") + F.sum(quotes).over(so_far) - quotes) % 2 == 0
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """For each block, whether it ``starts_within`` quotes, and the lines and records before it."""
+
+    def outcome(name: str) -> Column:
+        is_open = F.max_by(F.coalesce(f"{name}.is_open", F.lit(False)), "line_no")
+        return F.struct(F.max(f"{name}.begun").alias("begun"), is_open.alias("is_open")).alias(name)
+
+    def before(value: Column) -> Column:
+        return F.coalesce(F.sum(value.cast("long")).over(earlier), F.lit(0))
+
+    earlier = Window.partitionBy("file_id").orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(BLOCK).agg(F.count("*").alias("lines"), *map(outcome, _READINGS))
+    from_outside, from_within = (F.col(f"{name}.is_open") for name in _READINGS)
+    swapped = F.col("swapped")
+    last_set = F.last(F.when(from_outside == from_within, from_outside != swapped), True)
     return (
-        lines.join(_before_each_block(lines, F.sum(quotes), "quotes_before"), _BLOCK)
-        .withColumn("starts", unquoted)
-        .where(~(F.col("starts") & line.isin("", "\r")))
+        blocks.withColumn("swapped", before(from_outside & ~from_within) % 2 == 1)
+        .withColumn("starts_within", F.coalesce(last_set.over(earlier), F.lit(False)) != swapped)
         .select(
-            *_BLOCK,
-            "line_no",
-            line,
-            F.count_if("starts").over(so_far).alias("begun"),
-            (F.col("starts") & (quotes % 2 == 0)).alias("is_whole"),
+            *BLOCK,
+            "starts_within",
+            before(F.col("lines")).alias("lines_before"),
+            before(_true_reading().begun).alias("records_before"),
         )
     )
 
 
-def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
-    """Split a CSV file, or a folder of them, into records; many tasks share a large file.
+class CsvFiles:
+    """A CSV file or a folder of them, split into records. Each file has a header of its own.
+
+    The path is the ``file_id``, so files count in name order. ``record_pos`` numbers a file's data
+    records from 1, and ``line_no`` is the line on which one starts. Empty lines are no records.
 
-    A line starts a record if an even number of quotes precedes it. Blocks pass on only their counts
-    of quotes and of records, and only records with quoted line breaks have to be pieced together.
+    ``heads`` has each file's header as ``csv_text``. ``unreadable`` has the records that a stray
+    opening quote has run away with: their ``problem`` is that they are ``unclosed`` at the end of
+    the file, or ``oversized``, beyond ``spark.shelfprice.recordBytes``. As such a record may be
+    most of a file, it is never put together; each of its lines is a row, with the text in
+    ``record``.
     """
-    lines = store(_marked_lines(spark, path))
-    numbered = lines.join(_before_each_block(lines, F.max("begun"), "records_before"), _BLOCK)
-    numbered = numbered.withColumn("record_pos", F.col("records_before") + F.col("begun") - 1)
-    place = ["file_id", "record_pos"]
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value"))).value
-    pieced = numbered.where("NOT is_whole").groupBy(place).agg(F.array_join(in_order, "\n"))
-    records = numbered.where("is_whole").select(*place, "value").union(pieced)
-    records = records.select(*place, F.regexp_replace("value", r"\r\z", "").alias("record"))
-    heads = records.where("record_pos = 0").select("file_id", F.col("record").alias("csv_text"))
-    return CsvFiles(store(heads), records.where("record_pos > 0"))
+
+    def __init__(self, spark: SparkSession, path: str):
+        text = F.col("text")
+        moves = {name: ends_in_quotes(text, name == "within") for name in _READINGS}
+        scan = scan_blocks(spark, path, "*.csv", "\n")
+        scan = scan.withColumns({**moves, "is_blank": text.isin("", "\r")})
+        self._lines = store(scan.mapInArrow(shipped(_read_both_ways), _LINES))
+        self._blocks = store(_block_starts(self._lines))
+
+        self._tall = store(self._join_lines(self._placed(self._blocks).where("is_partial")))
+        self.unreadable = self._tall.where(F.col("problem").isNotNull())
+        # Only a block's first record can be a header, and Parquet can skip the others.
+        firsts = self._lines.where("outside.begun = 1 OR within.begun = 1")
+        headers = self._records(firsts, self._blocks, self._tall).where("record_pos = 0")
+        self.heads = store(headers.select("file_id", F.col("record").alias("csv_text")))
+
+    def records(self, layouts: DataFrame) -> DataFrame:
+        """Each data ``record`` as it is written, with its file's row of ``layouts``, if it has one.
+
+        The layouts join the blocks, not the records, so a huge file is no hot key.
+        """
+        layouts = store(layouts)
+        blocks = store(self._blocks.join(layouts, "file_id"))
+        tall = salted_join(self._tall, layouts, ["file_id"])
+        return self._records(self._lines, blocks, tall).where("record_pos > 0")
+
+    def _placed(self, blocks: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+        """The lines of records, in the reading that holds, with the blocks' further columns."""
+        reading = _true_reading()
+        known = (self._lines if lines is None else lines).join(blocks, BLOCK)
+        return known.where(reading.isNotNull()).select(
+            "file_id",
+            (F.col("records_before") + reading.begun - 1).alias("record_pos"),
+            (F.col("lines_before") + F.col("line_no")).alias("line_no"),
+            F.col("text").alias("record"),
+            reading.is_open.alias("is_open"),
+            (reading.goes_on | reading.is_open).alias("is_partial"),
+            *(name for name in blocks.columns if name not in self._blocks.columns),
+        )
+
+    def _records(self, lines: DataFrame, blocks: DataFrame, tall: DataFrame) -> DataFrame:
+        flat = self._placed(blocks, lines).where("NOT is_partial").drop("is_open", "is_partial")
+        records = flat.unionByName(tall.where(F.col("problem").isNull()).drop("problem"))
+        record = F.col("record")
+        unended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
+        return records.withColumn("record", unended.otherwise(record))
+
+    @staticmethod
+    def _join_lines(lines: DataFrame) -> DataFrame:
+        """Put the records together that span these lines, after measuring them."""
+        most = most_record_bytes(lines.sparkSession)
+        problem = F.when(F.bool_and("is_open"), "unclosed")
+        problem = problem.when(F.sum(F.octet_length("record") + 1) > most, "oversized")
+        lines = store(lines)
+        problems = lines.groupBy(_RECORD).agg(problem.alias("problem")).dropna()
+        judged = salted_join(lines, problems, _RECORD, "left")
+
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "record"))).record
+        apart = F.when(F.col("problem").isNotNull(), F.col("line_no"))
+        return (
+            judged.groupBy(*_RECORD, "problem", apart)
+            .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("record"))
+            .select(*_RECORD, "line_no", "problem", "record")
+        )

@@ -16,7 +16,7 @@ from shelfprice.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-# A CSV file with quoted line breaks is read by one task, so no file may grow large.
+# Spark's own reader gives one task a whole CSV file with quoted line breaks, so files stay small.
 CSV_ROWS_PER_FILE = 250_000
 
 
@@ -66,11 +66,13 @@ class Outputs:
             raise NoDataError(problem)
         return self.read(name, table.schema)
 
-    def quarantine(self, name: str, rejects: DataFrame, load: str | None = None) -> None:
+    def quarantine(self, name: str, rejects: DataFrame, load: str | None = None) -> DataFrame:
         """Store input that a job, or one ``load`` of it, set aside, and warn if there is any."""
         name = f"{name}/load={load}" if load else name
-        if count := self.write(name, rejects).count():
+        stored = self.write(name, rejects)
+        if count := stored.count():
             log.warning("Set %d rows aside in %s", count, self.path(name))
+        return stored
 
     def write_by_day(
         self, name: str, table: DataFrame, day: str, keep_other_days: bool = True

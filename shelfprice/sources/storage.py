@@ -3,6 +3,7 @@
 Intermediate results go to ``spark.checkpoint.dir``, where they outlive any executor.
 """
 
+import json
 import shutil
 import tempfile
 import uuid
@@ -10,6 +11,7 @@ from collections.abc import Callable, Sequence
 from contextlib import closing
 from itertools import accumulate
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +47,26 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_note(spark: SparkSession, path: str, note: object) -> None:
+    """Write a few facts, such as a run's settings, as a small JSON file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What ``write_note`` wrote; None if there is no such file, or a stop has cut it short."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        text = bytes(file.readAllBytes())
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return None
+
+
 class OwnFolders:
     """Parquet folders written in this run. These are the only ones that may be removed again."""
 

@@ -13,7 +13,6 @@ from shelfprice.functions.csv_text import MISSING_TOKENS
 from shelfprice.plans import deliveries, history, listings, streams
 from shelfprice.sources.csv_files import read_csv
 from shelfprice.sources.outputs import Outputs
-from tests.conftest import changed_settings
 from tests.support.compare import assert_rows, grouped
 from tests.support.slow_files import delivered_files, number
 from tests.support.tables import DATED_HEADER, NOON, delivery, sql_rows, table_rows, write_tables
@@ -34,7 +33,7 @@ def test_records_are_read_by_their_own_header(spark, data_dir, tmp_path):
     accepted = [file for file in delivered_files(data_dir) if file["verdict"] == "ok"]
     expected = [record for file in accepted for record in file["records"]]
     assert_rows(deliveries.read_listing_csv(spark, data_dir, tmp_path), expected)
-    overlong = spark.read.parquet(str(tmp_path / "overlong_records"))
+    overlong = spark.read.parquet(str(tmp_path / "broken_records"))
     assert overlong.count() == sum(file["overlong_records"] for file in accepted) > 0
 
 
@@ -100,7 +99,9 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert written == rows
 
 
-def test_files_on_disk_are_split_over_tasks_and_read_like_stored_ones(spark, awkward_dir, tmp_path):
+def test_files_on_disk_are_split_over_tasks_and_read_like_stored_ones(
+    spark, awkward_dir, tmp_path, blocks_of
+):
     # Quoted line breaks, and blank lines in and outside quotes, fall on all sides of the splits.
     tall = [f'2026-05-21,A,"""t""","Vino\r\n\n{"x" * n}\n",{n},,750\r\n' for n in range(60)]
     stored = [*table_rows(awkward_dir, "listing_files"), delivery(10**6, DATED_HEADER, *tall)]
@@ -109,13 +110,13 @@ def test_files_on_disk_are_split_over_tasks_and_read_like_stored_ones(spark, awk
     for file in files:
         (tmp_path / "raw" / f"{file['file_id']}.csv").write_bytes((file["csv_text"] or "").encode())
 
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        records = deliveries.load_csv_path(f"{tmp_path}/raw", Outputs(spark, tmp_path))
+    blocks_of(700)
+    records, _ = deliveries.load_csv_path(f"{tmp_path}/raw", Outputs(spark, tmp_path))
     file_id = F.regexp_extract("file_id", r"(-?\d+)\.csv$", 1).cast("bigint")
     accepted = [file for file in files if file["verdict"] == "ok"]
     expected = [record for file in accepted for record in file["records"]]
-    assert_rows(records.withColumn("file_id", file_id), expected)
-    overlong = spark.read.parquet(f"{tmp_path}/overlong_records")
+    assert_rows(records.withColumn("file_id", file_id).drop("line_no"), expected)
+    overlong = spark.read.parquet(f"{tmp_path}/broken_records")
     assert overlong.count() == sum(file["overlong_records"] for file in accepted) > 0
     refused = spark.read.parquet(f"{tmp_path}/refused_files").select("missing_columns")
     assert_rows(refused, [file for file in files if file["verdict"] == "missing_columns"])
