@@ -1,20 +1,26 @@
-"""The command line: run the price study, redraw its charts, or run any single job."""
+"""The command line: run the price study or a part of it, load saved files, or run any job."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.errors import InputError
+from shelfprice.errors import InputError, NoDataError
+from shelfprice.operators.charts import CHART_COLUMNS, NOTHING_TO_CHART
 from shelfprice.operators.extraction import RENDERED_SITES
+from shelfprice.operators.source_rules import RULES_SCHEMA
+from shelfprice.plans import study
+from shelfprice.plans.deliveries import load_saved
+from shelfprice.plans.extraction import extract_page_files, extract_with_rules
+from shelfprice.plans.indicators import load_indicator_files
 from shelfprice.plans.registry import all_jobs
-from shelfprice.plans.study import publish_charts, run_study
+from shelfprice.schemas import INPUT_SCHEMAS
 from shelfprice.session import build_session
-from shelfprice.sources.csv_files import read_saved
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.tables import read_catalog, spread
+from shelfprice.sources.releases import Releases
+from shelfprice.sources.tables import empty_table, read_catalog, read_list, spread
 
 log = logging.getLogger("shelfprice")
 
@@ -37,22 +43,58 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.cores)
 
 
+def _origin(spark: SparkSession, catalog: DataFrame, options: argparse.Namespace) -> study.Origin:
+    if options.pages:
+        captures = spread(spark.read.parquet(options.pages))
+        return study.from_captures(catalog, captures, options.rendered_sites)
+    if options.page_files:
+        return study.from_page_files(catalog, options.page_files)
+    if options.archive:
+        return study.from_archive(spread(spark.read.parquet(options.archive)))
+    return study.from_csv(options.replay)
+
+
 def _study(options: argparse.Namespace) -> None:
     spark = _session(options)
-    study = run_study(
-        read_catalog(spark, options.catalog),
-        Outputs(spark, options.out),
-        captures=spread(spark.read.parquet(options.pages)) if options.pages else None,
-        csv_files=options.replay,
-        rendered_sites=options.rendered_sites,
-    )
-    study.quality.orderBy("metric_pos").show(truncate=False)
+    catalog = read_catalog(spark, options.catalog)
+    run = study.publish_study if options.publish else study.run_study
+    tables = run(_origin(spark, catalog, options), catalog, Outputs(spark, options.out))
+    tables.quality.orderBy("metric_pos").show(truncate=False)
+    if tables.charts is None:
+        raise NoDataError(NOTHING_TO_CHART)
+
+
+def _published(options: argparse.Namespace) -> None:
+    release = Releases(Outputs(_session(options), options.out)).latest()
+    print(f"Run {release.run_no} is in {release.outputs.folder}")
+    study.read_study(release.outputs).quality.orderBy("metric_pos").show(truncate=False)
 
 
 def _charts(options: argparse.Namespace) -> None:
+    outputs = Outputs(_session(options), options.out)
+    catalog = read_catalog(outputs.spark, options.catalog) if options.catalog else None
+    study.publish_charts(load_saved(options.clean, outputs, CHART_COLUMNS), catalog, outputs)
+
+
+def _extract(options: argparse.Namespace) -> None:
+    if options.page_files and options.rules:
+        raise InputError("--rules goes with --pages")
     spark = _session(options)
-    catalog = read_catalog(spark, options.catalog) if options.catalog else None
-    publish_charts(read_saved(spark, options.clean), catalog, Outputs(spark, options.out))
+    catalog, outputs = read_catalog(spark, options.catalog), Outputs(spark, options.out)
+    if options.page_files:
+        extract_page_files(catalog, options.page_files, outputs).show()
+        return
+    rules = empty_table(spark, RULES_SCHEMA)
+    if options.rules:
+        rules = read_list(spark, options.rules, RULES_SCHEMA)
+    captures = spread(spark.read.parquet(options.pages))
+    extract_with_rules(catalog, captures, rules, outputs, options.rendered_sites).show()
+
+
+def _indicator_files(options: argparse.Namespace) -> None:
+    outputs = Outputs(_session(options), options.out)
+    listed = read_list(outputs.spark, options.indicators, INPUT_SCHEMAS["indicator_catalog"])
+    load_indicator_files(options.files, listed, outputs).fields.orderBy("field_name").show()
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -76,19 +118,43 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _add_page_options(command: argparse.ArgumentParser):
+    """Add the options of a command that reads pages, and return the group of its inputs."""
+    command.add_argument("--catalog", required=True, help="retailer catalog, YAML or Parquet")
+    command.add_argument("--out", required=True, help="folder for the tables")
+    command.add_argument("--rendered-sites", nargs="*", default=RENDERED_SITES, help=_RENDERED_HELP)
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--pages", help="Parquet table of captured pages")
+    origin.add_argument("--page-files", help="folder of saved HTML files with their index")
+    return origin
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfprice", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True)
 
-    study = commands.add_parser("study", help="publish listings, reports and chart tables")
-    study.add_argument("--catalog", required=True, help="retailer catalog, YAML or Parquet")
-    study.add_argument("--out", required=True, help="folder for the published tables")
-    origin = study.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--pages", help="Parquet table of captured pages")
+    run = commands.add_parser("study", help="write listings, reports and chart tables")
+    origin = _add_page_options(run)
     origin.add_argument("--replay", help="raw CSV file or folder to start from instead")
-    study.add_argument("--rendered-sites", nargs="*", default=RENDERED_SITES, help=_RENDERED_HELP)
-    study.set_defaults(command=_study)
+    origin.add_argument("--archive", help="Parquet archive of raw listings to start from instead")
+    run.add_argument("--publish", action="store_true", help="keep the last run until this one ends")
+    run.set_defaults(command=_study)
+
+    published = commands.add_parser("published", help="show the run that readers see")
+    published.add_argument("--out", required=True, help="folder that runs were published to")
+    published.set_defaults(command=_published)
+
+    extract = commands.add_parser("extract", help="only extract listings, by rules per source")
+    _add_page_options(extract)
+    extract.add_argument("--rules", help="keyword and currency per source, CSV or Parquet")
+    extract.set_defaults(command=_extract)
+
+    files = commands.add_parser("indicator-files", help="load XML files into one typed table")
+    files.add_argument("--files", required=True, help="folder of XML files with their index")
+    files.add_argument("--indicators", required=True, help="indicator catalog, CSV or Parquet")
+    files.add_argument("--out", required=True, help="folder for the tables")
+    files.set_defaults(command=_indicator_files)
 
     charts = commands.add_parser("charts", help="rebuild the chart tables from clean listings")
     charts.add_argument("--clean", required=True, help="saved clean listings, CSV or Parquet")

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_WHOLE_NUMBER = r"^[+-]?[0-9]++\z"
+_MIDNIGHT = r"T00:00:00(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 _ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -19,7 +21,17 @@ def to_number(value: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
+def to_whole_number(text: Column) -> Column:
+    """Digits with an optional sign, within the range of 64 bits."""
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+
+
 def to_day(value: Column) -> Column:
     """A real calendar day written exactly as ``yyyy-MM-dd``."""
     text = value.cast("string")
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+
+
+def to_midnight_day(text: Column) -> Column:
+    """Like ``to_day``, also if the time is given as midnight, in whatever zone."""
+    return to_day(F.regexp_replace(text, _MIDNIGHT, ""))

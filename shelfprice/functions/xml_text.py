@@ -8,7 +8,7 @@ from xml.etree import ElementTree
 from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from shelfprice.functions.expressions import in_python
+from shelfprice.functions.expressions import in_python, shipped
 
 _ROWS = ArrayType(MapType(StringType(), StringType()))
 
@@ -18,7 +18,9 @@ def _fields(row: ElementTree.Element) -> dict[str, str | None]:
     return {name.rpartition("}")[2]: text.strip() or None for name, text in named}
 
 
-def _rows(body: str | None) -> list[dict] | None:
+@shipped
+def rows_of_document(body: str | None) -> list[dict] | None:
+    """What ``xml_rows`` gives for one text."""
     try:
         return [_fields(row) for row in ElementTree.fromstring(body or "")]
     except ElementTree.ParseError:
@@ -30,4 +32,4 @@ def xml_rows(body: Column) -> Column:
 
     Namespaces are dropped, texts are trimmed, and of repeated names the last element wins.
     """
-    return in_python(_rows, _ROWS, body)
+    return in_python(rows_of_document, _ROWS, body)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ USD_BUY, USD_SELL, CONSUMER_PRICES, ECONOMIC_ACTIVITY = 317, 318, 9001, 9002
 # Date ranges are written as the service expects them, day first.
 DAY_FORMAT = "%d/%m/%Y"
 DEFAULT_START = "01/01/2025"
-NO_START, NO_END = "01/01/1900", "31/12/9999"
+NO_END = "31/12/9999"
 
 TEXT_FIELDS = ("estado", "unidad", "nota")
 USUAL_FIELDS = ("fecha", "valor", *TEXT_FIELDS)
@@ -35,6 +36,35 @@ def in_range(start: str, end: str | None) -> Column:
     return F.col("fecha").between(parse_day(start), parse_day(end))
 
 
+class Selection(NamedTuple):
+    """The settings of a run: which indicators it wants, and from which day through which."""
+
+    codes: tuple[int, ...]
+    first_day: date
+    last_day: date
+
+    @classmethod
+    def of(cls, listed: DataFrame, start: str = DEFAULT_START, end: str | None = None) -> Self:
+        """The indicators of a catalog, which is a short list, by default through today."""
+        (codes,) = listed.agg(F.collect_set("codigo_indicador")).first()
+        return cls(tuple(sorted(codes)), parse_day(start), parse_day(end))
+
+    @classmethod
+    def from_note(cls, note: dict) -> Self:
+        """The inverse of ``as_note``."""
+        codes, *days = map(note.get, cls._fields)
+        return cls(tuple(codes), *map(date.fromisoformat, days))
+
+    def as_note(self) -> dict:
+        """The settings in a form that JSON can hold."""
+        return dict(zip(self._fields, (list(self.codes), str(self.first_day), str(self.last_day))))
+
+    def holds(self) -> Column:
+        """Whether a row's ``codigo_indicador`` and ``fecha`` are selected."""
+        in_days = F.col("fecha").between(self.first_day, self.last_day)
+        return F.col("codigo_indicador").isin(*self.codes) & in_days
+
+
 def parse_responses(responses: DataFrame, codes: Sequence[int] | None = None) -> DataFrame:
     """Each response for ``codes`` with its XML ``rows``, or with its body and its ``problem``.
 
@@ -97,6 +127,21 @@ def xml_table(
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def dated_reports(parsed: DataFrame) -> DataFrame:
+    """Every XML row that names a real day, typed, whatever its indicator."""
+    field = F.col("fields").getItem
+    reports = _xml_rows(parsed).select(
+        "response_id",
+        "row_pos",
+        "codigo_indicador",
+        to_day(F.substring(field("fecha"), 1, len("yyyy-MM-dd"))).alias("fecha"),
+        to_number(field("valor")).alias("valor"),
+        *(field(name).alias(name) for name in TEXT_FIELDS),
+        "fetched_at",
+    )
+    return reports.where(F.col("fecha").isNotNull())
+
+
 def indicator_series(
     indicators: DataFrame, parsed: DataFrame, start: str = DEFAULT_START, end: str | None = None
 ) -> DataFrame:
@@ -104,22 +149,9 @@ def indicator_series(
 
     A day that was reported several times appears each time.
     """
-    field = F.col("fields").getItem
-    return (
-        _xml_rows(parsed)
-        .withColumn("fecha", to_day(F.substring(field("fecha"), 1, len("yyyy-MM-dd"))))
-        .where(in_range(start, end))
-        .join(indicators, "codigo_indicador")
-        .select(
-            "response_id",
-            "row_pos",
-            "codigo_indicador",
-            "indicador",
-            "fecha",
-            to_number(field("valor")).alias("valor"),
-            *(field(name).alias(name) for name in TEXT_FIELDS),
-            "fetched_at",
-        )
+    tagged = dated_reports(parsed).where(in_range(start, end)).join(indicators, "codigo_indicador")
+    return tagged.select(
+        "response_id", "row_pos", "codigo_indicador", "indicador", *USUAL_FIELDS, "fetched_at"
     )
 
 
@@ -151,6 +183,20 @@ def current_values(revisions: DataFrame) -> DataFrame:
     )
 
 
+def changed_values(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` current values that differ from the ``stored`` ones, each with ``old_valor``.
+
+    A stored value that is no longer wanted is there too, with a null ``valor``.
+    """
+    figures = [name for name in wanted.columns if name not in VALUE_KEY]
+    old, new = (
+        table.select(*VALUE_KEY, F.struct(*figures).alias(name))
+        for table, name in ((stored, "old"), (wanted, "new"))
+    )
+    differing = old.join(new, list(VALUE_KEY), "full").where("NOT (old <=> new)")
+    return differing.select(*VALUE_KEY, F.col("old.valor").alias("old_valor"), "new.*")
+
+
 def latest_values(
     indicators: DataFrame, parsed: DataFrame, start: str, end: str | None
 ) -> DataFrame:

@@ -5,21 +5,50 @@ an end it runs to today. ``codes`` picks some of the listed indicators.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfprice.operators import economy, indicators
-from shelfprice.operators.indicators import CONSUMER_PRICES, DEFAULT_START, USD_SELL
+from shelfprice.operators import economy, indicators, typed_fields
+from shelfprice.operators.indicators import CONSUMER_PRICES, DEFAULT_START, USD_SELL, Selection
+from shelfprice.plans.indicator_table import IndicatorTable
 from shelfprice.plans.inputs import Inputs
-from shelfprice.sources.batch_tables import KeyedTable
-from shelfprice.sources.loads import ArchiveColumns, Intake, Load
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import materialize
+from shelfprice.sources.saved_files import match_index, read_index
+from shelfprice.sources.storage import materialize, store
+from shelfprice.sources.xml_files import XmlFiles
 
-_REPORT = "struct<fetched_at: timestamp, response_id: bigint, row_pos: int, valor: double>"
-REVISIONS_SCHEMA = f"""
-    codigo_indicador bigint, fecha date, first_report {_REPORT}, last_report {_REPORT},
-    lowest double, highest double"""
+
+class TypedRows(NamedTuple):
+    """The stored ``rows`` of XML files, and the type and column of each of their ``fields``."""
+
+    rows: DataFrame
+    fields: DataFrame
+
+
+def load_indicator_files(
+    folder: str, listed: DataFrame, outputs: Outputs, most_columns: int = typed_fields.MOST_COLUMNS
+) -> TypedRows:
+    """Load a folder of saved XML responses into one table whose columns and types they decide.
+
+    The folder's index gives each file's ``response_id`` and ``codigo_indicador``. Only the
+    ``listed`` indicators are loaded. A malformed file is set aside whole, however many of its rows
+    are sound.
+    """
+    index = read_index(outputs.spark, folder, "response_id bigint, codigo_indicador bigint")
+    saved = XmlFiles(outputs.spark, folder)
+    files, is_sound = store(match_index(saved.files, index, folder)), F.col("problem").isNull()
+    outputs.quarantine("unreadable_indicator_files", files.where(~is_sound))
+
+    tags = files.where(is_sound).join(listed, "codigo_indicador")
+    rows = saved.rows(tags.select("file_id", "codigo_indicador", "indicador", "response_id"))
+    rows = rows.drop("file_id")
+    types = store(typed_fields.field_types(rows))
+    fields = typed_fields.with_column_names(types, rows.columns, most_columns)
+    fields = outputs.write("indicator_fields", fields)
+    table = typed_fields.typed_table(rows, fields, ["response_id", "row_pos"])
+    return TypedRows(outputs.write("typed_indicator_rows", table), fields)
 
 
 def load_indicator_series(
@@ -73,24 +102,18 @@ def upsert_indicator_values(
     loads: int = 3,
     start: str = DEFAULT_START,
     end: str | None = None,
+    codes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Keep one current value per indicator and day as overlapping responses bring revisions.
 
-    All days are stored, so a later run may ask for another range without reading responses again.
+    A later run may ask for other indicators or another range; no response is read again for that.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs, table = Inputs(spark, data_dir), IndicatorTable(Outputs(spark, out_dir))
     listed = inputs.table("indicator_catalog")
-    table = KeyedTable(outputs, "indicator_values", REVISIONS_SCHEMA, indicators.VALUE_KEY)
-
-    def merge(load: Load) -> None:
-        parsed = indicators.parse_responses(load.rows)
-        series = indicators.indicator_series(listed, parsed, indicators.NO_START, indicators.NO_END)
-        revisions = materialize(indicators.summarize_revisions(series))
-        table.merge(load.label, revisions, indicators.combine_revisions)
-
-    intake = Intake(outputs, "indicator_values", ArchiveColumns("response_id", "response_id"))
-    intake.take(inputs.table("indicator_responses"), loads, merge)
-    return indicators.current_values(table.read().where(indicators.in_range(start, end)))
+    if codes is not None:
+        listed = listed.where(F.col("codigo_indicador").isin(*codes))
+    table.sync(inputs.table("indicator_responses"), Selection.of(listed, start, end), loads)
+    return table.values()
 
 
 def indicator_daily_fill(

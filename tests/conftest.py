@@ -6,6 +6,9 @@ import pytest
 
 from shelfprice.scaling.joins import ROWS_PER_TASK_SETTING
 from shelfprice.session import build_session
+from shelfprice.sources import csv_files, xml_files
+from shelfprice.sources.blocks import scan_blocks
+from shelfprice.sources.storage import materialize
 from tests.support import awkward
 from tests.support.tables import write_tables
 
@@ -63,6 +66,30 @@ def changed_settings(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@pytest.fixture
+def blocks_of(spark, monkeypatch):
+    """Have text files scanned in blocks of so many bytes, without cutting up Parquet tables too.
+
+    The list that is returned gets the number of tasks of each scan.
+    """
+
+    def choose(block_bytes: int) -> list[int]:
+        files, tasks = "spark.sql.files", []
+        small = {f"{files}.maxPartitionBytes": str(block_bytes), f"{files}.openCostInBytes": "0"}
+
+        def scan(*arguments):
+            with changed_settings(spark, small):
+                blocks = materialize(scan_blocks(*arguments))
+            tasks.append(blocks.rdd.getNumPartitions())
+            return blocks
+
+        for reader in (csv_files, xml_files):
+            monkeypatch.setattr(reader, "scan_blocks", scan)
+        return tasks
+
+    return choose
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: salted keys, many slices, no broadcasts."""
