@@ -171,10 +171,10 @@ def price_steps(daily: DataFrame) -> DataFrame:
     ).where(F.col("previous_day").isNotNull())
 
 
-def price_drops(daily: DataFrame) -> DataFrame:
-    """The days on which an item became a fifth cheaper or more."""
+def sharp_drops(steps: DataFrame) -> DataFrame:
+    """Those ``price_steps`` by which an item became a fifth cheaper or more."""
     price, previous = F.col("price"), F.col("previous_price")
-    drops = price_steps(daily).where(5 * price <= 4 * previous)
+    drops = steps.where(5 * price <= 4 * previous)
     return drops.withColumn("drop_share", 1 - price / previous)
 
 

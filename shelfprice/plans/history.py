@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.operators import history
 from shelfprice.plans.deliveries import load_deliveries
 from shelfprice.plans.inputs import Inputs
-from shelfprice.sources.batch_tables import DayTable, KeyedTable
+from shelfprice.sources.batch_tables import DayTable
 from shelfprice.sources.loads import Load
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import materialize
-from shelfprice.streaming.item_views import ItemView
-
-CURRENT_PRICES_SCHEMA = """
-    retailer string, product string, first_day date, last_day date, row_seq bigint, price double,
-    unit_price double"""
-INTERVALS_SCHEMA = """
-    retailer string, product string, valid_from date, valid_to date, price double,
-    previous_price double, observations bigint"""
+from shelfprice.streaming.listings import CurrentPrices, PriceIntervals
 
 
 def daily_prices(
@@ -63,26 +55,11 @@ def upsert_current_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Keep a table of the latest known price of each product at each retailer."""
-    outputs = Outputs(spark, out_dir)
-    table = KeyedTable(outputs, "current_prices", CURRENT_PRICES_SCHEMA, history.ITEM)
-
-    def merge(load: Load) -> None:
-        latest = materialize(history.latest_prices(load.rows))
-        table.merge(load.label, latest, history.combine_latest)
-
-    Inputs(spark, data_dir).take_in("raw_listings", outputs, "current_prices", loads, merge)
-    return table.read()
+    return CurrentPrices(Outputs(spark, out_dir)).backfill(data_dir, loads)
 
 
 def price_history_intervals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Keep the price history as validity intervals, which later and late rows close or split."""
-    outputs = Outputs(spark, out_dir)
-    view = ItemView(outputs, "price_intervals", INTERVALS_SCHEMA, history.price_intervals)
-
-    def merge(load: Load) -> None:
-        view.update(load.label, history.price_observations(load.rows, "row_seq"))
-
-    Inputs(spark, data_dir).take_in("raw_listings", outputs, "price_intervals", loads, merge)
-    return view.read()
+    return PriceIntervals(Outputs(spark, out_dir)).backfill(data_dir, loads)

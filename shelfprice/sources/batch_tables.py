@@ -4,8 +4,9 @@ Each batch goes to a folder of its own, ``<number>-<label>``, and counts only on
 in ``_commits``. So a job that stops midway leaves the table as it was, and a batch whose label is
 already committed is skipped, which makes retries exactly-once. A table has one writer at a time.
 
-A batch writes only the rows it changes, and reads only the stored rows near its own keys: rows are
-sorted by a hash bucket of their key, so Parquet's statistics let a lookup skip the other buckets.
+A batch writes only the rows it changes. Rows are sorted by a hash bucket of their key, so Parquet's
+statistics let a lookup of a few keys skip the other buckets. Thousands of keys touch every bucket,
+so what a stream must look up in each batch belongs in its state store instead.
 Small folders are merged into larger ones, tier by tier, which keeps the folders few. Merged
 folders go one batch later, so a reader must finish within that time or read the table again.
 """
@@ -159,16 +160,6 @@ class AppendTable(_BatchFolders):
             self._add_batch(label, rows)
         return self.batch(label)
 
-    def append_unseen(self, label: str, rows: DataFrame, key: str) -> DataFrame:
-        """Like ``append``, with one of ``rows`` for each key that no earlier batch holds.
-
-        Rows with one key must agree in the ``clustered_by`` columns.
-        """
-        seen = self.read(before=label, near=rows).select(key)
-        # An anti join would be pushed below the aggregation and so shuffle every copy of a hot key.
-        marked = rows.dropDuplicates([key]).join(seen.withColumn("_seen", F.lit(True)), key, "left")
-        return self.append(label, marked.where(F.col("_seen").isNull()))
-
 
 class KeyedTable(_BatchFolders):
     """A table in which the latest batch to mention a key supplies all the rows of that key.

@@ -1,20 +1,22 @@
 """Streaming jobs on page captures.
 
-Each job keeps a table of the captures it has seen, so a copy is recognised however late it comes.
+Each job keeps the ids of its captures in the state store, so a copy is recognised however late it
+comes, and without reading the history.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.operators import crawl, extraction
 from shelfprice.operators.catalog import enabled_sources
-from shelfprice.scaling.joins import HotKeys, salted_join
+from shelfprice.scaling.joins import HotKeys, salted_join, with_probable_match
 from shelfprice.sources.batch_tables import AppendTable, KeyedTable
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import materialize
 from shelfprice.streaming.jobs import StreamJob, earliest
+from shelfprice.streaming.state import first_arrivals
 
 ATTEMPTS_SCHEMA = """
     capture_id bigint, url string, site string, captured_on date, fetched_at timestamp,
@@ -42,21 +44,18 @@ class ExtractListings(StreamJob):
         super().__init__(outputs)
         self.listings = AppendTable(outputs, self.name, self.schema)
         self.failures = AppendTable(outputs, "failed_captures", self.failures_schema)
-        self._extracted = AppendTable(
-            outputs, "extracted_captures", "capture_id bigint", ["capture_id"]
-        )
         self._sources = enabled_sources(catalog)
         self._rendered_sites = rendered_sites
 
     def prepare(self, captures: DataFrame) -> DataFrame:
-        return extraction.parse_pages(captures, self._rendered_sites)
+        marked = with_probable_match(captures, "is_listed", self._sources, "url")
+        parsed = extraction.parse_pages(marked, self._rendered_sites, wanted=F.col("is_listed"))
+        return first_arrivals(parsed, "capture_id")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        new = self._extracted.append_unseen(label, batch, "capture_id")
-        pages = batch.dropDuplicates(["capture_id"]).join(new, "capture_id")
-        listings = extraction.source_listings(self._sources, pages, HotKeys(batch, ["url"]))
+        listings = extraction.source_listings(self._sources, batch, HotKeys(batch, ["url"]))
         self.listings.append(label, listings)
-        self.failures.append(label, pages.where("outcome != 'ok'"))
+        self.failures.append(label, batch.where("outcome != 'ok'"))
 
     def result(self) -> DataFrame:
         return self.listings.read()
@@ -81,10 +80,10 @@ class SourceHealth(StreamJob):
         self._attempts = AppendTable(outputs, f"{self.name}_attempts", ATTEMPTS_SCHEMA, ["url"])
 
     def prepare(self, captures: DataFrame) -> DataFrame:
-        return crawl.fetch_attempts(captures)
+        return first_arrivals(crawl.fetch_attempts(captures), "capture_id")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        new = crawl.attempt_health(self._attempts.append_unseen(label, batch, "capture_id"))
+        new = crawl.attempt_health(self._attempts.append(label, batch))
         arrivals = new.groupBy("url").agg(F.min("last_attempt").alias("first_new"))
         known = materialize(self.health.read(matching=arrivals).join(arrivals, "url"))
         in_order = F.col("last_attempt") < F.col("first_new")
@@ -112,26 +111,33 @@ class CrawlSessions(StreamJob):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.sessions = KeyedTable(
-            outputs, self.name, self.schema, ["site", "started_at"], clustered_by=["site"]
-        )
-        self._attempts = AppendTable(outputs, f"{self.name}_attempts", ATTEMPTS_SCHEMA, ["site"])
+        # Rows stay in order of arrival, and Parquet keeps statistics for times that are numbers.
+        # So a batch skips the files that end before it begins.
+        key = ["site", "started_at", "ended_micros"]
+        self.sessions = KeyedTable(outputs, self.name, f"{self.schema}, ended_micros long", key, ())
+        timed = f"{ATTEMPTS_SCHEMA}, fetched_micros long"
+        self._attempts = AppendTable(outputs, f"{self.name}_attempts", timed)
 
     def prepare(self, captures: DataFrame) -> DataFrame:
-        return crawl.fetch_attempts(captures)
+        return first_arrivals(crawl.fetch_attempts(captures), "capture_id")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        new = self._attempts.append_unseen(label, batch, "capture_id")
-        arrivals = new.groupBy("site").agg(F.min("fetched_at").alias("since"))
-        silence = F.unix_micros("since") - F.unix_micros("ended_at")
-        known = self.sessions.read(matching=arrivals).join(arrivals, "site")
-        reached = known.where(silence < crawl.SESSION_GAP_MICROS)
+        micros = F.unix_micros("fetched_at")
+        self._attempts.append(label, batch.withColumn("fetched_micros", micros))
+        arrivals = batch.groupBy("site").agg(F.min("fetched_at").alias("since"))
+
+        def is_within_reach(moment: Column) -> Column:
+            return F.col("ended_micros") > F.unix_micros(moment) - crawl.SESSION_GAP_MICROS
+
+        known = self.sessions.read().where(is_within_reach(earliest(batch, "fetched_at")))
+        reached = known.join(arrivals, "site").where(is_within_reach(F.col("since")))
         starts = arrivals.union(reached.select("site", "started_at"))
         starts = materialize(starts.groupBy("site").agg(F.min("since").alias("since")))
-        stored = self._attempts.read(near=starts)
-        recent = stored.where(F.col("fetched_at") >= earliest(starts, "since"))
-        attempts = salted_join(recent, starts, ["site"]).where("fetched_at >= since")
-        self.sessions.upsert(label, crawl.crawl_sessions(attempts), replacing=reached)
+        is_recent = F.col("fetched_micros") >= F.unix_micros(earliest(starts, "since"))
+        attempts = salted_join(self._attempts.read().where(is_recent), starts, ["site"])
+        sessions = crawl.crawl_sessions(attempts.where("fetched_at >= since"))
+        timed = sessions.withColumn("ended_micros", F.unix_micros("ended_at"))
+        self.sessions.upsert(label, timed, replacing=reached)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("ended_micros")

@@ -11,12 +11,13 @@ from shelfprice.sources.batch_tables import AppendTable
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import materialize
 from shelfprice.streaming.jobs import StreamJob
+from shelfprice.streaming.state import first_arrivals
 
 _RECORD_ID = "file_id bigint, record_pos int"
 
 
 class CsvIngest(StreamJob):
-    """Loads deliveries as they arrive, and quarantines refused files and overlong records.
+    """Loads deliveries as they arrive, and quarantines refused files and broken records.
 
     A file sent again is recognised by the SHA-256 digest of its text, whatever its path.
     """
@@ -25,29 +26,24 @@ class CsvIngest(StreamJob):
     reads = ("listing_files",)
     schema = ", ".join([_RECORD_ID, *(f"{column} string" for column in RAW_COLUMNS)])
     refused_schema = f"{INPUT_SCHEMAS['listing_files']}, verdict string, missing_columns string"
-    overlong_schema = f"{_RECORD_ID}, record string"
-    files_schema = "file_id bigint, digest string"
+    broken_schema = f"{_RECORD_ID}, problem string, record string"
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
         self.listings = AppendTable(outputs, self.name, self.schema)
         self.refused = AppendTable(outputs, "ingest_refused_files", self.refused_schema)
-        self.overlong = AppendTable(outputs, "ingest_overlong_records", self.overlong_schema)
-        self._files = AppendTable(outputs, "ingested_files", self.files_schema, ["digest"])
+        self.broken = AppendTable(outputs, "ingest_broken_records", self.broken_schema)
 
     def prepare(self, files: DataFrame) -> DataFrame:
         # Files without any text have no digest to tell them apart, so each of them is reported.
         digest = F.coalesce(F.sha2("csv_text", 256), F.col("file_id").cast("string"))
-        return files.withColumn("digest", digest)
+        return first_arrivals(files.withColumn("digest", digest), "digest")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        firsts = batch.groupBy("digest").agg(F.min("file_id").alias("file_id"))
-        new = self._files.append_unseen(label, firsts, "digest")
-        files = batch.join(new, "file_id", "left_semi")
-        self.refused.append(label, deliveries.refused_files(files))
-        records = materialize(deliveries.parse_records(files))
+        self.refused.append(label, deliveries.refused_files(batch))
+        records = materialize(deliveries.parse_records(batch))
         self.listings.append(label, deliveries.accepted_records(records))
-        self.overlong.append(label, deliveries.overlong_records(records))
+        self.broken.append(label, deliveries.broken_records(records))
 
     def result(self) -> DataFrame:
         """Per retailer, the distinct files and the records loaded so far."""

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.functions.calendar import utc_day, week_start
 from shelfprice.functions.prices import cents
 from shelfprice.operators import cleaning, economy, history, indicators
+from shelfprice.operators.indicators import USD_SELL, Selection, parse_day
 from shelfprice.schemas import FINAL_PRICE, SEGMENT, UNIT_PRICE, VOLUME
 from shelfprice.sources.batch_tables import AppendTable, KeyedTable
 from shelfprice.sources.outputs import Outputs
+from shelfprice.sources.run_settings import RunSettings
 from shelfprice.sources.storage import materialize
-from shelfprice.streaming.item_views import ItemView
 from shelfprice.streaming.jobs import StreamJob, earliest
+from shelfprice.streaming.state import interval_changes
 
 
 class CleanListings(StreamJob):
@@ -96,8 +99,59 @@ class WeeklySummary(StreamJob):
         )
 
 
+class CurrentPrices(StreamJob):
+    """Keeps each item's first and last day and its latest price; one state entry per item."""
+
+    name = "current_prices"
+    reads = ("raw_listings",)
+    schema = """
+        retailer string, product string, first_day date, last_day date, row_seq bigint,
+        price double, unit_price double"""
+
+    def __init__(self, outputs: Outputs):
+        super().__init__(outputs)
+        self.prices = KeyedTable(outputs, self.name, self.schema, history.ITEM)
+
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        return history.latest_prices(raw)
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        self.prices.upsert(label, batch)
+
+    def result(self) -> DataFrame:
+        return self.prices.read()
+
+
+class PriceIntervals(StreamJob):
+    """Keeps the price history as validity intervals. A batch writes only those that it alters."""
+
+    name = "price_intervals"
+    reads = ("raw_listings",)
+    schema = """
+        retailer string, product string, valid_from date, valid_to date, price double,
+        previous_price double, observations bigint"""
+
+    def __init__(self, outputs: Outputs):
+        super().__init__(outputs)
+        key = [*history.ITEM, "valid_from"]
+        self.intervals = KeyedTable(outputs, self.name, self.schema, key, history.ITEM)
+
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        return interval_changes(history.price_observations(raw, "row_seq"))
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        withdrawn = F.col("price").isNull()
+        self.intervals.upsert(label, batch.where(~withdrawn), replacing=batch.where(withdrawn))
+
+    def result(self) -> DataFrame:
+        return self.intervals.read()
+
+
 class PriceDropAlerts(StreamJob):
-    """Keeps an alert for each day on which an item became a fifth cheaper or more."""
+    """Keeps an alert for each day on which an item became a fifth cheaper or more.
+
+    Such a day starts a stretch of unchanged price, so the alerts follow the changes of those.
+    """
 
     name = "price_drop_alerts"
     reads = ("raw_listings",)
@@ -107,14 +161,14 @@ class PriceDropAlerts(StreamJob):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.alerts = ItemView(outputs, self.name, self.schema, history.price_drops)
+        self.alerts = KeyedTable(outputs, self.name, self.schema, history.ITEM_DAY, history.ITEM)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        observations = history.price_observations(raw, "row_seq")
-        return observations.select(*history.ITEM_DAY, "row_seq", "price")
+        changes = interval_changes(history.price_observations(raw, "row_seq"))
+        return changes.withColumnRenamed("valid_from", "price_day")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.alerts.update(label, batch)
+        self.alerts.upsert(label, history.sharp_drops(batch), replacing=batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -123,7 +177,9 @@ class PriceDropAlerts(StreamJob):
 class UsdListings(StreamJob):
     """Prices listings in dollars at the newest selling rate fetched before they were loaded.
 
-    A response that reaches the job late reprices the listings loaded after it was fetched.
+    Every report of the rate is stored, and the catalog and range apply only when pricing. A report
+    that arrives late, or that a change of these settings admits or rules out, reprices the listings
+    loaded after it was fetched.
     """
 
     name = "usd_listings"
@@ -131,7 +187,10 @@ class UsdListings(StreamJob):
     schema = """
         row_seq bigint, loaded_at timestamp, price double, rate_day date, usd_rate double,
         price_usd double"""
-    rates_schema = "fetched_at timestamp, response_id bigint, row_pos int, fecha date, valor double"
+    rates_schema = """
+        codigo_indicador bigint, fetched_at timestamp, response_id bigint, row_pos int, fecha date,
+        valor double"""
+    _listing = ("row_seq", "loaded_at", "price")
 
     def __init__(
         self,
@@ -146,30 +205,46 @@ class UsdListings(StreamJob):
         stored = f"{self.schema}, loaded_micros bigint"
         self.listings = KeyedTable(outputs, self.name, stored, ["row_seq", "loaded_micros"], ())
         self.rates = AppendTable(outputs, "usd_rates", self.rates_schema)
-        self._listed_indicators = listed_indicators
-        self._range = start, end
+        self.settings = RunSettings(outputs, self.name, self.listings)
+        listed_rate = listed_indicators.where(F.col("codigo_indicador") == USD_SELL)
+        self._selection, self._end = Selection.of(listed_rate, start, end), end
+
+    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
+        self._follow_settings()
+        return super().start(*streams, **trigger)
 
     def prepare(self, raw: DataFrame, responses: DataFrame) -> DataFrame:
         listings = raw.select("row_seq", "loaded_at", cleaning.final_price().alias("price"))
-        rates = responses.where(F.col("codigo_indicador") == indicators.USD_SELL)
+        rates = responses.where(F.col("codigo_indicador") == USD_SELL)
         return listings.where("price > 0").unionByName(rates, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
+        self._follow_settings()
         parsed = indicators.parse_responses(batch.where(F.col("response_id").isNotNull()))
-        series = indicators.indicator_series(self._listed_indicators, parsed, *self._range)
-        new_rates = self.rates.append(label, series.where("valor > 0"))
-
-        listing, rate = ["row_seq", "loaded_at", "price"], F.struct("rate_day", "usd_rate")
-        arrived = batch.where(F.col("row_seq").isNotNull()).select(listing)
-        overtaken = (
-            self.listings.read()
-            .where(F.col("loaded_micros") >= F.unix_micros(earliest(new_rates, "fetched_at")))
-            .select(*listing, rate.alias("old_rate"))
-        )
-        due = arrived.unionByName(overtaken, allowMissingColumns=True)
-        priced = economy.priced_as_known(due, self.rates.read())
-        changed = priced.where(~rate.eqNullSafe(F.col("old_rate")))
-        self.listings.upsert(label, changed.withColumn("loaded_micros", F.unix_micros("loaded_at")))
+        new_rates = self.rates.append(label, indicators.dated_reports(parsed).where("valor > 0"))
+        arrived = batch.where(F.col("row_seq").isNotNull()).select(*self._listing)
+        overtaken = self._loaded_after(new_rates.where(self._selection.holds()))
+        self._price(label, arrived.unionByName(overtaken, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         return self.listings.read().drop("loaded_at", "loaded_micros", "price")
+
+    def _follow_settings(self) -> None:
+        """Reprice what other settings have priced. Without an end, they change at each midnight."""
+        self._selection = self._selection._replace(last_day=parse_day(self._end))
+        before, now = self.settings.latest(), self._selection.as_note()
+        if before != now:
+            counted = Selection.from_note(before).holds() if before else F.lit(False)
+            overturned = self.rates.read().where(counted != self._selection.holds())
+            self._price(self.settings.propose(now).label, self._loaded_after(overturned))
+
+    def _loaded_after(self, reports: DataFrame) -> DataFrame:
+        """The stored listings that may know one of these reports, each with its ``old_rate``."""
+        since = F.unix_micros(earliest(reports, "fetched_at"))
+        later = self.listings.read().where(F.col("loaded_micros") >= since)
+        return later.select(*self._listing, F.struct("rate_day", "usd_rate").alias("old_rate"))
+
+    def _price(self, label: str, due: DataFrame) -> None:
+        priced = economy.priced_as_known(due, self.rates.read().where(self._selection.holds()))
+        changed = priced.where(~F.struct("rate_day", "usd_rate").eqNullSafe(F.col("old_rate")))
+        self.listings.upsert(label, changed.withColumn("loaded_micros", F.unix_micros("loaded_at")))

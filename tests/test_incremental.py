@@ -84,7 +84,7 @@ def test_an_append_table_is_compacted_and_removes_only_folders_of_its_own_run(sp
     assert folders == ["0", "9", "merge_of_3", "10"]
 
 
-def test_a_small_batch_reads_little_of_the_history(spark, tmp_path):
+def test_a_lookup_of_one_key_reads_little_of_a_table(spark, tmp_path):
     table = AppendTable(Outputs(spark, tmp_path), "t", "id bigint", ["id"])
     table.append("history", spark.range(1_000_000))
     nearby = table.read(near=spark.range(77, 78))
@@ -99,8 +99,8 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.append("two", spark.range(100).where(1 / (F.col("id") - 99) < 0))
     assert_rows(table.read(), [(0,), (1,)])
-    for _ in range(2):
-        assert_rows(table.append_unseen("two", spark.range(3).union(spark.range(3)), "id"), [(2,)])
+    for retried in (spark.range(2, 3), spark.range(9)):
+        assert_rows(table.append("two", retried), [(2,)])
 
 
 def test_loads_are_bounded_and_hand_out_each_row_once(spark, tmp_path):
@@ -132,15 +132,15 @@ def test_a_micro_batch_is_bounded_however_many_files_wait(spark, tmp_path):
     [
         (history.upsert_current_prices, 2),
         (streams.stream_clean_listings, 2),
-        (history.price_history_intervals, 4),
+        (history.price_history_intervals, 2),
         (indicators.upsert_indicator_values, 2),
-        (streams.stream_extract_listings, 5),
+        (streams.stream_extract_listings, 4),
         (streams.stream_source_health, 4),
         (streams.stream_crawl_sessions, 4),
-        (streams.stream_csv_ingest, 7),
+        (streams.stream_csv_ingest, 5),
         (streams.stream_weekly_summary, 4),
-        (streams.stream_price_drop_alerts, 4),
-        (streams.stream_usd_listings, 4),
+        (streams.stream_price_drop_alerts, 2),
+        (streams.stream_usd_listings, 5),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -267,13 +267,14 @@ def test_a_rate_that_arrives_after_its_listings_reprices_them(spark, tmp_path):
 
 def test_streamed_deliveries_are_quarantined_once(spark, tmp_path):
     good, overlong = "2026-05-21,A,tinto,Uno,100,,750", "2026-05-21,A,tinto,Dos,100,,750,extra"
-    files = [delivery(1, DATED_HEADER, good, overlong), delivery(2, "producto"), delivery(3)]
+    lines = [DATED_HEADER, good, overlong, '"cut']
+    files = [delivery(1, *lines), delivery(2, "producto"), delivery(3)]
     job = deliveries.CsvIngest(Outputs(spark, tmp_path))
     feed(spark, job, "listing_files", files)
     feed(spark, job, "listing_files", [file | {"file_id": file["file_id"] + 10} for file in files])
     refused = job.refused.read().select("file_id", "verdict")
     assert_rows(refused, [(2, "missing_columns"), (3, "empty")])
-    assert_rows(job.overlong.read(), [(1, 2, overlong)])
+    assert_rows(job.broken.read(), [(1, 2, "overlong", overlong), (1, 3, "unclosed", '"cut')])
     assert_rows(job.result(), [("a", 1, 1, 1)])
 
 
@@ -307,11 +308,11 @@ def test_a_stop_while_days_are_replaced_loses_no_earlier_row(spark, tmp_path):
     assert_rows(history.daily_prices(spark, grown, out).select("row_seq"), [(1,), (6,), (7,)])
 
 
-def test_one_added_row_adds_one_row_to_the_interval_history(spark, tmp_path):
-    for folder, rows in [("a", STORED), ("b", [*STORED, LATE])]:
+def test_one_added_row_rewrites_only_the_interval_that_it_splits(spark, tmp_path):
+    for folder, rows, written in [("a", STORED, 2), ("b", [*STORED, LATE], 4)]:
         data_dir = write_tables(tmp_path / folder, raw_listings=rows)
         intervals = history.price_history_intervals(spark, data_dir, tmp_path)
-        assert spark.read.parquet(f"{tmp_path}/price_intervals_history/0*").count() == len(rows)
+        assert spark.read.parquet(f"{tmp_path}/price_intervals/0*").count() == written
     assert_rows(intervals.where("product = 'vino uno'").select("price"), [(4000,), (5000,)])
 
 
