@@ -38,6 +38,25 @@ def test_source_catalog(run):
     assert_rows(run(extraction.source_catalog, retailer_catalog=catalog), expected)
 
 
+def test_enabled_retailers(run):
+    catalog = [
+        entry(30, "Uno", ("tinto", "https://uno.example")),
+        entry(10, "Zeta"),
+        entry(20, "Dudosa", has_enabled=True, enabled=None),
+        entry(25, "Apagada", **OFF),
+        entry(5, "Uno", has_enabled=True, enabled=True),
+    ]
+    found = run(extraction.enabled_retailers, retailer_catalog=catalog)
+    assert_rows(found, [(5, "Uno", 1), (10, "Zeta", 2), (30, "Uno", 3)])
+
+
+def test_stated_volumes_that_disagree_with_the_name(run):
+    stated = [("Vino 1,5 L", "1500"), ("Vino 1,5 L", "750"), ("Vino", "750.0005"), ("Vino", "N/D")]
+    rows = [listing(n, name, presentacion_ml=ml) for n, (name, ml) in enumerate(stated)]
+    found = run(listings.parse_volumes, raw_listings=rows).select("row_seq", "ml", "disagrees")
+    assert_rows(found, [(0, 1500, False), (1, 1500, True), (2, 750, False), (3, 750, None)])
+
+
 def test_page_scan(run):
     club = "https://ClubMayor.example/x"
     catalog = [
