@@ -1,17 +1,53 @@
 """One island of a grouping genetic algorithm for bin packing (Falkenauer, 1996).
 
-A packing gives each item the number of its bin. Its genes are whole bins, not items.
+A packing gives each item the number of its bin. Its genes are whole bins, not items. The effort
+follows the *surplus*, the bins beyond the least conceivable number: a child changes about that many
+bins, and breeding goes on for as long as it saves some.
 """
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 
 import numpy as np
 
 _UNPLACED = -1
-# A child takes up to this many bins from its other parent, and mutation dissolves up to as many.
-_MOST_BINS_CHANGED = 6
+# However small the surplus, a child may take or dissolve up to this many bins.
+_LEAST_REACH = 6
 # Founders after the first see the lengths blurred by up to this share, which varies their order.
 _FOUNDER_NOISE = 0.15
+# Refitting this many items costs about as much as all the rest of breeding a child.
+_ITEMS_PER_CHILD = 256
+
+
+class _Waiting:
+    """Displaced items by length. The lengths in stock are bits of an integer, and of its mirror."""
+
+    def __init__(self, items: list[int], lengths: list[int], capacity: int):
+        self._capacity, self._items = capacity, defaultdict(list)
+        for item, length in zip(reversed(items), reversed(lengths)):
+            self._items[length].append(item)
+        self._stock = sum(1 << length for length in self._items)
+        self._mirror = sum(1 << capacity - length for length in self._items)
+
+    def has(self, length: int) -> bool:
+        """Whether an item of this length is left."""
+        return bool(self._items.get(length))
+
+    def take(self, length: int) -> int:
+        """Remove an item of this length."""
+        if len(self._items[length]) == 1:
+            self._stock ^= 1 << length
+            self._mirror ^= 1 << self._capacity - length
+        return self._items[length].pop()
+
+    def filling(self, room: int, alike: bool) -> tuple[int, ...]:
+        """One length that fills this room exactly, or the two most or least alike, or none."""
+        if self.has(room):
+            return (room,)
+        longest = room // 2 if len(self._items.get(room // 2, ())) > 1 else (room - 1) // 2
+        paired = self._stock & self._mirror >> self._capacity - room & (2 << longest) - 1
+        shorter = (paired if alike else paired & -paired).bit_length() - 1
+        return (room - shorter, shorter) if paired else ()
 
 
 class Island:
@@ -21,12 +57,14 @@ class Island:
         self._lengths = lengths.astype(np.int64)
         self._capacity = capacity
         self._random = random
+        self._fewest = max(-(-self._lengths.sum() // capacity), (2 * lengths > capacity).sum())
+        self._refitted = 0
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best fit in decreasing order, and in orders close to that."""
+        """Plain best fit in decreasing order, and in orders close to that."""
         empty = np.full(len(self._lengths), _UNPLACED)
         blurs = [1.0, *self._random.uniform(1, 1 + _FOUNDER_NOISE, (count - 1, len(empty)))]
-        return [self._best_fit(empty, self._lengths * blur) for blur in blurs]
+        return [self._best_fit(empty, self._lengths * blur, complete=False) for blur in blurs]
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
         """Fewer bins are better; then uneven loads, which bring a bin closer to being emptied."""
@@ -34,36 +72,37 @@ class Island:
         return len(loads), -int(loads @ loads)
 
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject well-filled bins of the donor, drop the bins they duplicate and refit the rest."""
-        loads = self._loads(donor)
-        injected = self._draw_bins((loads / loads.max()) ** 16)[donor]
-        duplicated = np.zeros(receiver.max() + 1, bool)
+        """Inject well-filled bins of the donor, drop the bins they duplicate and refit the rest.
+
+        Bins whose items the receiver has packed loosely are the likeliest to be taken.
+        """
+        loads, rooms = self._loads(donor), self._capacity - self._loads(receiver)
+        wasted = np.bincount(donor, rooms[receiver]) + 1
+        injected = self._draw_bins((loads / loads.max()) ** 16 * wasted)[donor]
+        duplicated = np.zeros(len(rooms), bool)
         duplicated[receiver[injected]] = True
         child = np.where(duplicated[receiver], _UNPLACED, receiver)
         child[injected] = len(duplicated) + donor[injected]
         return self._best_fit(child, self._lengths)
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve a few bins with much room and a few others, and refit their items at random."""
+        """Dissolve some bins with much room and some others, and refit their items at random."""
         room = self._capacity - self._loads(packing)
         dissolved = self._draw_bins((room + 1.0) ** 2) | self._draw_bins(np.ones(len(room)))
         child = np.where(dissolved[packing], _UNPLACED, packing)
         return self._best_fit(child, self._lengths * self._random.uniform(1, 2, len(child)))
 
-    def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
+    def evolve(self, population: list[np.ndarray], size: int, patience: int) -> list[np.ndarray]:
         """Breed, always keeping the ``size`` best, and return those, the best first.
 
-        Breeding stops early if no packing can have fewer bins.
+        Breeding stops when no packing can have fewer bins, or when no bin has been saved for the
+        work of ``patience`` small children.
         """
-        fewest = max(
-            -(-self._lengths.sum() // self._capacity), (2 * self._lengths > self._capacity).sum()
-        )
         # Keyed by cost, so that copies of one packing cannot crowd out the others.
-        living = {self.cost(packing): packing for packing in population}
-        for _ in range(children):
+        living, idle = {self.cost(packing): packing for packing in population}, 0
+        self._refitted = 0
+        while min(living)[0] > self._fewest and idle + self._refitted / _ITEMS_PER_CHILD < patience:
             costs = sorted(living)[:size]
-            if costs[0][0] <= fewest:
-                break
             living = {cost: living[cost] for cost in costs}
             better, worse = sorted(self._random.integers(len(costs), size=2))
             child = living[costs[better]]
@@ -71,37 +110,48 @@ class Island:
                 child = self.crossover(child, living[costs[worse]])
             if better == worse or self._random.random() < 0.5:
                 child = self.mutate(child)
-            living[self.cost(child)] = child
+            living[self.cost(child)], idle = child, idle + 1
+            if min(living)[0] < costs[0][0]:
+                idle = self._refitted = 0
         return [living[cost] for cost in sorted(living)[:size]]
 
     def _loads(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing - _UNPLACED, self._lengths)[1:].astype(np.int64)
 
     def _draw_bins(self, weights: np.ndarray) -> np.ndarray:
-        """Mark a few bins, drawn in proportion to their weights."""
-        count = self._random.integers(1, _MOST_BINS_CHANGED, endpoint=True)
+        """Mark up to about as many bins as are surplus, drawn in proportion to their weights."""
+        count = self._random.integers(1, _LEAST_REACH + len(weights) - self._fewest, endpoint=True)
         drawn = np.zeros(len(weights), bool)
         drawn[self._random.choice(len(weights), count, p=weights / weights.sum())] = True
         return drawn
 
-    def _best_fit(self, partial: np.ndarray, priority: np.ndarray) -> np.ndarray:
-        """Put each unplaced item, highest priority first, into the fullest bin that holds it."""
+    def _best_fit(
+        self, partial: np.ndarray, priority: np.ndarray, complete: bool = True
+    ) -> np.ndarray:
+        """Put each unplaced item, highest priority first, into the fullest bin that holds it.
+
+        To ``complete`` that bin, one or two items that fill it exactly go in ahead of their turn.
+        """
         items = np.flatnonzero(partial == _UNPLACED)
         items = items[np.argsort(-priority[items], kind="stable")]
-        loads = self._loads(partial)
+        lengths, loads = self._lengths[items].tolist(), self._loads(partial)
         usable = np.flatnonzero((loads > 0) & (loads < self._capacity))
         rooms = sorted(zip((self._capacity - loads[usable]).tolist(), usable.tolist()))
-        unused, targets = len(loads), []
-        for length in self._lengths[items].tolist():
+        waiting, unused, targets = _Waiting(items.tolist(), lengths, self._capacity), len(loads), {}
+        alike = self._random.random() < 0.5
+        for length in filter(waiting.has, lengths):
             at = bisect_left(rooms, (length, 0))
             if at < len(rooms):
                 room, target = rooms.pop(at)
             else:
                 room, target, unused = self._capacity, unused, unused + 1
-            if room > length:
-                insort(rooms, (room - length, target))
-            targets.append(target)
+            targets[waiting.take(length)], room = target, room - length
+            for other in waiting.filling(room, alike) if complete and room else ():
+                targets[waiting.take(other)], room = target, room - other
+            if room:
+                insort(rooms, (room, target))
+        self._refitted += len(items)
         packing = partial.copy()
-        packing[items] = targets
+        packing[list(targets)] = list(targets.values())
         gapless = np.cumsum(np.bincount(packing) > 0) - 1
         return gapless[packing]

@@ -37,13 +37,16 @@ _PACKINGS = pa.schema(
 
 @dataclass(frozen=True)
 class Search:
-    """The effort of the search. A pool wastes about one sequence, so large ones pack tighter."""
+    """The effort of the search. A pool wastes about one sequence, so large ones pack tighter.
+
+    An island's epoch ends when about ``patience`` children in a row have saved no sequence.
+    """
 
     pool_pieces: int = 16_384
     islands: int = 3
     population: int = 4
     epochs: int = 3
-    children_per_epoch: int = 80
+    patience: int = 80
     seed: int = 0
 
 
@@ -95,7 +98,7 @@ def _epoch(packings: DataFrame, epoch: int, capacity: int, search: Search) -> Da
         else:
             # Rows arrive in any order.
             population = sorted((bins.values.to_numpy() for bins in rows["bins"]), key=bytes)
-        best = island.evolve(population, search.population, search.children_per_epoch)
+        best = island.evolve(population, search.population, search.patience)
         survivors = [
             (pool, number, place == 0, island.cost(bins), None if place else lengths, bins)
             for place, bins in enumerate(bins.astype(np.int32) for bins in best)

@@ -51,12 +51,44 @@ def test_children_are_whole_packings_and_beat_best_fit():
     assert island.cost(best)[0] < island.cost(founders[0])[0] == 14
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The exact optimum: for every subset, the fewest bins and then the least load in the last."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        ways = []
+        for at in (at for at in range(len(lengths)) if subset >> at & 1):
+            (bins, load), last = best[subset ^ 1 << at], lengths[at]
+            ways.append((bins, load + last) if load + last <= capacity else (bins + 1, last))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+def test_small_pools_are_packed_as_an_exact_packer_does():
+    random, beaten = np.random.default_rng(0), 0
+    for lengths in random.integers(15, 56, (150, 11)):
+        island = Island(lengths, 100, random)
+        founders, optimum = island.founders(4), fewest_bins(lengths.tolist(), 100)
+        assert island.cost(island.evolve(founders, 4, 400)[0])[0] == optimum
+        beaten += island.cost(founders[0])[0] > optimum
+    assert beaten > 10
+
+
+def test_a_pool_of_full_size_gets_most_of_the_way_from_best_fit_to_the_optimum():
+    random, optimum, search = np.random.default_rng(0), Search().pool_pieces // 3, Search()
+    long = random.integers(780, 1004, optimum)
+    short = random.integers(513, (2048 - long) // 2 + 1)
+    island = Island(random.permutation([*long, *short, *(2048 - long - short)]), 2048, random)
+    founders = island.founders(search.population)
+    best = island.evolve(founders, search.population, search.patience)[0]
+    assert 5 * (island.cost(best)[0] - optimum) < island.cost(founders[0])[0] - optimum
+
+
 def test_islands_improve_every_pool_and_repeat_themselves(spark, as_if_large):
     rows = [(n, 0, length) for n, length in enumerate(TRIPLETS.tolist() * 2)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
     search = Search(pool_pieces=len(TRIPLETS))
     packed = rows_of(pack_pieces(pieces, 100, search))
-    assert len(packed) == len(rows) and sequences_of(packed, 100) <= 26
+    assert len(packed) == len(rows) and sequences_of(packed, 100) == 24
     assert_rows(pack_pieces(pieces.repartition(3), 100, search), packed)
 
 
