@@ -3,10 +3,12 @@
 Ukkonen's method keeps, for each diagonal of the table of distances, how far a number of edits
 reaches on it. So a pair costs about its length plus the square of the bound. All diagonals of all
 pairs advance together, as arrays. For pairs that are many edits apart, that square is too costly,
-and Myers' method takes over, which holds a column of the table in the bits of two integers.
+and Myers' method takes over, which holds a column of the table in the bits of two integers. Its
+bound is doubled until it suffices, so the cost follows the true distance and not the bound asked.
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
 import numpy as np
 
@@ -48,7 +50,7 @@ def _common_runs(left: _Texts, right: _Texts, at: np.ndarray, other: np.ndarray)
     return runs
 
 
-def _by_diagonals(left: _Texts, right: _Texts, asked: np.ndarray, most: int) -> np.ndarray:
+def _by_diagonals(left: _Texts, right: _Texts, asked: np.ndarray | bool, most: int) -> np.ndarray:
     """The distance of each ``asked`` pair, or ``most + 1``, by Ukkonen's method."""
     goals = right.sizes - left.sizes
     distances = np.full(len(goals), most + 1, np.int32)
@@ -126,6 +128,20 @@ def _by_columns(shorter: np.ndarray, longer: np.ndarray, most: int) -> int:
     return distance
 
 
+def _by_doubling(shorter: str, longer: str, most: int) -> int:
+    """The distance of one pair that is more than a few edits apart, or ``most + 1``."""
+    left, right = _Texts([shorter], -1), _Texts([longer], -2)
+    bound = min(isqrt(len(shorter)), most)
+    if most > _COLUMNS_AT_ONCE and (found := _by_diagonals(left, right, True, bound)[0]) <= bound:
+        return found
+    while True:
+        bound = min(max(2 * bound, len(longer) - len(shorter), _COLUMNS_AT_ONCE), most)
+        is_possible = _may_be_within(shorter, longer, bound)
+        found = _by_columns(left[0], right[0], bound) if is_possible else bound + 1
+        if found <= bound or bound == most:
+            return found
+
+
 def bounded_distances(
     lefts: Sequence[str], rights: Sequence[str], most: int | np.ndarray
 ) -> np.ndarray:
@@ -138,7 +154,7 @@ def bounded_distances(
     possible = abs(right.sizes - left.sizes) <= most
     wide, prefixes = np.flatnonzero(possible & (most > _FEW_EDITS)), np.zeros_like(left.sizes)
     prefixes[wide] = _common_runs(left, right, left.starts[wide], right.starts[wide])
-    for pair in wide:
+    for pair in wide[most[wide] <= _COLUMNS_AT_ONCE]:
         rests = (texts[pair][prefixes[pair] :] for texts in (lefts, rights))
         possible[pair] = _may_be_within(*rests, int(most[pair]))
 
@@ -146,6 +162,6 @@ def bounded_distances(
     found = _by_diagonals(left, right, possible, few)
     distances = np.where(found <= np.minimum(few, most), found, most + 1).astype(np.int32)
     for pair in np.flatnonzero(possible & (found > few) & (most > few)):
-        rests = sorted((texts[pair][prefixes[pair] :] for texts in (left, right)), key=len)
-        distances[pair] = _by_columns(*rests, int(most[pair]))
+        rests = sorted((texts[pair][prefixes[pair] :] for texts in (lefts, rights)), key=len)
+        distances[pair] = _by_doubling(*rests, int(most[pair]))
     return distances

@@ -7,12 +7,14 @@ write. Texts that agree on a whole band of samples are candidates, and their edi
 (Zhang and Zhang, "EmbedJoin", 2017).
 
 A longer text may have more edits, but the more edits there are, the less the walks are in step. So
-further bands sample short passages, chosen by their content. How often these agree depends on the
-share of a text that was edited, not on its length.
+for further bands the walks start afresh at *anchors*, places that a text's own content picks in
+each third of it. How often these bands agree depends on the share of a text that was edited, not on
+its length, and one passage in common is not enough.
 """
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
@@ -30,12 +32,15 @@ WALKS = 4
 SAMPLES_PER_WALK = 32
 SAMPLES = WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 8
-PASSAGE_BANDS, BAND_PASSAGES = 96, 4
-# Near copies may differ by one edit in so many characters, and short ones by the least budget.
-CHARACTERS_PER_EDIT, LEAST_BUDGET = 20, 32
+# An anchored band has one short walk in each part of a text, and samples some of its steps.
+ANCHORED_BANDS, PARTS = 64, 3
+ANCHORED_STEPS, ANCHORED_SAMPLES = 24, 10
+# Near copies may differ by one edit in so many characters, and always by one.
+CHARACTERS_PER_EDIT = 20
 # Texts are walked side by side, this many characters at a time, in batches of this many bytes.
 _STRIDE = 64
 _BATCH_BYTES = 16 << 20
+_ANCHORED_TEXTS_AT_ONCE = 64
 # About this many texts of a bucket are pivots at first, and so many times more in each later pass.
 _FIRST_PIVOTS, _PIVOT_GROWTH = 4, 16
 
@@ -50,9 +55,14 @@ class EditEmbedding:
         self.letter_places = random.permutation(1 << 16).astype(np.uint16)
         self.walk_places = (np.arange(WALKS) * ((1 << 16) // WALKS)).astype(np.uint16)
         self._sample_keys = random.integers(0, 1 << 64, (WALKS, SAMPLES_PER_WALK), np.uint64)
-        self._passage_factors = random.integers(0, 1 << 32, 4, np.uint32) | 1
-        self._marks = random.integers(0, 1 << 32, (PASSAGE_BANDS, BAND_PASSAGES), np.uint32)
-        self._mark_factors = random.integers(0, 1 << 63, self._marks.shape) | 1
+        self._context_factors = random.integers(0, 1 << 32, 4, np.uint32) | 1
+        restarts = (PARTS, ANCHORED_BANDS)
+        self._marks = random.integers(0, 1 << 32, restarts, np.uint64) << 32
+        self.restart_places = random.integers(0, 1 << 16, restarts, np.uint16)
+        # A step that is sampled has an odd factor for what it writes, and any other has 0.
+        turns = random.random((ANCHORED_STEPS, *restarts)).argsort(axis=0)
+        factors = random.integers(0, 1 << 63, turns.shape) | 1
+        self.step_factors = np.where(turns < ANCHORED_SAMPLES, factors, 0)
         heads, places = np.flatnonzero(np.tile(self.coins, 2)), np.arange(1 << 16)
         self._stay = (heads[np.searchsorted(heads, places)] - places + 1).astype(np.uint16)
 
@@ -98,17 +108,41 @@ class EditEmbedding:
         mixed = (steps.astype(np.uint64) << 16 | written) * (self._sample_keys | 1) >> 56
         return mixed.astype(np.uint8).reshape(-1, SAMPLES)
 
-    def passage_bands(self, text: str) -> np.ndarray:
-        """A key for each band of passages of eight characters; none for a shorter text."""
-        hashes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        for width, factor in zip((1, 2, 4), self._passage_factors):
+    def anchors(self, letters: np.ndarray) -> np.ndarray:
+        """For each part of a text and each band, the place from which the walk restarts.
+
+        A part's places lie on a ring, by a hash of the eight letters that start there. Each band
+        has a mark on the ring and takes the next place, so edits elsewhere do not move its anchor.
+        """
+        hashes = letters.astype(np.uint32)
+        for width, factor in zip((1, 2, 4), self._context_factors):
             hashes = hashes[:-width] * factor + hashes[width:]
-        if not len(hashes):
-            return np.empty(0, np.int64)
-        # The passages lie on a ring, and each mark there samples the one that follows it.
-        ring = np.sort((hashes ^ hashes >> 16) * self._passage_factors[-1])
-        sampled = ring.take(ring.searchsorted(self._marks), mode="wrap")
-        return (sampled * self._mark_factors).sum(axis=1)
+        hashes = (hashes ^ hashes >> 16) * self._context_factors[-1]
+        keys = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
+        anchors = np.zeros(self._marks.shape, np.int64)
+        for part, marks in enumerate(self._marks):
+            ring = np.sort(keys[part * len(keys) // PARTS : (part + 1) * len(keys) // PARTS])
+            if len(ring):
+                anchors[part] = ring.take(ring.searchsorted(marks), mode="wrap") & 0xFFFFFFFF
+        return anchors
+
+    def anchored_bands(self, texts: list[str]) -> np.ndarray:
+        """One row of ``ANCHORED_BANDS`` keys for each text, from what its restarted walks write."""
+        keys = np.zeros((len(texts), ANCHORED_BANDS), np.int64)
+        for first in range(0, len(texts), _ANCHORED_TEXTS_AT_ONCE):
+            few, padding = texts[first : first + _ANCHORED_TEXTS_AT_ONCE], "\0" * ANCHORED_STEPS
+            points = np.frombuffer(padding.join([*few, ""]).encode("utf-32-le"), "<u4")
+            letters = self.letter_places.take(points, mode="wrap")
+            starts = np.cumsum([0, *(len(text) + len(padding) for text in few)])
+            spans = (slice(start, start + len(text)) for start, text in zip(starts, few))
+            places = np.array([span.start + self.anchors(letters[span]) for span in spans])
+            sampled = np.zeros_like(places)
+            for step, factors in enumerate(self.step_factors):
+                written = letters.take(places)
+                sampled += written * factors
+                places += self.coins.take(written + (self.restart_places + step))
+            keys[first : first + len(few)] = sampled.sum(axis=1)
+        return keys
 
 
 def _decoded(texts: pa.Array) -> list[str]:
@@ -129,14 +163,37 @@ def edit_fingerprint(text: Column | str, seed: int = 0) -> Column:
     return map_texts(fingerprints, BinaryType(), text, _BATCH_BYTES)
 
 
-def passage_bands(text: Column | str, seed: int = 0) -> Column:
-    """The keys of a text's bands of passages. Texts with a key in common are candidates."""
+def _segment_keys(text: str, edits: int) -> list[int]:
+    """Keys of which any two texts within so many edits have one in common.
+
+    Of one segment more than there are edits, one is left whole, and moves by at most that many
+    places. Widths are powers of two, so that a text can try those of all shorter texts in its
+    reach.
+    """
+    sizes = range(max(len(text) - edits, 0), len(text) + 1)
+    keys = {
+        xxhash.xxh64_intdigest(text[start : start + width].encode(), segment) >> 1
+        for width in {1 << (size // (edits + 1)).bit_length() >> 1 for size in sizes}
+        for segment in range(edits + 1)
+        for start in range(max(segment * width - edits, 0), segment * width + edits + 1)
+    }
+    return sorted(keys)
 
-    def bands(texts: pa.Array) -> pa.Array:
-        keys = map(EditEmbedding(seed).passage_bands, _decoded(texts))
-        return pa.array(list(keys), pa.list_(pa.int64()))
 
-    return map_texts(bands, ArrayType(LongType()), text)
+def _buckets(text: str, max_edits: int | None, seed: int) -> Column:
+    """The keys under which a text meets its candidates: bands, or for fixed edits segments."""
+
+    def keys(texts: pa.Array) -> pa.Array:
+        if max_edits is None:
+            return pa.array(list(EditEmbedding(seed).anchored_bands(_decoded(texts))))
+        return pa.array([_segment_keys(own, max_edits) for own in _decoded(texts)])
+
+    found = map_texts(keys, ArrayType(LongType()), text)
+    if max_edits is not None:
+        return found
+    fingerprint, starts = edit_fingerprint(text, seed), range(1, SAMPLES, BAND_SAMPLES)
+    bands = (F.xxhash64(F.lit(at), F.substring(fingerprint, at, BAND_SAMPLES)) for at in starts)
+    return F.concat(F.array(*bands), found)
 
 
 def _equal_parts(left: Column | str, right: Column | str, size: int) -> Column:
@@ -161,7 +218,7 @@ def _budget(size: Column, other_size: Column, max_edits: int | None) -> Column:
     if max_edits is not None:
         return F.lit(max_edits)
     share = F.floor(F.greatest(size, other_size) / CHARACTERS_PER_EDIT)
-    return F.greatest(share.cast("int"), F.lit(LEAST_BUDGET))
+    return F.greatest(share.cast("int"), F.lit(1))
 
 
 def close_in_size(size: Column, other_size: Column, max_edits: int | None = None) -> Column:
@@ -174,30 +231,38 @@ def _stratum(size: Column, max_edits: int | None) -> Column:
     if max_edits is not None:
         return F.floor(size / (max_edits + 1))
     growth = CHARACTERS_PER_EDIT / (CHARACTERS_PER_EDIT - 1)
-    return F.floor(F.log(growth, size + CHARACTERS_PER_EDIT * (LEAST_BUDGET + 1)))
+    return F.floor(F.log(growth, size + 2 * CHARACTERS_PER_EDIT))
 
 
 def verified_edits(
-    candidate: Column, left: Column | str, right: Column | str, max_edits: int | None = None
+    candidate: Column,
+    left: Column | str,
+    right: Column | str,
+    max_edits: int | None = None,
+    seed: int = 0,
 ) -> Column:
-    """The edit distance of two candidate texts; null above their budget or if not candidates.
+    """The edit distance of two texts that are a ``candidate`` pair or share an anchored band.
 
-    The budget is 5% of the longer text's length and at least 32, unless ``max_edits`` fixes it.
+    It is null for other pairs, and above the budget: 5% of the longer text's length and at least
+    one edit, unless ``max_edits`` fixes it.
     """
 
-    def distances(lefts: pa.Array, rights: pa.Array, budgets: pa.Array) -> pa.Array:
-        most = budgets.to_numpy()
-        found = most + 1
+    def distances(known: pa.Array, lefts: pa.Array, rights: pa.Array, bounds: pa.Array) -> pa.Array:
+        most, banded = bounds.to_numpy(), known.to_numpy(zero_copy_only=False)
+        found, embedding = most + 1, EditEmbedding(seed)
         asked = np.flatnonzero(lefts.is_valid().to_numpy(zero_copy_only=False))
         lefts, rights = lefts.take(asked), rights.take(asked)
         for run in by_size(lefts):
-            pairs = _decoded(lefts[run]), _decoded(rights[run])
-            found[asked[run]] = bounded_distances(*pairs, most[asked[run]])
+            pairs = np.array([_decoded(lefts[run]), _decoded(rights[run])], object)
+            rows, due = asked[run], banded[asked[run]]
+            due[~due] = np.equal(*map(embedding.anchored_bands, pairs[:, ~due])).any(axis=1)
+            found[rows[due]] = bounded_distances(*pairs[:, due], most[rows[due]])
         return pa.array(found, mask=found > most)
 
-    texts = (F.when(candidate, utf8(text)) for text in (left, right))
-    budget = _budget(F.length(left), F.length(right), max_edits)
-    return F.arrow_udf(distances, "int")(*texts, budget)
+    sizes = F.length(left), F.length(right)
+    texts = (F.when(close_in_size(*sizes, max_edits), utf8(text)) for text in (left, right))
+    known = F.coalesce(candidate, F.lit(False))
+    return F.arrow_udf(distances, "int")(known, *texts, _budget(*sizes, max_edits))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
@@ -218,11 +283,7 @@ def _with_root(table: DataFrame, links: DataFrame) -> DataFrame:
 
 def _band_entries(texts: DataFrame) -> DataFrame:
     """Each text in each ``bucket`` that it shares with another, with a random ``turn`` there."""
-    starts = F.sequence(F.lit(1), F.lit(SAMPLES), F.lit(BAND_SAMPLES))
-    bands = F.transform(
-        starts, lambda at: F.xxhash64(at, F.substring("fingerprint", at, BAND_SAMPLES))
-    )
-    entries = texts.select("id", "size", F.explode(F.concat(bands, "passages")).alias("bucket"))
+    entries = texts.select("id", "size", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     turn = F.pmod(F.xxhash64("id"), F.col("count")).alias("turn")
     return store(salted_join(entries, shared, ["bucket"]).select("bucket", "id", "size", turn))
@@ -273,17 +334,18 @@ def _near_copy_links(texts: DataFrame, max_edits: int | None) -> DataFrame:
 def near_copy_classes(docs: DataFrame, max_edits: int | None = None, seed: int = 0) -> DataFrame:
     """Each row's ``doc_id`` and ``class_id``, the least id that a chain of near copies leads to.
 
-    Two texts are near copies if they share a band of either kind and are within their budget of
-    edits: 5% of the longer one's length and at least 32, unless ``max_edits`` fixes it. No link is
-    false, but texts whose edits are many for their length may share no band. Equal texts always
-    link, null counting as empty. Repeated rows are all returned, sharing an id links nothing, and a
-    class without any id has a null one. Other columns are ignored; a table may be empty.
+    Two texts are near copies if they share a band of either kind and differ by at most 5% of the
+    longer one's length, or by one edit. No link is false, but a few true pairs share no band. With
+    a fixed ``max_edits`` instead, candidates come from unedited segments and no pair is missed; a
+    text then has keys in the square of that number. Equal texts always link, null counting as
+    empty. Repeated rows are all returned, sharing an id links nothing, and a class without any id
+    has a null one. Other columns are ignored; a table may be empty.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("id"))
     distinct = first_per_key(rows, ["id"], [F.asc_nulls_last("doc_id")])
-    measured = {"size": F.length("text"), "fingerprint": edit_fingerprint("text", seed)}
-    texts = store(distinct.withColumns({**measured, "passages": passage_bands("text", seed)}))
+    measured = {"size": F.length("text"), "buckets": _buckets("text", max_edits, seed)}
+    texts = store(distinct.withColumns(measured))
     members = _with_root(texts.select("id", "doc_id"), _near_copy_links(texts, max_edits))
     names = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     classes = salted_join(members, names, ["root"]).select("id", "class_id")

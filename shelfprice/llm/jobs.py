@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm import (
     bpe,
+    edit_fingerprints,
     language_id,
     packing,
     quality_classifier,
@@ -99,6 +100,11 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of texts that are a few edits apart."""
+    return edit_fingerprints.near_copy_classes(read_table(spark, data_dir, "documents"))
+
+
 def _held_out() -> Column:
     """True for one id in five. Those labels are never learnt from, so they can test the model."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
