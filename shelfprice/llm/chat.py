@@ -13,8 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfprice.functions.expressions import bind
 from shelfprice.scaling.joins import salted_join
 from shelfprice.scaling.ordering import with_preceding_total
+from shelfprice.scaling.rows import with_costly_columns
 from shelfprice.sources.storage import store
 
 START = "start"
@@ -257,3 +259,51 @@ def join_turns(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         "valid",
         template.may_end(F.element_at("turns.state", -1)).alias("complete"),
     )
+
+
+def digest_conversations(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Read the rows of ``format_turns`` back and sum each conversation up, as a check on them.
+
+    ``turns_sha256`` covers the role and the text that are parsed from each turn's output, a line
+    feed after each. ``loss_chars`` and ``loss_sha256`` cover the unescaped segments under the loss.
+    There are also ``n_turns``, ``formatted_chars`` and ``valid``. Turns with one number are ordered
+    by role and text, rows without an id form one conversation, and an empty table gives an empty
+    one.
+
+    Parsing and counting are done turn by turn. SHA-256 cannot be, so a conversation's plain texts,
+    once each, must fit in a task's memory.
+    """
+    output = F.array_join("segments.text", "")
+    masked = F.filter("segments", lambda segment: segment.loss)
+    loss = F.array_join(F.transform(masked, lambda segment: template.unescaped(segment.text)), "")
+    read = {"turns": template.parse(output), "loss": loss, "chars": F.length(output)}
+    said = F.get("turns", 0)
+    # Where the loss covers just the text, as is usual, that is not kept a second time.
+    other_loss = F.nullif("loss", said.text).alias("loss")
+    kept = F.struct(_step(), said.role.alias("role"), said.text.alias("text"), other_loss)
+
+    def digests(turns: Column) -> Column:
+        lines = F.flatten(F.transform(turns, lambda turn: F.array(turn.role, turn.text)))
+        losses = F.transform(turns, lambda turn: F.coalesce(turn.loss, turn.text))
+        joined = F.concat_ws("\n", lines, F.lit("")), F.concat_ws("", losses)
+        return F.array(*(F.sha2(text, 256) for text in joined))
+
+    summed = with_costly_columns(formatted, read).groupBy("conv_id")
+    summed = summed.agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum("chars").alias("formatted_chars"),
+        F.bool_and("accepted").alias("valid"),
+        bind(F.sort_array(F.collect_list(kept)), digests).alias("digests"),
+    )
+    return summed.select(
+        "conv_id",
+        "n_turns",
+        F.col("digests")[0].alias("turns_sha256"),
+        "loss_chars",
+        F.col("digests")[1].alias("loss_sha256"),
+        "formatted_chars",
+        "valid",
+    )
