@@ -28,6 +28,8 @@ VALUE_COLUMNS = {
 MIN_FITTING_PERCENT = 90
 MOST_COLUMNS = 100
 
+_VARIANTS = "map<string, variant>"
+
 
 class FieldColumn(NamedTuple):
     """A field that has a column of its own."""
@@ -81,6 +83,21 @@ def _as_variant(text: Column, column_type: Column) -> Column:
     return F.coalesce(*(value.cast("variant") for value in (*typed, text)))
 
 
+def _with_other_fields(
+    rows: DataFrame, fields: DataFrame, key: Sequence[str], columns: Sequence[FieldColumn]
+) -> DataFrame:
+    if fields.where(F.col("column_name").isNull()).isEmpty():
+        return rows.withColumn("other_fields", F.lit(None).cast(_VARIANTS))
+    placed = [column.field_name for column in columns]
+    rest = F.map_filter("fields", lambda name, text: text.isNotNull() & ~name.isin(placed))
+    cells = rows.select(*key, F.explode(rest).alias("field_name", "text"))
+    entry = F.struct("field_name", _as_variant(F.col("text"), F.col("column_type")))
+    others = salted_join(cells, fields, ["field_name"]).groupBy(*key)
+    others = others.agg(F.map_from_entries(F.collect_list(entry)).alias("other_fields"))
+    wide = rows.where(F.size(rest) > 0).join(others, list(key))
+    return wide.unionByName(rows.where(F.size(rest) == 0), allowMissingColumns=True)
+
+
 def typed_table(rows: DataFrame, fields: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows with their map replaced by typed columns, ``misfits`` and ``other_fields``.
 
@@ -89,25 +106,18 @@ def typed_table(rows: DataFrame, fields: DataFrame, key: Sequence[str]) -> DataF
     """
     columns, texts = _columns(fields), F.col("fields")
 
-    def is_among(name: Column, kinds: Sequence[str]) -> Column:
-        return name.isin([own.field_name for own in columns if own.column_type in kinds])
+    def has_type(name: Column, kind: str) -> Column:
+        return name.isin([own.field_name for own in columns if own.column_type == kind])
 
     def is_misfit(name: Column, text: Column) -> Column:
-        unread = (is_among(name, [kind]) & read(text).isNull() for kind, read in READERS.items())
+        unread = (has_type(name, kind) & read(text).isNull() for kind, read in READERS.items())
         return text.isNotNull() & reduce(or_, unread)
 
     def typed(column: FieldColumn) -> Column:
         text, read = texts[column.field_name], READERS.get(column.column_type)
         return (read(text) if read else text).alias(column.column_name)
 
-    rest = F.map_filter(texts, lambda name, text: text.isNotNull() & ~is_among(name, VALUE_COLUMNS))
-    cells = rows.select(*key, F.explode(rest).alias("field_name", "text"))
-    entry = F.struct("field_name", _as_variant(F.col("text"), F.col("column_type")))
-    others = salted_join(cells, fields, ["field_name"]).groupBy(*key)
-    others = others.agg(F.map_from_entries(F.collect_list(entry)).alias("other_fields"))
-
-    wide = rows.where(F.size(rest) > 0).join(others, list(key))
-    return wide.unionByName(rows.where(F.size(rest) == 0), allowMissingColumns=True).select(
+    return _with_other_fields(rows, fields, key, columns).select(
         *(name for name in rows.columns if name != "fields"),
         *map(typed, columns),
         F.map_filter(texts, is_misfit).alias("misfits"),
@@ -127,7 +137,7 @@ def typed_cells(table: DataFrame, fields: DataFrame, kept: Sequence[str]) -> Dat
         for part in (F.lit(column.field_name), F.col(column.column_name).cast("variant"))
     )
     maps = (F.create_map(*own), F.col("misfits"), F.col("other_fields"))
-    entries = F.array(*(F.map_entries(held.cast("map<string, variant>")) for held in maps))
+    entries = F.array(*(F.map_entries(held.cast(_VARIANTS)) for held in maps))
     cells = table.select(*kept, F.inline(F.flatten(F.array_compact(entries))))
     cells = cells.withColumnRenamed("key", "field_name").where(F.col("value").isNotNull())
     held_as = F.lower(F.schema_of_variant("value"))
