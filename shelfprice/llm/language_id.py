@@ -213,7 +213,8 @@ def _steps(
 
 
 def _shared(docs: DataFrame, model: LanguageModel) -> PerWorker:
-    return PerWorker(docs.sparkSession, lambda own: (own, Grams()), model)
+    # A broadcast names its classes instead of carrying them, so only plain fields are sent.
+    return PerWorker(docs.sparkSession, lambda own: (LanguageModel(**own), Grams()), vars(model))
 
 
 def _by_shard(examples: DataFrame) -> GroupedData:
