@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.calendar import utc_day
 from shelfprice.operators.pages import was_answered
+from shelfprice.scaling.joins import salted_join
 from shelfprice.scaling.ordering import with_preceding_max
+from shelfprice.scaling.rows import top_per_key
+from shelfprice.sources.storage import materialize
 
 # The pause that the crawler owes a host between requests, and the silence that ends a visit.
 POLITE_PAUSE_MICROS = 2 * 1_000_000
@@ -62,6 +65,19 @@ def combine_health(records: DataFrame) -> DataFrame:
     )
 
 
+def fold_old_attempts(records: DataFrame, kept: int) -> DataFrame:
+    """Each URL's latest ``kept`` attempts, and one record of all before them.
+
+    ``combine_health`` makes the same of the result as of ``records``, and also takes further
+    attempts with it if they are later than that one record.
+    """
+    records = materialize(records)
+    latest = materialize(top_per_key(records, ["url"], [F.desc("last_attempt")], kept + 1))
+    cuts = latest.where(F.col("place") > kept).select("url", F.col("last_attempt").alias("cut"))
+    old = salted_join(records, cuts, ["url"]).where("last_attempt <= cut").drop("cut")
+    return latest.where(F.col("place") <= kept).drop("place").unionByName(combine_health(old))
+
+
 def _join_up(pieces: DataFrame, *within: str) -> DataFrame:
     """Merge consecutive pieces of visits that no session gap separates."""
     timeline = Window.partitionBy(*within).orderBy("started_at")

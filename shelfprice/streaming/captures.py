@@ -64,8 +64,9 @@ class ExtractListings(StreamJob):
 class SourceHealth(StreamJob):
     """Keeps the failure counts and streaks of every address.
 
-    New attempts extend the stored record. Only an address that receives an attempt older than
-    its record is worked out again from all its attempts.
+    An address has a *tail*: its latest ``tail_attempts`` attempts, and one record of all before.
+    New and late attempts are sorted into that, so their cost does not grow with the history. Only
+    an address that receives an attempt older than its tail is worked out from all its attempts.
     """
 
     name = "source_health"
@@ -74,9 +75,11 @@ class SourceHealth(StreamJob):
         url string, captures bigint, failures bigint, current_streak bigint, longest_streak bigint,
         last_ok_day date, last_attempt struct<fetched_at: timestamp, capture_id: bigint>"""
 
-    def __init__(self, outputs: Outputs):
+    def __init__(self, outputs: Outputs, tail_attempts: int = 16):
         super().__init__(outputs)
         self.health = KeyedTable(outputs, self.name, self.schema, ["url"])
+        self._tails = KeyedTable(outputs, f"{self.name}_tails", self.schema, ["url"])
+        self._tail_attempts = tail_attempts
         self._attempts = AppendTable(outputs, f"{self.name}_attempts", ATTEMPTS_SCHEMA, ["url"])
 
     def prepare(self, captures: DataFrame) -> DataFrame:
@@ -85,16 +88,21 @@ class SourceHealth(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         new = crawl.attempt_health(self._attempts.append(label, batch))
         arrivals = new.groupBy("url").agg(F.min("last_attempt").alias("first_new"))
-        known = materialize(self.health.read(matching=arrivals).join(arrivals, "url"))
-        in_order = F.col("last_attempt") < F.col("first_new")
-        records = new.unionByName(known.where(in_order).drop("first_new"))
-
-        reopened = known.where(~in_order).select("url")
-        if not reopened.isEmpty():
-            stored = self._attempts.read(before=label, near=reopened)
-            earlier = salted_join(stored, reopened, ["url"])
-            records = records.unionByName(crawl.attempt_health(earlier))
-        self.health.upsert(label, crawl.combine_health(records))
+        if not self._tails.has(label):
+            records = new.unionByName(self._records_before(arrivals, label))
+            self._tails.upsert(label, crawl.fold_old_attempts(records, self._tail_attempts))
+        self.health.upsert(label, crawl.combine_health(self._tails.read(matching=arrivals)))
+
+    def _records_before(self, arrivals: DataFrame, label: str) -> DataFrame:
+        """Each address's tail, or all its earlier attempts if ``first_new`` is too old for that."""
+        tails = materialize(self._tails.read(matching=arrivals).join(arrivals, "url"))
+        reopened = tails.where("captures > 1 AND last_attempt > first_new").select("url")
+        records = tails.drop("first_new")
+        if reopened.isEmpty():
+            return records
+        stored = self._attempts.read(before=label, near=reopened)
+        earlier = crawl.attempt_health(salted_join(stored, reopened, ["url"]))
+        return records.join(reopened, "url", "left_anti").unionByName(earlier)
 
     def result(self) -> DataFrame:
         return self.health.read().drop("last_attempt")

@@ -1,5 +1,7 @@
 """A micro-batch costs what it brings, however long the history is."""
 
+import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -84,6 +86,60 @@ def test_alerts_touch_only_the_days_that_a_late_batch_changes(spark, tmp_path, i
     assert lookups <= 3 * items and updates == items
 
 
+def daily_attempts(rows):
+    """Attempts from rows of ``url``, ``day`` since 1970 and ``failed``."""
+    return rows.withColumns(
+        {
+            "capture_id": F.xxhash64("url", "day"),
+            "site": F.lit(""),
+            "captured_on": F.date_from_unix_date("day"),
+            "fetched_at": F.timestamp_seconds(F.col("day") * 86_400),
+        }
+    )
+
+
+def test_source_health_takes_late_attempts_without_reading_its_history(spark, tmp_path):
+    def attempts(days, failed):
+        url, day = F.format_string(f"{URL}%d", "id"), F.explode(F.lit(list(days)))
+        rows = spark.range(KEYS).select(url, day, F.lit(failed))
+        return daily_attempts(rows.toDF("url", "day", "failed"))
+
+    for days in (8, 80):
+        job = captures.SourceHealth(Outputs(spark, tmp_path / str(days)), tail_attempts=4)
+        late = days - 3
+        job.store(attempts(set(range(days)) - {late}, failed=True), "history")
+        history = list(Path(job.outputs.folder).glob("*_attempts/0*/*.parquet"))
+        assert history
+        for file in history:
+            # Spoilt on purpose, so that reading it would fail.
+            file.write_bytes(b"spoilt")
+        job.store(attempts([late], failed=False), "late")
+
+        found = job.result().drop("url")
+        expected = (days, days - 1, 2, late, date(1970, 1, 1) + timedelta(late), KEYS)
+        assert_rows(found.groupBy(found.columns).count(), [expected])
+        assert spark.read.parquet(job.outputs.path(f"{job.name}_tails/0*")).count() == 10 * KEYS
+
+
+def test_source_health_is_exact_within_and_beyond_the_tail(spark, tmp_path):
+    chance, batches, expected = random.Random(0), [[], [], []], []
+    for number in range(60):
+        url, outcomes = f"{URL}{number}", "".join(chance.choices("xx.", k=12))
+        for day, outcome in enumerate(outcomes):
+            arrival = day + chance.randint(0, number % 12)
+            batches[min(arrival // 6, 2)].append((url, day, outcome == "x"))
+        streaks, last_ok = [len(run) for run in outcomes.split(".")], outcomes.rfind(".")
+        last_ok_day = date(1970, 1, 1 + last_ok) if last_ok >= 0 else None
+        expected.append((url, 12, sum(streaks), streaks[-1], max(streaks), last_ok_day))
+
+    for number, rows in enumerate(batches):
+        batch = daily_attempts(spark.createDataFrame(rows, "url string, day int, failed boolean"))
+        for _ in ("first try", "retry"):
+            job = captures.SourceHealth(Outputs(spark, tmp_path), tail_attempts=2)
+            job.store(batch, f"batch_{number}")
+    assert_rows(job.result(), expected)
+
+
 def test_a_hot_key_is_thinned_before_the_shuffle(spark):
     rows = spark.range(30_000, 0, -1, 1).withColumn("key", F.least("id", F.lit(3)))
     thinned = state._thinned(rows, ["key"], "id")
