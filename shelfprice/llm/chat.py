@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.expressions import bind
+from shelfprice.llm.running_hash import running_sha256
 from shelfprice.scaling.joins import salted_join
 from shelfprice.scaling.ordering import with_preceding_total
 from shelfprice.scaling.rows import with_costly_columns
@@ -21,6 +22,9 @@ from shelfprice.sources.storage import store
 
 START = "start"
 BLOCK_MOVES = 64
+# The largest conversation that is hashed as one value, which takes a heap of about 3 GB. Each turn
+# counts for so many bytes beyond its text.
+GATHERED_BYTES, _TURN_BYTES = 224 << 20, 100
 # The code that follows the escape character: for that character itself, then for each control.
 _CODES = "0123456789"
 
@@ -261,45 +265,72 @@ def join_turns(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
 
 
-def digest_conversations(
-    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
-) -> DataFrame:
-    """Read the rows of ``format_turns`` back and sum each conversation up, as a check on them.
-
-    ``turns_sha256`` covers the role and the text that are parsed from each turn's output, a line
-    feed after each. ``loss_chars`` and ``loss_sha256`` cover the unescaped segments under the loss.
-    There are also ``n_turns``, ``formatted_chars`` and ``valid``. Turns with one number are ordered
-    by role and text, rows without an id form one conversation, and an empty table gives an empty
-    one.
-
-    Parsing and counting are done turn by turn. SHA-256 cannot be, so a conversation's plain texts,
-    once each, must fit in a task's memory.
-    """
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn's counts, and what it ``said`` according to its formatted text."""
     output = F.array_join("segments.text", "")
     masked = F.filter("segments", lambda segment: segment.loss)
     loss = F.array_join(F.transform(masked, lambda segment: template.unescaped(segment.text)), "")
     read = {"turns": template.parse(output), "loss": loss, "chars": F.length(output)}
-    said = F.get("turns", 0)
+    turn = F.get("turns", 0)
     # Where the loss covers just the text, as is usual, that is not kept a second time.
-    other_loss = F.nullif("loss", said.text).alias("loss")
-    kept = F.struct(_step(), said.role.alias("role"), said.text.alias("text"), other_loss)
+    other_loss = F.nullif("loss", turn.text).alias("loss")
+    said = F.struct(_step(), turn.role.alias("role"), turn.text.alias("text"), other_loss)
+    return with_costly_columns(formatted, read).withColumn("said", said)
+
 
-    def digests(turns: Column) -> Column:
-        lines = F.flatten(F.transform(turns, lambda turn: F.array(turn.role, turn.text)))
-        losses = F.transform(turns, lambda turn: F.coalesce(turn.loss, turn.text))
-        joined = F.concat_ws("\n", lines, F.lit("")), F.concat_ws("", losses)
-        return F.array(*(F.sha2(text, 256) for text in joined))
+def _digests(turns: Column) -> Column:
+    lines = F.flatten(F.transform(turns, lambda turn: F.array(turn.role, turn.text)))
+    losses = F.transform(turns, lambda turn: F.coalesce(turn.loss, turn.text))
+    joined = F.concat_ws("\n", lines, F.lit("")), F.concat_ws("", losses)
+    return F.array(*(F.sha2(text, 256) for text in joined))
 
-    summed = with_costly_columns(formatted, read).groupBy("conv_id")
-    summed = summed.agg(
+
+def _summed(turns: DataFrame, gathered: Column) -> DataFrame:
+    return turns.groupBy("conversation").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("loss")).alias("loss_chars"),
         F.sum("chars").alias("formatted_chars"),
         F.bool_and("accepted").alias("valid"),
-        bind(F.sort_array(F.collect_list(kept)), digests).alias("digests"),
+        bind(F.sort_array(F.collect_list(gathered)), _digests).alias("digests"),
     )
+
+
+def _summed_with_oversized(turns: DataFrame) -> DataFrame:
+    """Like ``_summed``, but the turns that are marked ``oversized`` are hashed as a stream."""
+    said = F.col("said")
+    parts = [F.concat_ws("\n", said.role, said.text, F.lit("")), F.coalesce(said.loss, said.text)]
+    streamed = running_sha256(turns.where("oversized"), "conversation", "said", parts)
+    summed = _summed(turns, F.when(F.isnull("oversized"), said))
+    both = summed.join(streamed.toDF("conversation", "streamed"), "conversation", "left")
+    return both.withColumn("digests", F.coalesce("streamed", "digests"))
+
+
+def digest_conversations(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate(), most_bytes: int = GATHERED_BYTES
+) -> DataFrame:
+    """Read the rows of ``format_turns`` back and sum each conversation up, as a check on them.
+
+    ``turns_sha256`` covers the role and the text that are parsed from each turn's output, a line
+    feed after each. ``loss_chars`` and ``loss_sha256`` cover the unescaped segments under the loss.
+    There are also ``n_turns``, ``formatted_chars`` and ``valid``. Turns with one number are ordered
+    by role and text, rows without an id form one conversation, and an empty table gives an empty
+    one.
+
+    Parsing and counting are done turn by turn, but Spark's SHA-256 needs a conversation as one
+    value. One of over ``most_bytes`` would not fit, so it gets the same digests from a running
+    hash. Without such a conversation, the plan has no Python in it.
+    """
+    formatted = formatted.withColumn("conversation", F.struct("conv_id"))
+    size = F.sum(F.octet_length(F.array_join("segments.text", "")).cast("long") + _TURN_BYTES)
+    sizes = formatted.groupBy("conversation").agg((size > most_bytes).alias("oversized"))
+    oversized = store(sizes.where("oversized"))
+    if oversized.isEmpty():
+        summed = _summed(_read_back(formatted, template), F.col("said"))
+    else:
+        marked = salted_join(formatted, oversized, ["conversation"], "left")
+        summed = _summed_with_oversized(_read_back(marked, template))
     return summed.select(
-        "conv_id",
+        "conversation.conv_id",
         "n_turns",
         F.col("digests")[0].alias("turns_sha256"),
         "loss_chars",
