@@ -3,19 +3,23 @@
 Ukkonen's method keeps, for each diagonal of the table of distances, how far a number of edits
 reaches on it. So a pair costs about its length plus the square of the bound. All diagonals of all
 pairs advance together, as arrays. For pairs that are many edits apart, that square is too costly,
-and Myers' method takes over, which holds a column of the table in the bits of two integers. Its
-bound is doubled until it suffices, so the cost follows the true distance and not the bound asked.
+and Myers' method takes over, which holds a column of the table in the bits of two integers. Pairs
+with a moderate bound share those integers. A large bound is approached by doubling, so the cost
+follows the true distance and not the bound asked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import isqrt
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _COMPARED_AT_ONCE = 1 << 18
 _UNREACHED = -(1 << 40)
 # Myers' method takes over beyond this many edits, and moves its rows after this many columns.
 _FEW_EDITS, _COLUMNS_AT_ONCE = 32, 1024
+# Pairs share integers of about this many bits, if their lengths are within this ratio.
+_SHARED_BITS, _LENGTH_RATIO = 4096, 1.25
 
 
 class _Texts:
@@ -128,11 +132,54 @@ def _by_columns(shorter: np.ndarray, longer: np.ndarray, most: int) -> int:
     return distance
 
 
+def _side_by_side(pairs: Sequence[Sequence[np.ndarray]], most: int) -> list[int]:
+    """For pairs of a shorter and a longer text, the distance, or some number above ``most``.
+
+    Each pair has a lane of bits for the diagonals that it can use (Hyyrö, 2003), with a spare bit
+    that stops carries. Both its texts are padded alike, which leaves their distance as it is.
+    """
+    goals = np.array([len(longer) - len(shorter) for shorter, longer in pairs])
+    slacks, lane = (most - goals) // 2, (most + 1) // 8 * 8 + 8
+    columns = max(len(shorter) for shorter, _ in pairs)
+    across, down = (np.full((len(pairs), size), -1, np.int32) for size in (columns, columns + lane))
+    for pair, ((shorter, longer), slack) in enumerate(zip(pairs, slacks)):
+        across[pair, : len(shorter)] = shorter
+        down[pair, :slack], down[pair, slack : slack + len(longer)] = -2, longer
+
+    places = np.tile(np.arange(lane), (len(pairs), 1))
+    every, tops, falls = map(_bits, (places < lane - 1, places == 0, places < slacks[:, None]))
+    rises, levels, rows = every ^ falls, 0, sliding_window_view(down, lane, axis=1)
+    for start in range(0, columns, _COLUMNS_AT_ONCE):
+        own = slice(start, min(start + _COLUMNS_AT_ONCE, columns))
+        matches = np.packbits(rows[:, own] == across[:, own, None], bitorder="little")
+        for column in matches.reshape(len(pairs), -1, lane // 8).swapaxes(0, 1).copy():
+            free = int.from_bytes(column.tobytes(), "little") | falls
+            level = ((((free & rises) + rises) ^ rises) | free) & every
+            gains, below = falls | (every ^ (level | rises)), level >> 1 & every
+            rises, falls = (level & rises) | (every ^ (below | gains)), below & gains
+            levels += level & tops
+
+    distances = []
+    for at, goal, slack in zip(range(0, places.size, lane), goals.tolist(), slacks.tolist()):
+        at_top = slack + columns - (levels >> at & (1 << lane) - 1)
+        distances.append(at_top + _climb(rises >> at, falls >> at, goal + slack))
+    return distances
+
+
+def _teams(pairs: np.ndarray, sizes: np.ndarray, most: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``pairs`` in groups of about one length, whose lanes fit the shared integers."""
+    classes = np.log1p(sizes[pairs]) // np.log(_LENGTH_RATIO)
+    for own in np.unique(classes):
+        alike = pairs[classes == own]
+        lanes = _SHARED_BITS // most[alike].max()
+        yield from np.split(alike, range(lanes, len(alike), lanes))
+
+
 def _by_doubling(shorter: str, longer: str, most: int) -> int:
     """The distance of one pair that is more than a few edits apart, or ``most + 1``."""
     left, right = _Texts([shorter], -1), _Texts([longer], -2)
     bound = min(isqrt(len(shorter)), most)
-    if most > _COLUMNS_AT_ONCE and (found := _by_diagonals(left, right, True, bound)[0]) <= bound:
+    if (found := _by_diagonals(left, right, True, bound)[0]) <= bound:
         return found
     while True:
         bound = min(max(2 * bound, len(longer) - len(shorter), _COLUMNS_AT_ONCE), most)
@@ -161,7 +208,13 @@ def bounded_distances(
     few = min(int(most.max(initial=0)), _FEW_EDITS)
     found = _by_diagonals(left, right, possible, few)
     distances = np.where(found <= np.minimum(few, most), found, most + 1).astype(np.int32)
-    for pair in np.flatnonzero(possible & (found > few) & (most > few)):
+    further = np.flatnonzero(possible & (found > few) & (most > few))
+    moderate = most[further] <= _COLUMNS_AT_ONCE
+    for team in _teams(further[moderate], left.sizes - prefixes, most):
+        rests = [(left[pair][prefixes[pair] :], right[pair][prefixes[pair] :]) for pair in team]
+        edits = _side_by_side([sorted(own, key=len) for own in rests], int(most[team].max()))
+        distances[team] = np.minimum(edits, most[team] + 1)
+    for pair in further[~moderate]:
         rests = sorted((texts[pair][prefixes[pair] :] for texts in (lefts, rights)), key=len)
         distances[pair] = _by_doubling(*rests, int(most[pair]))
     return distances

@@ -24,7 +24,7 @@ from shelfprice.llm.edit_distance import bounded_distances
 from shelfprice.llm.sharding import jump_hash
 from shelfprice.scaling.components import component_roots
 from shelfprice.scaling.joins import HotKeys, salted_join
-from shelfprice.scaling.rows import first_per_key
+from shelfprice.scaling.rows import first_per_key, top_per_key, with_costly_columns
 from shelfprice.sources.storage import store
 from shelfprice.sources.tables import empty_table
 
@@ -43,6 +43,9 @@ _BATCH_BYTES = 16 << 20
 _ANCHORED_TEXTS_AT_ONCE = 64
 # About this many texts of a bucket are pivots at first, and so many times more in each later pass.
 _FIRST_PIVOTS, _PIVOT_GROWTH = 4, 16
+# A pair carries its texts, so it loads a join like this many plain rows.
+_ROWS_PER_PAIR = 20
+_PAIRS_PER_TASK = 10_000
 
 
 class EditEmbedding:
@@ -266,36 +269,47 @@ def verified_edits(
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
-    """The pairs ``id_a``, ``id_b`` whose texts are within their budget of edits."""
-    pairs = store(pairs.distinct())
-    joined = pairs
+    """Those of the stored pairs ``id_a``, ``id_b`` whose texts are within their budget of edits."""
+    ends = pairs.unpivot([], ["id_a", "id_b"], "side", "id")
+    busy = HotKeys(ends, ["id"], work=F.count("*") * _ROWS_PER_PAIR)
+    # Verifying is slow for the bytes it reads, so Spark would merge it into too few tasks.
+    cores, count = pairs.sparkSession.sparkContext.defaultParallelism, pairs.count()
+    tasks = max(min(count, cores), count // _PAIRS_PER_TASK, 1)
     for side in "ab":
-        own = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-        joined = HotKeys(pairs, [f"id_{side}"]).join(joined, own)
-    close = verified_edits(F.lit(True), "text_a", "text_b", max_edits).isNotNull()
-    return store(joined.where(close).select("id_a", "id_b"))
+        own = texts.select("id", F.col("text").alias(f"text_{side}"))
+        pairs = busy.join(pairs.withColumn("id", F.col(f"id_{side}")), own)
+    edits = {"edits": verified_edits(F.lit(True), "text_a", "text_b", max_edits)}
+    measured = with_costly_columns(pairs.repartition(tasks, "id_a", "id_b"), edits)
+    return store(measured.where("edits IS NOT NULL").select("id_a", "id_b"))
 
 
-def _with_root(table: DataFrame, links: DataFrame) -> DataFrame:
-    rooted = table.join(component_roots(links), "id", "left")
-    return store(rooted.withColumn("root", F.coalesce("root", "id")))
+def _with_root(table: DataFrame, roots: DataFrame) -> DataFrame:
+    return store(table.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
 
 
-def _band_entries(texts: DataFrame) -> DataFrame:
-    """Each text in each ``bucket`` that it shares with another, with a random ``turn`` there."""
-    entries = texts.select("id", "size", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    turn = F.pmod(F.xxhash64("id"), F.col("count")).alias("turn")
-    return store(salted_join(entries, shared, ["bucket"]).select("bucket", "id", "size", turn))
+def _band_entries(texts: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Each text in each ``bucket`` that it shares with another, and the crowded buckets.
+
+    A text's ``turn`` is its expected rank in the bucket by one random draw. So the buckets of a
+    group of near copies pick the same pivots, and ask for the same pairs.
+    """
+    entries = texts.select("id", "size", "draw", F.explode("buckets").alias("bucket"))
+    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    crowded = HotKeys(shared, ["bucket"], work=F.sum("count"))
+    turn = F.floor(F.col("draw") * F.col("count")).alias("turn")
+    return store(crowded.join(entries, shared).select("bucket", "id", "size", turn)), crowded
 
 
-def _with_waiting(entries: DataFrame) -> DataFrame:
-    """Mark the entries that have not been a pivot and are outside their bucket's largest class."""
-    classes = entries.groupBy("bucket", "root").count()
-    largest = classes.groupBy("bucket").agg(F.max(F.struct("count", "root")).root.alias("largest"))
+def _unsettled(entries: DataFrame, crowded: HotKeys) -> DataFrame:
+    """The buckets that can still add a link, with a flag on the entries that are ``waiting``.
+
+    Pivots have met their whole bucket. Of the other entries, all but the largest class wait.
+    """
+    classes = entries.where(~F.col("was_pivot")).groupBy("bucket", "root").count()
+    largest = F.when(F.count("*") > 1, F.max(F.struct("count", "root")).root).alias("largest")
+    mixed = classes.groupBy("bucket").agg(largest).dropna()
     waiting = ~F.col("was_pivot") & (F.col("root") != F.col("largest"))
-    marked = salted_join(entries, largest, ["bucket"]).withColumn("waiting", waiting)
-    return store(marked.drop("largest"))
+    return store(crowded.join(entries, mixed).withColumn("waiting", waiting).drop("largest"))
 
 
 def _pivot_pairs(entries: DataFrame, is_pivot: Column, max_edits: int | None) -> DataFrame:
@@ -308,27 +322,41 @@ def _pivot_pairs(entries: DataFrame, is_pivot: Column, max_edits: int | None) ->
     members = entries.select("bucket", stratum.alias("stratum"), "id", "root", "size")
     busy = HotKeys(entries, ["bucket"], work=F.count("*") * F.count_if(is_pivot))
     met = busy.join(members, pivots, also=["stratum"]).where("root != other")
-    return met.where(close_in_size(size, pivot_size, max_edits)).select(
-        F.least("id", "pivot").alias("id_a"), F.greatest("id", "pivot").alias("id_b")
-    )
+    return met.where(close_in_size(size, pivot_size, max_edits)).select("id", "pivot")
+
 
+def _likeliest(met: DataFrame) -> DataFrame:
+    """For each text, the few pivots that it has met in most buckets."""
+    counted = met.groupBy("id", "pivot").count()
+    return top_per_key(counted, ["id"], [F.desc("count"), "pivot"], _FIRST_PIVOTS)
 
-def _near_copy_links(texts: DataFrame, max_edits: int | None) -> DataFrame:
-    """Links that connect exactly what all verified pairs of candidates connect.
 
-    In each pass a few pivots per bucket are verified against its other classes, so a group of near
-    copies is settled in linear work. Later passes take ever more pivots, until every text has been
-    one or belongs to its bucket's largest class, which leaves no pair that could add a link.
+def _near_copy_roots(texts: DataFrame, max_edits: int | None) -> DataFrame:
+    """The ``component_roots`` that verifying all pairs of candidates would give.
+
+    The first pass tries each text against its likeliest pivots, which settles a group of near
+    copies in linear work. Later passes verify ever more pivots against all other classes of their
+    bucket, until its remaining texts are of one class. That leaves no pair that could add a link.
     """
-    entries = _band_entries(texts).withColumns({"root": F.col("id"), "was_pivot": F.lit(False)})
-    links, turns = empty_table(texts.sparkSession, "id_a binary, id_b binary"), _FIRST_PIVOTS
-    while not (entries := _with_waiting(entries)).where("waiting").isEmpty():
+    entries, crowded = _band_entries(texts)
+    entries = entries.withColumns({"root": F.col("id"), "was_pivot": F.lit(False)})
+    roots, turns = empty_table(texts.sparkSession, "id long, root long"), _FIRST_PIVOTS
+    asked = roots.toDF("id_a", "id_b")
+    while not (entries := _unsettled(entries, crowded)).isEmpty():
         is_pivot = F.col("waiting") & (F.col("turn") < turns)
-        pairs = _pivot_pairs(entries, is_pivot, max_edits)
-        links = links.unionByName(_verified(pairs, texts, max_edits))
-        entries = entries.withColumn("was_pivot", F.col("was_pivot") | is_pivot)
-        entries, turns = _with_root(entries.drop("root"), links), turns * _PIVOT_GROWTH
-    return links
+        met = _pivot_pairs(entries, is_pivot, max_edits)
+        if turns == _FIRST_PIVOTS:
+            met = _likeliest(met)
+        else:
+            entries = entries.withColumn("was_pivot", F.col("was_pivot") | is_pivot)
+        pairs = met.select(F.least("id", "pivot"), F.greatest("id", "pivot"))
+        pairs = store(pairs.toDF("id_a", "id_b").subtract(asked))
+        links, asked = _verified(pairs, texts, max_edits), asked.union(pairs)
+        if not links.isEmpty():
+            roots = component_roots(links.union(roots))
+            entries = _with_root(entries.drop("root"), roots)
+        turns *= _PIVOT_GROWTH
+    return roots
 
 
 def near_copy_classes(docs: DataFrame, max_edits: int | None = None, seed: int = 0) -> DataFrame:
@@ -342,11 +370,15 @@ def near_copy_classes(docs: DataFrame, max_edits: int | None = None, seed: int =
     has a null one. Other columns are ignored; a table may be empty.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("id"))
-    distinct = first_per_key(rows, ["id"], [F.asc_nulls_last("doc_id")])
-    measured = {"size": F.length("text"), "buckets": _buckets("text", max_edits, seed)}
-    texts = store(distinct.withColumns(measured))
-    members = _with_root(texts.select("id", "doc_id"), _near_copy_links(texts, max_edits))
+    rows = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    distinct = first_per_key(rows, ["digest"], [F.asc_nulls_last("doc_id")])
+    measured = {
+        "size": F.length("text"),
+        "draw": F.pmod(F.xxhash64("digest"), F.lit(1 << 52)) / (1 << 52),
+        "buckets": _buckets("text", max_edits, seed),
+    }
+    texts = store(distinct.withColumns(measured).withColumn("id", F.monotonically_increasing_id()))
+    members = _with_root(texts.select("id", "digest", "doc_id"), _near_copy_roots(texts, max_edits))
     names = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    classes = salted_join(members, names, ["root"]).select("id", "class_id")
-    return salted_join(store(rows.drop("text")), classes, ["id"]).select("doc_id", "class_id")
+    classes = salted_join(members, names, ["root"]).select("digest", "class_id")
+    return salted_join(store(rows.drop("text")), classes, ["digest"]).select("doc_id", "class_id")
