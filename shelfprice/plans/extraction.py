@@ -9,9 +9,9 @@ from shelfprice.errors import require_rows
 from shelfprice.operators import catalog, extraction, monitoring, pages, source_rules
 from shelfprice.plans.inputs import Inputs
 from shelfprice.scaling.joins import HotKeys
+from shelfprice.sources.blocks import store_scan
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.saved_files import match_index, read_index
-from shelfprice.sources.storage import store
 
 
 def store_extracted(
@@ -35,7 +35,7 @@ def extract_page_files(entries: DataFrame, folder: str, outputs: Outputs) -> Dat
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(folder, pathGlobFilter="*.htm{,l}")
     files = files.select(F.col("_metadata.file_path").alias("file_id"), "content")
-    parsed = store(match_index(extraction.parse_page_files(files), index, folder))
+    parsed = store_scan(match_index(extraction.parse_page_files(files), index, folder))
     is_sound = F.col("problem").isNull()
     unreadable = parsed.where(~is_sound).drop("structured", "textual")
     outputs.quarantine("unreadable_page_files", unreadable)

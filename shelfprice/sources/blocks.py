@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.functions.expressions import shipped
+from shelfprice.sources.storage import store
 
 BLOCK = ["file_id", "block"]
 RECORD_BYTES_SETTING = "spark.shelfprice.recordBytes"
 DEFAULT_RECORD_BYTES = 128 << 20
+OPEN_COST_SETTING, SMALL_OPEN_COST = "spark.sql.files.openCostInBytes", "128k"
 
 
 def most_record_bytes(spark: SparkSession) -> int:
@@ -37,6 +39,22 @@ def scan_blocks(spark: SparkSession, path: str, pattern: str, separator: str) ->
     )
 
 
+def store_scan(table: DataFrame) -> DataFrame:
+    """``store`` what is read from a folder, giving each task many of its files if they are small.
+
+    Spark counts 4 MB for opening a file, so a task would get a handful of pages and spend its time
+    starting up. That cost is lowered for this one scan, unless the session sets its own.
+    """
+    settings = table.sparkSession.conf
+    if settings.get(OPEN_COST_SETTING, None) is not None:
+        return store(table)
+    settings.set(OPEN_COST_SETTING, SMALL_OPEN_COST)
+    try:
+        return store(table)
+    finally:
+        settings.unset(OPEN_COST_SETTING)
+
+
 @shipped
 def block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
     """Cut a scan's batches where the block changes, and say of each run whether it starts one."""

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from shelfprice.functions.expressions import shipped
 from shelfprice.functions.xml_text import rows_of_document
-from shelfprice.sources.blocks import block_runs, most_record_bytes, scan_blocks
+from shelfprice.sources.blocks import block_runs, most_record_bytes, scan_blocks, store_scan
 from shelfprice.sources.storage import store
 
 CHUNK_BYTES = 1 << 20
@@ -175,7 +175,7 @@ class XmlFiles:
     def __init__(self, spark: SparkSession, path: str):
         pieces = scan_blocks(spark, path, "*.xml", "<")
         pieces = pieces.withColumn("text", F.col("text").cast("binary"))
-        chunks = store(_map_rows(pieces, _chunks, _CHUNKS, 16))
+        chunks = store_scan(_map_rows(pieces, _chunks, _CHUNKS, 16))
         is_whole = F.col("moves").isNull()
         whole = chunks.where(is_whole).select("file_id", "file_size", "content")
         stretches = _stretches(chunks.where(~is_whole)).unionByName(whole, allowMissingColumns=True)

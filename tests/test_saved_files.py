@@ -12,7 +12,7 @@ from shelfprice.cli import main
 from shelfprice.functions.charsets import decode_text, detect_encoding
 from shelfprice.operators import typed_fields
 from shelfprice.sources import xml_files
-from shelfprice.sources.blocks import RECORD_BYTES_SETTING
+from shelfprice.sources.blocks import OPEN_COST_SETTING, RECORD_BYTES_SETTING, store_scan
 from shelfprice.sources.saved_files import save_files
 from tests.conftest import changed_settings
 from tests.support.compare import assert_rows, rows_of
@@ -70,6 +70,22 @@ def test_copies_of_a_page_in_any_character_set_give_the_same_listing(spark, tmp_
     )
 
 
+def test_small_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
+    def files_per_task():
+        files = spark.read.format("binaryFile").load(str(tmp_path))
+        tasks = store_scan(files.select(F.spark_partition_id().alias("task")))
+        return [row["count"] for row in rows_of(tasks.groupBy("task").count())]
+
+    for number in range(320):
+        (tmp_path / f"{number}.html").write_bytes(PAGE.encode())
+    with changed_settings(spark, {OPEN_COST_SETTING: "4m"}):
+        assert files_per_task() == [32] * 10
+        assert spark.conf.get(OPEN_COST_SETTING) == "4m"
+        spark.conf.unset(OPEN_COST_SETTING)
+        assert files_per_task() == [80] * 4
+        assert spark.conf.get(OPEN_COST_SETTING, None) is None
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
     files = spark.createDataFrame([("../out.xml", b"x")], "file_name string, content binary")
     with pytest.raises(Exception, match="leads out"):
