@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfprice.functions.charsets import decode_line
 from shelfprice.functions.csv_text import ends_in_quotes, missing_as_null
 from shelfprice.functions.expressions import shipped
 from shelfprice.scaling.joins import salted_join
@@ -34,7 +35,7 @@ _RECORD = ["file_id", "record_pos"]
 # The two readings of a block, by the state in which it starts.
 _READINGS = ("outside", "within")
 _LINES = ", ".join(
-    ["file_id string, block long, text string, line_no long"]
+    ["file_id string, block long, text string, is_garbled boolean, line_no long"]
     + [f"{name} struct<begun: long, goes_on: boolean, is_open: boolean>" for name in _READINGS]
 )
 
@@ -51,6 +52,13 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith(".csv") or bool(matching_paths(spark, f"{path}/*.csv"))
 
 
+def _decoded(lines: DataFrame) -> DataFrame:
+    """Decode each ``text``. One that ``is_garbled`` has its bad bytes replaced."""
+    read = lines.withColumn("read", decode_line(F.col("text").cast("binary")))
+    text = F.coalesce("read", F.make_valid_utf8("text"))
+    return read.withColumns({"text": text, "is_garbled": F.col("read").isNull()}).drop("read")
+
+
 def _states_after(from_outside: np.ndarray, from_within: np.ndarray, start: bool) -> np.ndarray:
     """Whether quoting is open after each move. A move keeps the state, swaps it or sets it."""
     swapped = np.cumsum(from_outside & ~from_within) % 2 == 1
@@ -65,7 +73,7 @@ def _read_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if is_first:
             seen, carried = 0, {name: (name == "within", 0) for name in _READINGS}
         moves = [lines[name].to_numpy(zero_copy_only=False) for name in _READINGS]
-        columns = {name: lines[name] for name in (*BLOCK, "text")}
+        columns = {name: lines[name] for name in (*BLOCK, "text", "is_garbled")}
         columns["line_no"] = seen + 1 + np.arange(len(lines))
         for name, (start, records) in carried.items():
             is_open = _states_after(*moves, start)
@@ -122,17 +130,20 @@ class CsvFiles:
     the file, or ``oversized``, beyond ``spark.shelfprice.recordBytes``. As such a record may be
     most of a file, it is never put together; each of its lines is a row, with the text in
     ``record``.
+
+    Spreadsheets save and append in Windows-1252, so a line that is not UTF-8 is read as that. A
+    record with a line that is neither is ``undecodable``, and is listed in the same way.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         text = F.col("text")
         moves = {name: ends_in_quotes(text, name == "within") for name in _READINGS}
-        scan = scan_blocks(spark, path, "*.csv", "\n")
+        scan = _decoded(scan_blocks(spark, path, "*.csv", "\n"))
         scan = scan.withColumns({**moves, "is_blank": text.isin("", "\r")})
         self._lines = store_scan(scan.mapInArrow(shipped(_read_both_ways), _LINES))
         self._blocks = store(_block_starts(self._lines))
 
-        self._tall = store(self._join_lines(self._placed(self._blocks).where("is_partial")))
+        self._tall = store(self._join_lines(self._placed(self._blocks).where("NOT is_plain")))
         self.unreadable = self._tall.where(F.col("problem").isNotNull())
         # Only a block's first record can be a header, and Parquet can skip the others.
         firsts = self._lines.where("outside.begun = 1 OR within.begun = 1")
@@ -159,12 +170,14 @@ class CsvFiles:
             (F.col("lines_before") + F.col("line_no")).alias("line_no"),
             F.col("text").alias("record"),
             reading.is_open.alias("is_open"),
-            (reading.goes_on | reading.is_open).alias("is_partial"),
+            "is_garbled",
+            (~(reading.goes_on | reading.is_open | F.col("is_garbled"))).alias("is_plain"),
             *(name for name in blocks.columns if name not in self._blocks.columns),
         )
 
     def _records(self, lines: DataFrame, blocks: DataFrame, tall: DataFrame) -> DataFrame:
-        flat = self._placed(blocks, lines).where("NOT is_partial").drop("is_open", "is_partial")
+        flat = self._placed(blocks, lines).where("is_plain")
+        flat = flat.drop("is_open", "is_garbled", "is_plain")
         records = flat.unionByName(tall.where(F.col("problem").isNull()).drop("problem"))
         record = F.col("record")
         unended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
@@ -176,6 +189,8 @@ class CsvFiles:
         most = most_record_bytes(lines.sparkSession)
         problem = F.when(F.bool_and("is_open"), "unclosed")
         problem = problem.when(F.sum(F.octet_length("record") + 1) > most, "oversized")
+        # A garbled header is judged by the columns that it still names.
+        problem = problem.when(F.bool_or("is_garbled") & (F.col("record_pos") > 0), "undecodable")
         lines = store(lines)
         problems = lines.groupBy(_RECORD).agg(problem.alias("problem")).dropna()
         judged = salted_join(lines, problems, _RECORD, "left")

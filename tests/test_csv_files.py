@@ -86,6 +86,31 @@ def test_a_replay_accounts_for_every_record_of_an_edited_file(spark, tmp_path):
     assert [set_aside[n][0]["record"] for n in range(1007, 1042)] == lines[1004:]
 
 
+@pytest.mark.parametrize("block_bytes", [40, 1 << 20])
+def test_lines_from_a_spreadsheet_keep_their_accents(spark, tmp_path, blocks_of, block_bytes):
+    # Made-up damage: a byte that neither character set has, and a letter cut in half.
+    names = ["Añejo ₡", "“ROSÉ” 5€", "Peña\nAlta"]
+    lines = [
+        b"name,price,note\x81",
+        f"{names[0]},1".encode(),
+        f"{names[1]},2\r".encode("cp1252"),
+        b"Malo\x81,3",
+        f'"{names[2]}",4'.encode("cp1252"),
+        '"Dos\nlíneas Añ'.encode()[:-1] + b'",5',
+        b"Plain,6",
+    ]
+    (tmp_path / "mixed.csv").write_bytes(b"\n".join(lines))
+    blocks_of(block_bytes)
+    columns, outputs = ["name", "price"], Outputs(spark, tmp_path / "out")
+    records, broken = deliveries.load_csv_path(f"{tmp_path}/mixed.csv", outputs, columns, columns)
+    assert_rows(records.select("line_no", *columns), zip([2, 3, 5, 9], [*names, "Plain"], "1246"))
+    damaged = [(3, 4, "Malo\ufffd,3"), (5, 7, '"Dos'), (5, 8, 'líneas A\ufffd",5')]
+    assert_rows(
+        broken.select("problem", "record_pos", "line_no", "record"),
+        [("undecodable", *line) for line in damaged],
+    )
+
+
 def test_one_saved_clean_file_is_read_by_many_tasks(spark, tmp_path, blocks_of):
     rows = [(f'Tienda "{n}"\nSur', str(n)) for n in range(3000)]
     with (tmp_path / "clean.csv").open("w", encoding="utf-8-sig", newline="") as file:
