@@ -13,8 +13,10 @@ from shelfprice.sources.storage import materialize
 # The pause that the crawler owes a host between requests, and the silence that ends a visit.
 POLITE_PAUSE_MICROS = 2 * 1_000_000
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+HOUR_MICROS = 60 * 60 * 1_000_000
 
 ATTEMPT_ORDER = ("fetched_at", "capture_id")
+_SESSION_COUNTS = ("captures", "failures", "short_pauses")
 
 
 def site() -> Column:
@@ -78,40 +80,89 @@ def fold_old_attempts(records: DataFrame, kept: int) -> DataFrame:
     return latest.where(F.col("place") <= kept).drop("place").unionByName(combine_health(old))
 
 
+def _rounded_down(micros: Column, step: int) -> Column:
+    return micros - F.pmod(micros, F.lit(step))
+
+
+def attempt_ticks(attempts: DataFrame) -> DataFrame:
+    """Distinct attempts counted per site and ``tick``, which lasts one polite pause.
+
+    Every pause within a tick is short, and no short pause skips a tick. However busy a host is, it
+    has a bounded number of ticks a day. ``tick`` is a tick's start in microseconds.
+    """
+    tick = _rounded_down(F.unix_micros("fetched_at"), POLITE_PAUSE_MICROS).alias("tick")
+    return attempts.groupBy("site", tick).agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count("*").alias("captures"),
+        F.count_if("failed").alias("failures"),
+    )
+
+
+def in_hours_around(ticks: DataFrame) -> Column:
+    """Whether a ``tick`` lies in an hour of these ticks or of the ticks beside them.
+
+    The calendar bounds the hours. They are given as ranges, since Parquet would only compare a long
+    list's least and greatest value, and skip nothing between one late attempt and the new ones.
+    """
+    beside = (F.col("tick") + side * POLITE_PAUSE_MICROS for side in (-1, 1))
+    hours = F.array(*(_rounded_down(tick, HOUR_MICROS) for tick in beside))
+    starts = set(ticks.select(F.explode(hours).alias("hour")).agg(F.collect_set("hour")).first()[0])
+    ends = {start + HOUR_MICROS for start in starts}
+    ranges = zip(sorted(starts - ends), sorted(ends - starts))
+    tests = [f"tick >= {start} AND tick < {end}" for start, end in ranges]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _additions(ticks: DataFrame, known: DataFrame) -> DataFrame:
+    """What new ticks add to the captures, failures and short pauses of the ``known`` ones."""
+    is_new, is_old = F.col("is_new"), ~F.col("is_new")
+    both = ticks.withColumn("is_new", F.lit(True))
+    both = both.unionByName(known.withColumn("is_new", F.lit(False)))
+    merged = both.groupBy("site", "tick").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.min(F.when(is_old, F.col("started_at"))).alias("old_start"),
+        F.max(F.when(is_old, F.col("ended_at"))).alias("old_end"),
+        *(F.sum(is_new.cast("int") * F.col(name)).alias(name) for name in ("captures", "failures")),
+    )
+    previous = merged.select("site", F.col("tick") + POLITE_PAUSE_MICROS, "ended_at", "old_end")
+    previous = previous.toDF("site", "tick", "end_before", "old_end_before")
+
+    def short(end: str, start: str) -> Column:
+        pause = F.unix_micros(start) - F.unix_micros(end)
+        return F.when(pause < POLITE_PAUSE_MICROS, 1).otherwise(0)
+
+    within = F.col("captures") - F.col("old_start").isNull().cast("int")
+    across = short("end_before", "started_at") - short("old_end_before", "old_start")
+    added = merged.join(previous, ["site", "tick"], "left")
+    added = added.withColumn("short_pauses", within + across).where("captures + short_pauses > 0")
+    return added.select("site", "started_at", "ended_at", *_SESSION_COUNTS)
+
+
 def _join_up(pieces: DataFrame, *within: str) -> DataFrame:
-    """Merge consecutive pieces of visits that no session gap separates."""
+    """Merge pieces of visits that overlap or that no session gap separates."""
     timeline = Window.partitionBy(*within).orderBy("started_at")
-    gap = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(timeline))
+    reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("gap", gap)
+        pieces.withColumn("gap", F.unix_micros("started_at") - F.unix_micros(reached))
         .withColumn("session", F.count_if(F.col("gap") >= SESSION_GAP_MICROS).over(timeline))
         .groupBy(*within, "session")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            F.sum("captures").alias("captures"),
-            F.sum("failures").alias("failures"),
-            (F.sum("short_pauses") + F.count_if(F.col("gap") < POLITE_PAUSE_MICROS)).alias(
-                "short_pauses"
-            ),
+            *(F.sum(name).alias(name) for name in _SESSION_COUNTS),
         )
         .drop("session")
     )
 
 
-def crawl_sessions(attempts: DataFrame) -> DataFrame:
-    """Distinct attempts grouped into visits per site, with the pauses that were too short.
+def grown_sessions(ticks: DataFrame, known: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The visits per site after new ``attempt_ticks``, with the pauses that were too short.
 
-    One host can receive most requests, so no window sees single attempts. They are first counted
-    per tick of one polite pause, within which every pause is short, then joined up day by day.
+    ``sessions`` are the earlier visits, at least those within a session gap of a new tick.
+    ``known`` are the earlier ticks, at least those ``in_hours_around`` the new ones. So a visit
+    that never ends is extended without reading it again. Ticks are joined up day by day first.
     """
-    tick = F.floor(F.unix_micros("fetched_at") / POLITE_PAUSE_MICROS)
-    ticks = attempts.groupBy("site", tick).agg(
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("ended_at"),
-        F.count("*").alias("captures"),
-        F.count_if("failed").alias("failures"),
-        (F.count("*") - 1).alias("short_pauses"),
-    )
-    days = _join_up(ticks.withColumn("day", utc_day("started_at")), "site", "day")
-    return _join_up(days, "site")
+    added = _additions(ticks, known).withColumn("day", utc_day("started_at"))
+    return _join_up(_join_up(added, "site", "day").drop("day").unionByName(sessions), "site")

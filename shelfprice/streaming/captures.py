@@ -6,7 +6,7 @@ comes, and without reading the history.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.operators import crawl, extraction
@@ -109,43 +109,47 @@ class SourceHealth(StreamJob):
 
 
 class CrawlSessions(StreamJob):
-    """Keeps the visits of every site, rebuilding them from the first one that a batch can reach."""
+    """Keeps the visits of every site. A batch extends or joins those that it can reach.
+
+    Of the earlier attempts it reads only the hours that it touches, however long a visit has been.
+    """
 
     name = "crawl_sessions"
     reads = ("page_captures",)
-    schema = """
-        site string, started_at timestamp, ended_at timestamp, captures bigint, failures bigint,
-        short_pauses bigint"""
+    _figures = "started_at timestamp, ended_at timestamp, captures bigint, failures bigint"
+    schema = f"site string, {_figures}, short_pauses bigint"
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
         # Rows stay in order of arrival, and Parquet keeps statistics for times that are numbers.
-        # So a batch skips the files that end before it begins.
+        # So a batch skips the files of other times.
         key = ["site", "started_at", "ended_micros"]
         self.sessions = KeyedTable(outputs, self.name, f"{self.schema}, ended_micros long", key, ())
-        timed = f"{ATTEMPTS_SCHEMA}, fetched_micros long"
-        self._attempts = AppendTable(outputs, f"{self.name}_attempts", timed)
+        ticks = f"site string, tick bigint, {self._figures}"
+        self._ticks = AppendTable(outputs, f"{self.name}_ticks", ticks)
 
     def prepare(self, captures: DataFrame) -> DataFrame:
         return first_arrivals(crawl.fetch_attempts(captures), "capture_id")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        micros = F.unix_micros("fetched_at")
-        self._attempts.append(label, batch.withColumn("fetched_micros", micros))
-        arrivals = batch.groupBy("site").agg(F.min("fetched_at").alias("since"))
-
-        def is_within_reach(moment: Column) -> Column:
-            return F.col("ended_micros") > F.unix_micros(moment) - crawl.SESSION_GAP_MICROS
-
-        known = self.sessions.read().where(is_within_reach(earliest(batch, "fetched_at")))
-        reached = known.join(arrivals, "site").where(is_within_reach(F.col("since")))
-        starts = arrivals.union(reached.select("site", "started_at"))
-        starts = materialize(starts.groupBy("site").agg(F.min("since").alias("since")))
-        is_recent = F.col("fetched_micros") >= F.unix_micros(earliest(starts, "since"))
-        attempts = salted_join(self._attempts.read().where(is_recent), starts, ["site"])
-        sessions = crawl.crawl_sessions(attempts.where("fetched_at >= since"))
-        timed = sessions.withColumn("ended_micros", F.unix_micros("ended_at"))
+        ticks = self._ticks.append(label, crawl.attempt_ticks(batch))
+        known = self._ticks.read(before=label).where(crawl.in_hours_around(ticks))
+        reached = materialize(self._reached(ticks))
+        grown = crawl.grown_sessions(ticks, known, reached.drop("ended_micros"))
+        timed = grown.withColumn("ended_micros", F.unix_micros("ended_at"))
         self.sessions.upsert(label, timed, replacing=reached)
 
+    def _reached(self, ticks: DataFrame) -> DataFrame:
+        """The stored visits that come within a session gap of the span of their site's ticks."""
+        gap = crawl.SESSION_GAP_MICROS
+        spans = ticks.groupBy("site").agg(
+            (F.unix_micros(F.min("started_at")) - gap).alias("since"),
+            (F.unix_micros(F.max("ended_at")) + gap).alias("until"),
+        )
+        is_recent = F.col("ended_micros") > F.unix_micros(earliest(ticks, "started_at")) - gap
+        near = self.sessions.read().where(is_recent).join(spans, "site")
+        reached = near.where("ended_micros > since AND unix_micros(started_at) < until")
+        return reached.drop("since", "until")
+
     def result(self) -> DataFrame:
         return self.sessions.read().drop("ended_micros")
