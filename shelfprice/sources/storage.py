@@ -7,8 +7,9 @@ import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from itertools import accumulate
 from pathlib import Path
 from typing import Any
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders that this thread has made in its innermost open scope.
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -207,12 +211,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared one, removed when the application ends."""
-    path = new_folder(spark, purpose)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that a block makes when it ends, also by an error.
+
+    The block must write its results elsewhere. Tables that were made before it or by another thread
+    are left alone, and those made outside any scope stay until the application ends.
+    """
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for path in made:
+            file_system, location = _resolve(spark, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def _remove_later(spark: SparkSession, path: str) -> None:
+    """Let a folder that was just made go with the open scope, or else with the application."""
     file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _scope.get([]).append(path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder inside the shared one, removed when its scope or the application ends."""
+    path = new_folder(spark, purpose)
+    create_folder(spark, path)
+    _remove_later(spark, path)
     return path
 
 
@@ -227,7 +256,11 @@ def store(table: DataFrame) -> DataFrame:
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into a reliable checkpoint, because several steps will read it."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    # Spark names the checkpoint's new folder itself, and only the plan tells which it is.
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _remove_later(table.sparkSession, folder)
+    return stored
 
 
 def iterate(
@@ -245,8 +278,8 @@ def iterate(
     while True:
         path = new_folder(spark, "state")
         state.write.parquet(path)
+        _remove_later(spark, path)
         file_system, location = _resolve(spark, path)
-        file_system.deleteOnExit(location)
         if previous is not None:
             file_system.delete(previous, True)
         state, previous = spark.read.schema(state.schema).parquet(path), location
