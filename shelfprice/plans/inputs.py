@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.operators import cleaning, history, indicators
 from shelfprice.sources.loads import ARCHIVE_COLUMNS, Intake, Load
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.tables import read_table, spread
+from shelfprice.sources.tables import read_table, spread, table_path
 
 
 class Inputs:
@@ -58,4 +58,5 @@ class Inputs:
     ) -> None:
         """Hand ``apply`` the rows of a table that ``job`` has not yet taken in, load by load."""
         intake = Intake(outputs, job, ARCHIVE_COLUMNS[table])
-        intake.take(self.table(table), loads, lambda new: apply(Load(new.label, spread(new.rows))))
+        path = table_path(self._data_dir, table)
+        list(intake.follow(path, loads, lambda new: apply(Load(new.label, spread(new.rows)))))

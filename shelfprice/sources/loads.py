@@ -1,6 +1,7 @@
 """Taking in a growing archive load by load, each row once."""
 
 import math
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -10,11 +11,14 @@ from pyspark.sql.types import TimestampType
 
 from shelfprice.sources.batch_tables import AppendTable
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import create_marker, store
+from shelfprice.sources.storage import create_marker, scratch_scope, store
 
 LOAD_ROWS_SETTING = "spark.shelfprice.loadRows"
 DEFAULT_LOAD_ROWS = 500_000_000
 
+_FILES_SCHEMA = "path string, length bigint, modified bigint"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+
 
 class ArchiveColumns(NamedTuple):
     """The columns that identify a row of an input table and tell when it arrived."""
@@ -73,6 +77,7 @@ class Intake:
         self._name = f"{name}_intake"
         self._id, self._arrival = columns
         self._ids = AppendTable(outputs, self._name, f"{self._id} bigint")
+        self._files = AppendTable(outputs, f"{self._name}/files", _FILES_SCHEMA)
 
     def take(self, archive: DataFrame, fewest: int, apply: Callable[[Load], object]) -> None:
         """Apply the rows not yet taken in, in up to ``fewest`` loads or as many as they need."""
@@ -83,10 +88,31 @@ class Intake:
     ) -> Iterator[object]:
         """Like ``take``, but yields what ``apply`` returned after each finished load."""
         for load in self._loads(archive, fewest):
-            result = apply(load)
+            with scratch_scope(self._outputs.spark):
+                result = apply(load)
             create_marker(self._outputs.spark, self._outputs.path(self._finished(load.label)))
             yield result
 
+    def follow(self, path: str, fewest: int, apply: Callable[[Load], object]) -> Iterator[object]:
+        """Like ``step_through``, for a Parquet table of which only the unseen files are opened.
+
+        A file counts as seen, by its path, size and time, once all its rows are taken in. So a run
+        costs what the archive has gained. A rewritten file is read again, and its ids decide.
+        """
+        spark, modified = self._outputs.spark, F.unix_micros("modificationTime").alias("modified")
+        listed = spark.read.format("binaryFile").load(path).select("path", "length", modified)
+        # Fixed before any row is read, so a file that changes meanwhile is unseen next time too.
+        unseen = listed.join(self._files.read(), listed.columns, "left_anti").toArrow()
+        if not len(unseen):
+            return
+        if self._files.labels() and len(unseen) < listed.count():
+            names = (_GLOB_SIGN.sub(r"\\\g<0>", name) for name in unseen["path"].to_pylist())
+            archive = spark.read.option("basePath", path).parquet(*names)
+        else:
+            archive = spark.read.parquet(path)
+        yield from self.step_through(archive, fewest, apply)
+        self._files.append(f"listing_{len(self._files.labels())}", spark.createDataFrame(unseen))
+
     def _finished(self, label: str) -> str:
         return f"{self._name}/_finished/{label}"
 
@@ -97,14 +123,16 @@ class Intake:
 
         new = archive.select(*dict.fromkeys([self._id, self._arrival]))
         if labels:
-            new = store(new.join(self._ids.read(), self._id, "left_anti"))
+            new = store(new.join(self._nearby(self._ids.read(), new), self._id, "left_anti"))
         for in_range in arrival_ranges(new, self._arrival, fewest):
             label, rows = f"load_{len(self._ids.labels())}", archive.where(in_range)
             ids = self._ids.append(label, new.where(in_range))
             yield Load(label, self._rows(rows, ids) if labels else rows)
 
-    def _rows(self, archive: DataFrame, ids: DataFrame) -> DataFrame:
-        """The rows with these ids. Their range reaches the scan, which skips the older files."""
+    def _nearby(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        """The rows in the range of these ids. It reaches the scan, which skips the older files."""
         least, greatest = ids.agg(F.min(self._id), F.max(self._id)).first()
-        nearby = archive.where(F.col(self._id).between(least, greatest))
-        return nearby.join(ids, self._id, "left_semi")
+        return rows.where(F.col(self._id).between(least, greatest))
+
+    def _rows(self, archive: DataFrame, ids: DataFrame) -> DataFrame:
+        return self._nearby(archive, ids).join(ids, self._id, "left_semi")

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfprice.schemas import INPUT_SCHEMAS
 from shelfprice.sources.loads import ARCHIVE_COLUMNS, Intake
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import OwnFolders, create_folder
-from shelfprice.sources.tables import read_table, spread
+from shelfprice.sources.storage import OwnFolders, create_folder, scratch_scope
+from shelfprice.sources.tables import spread, table_path
 
 BATCH_BYTES_SETTING = "spark.shelfprice.batchBytes"
 DEFAULT_BATCH_BYTES = 16 << 30
@@ -101,8 +101,8 @@ class StreamJob(ABC):
     ) -> Iterator[str]:
         """Put the next load of a table into its inbox, and yield the folder that holds it."""
         intake = Intake(self.outputs, f"{self.name}_{table}", ARCHIVE_COLUMNS[table])
-        return intake.step_through(
-            read_table(self.outputs.spark, data_dir, table),
+        return intake.follow(
+            table_path(data_dir, table),
             loads,
             lambda load: delivered.write(f"{inbox}/{load.label}", spread(load.rows)),
         )
@@ -112,6 +112,7 @@ class StreamJob(ABC):
         try:
             # Streaming state only advances if the whole batch is computed, even a repeated one.
             if batch.count():
-                self.store(batch, f"batch_{batch_id}")
+                with scratch_scope(batch.sparkSession):
+                    self.store(batch, f"batch_{batch_id}")
         finally:
             batch.unpersist()
