@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.scaling.joins import salted_join
+from shelfprice.scaling.joins import probably_matching, salted_join
 from shelfprice.scaling.ordering import with_preceding_total
 from shelfprice.scaling.rows import first_per_key
 from shelfprice.sources.storage import store
@@ -173,3 +173,23 @@ def verify_documents(
     proofs = first_per_key(manifest.select("leaf", "proof"), ["leaf"], ["proof"])
     matched = salted_join(leaves, proofs, ["leaf"], "left").withColumn("root", F.lit(root))
     return with_verdicts(matched, "leaf").select("doc_id", "verified")
+
+
+def manifest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose rows differ between two stored manifests, without reading any text.
+
+    Its ``change`` is ``added``, ``removed`` or ``altered``, by its ``rows_gained`` and
+    ``rows_lost``; so one more copy of a row is an addition, and null ids count as one id. A source
+    with the same subroot on both sides is unchanged, and its leaves are seldom even shuffled. Other
+    columns are ignored, and either table may be empty.
+    """
+    named = ["doc_id", "leaf", "subroot"]
+    old, new = before.select(*named, F.lit(-1)), after.select(*named, F.lit(1))
+    both, net = old.union(new).toDF(*named, "net"), F.sum("net").alias("net")
+    changed = both.groupBy("subroot").agg(net).where("net != 0")
+    leaves = probably_matching(both, changed, "subroot").groupBy("doc_id", "leaf").agg(net)
+
+    gained, lost = (F.sum(F.greatest(sign * F.col("net"), F.lit(0))) for sign in (1, -1))
+    change = F.when(lost == 0, "added").when(gained == 0, "removed").otherwise("altered")
+    results = change.alias("change"), gained.alias("rows_gained"), lost.alias("rows_lost")
+    return leaves.where("net != 0").groupBy("doc_id").agg(*results)

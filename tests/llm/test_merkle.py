@@ -75,3 +75,28 @@ def test_only_unchanged_documents_verify_even_with_a_forged_manifest(spark, tmp_
     forged = forged.join(manifest.drop("leaf"), ["doc_id", "source"]).unionByName(manifest)
     verdicts = merkle.verify_documents(table(spark, [rows[0], rows[0], *changed]), forged, root)
     assert_rows(verdicts, [(7, True), (7, True), (6, False), (5, False), (99, False)])
+
+
+def test_two_manifests_tell_which_documents_changed(spark):
+    def manifest(rows):
+        named = [(row["doc_id"], row["leaf"], row["subroot"], "extra") for row in manifest_of(rows)]
+        return spark.createDataFrame(named, "doc_id long, leaf string, subroot string, net string")
+
+    def doc(doc_id, source="a", text="same"):
+        return {"doc_id": doc_id, "source": source, "text": text}
+
+    steady = [doc(1), doc(2), *(doc(number, "untouched") for number in range(100, 130))]
+    before = manifest([*steady, doc(3), doc(4), doc(5), doc(6, None), doc(6, None), doc(None)])
+    after = manifest([*steady, doc(2), doc(3, text=None), doc(4, "b"), doc(7, "c"), doc(None, "c")])
+    assert_rows(
+        merkle.manifest_changes(before, after),
+        [
+            *((doc_id, "added", 1, 0) for doc_id in (2, 7)),
+            *((doc_id, "altered", 1, 1) for doc_id in (3, 4, None)),
+            (5, "removed", 0, 1),
+            (6, "removed", 0, 2),
+        ],
+    )
+    assert_rows(merkle.manifest_changes(before, before), [])
+    first_release = merkle.manifest_changes(before.limit(0), after)
+    assert_rows(first_release.groupBy("change").sum("rows_gained"), [("added", after.count())])
