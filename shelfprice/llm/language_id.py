@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -54,10 +54,12 @@ class Training:
     """``examples_per_language`` bounds the distinct texts learnt from; a hash of each picks them.
 
     Beside each whole text, ``snippets`` of a few of its words teach the classifiers short texts.
+    A task holds one shard, which has about ``shard_examples`` texts or, if less, ``shard_bytes``.
     """
 
     examples_per_language: int = 2000
     shard_examples: int = 1000
+    shard_bytes: int = 32 << 20
     epochs: int = 2
     snippets: int = 8
     learning_rate: float = 0.5
@@ -188,10 +190,12 @@ def _examples(docs: DataFrame, training: Training) -> tuple[tuple[str, ...], Dat
     draw = F.pmod("key", F.lit(1 << 52)) / (1 << 52)
     sized = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
     thinned = sized.where(draw * F.col("size") < 1.5 * most + 50).dropDuplicates(["lang", "key"])
-    total = sum(min(size, most) for size in sizes["size"].to_pylist())
-    shard = F.col("place") % max(total // training.shard_examples, 1)
-    picked = top_per_key(thinned, ["lang"], [draw], most).withColumn("shard", shard)
-    return tuple(sorted(sizes["lang"].to_pylist())), store(picked.drop("size", "place"))
+    picked = top_per_key(thinned, ["lang"], [draw], most)
+    picked = store(picked.withColumn("size", F.length("text")))
+    texts, size = picked.agg(F.count("*"), F.sum("size")).first()
+    shards = max(texts // training.shard_examples, math.ceil((size or 1) / training.shard_bytes))
+    examples = picked.select("lang", "text", "key", (F.col("place") % shards).alias("shard"))
+    return tuple(sorted(sizes["lang"].to_pylist())), examples
 
 
 def _steps(
@@ -287,6 +291,27 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     return replace(model, trust=_trust(examples, model, training))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new folder as one Parquet row, to judge later crawls with it."""
+    row = {name: [getattr(model, name).ravel()] for name in ("code", "trust", "weights")}
+    row["languages"] = pa.array([model.languages], pa.list_(pa.string()))
+    row["features"] = [[LONGEST_GRAM, BUCKET_BITS]]
+    spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model saved in a folder. Fails if its weights are for other n-grams or buckets."""
+    saved = spark.read.parquet(path).toArrow()
+    row = {name: saved[name][0].values for name in saved.column_names}
+    if row["features"].to_pylist() != [LONGEST_GRAM, BUCKET_BITS]:
+        raise ValueError(f"The model in {path} was fitted on other features")
+    languages = tuple(row["languages"].to_pylist())
+    weights = row["weights"].to_numpy().reshape(-1, 1 << BUCKET_BITS)
+    shape = len(languages), len(weights)
+    code, trust = (row[name].to_numpy().reshape(shape) for name in ("code", "trust"))
+    return LanguageModel(languages, code, trust, weights)
+
+
 def with_language(
     docs: DataFrame, model: LanguageModel, clear_odds: float = CLEAR_ODDS
 ) -> DataFrame:
