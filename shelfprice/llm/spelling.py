@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.expressions import bind
-from shelfprice.llm.batches import PerWorker
+from shelfprice.llm.batches import PerWorker, by_size
 from shelfprice.scaling.joins import salted_join
 from shelfprice.sources.storage import iterate, materialize, store
 
@@ -31,6 +31,8 @@ FORM_RATIO = 2
 
 # Each slice of the sorted words numbers its own trie nodes in a range of this size.
 _NODES_PER_SLICE = 1 << 40
+# A letter takes about 50 bytes while it is numbered, so long words are taken a few at a time.
+_BYTES_AT_ONCE = 1 << 18
 
 
 def word_occurrences(docs: DataFrame, pattern: str = WORD) -> DataFrame:
@@ -93,7 +95,7 @@ def trie_nodes(words: DataFrame) -> DataFrame:
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         branch = None
-        for batch in batches:
+        for batch in (it[run] for it in batches for run in by_size(it["path"], _BYTES_AT_ONCE)):
             own, paths = batch["slice"][0].as_py(), batch["path"].to_pylist()
             first, (ahead, shared) = borders.get()[own]
             branch = branch or _Branch((own + 1) * _NODES_PER_SLICE, *first)

@@ -19,7 +19,11 @@ def crowded_words(count: int) -> list[str]:
     return list(dict.fromkeys(drawn))
 
 
-def test_every_trie_node_has_one_number_of_its_own_across_slices(spark, as_if_large):
+@pytest.mark.parametrize("bytes_at_once", [spelling._BYTES_AT_ONCE, 40])
+def test_every_trie_node_has_one_number_of_its_own_across_slices(
+    spark, as_if_large, monkeypatch, bytes_at_once
+):
+    monkeypatch.setattr(spelling, "_BYTES_AT_ONCE", bytes_at_once)
     words = [*crowded_words(60), *(f"a long stem {word} and end" for word in crowded_words(200))]
     nodes = spelling.trie_nodes(spark.createDataFrame(enumerate(words), "id long, word string"))
     named = {
