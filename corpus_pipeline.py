@@ -11,7 +11,7 @@ names and also where they are null.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.llm import jobs, packing, quality_classifier, quality_rules, simhash
-from shelfprice.sources.storage import scratch_folder
+from shelfprice.sources.storage import scratch_folder, scratch_scope
 from shelfprice.sources.tables import read_table
 
 
@@ -62,6 +62,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     folder = out_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
