@@ -13,7 +13,7 @@ from shelfprice.operators.extraction import RENDERED_SITES
 from shelfprice.operators.source_rules import RULES_SCHEMA
 from shelfprice.plans import study
 from shelfprice.plans.deliveries import load_saved
-from shelfprice.plans.extraction import extract_page_files, extract_with_rules
+from shelfprice.plans.extraction import extract_page_files, extract_with_rules, read_page_files
 from shelfprice.plans.indicators import load_indicator_files
 from shelfprice.plans.registry import all_jobs
 from shelfprice.schemas import INPUT_SCHEMAS
@@ -77,18 +77,19 @@ def _charts(options: argparse.Namespace) -> None:
 
 
 def _extract(options: argparse.Namespace) -> None:
-    if options.page_files and options.rules:
-        raise InputError("--rules goes with --pages")
     spark = _session(options)
     catalog, outputs = read_catalog(spark, options.catalog), Outputs(spark, options.out)
-    if options.page_files:
+    if options.page_files and not options.rules:
         extract_page_files(catalog, options.page_files, outputs).show()
         return
     rules = empty_table(spark, RULES_SCHEMA)
     if options.rules:
         rules = read_list(spark, options.rules, RULES_SCHEMA)
-    captures = spread(spark.read.parquet(options.pages))
-    extract_with_rules(catalog, captures, rules, outputs, options.rendered_sites).show()
+    if options.page_files:
+        captures, rendered_sites = read_page_files(options.page_files, outputs), ()
+    else:
+        captures, rendered_sites = spark.read.parquet(options.pages), options.rendered_sites
+    extract_with_rules(catalog, spread(captures), rules, outputs, rendered_sites).show()
 
 
 def _indicator_files(options: argparse.Namespace) -> None:

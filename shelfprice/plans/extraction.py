@@ -1,6 +1,6 @@
 """Jobs on the catalog and the captured pages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,27 +24,43 @@ def store_extracted(
     return outputs.write_unless_empty("extracted_listings", raw, "tipo_extraccion", problem)
 
 
-def extract_page_files(entries: DataFrame, folder: str, outputs: Outputs) -> DataFrame:
-    """Extract and store the raw listings of a folder of saved HTML files, with their ``encoding``.
-
-    The folder's index gives each file's ``capture_id``, ``url`` and ``captured_on``. Files that are
-    undecodable, missing or not in the index are reported, and stop nothing.
-    """
+def _sound_page_files(
+    folder: str, outputs: Outputs, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``read`` makes of each file, beside its row of the index. The others are reported."""
     spark = outputs.spark
     index = read_index(spark, folder, "capture_id bigint, url string, captured_on date")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(folder, pathGlobFilter="*.htm{,l}")
     files = files.select(F.col("_metadata.file_path").alias("file_id"), "content")
-    parsed = store_scan(match_index(extraction.parse_page_files(files), index, folder))
-    is_sound = F.col("problem").isNull()
-    unreadable = parsed.where(~is_sound).drop("structured", "textual")
+    pages, is_sound = store_scan(match_index(read(files), index, folder)), F.isnull("problem")
+    unreadable = pages.where(~is_sound).drop("structured", "textual", "html")
     outputs.quarantine("unreadable_page_files", unreadable)
+    return pages.where(is_sound)
+
+
+def extract_page_files(entries: DataFrame, folder: str, outputs: Outputs) -> DataFrame:
+    """Extract and store the raw listings of a folder of saved HTML files, with their ``encoding``.
 
-    sound, sources = parsed.where(is_sound), catalog.enabled_sources(entries)
+    The folder's index gives each file's ``capture_id``, ``url`` and ``captured_on``. Files that are
+    undecodable, missing or not in the index are reported, and stop nothing.
+    """
+    sound = _sound_page_files(folder, outputs, extraction.parse_page_files)
+    sources = catalog.enabled_sources(entries)
     raw = extraction.source_listings(sources, sound, HotKeys(sound, ["url"]), per=["encoding"])
     return outputs.write("page_file_listings", raw)
 
 
+def read_page_files(folder: str, outputs: Outputs) -> DataFrame:
+    """The files of such a folder as answered captures, for rules per source and page discounts.
+
+    Unlike ``extract_page_files``, this shuffles each page once, to meet its address in the index.
+    """
+    sound = _sound_page_files(folder, outputs, extraction.decode_page_files)
+    answered = {"status": F.lit(200), "rendered_text": F.lit(None).cast("string")}
+    return sound.select("capture_id", "url", "captured_on", "html").withColumns(answered)
+
+
 def extract_with_rules(
     entries: DataFrame,
     captures: DataFrame,

@@ -70,6 +70,29 @@ def test_copies_of_a_page_in_any_character_set_give_the_same_listing(spark, tmp_
     )
 
 
+def test_saved_pages_are_read_by_the_rules_of_their_shops(spark, tmp_path):
+    folder, other = tmp_path / "saved", "https://b.example/wines"
+    folder.mkdir()
+    (folder / "a.html").write_bytes(PAGE.encode("utf-16"))
+    (folder / "b.html").write_bytes("<p>Wine Rosé</p><p>€12,50</p>".encode("cp1252"))
+    (folder / "c.html").write_bytes(b"<p>Wine Red</p><p>EUR 9,50</p>\x81")
+    index = ["file_name,capture_id,url,captured_on", f'a.html,1,"{URL}",2026-05-21']
+    index += [f"b.html,2,{other},2026-05-21", f"c.html,3,{other},2026-05-22"]
+    (folder / "index.csv").write_text("\n".join(index), encoding="utf-8")
+    rules = "catalog_pos,category_pos,keyword,sign,currency,lines_ahead\n2,1,Wine,€,EUR,"
+    (tmp_path / "rules.csv").write_text(rules, encoding="utf-8")
+    shops = [entry(1, "A", ("tinto", URL)), entry(2, "B", ("rosé", other))]
+    catalog = f"{write_tables(tmp_path, retailer_catalog=shops)}/retailer_catalog.parquet"
+
+    command = ["extract", "--page-files", str(folder), "--rules", f"{tmp_path}/rules.csv"]
+    assert main([*command, "--catalog", catalog, "--out", str(tmp_path)]) == 0
+    found = spark.read.parquet(f"{tmp_path}/listings_by_currency")
+    expected = [("Vino Añejo “Peña” 1,5 L", 5990, "CRC"), ("Wine Rosé", 12.5, "EUR")]
+    assert_rows(found.select("producto", "price", "currency"), expected)
+    set_aside = spark.read.parquet(f"{tmp_path}/unreadable_page_files")
+    assert_rows(set_aside.select("file_name", "problem"), [("c.html", "undecodable")])
+
+
 def test_small_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
     def files_per_task():
         files = spark.read.format("binaryFile").load(str(tmp_path))
