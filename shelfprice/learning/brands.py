@@ -70,8 +70,8 @@ def product_brands(products: DataFrame) -> DataFrame:
     brands = materialize(by_line.groupBy("phrase").agg(F.sum("names").alias("support")))
     best_known = [F.desc("support"), "length", "position"]
     names = names.withColumn("words", F.split(F.array_join(words, " "), " "))
-    found = first_per_key(find_phrases(names, brands), ["product"], best_known)
-    return found.select("product", F.col("phrase").alias("brand"))
+    found = first_per_key(find_phrases(names, brands), ["name_id"], best_known)
+    return found.join(names, "name_id").select("product", F.col("phrase").alias("brand"))
 
 
 def brand_shares(daily: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfprice.functions import jsonld, markup
 from shelfprice.functions.text import name_words, normalize_text
 from shelfprice.operators.names import find_phrases
 from shelfprice.operators.pages import was_answered
-from shelfprice.sources.storage import materialize
+from shelfprice.sources.storage import store
 
 
 def declared_brands(captures: DataFrame) -> DataFrame:
@@ -22,10 +22,12 @@ def declared_brands(captures: DataFrame) -> DataFrame:
 def tag_brands(daily: DataFrame, brands: DataFrame) -> DataFrame:
     """Each product with the number of brands in its name, and the longest, then earliest, one."""
     products = daily.select("product").distinct()
-    names = materialize(products.withColumn("words", name_words(F.col("product"))))
+    numbered = products.withColumn("name_id", F.monotonically_increasing_id())
+    names = store(numbered.withColumn("words", name_words(F.col("product"))))
     found = find_phrases(names, brands.select(F.col("brand").alias("phrase")))
-    best = found.groupBy("product").agg(
+    best = found.groupBy("name_id").agg(
         F.min_by("phrase", F.struct(-F.col("length"), "position")).alias("brand"),
         F.count_distinct("phrase").alias("fitting_brands"),
     )
-    return names.select("product").join(best, "product", "left").fillna(0, "fitting_brands")
+    tagged = names.join(best, "name_id", "left").select("product", "brand", "fitting_brands")
+    return tagged.fillna(0, "fitting_brands")

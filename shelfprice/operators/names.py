@@ -12,8 +12,8 @@ from shelfprice.functions.prices import cents
 from shelfprice.functions.text import name_terms, name_words, trigrams
 from shelfprice.scaling import similarity
 from shelfprice.scaling.components import component_roots
-from shelfprice.scaling.joins import HotKeys, salted_join
-from shelfprice.sources.storage import materialize
+from shelfprice.scaling.joins import HotKeys, filter_slot, probably_matching, salted_join
+from shelfprice.sources.storage import materialize, store
 
 # Red, white, rosé and sparkling.
 WINE_STYLES = ("tinto", "blanco", "rosado", "espumoso")
@@ -70,19 +70,24 @@ def name_term_prices(daily: DataFrame, min_products: int = 5) -> DataFrame:
 
 
 def find_phrases(names: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Where each ``phrase`` stands, whole and in order, among the ``words`` of each ``product``.
+    """Where each ``phrase`` stands, whole and in order, among the ``words`` of each ``name_id``.
 
-    Adds to ``phrases`` the ``product``, and the ``position`` and ``length`` in words. A run of
-    words is only looked up if a phrase has its first word and its length. Pass stored tables.
+    Adds to ``phrases`` the ``name_id``, and the ``position`` and ``length`` in words. Runs of words
+    are cut and sifted in the task that reads their name, so only likely matches are shuffled, and
+    never with the name's text. Pass stored tables.
     """
-    parts = F.split("phrase", " ")
-    shapes = phrases.select(parts[0].alias("word"), F.size(parts).alias("length")).distinct()
-    places = names.select("product", "words", F.posexplode("words").alias("position", "word"))
-    position, length = F.col("position"), F.col("length")
+    parts, position, length = F.split("phrase", " "), F.col("position"), F.col("length")
+    by_first_word = phrases.groupBy(filter_slot(parts[0]).alias("slot"))
+    shapes = by_first_word.agg(F.collect_set(F.size(parts)).alias("lengths"))
     run = F.array_join(F.slice("words", position + 1, length), " ").alias("phrase")
-    runs = salted_join(places, shapes, ["word"]).where(position + length <= F.size("words"))
-    runs = materialize(runs.select("product", position, length, run))
-    return salted_join(runs, phrases, ["phrase"])
+    runs = (
+        names.select("name_id", "words", F.posexplode("words").alias("position", "word"))
+        .join(F.broadcast(shapes), filter_slot("word") == F.col("slot"))
+        .withColumn("length", F.explode("lengths"))
+        .where(position + length <= F.size("words"))
+        .select("name_id", position, length, run)
+    )
+    return salted_join(store(probably_matching(runs, phrases, "phrase")), phrases, ["phrase"])
 
 
 def _names_by_word_set(daily: DataFrame) -> DataFrame:

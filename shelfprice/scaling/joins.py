@@ -73,8 +73,13 @@ def salted_join(
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 
+def filter_slot(key: Column | str) -> Column:
+    """The slot of a key. A table with one row per slot is small enough to broadcast."""
+    return F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
+
+
 def _with_slots(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
+    slot = filter_slot(key)
     taken = lookup.select(slot.alias("_slot")).distinct()
     return rows.join(F.broadcast(taken), slot == F.col("_slot"), how)
 
