@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.schemas import INPUT_SCHEMAS
+from shelfprice.session import STATE_ON_DISK, default_settings
 from shelfprice.sources.loads import ARCHIVE_COLUMNS, Intake
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import OwnFolders, create_folder, scratch_scope
@@ -44,6 +45,8 @@ class StreamJob(ABC):
     name: str
     # The input tables whose streams ``prepare`` takes, in order.
     reads: tuple[str, ...]
+    # Such a job keeps its state in RocksDB, unless the session names a state store itself.
+    has_large_state = False
 
     def __init__(self, outputs: Outputs):
         self.outputs = outputs
@@ -68,7 +71,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.outputs.path(f"{self.name}_checkpoint"))
             .foreachBatch(self._store_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.outputs.spark, STATE_ON_DISK if self.has_large_state else {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, *streams: DataFrame) -> None:
         """Work through everything that has arrived, then stop."""

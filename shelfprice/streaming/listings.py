@@ -127,6 +127,7 @@ class PriceIntervals(StreamJob):
 
     name = "price_intervals"
     reads = ("raw_listings",)
+    has_large_state = True
     schema = """
         retailer string, product string, valid_from date, valid_to date, price double,
         previous_price double, observations bigint"""

@@ -7,19 +7,23 @@ There is no watermark: a row counts however late it comes, and no key is ever fo
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfprice.functions.expressions import shipped
 from shelfprice.operators.history import ITEM
 
-# An item's state has one of these for each day, so the calendar bounds it. Days count from 1970.
+# A pack has one of these for each day that a micro-batch brings of an item. Days count from 1970.
 _DAILY_PRICE = np.dtype([("day", "<i4"), ("row_seq", "<i8"), ("price", "<f8")])
-_INTERVAL = ("valid_from", "valid_to", "price", "previous_day", "previous_price", "observations")
-_DAYS = ("valid_from", "valid_to", "previous_day")
+_NO_DAY, _NO_ROW_SEQ = -(1 << 31), -(1 << 63)
+# The items of a micro-batch are packed in this many groups, one group at a time.
+_PACKING_GROUPS = 1024
+_PACKS = "retailer string, product string, prices binary"
+_CHANGES = """
+    retailer string, product string, valid_from date, valid_to date, price double,
+    previous_day date, previous_price double, observations bigint"""
 
 
 def _thinned(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -44,40 +48,84 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return _thinned(stream, [key], key).dropDuplicates([key])
 
 
-def _with_arrivals(prices: np.ndarray, arrivals: pd.DataFrame) -> np.ndarray:
-    """The daily prices after these observations. On each day the lowest ``row_seq`` wins."""
-    new = np.empty(len(arrivals), _DAILY_PRICE)
-    for name in _DAILY_PRICE.names:
-        new[name] = arrivals[name].to_numpy()
-    both = np.concatenate([prices, new])
-    both = both[np.lexsort((both["row_seq"], both["day"]))]
-    return both[np.append(True, both["day"][1:] != both["day"][:-1])]
+def _differs(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before in any of these columns."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return differs
+
 
+def _first_of_day(items: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The prices in order of item number and day. On each day the lowest ``row_seq`` wins."""
+    order = np.lexsort((prices["row_seq"], prices["day"], items))
+    winners = order[_differs(items[order], prices["day"][order])]
+    return items[winners], prices[winners]
 
-def _intervals(prices: np.ndarray) -> dict[int, tuple]:
-    """The stretches of unchanged price, by their first day."""
-    days, amounts = ([None, *prices[name].tolist(), None] for name in ("day", "price"))
-    starts = (np.flatnonzero(np.diff(prices["price"], prepend=np.nan)) + 1).tolist()
+
+def _packed(observations: pa.Table) -> pa.Table:
+    """One row for each item, with its daily ``prices`` as bytes."""
+    fields = [(name, "list") for name in _DAILY_PRICE.names]
+    lists = observations.group_by(list(ITEM), use_threads=False).aggregate(fields)
+    prices = np.empty(len(observations), _DAILY_PRICE)
+    for name in _DAILY_PRICE.names:
+        prices[name] = pc.list_flatten(lists[f"{name}_list"]).to_numpy()
+    items = pc.list_parent_indices(lists["day_list"].combine_chunks()).to_numpy()
+    items, prices = _first_of_day(items, prices)
+    offsets = np.searchsorted(items, np.arange(len(lists) + 1)) * _DAILY_PRICE.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(prices.tobytes())]
+    packs = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+    return lists.select(list(ITEM)).append_column("prices", packs.cast(pa.binary()))
+
+
+def _intervals(items: np.ndarray, prices: np.ndarray) -> dict[str, np.ndarray]:
+    """The stretches of unchanged price of many items, as columns."""
+    items, prices = _first_of_day(items, prices)
+    days, amounts = prices["day"], prices["price"]
+    edges = np.flatnonzero(np.append(_differs(items, amounts), True))
+    at, end, is_items_edge = edges[:-1], edges[1:], np.append(_differs(items), True)
     return {
-        days[at]: (days[at], days[end], amounts[at], days[at - 1], amounts[at - 1], end - at)
-        for at, end in zip(starts, [*starts[1:], len(prices) + 1])
+        "item": items[at],
+        "valid_from": days[at],
+        "valid_to": np.where(is_items_edge[end], _NO_DAY, days.take(end, mode="clip")),
+        "price": amounts[at],
+        "previous_day": np.where(is_items_edge[at], _NO_DAY, days[at - 1]),
+        "previous_price": np.where(is_items_edge[at], 0.0, amounts[at - 1]),
+        "observations": end - at,
     }
 
 
-def _follow_item(
-    item: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    prices = np.frombuffer(state.get[0] if state.exists else b"", _DAILY_PRICE)
-    old = _intervals(prices)
-    for rows in arrivals:
-        prices = _with_arrivals(prices, rows)
-    state.update((prices.tobytes(),))
+def _altered(old: dict[str, np.ndarray], new: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+    """The new stretches that differ from the old, and the first days of the withdrawn ones."""
+    both = {name: np.concatenate([old[name], new[name]]) for name in new}
+    order = np.lexsort((both["valid_from"], both["item"]))
+    both, is_old = {name: values[order] for name, values in both.items()}, order < len(old["item"])
+    is_last_version = np.roll(_differs(both["item"], both["valid_from"]), -1)
+    altered = is_last_version & _differs(*both.values())
+    is_first = is_old | (both["previous_day"] == _NO_DAY)
+    nulls = {
+        "valid_to": is_old | (both["valid_to"] == _NO_DAY),
+        "price": is_old,
+        "previous_day": is_first,
+        "previous_price": is_first,
+        "observations": is_old,
+    }
+    columns = {name: pa.array(both[name], mask=nulls.get(name)).filter(altered) for name in both}
+    days = ("valid_from", "valid_to", "previous_day")
+    return columns | {name: columns[name].cast(pa.date32()) for name in days}
+
 
-    new = _intervals(prices)
-    changes = [list(interval) for day, interval in new.items() if old.get(day) != interval]
-    changes += [[day] for day in old.keys() - new.keys()]
-    if changes:
-        yield pd.DataFrame([[*item, changes]], columns=[*ITEM, "changes"], dtype=object)
+def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each item's stretches with and without the pack of the current ``micro_batch``."""
+    for batch in filter(len, batches):
+        packs, owners = batch["packs"].flatten(), pc.list_parent_indices(batch["packs"])
+        is_earlier = pc.not_equal(packs.field("micro_batch"), batch["micro_batch"].take(owners))
+        sizes = pc.binary_length(packs.field("prices")).to_numpy() // _DAILY_PRICE.itemsize
+        prices = np.frombuffer(b"".join(packs.field("prices").to_pylist()), _DAILY_PRICE)
+        items = np.repeat(owners.to_numpy(), sizes)
+        known = np.repeat(is_earlier.to_numpy(zero_copy_only=False), sizes)
+        changes = _altered(_intervals(items[known], prices[known]), _intervals(items, prices))
+        rows = changes.pop("item")
+        yield pa.record_batch({name: batch[name].take(rows) for name in ITEM} | changes)
 
 
 def interval_changes(observations: DataFrame) -> DataFrame:
@@ -86,17 +134,22 @@ def interval_changes(observations: DataFrame) -> DataFrame:
     A row has an item and a ``valid_from``, with the stretch that now starts there: ``valid_to``,
     ``price``, ``observations``, and the ``previous_day`` and ``previous_price`` before it. All of
     these are null if a late observation has withdrawn the stretch.
+
+    An item's state is a native aggregate: one *pack* of daily prices for each micro-batch that
+    brought it, however often its rows repeat. Stretches are derived for many items at once.
     """
-    prices = observations.select(*ITEM, F.unix_date("price_day").alias("day"), "row_seq", "price")
-    followed = _thinned(prices, [*ITEM, "day"], "row_seq").groupBy(*ITEM).applyInPandasWithState(
-        shipped(_follow_item),
-        outputStructType="retailer string, product string, changes array<array<double>>",
-        stateStructType="prices binary",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    row_seq = F.coalesce("row_seq", F.lit(_NO_ROW_SEQ)).alias("row_seq")
+    prices = observations.select(*ITEM, F.unix_date("price_day").alias("day"), row_seq, "price")
+    # In a stream this is the micro-batch's own time, which is logged and so the same on a retry.
+    micro_batch = F.unix_micros(F.current_timestamp())
+    return (
+        _thinned(prices, [*ITEM, "day"], "row_seq")
+        .withColumn("group", F.pmod(F.xxhash64(*ITEM), F.lit(_PACKING_GROUPS)))
+        .groupBy("group")
+        .applyInArrow(shipped(_packed), _PACKS)
+        .withColumn("micro_batch", micro_batch)
+        .groupBy(*ITEM)
+        .agg(F.sort_array(F.collect_list(F.struct("micro_batch", "prices"))).alias("packs"))
+        .withColumn("micro_batch", micro_batch)
+        .mapInArrow(shipped(_changes), _CHANGES)
     )
-    fields = {name: F.get("change", at) for at, name in enumerate(_INTERVAL)}
-    fields |= {name: F.date_from_unix_date(fields[name].cast("int")) for name in _DAYS}
-    fields["observations"] = fields["observations"].cast("long")
-    changes = followed.select(*ITEM, F.explode("changes").alias("change"))
-    return changes.withColumns(fields).drop("change")
