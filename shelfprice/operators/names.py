@@ -56,17 +56,16 @@ def wine_style_summary(daily: DataFrame) -> DataFrame:
 
 def name_term_prices(daily: DataFrame, min_products: int = 5) -> DataFrame:
     """The reach and price level of each word and word pair that enough product names hold."""
-    items = price_totals(daily, "retailer", "product")
-    terms = (
-        items.withColumn("term", F.explode(name_terms(F.col("product"))))
-        .groupBy("term")
-        .agg(
-            F.count_distinct("product").alias("products"),
-            F.count_distinct("retailer").alias("retailers"),
-            mean_of_totals(),
-        )
-    )
-    return terms.where(F.col("products") >= min_products)
+    items = store(price_totals(daily, "retailer", "product"))
+    term = F.explode(name_terms(F.col("product"))).alias("term")
+    totals = [F.sum(name).alias(name) for name in ("rows", "cents")]
+    # With one row per product a plain count is a distinct one, so no term carries a name along.
+    products = items.groupBy("product").agg(*totals).select(term, "rows", "cents")
+    priced = products.groupBy("term").agg(F.count("*").alias("products"), mean_of_totals())
+    sellers = items.select(term, "retailer").groupBy("term")
+    reach = sellers.agg(F.count_distinct("retailer").alias("retailers"))
+    common = priced.where(F.col("products") >= min_products)
+    return common.join(reach, "term").select("term", "products", "retailers", "mean_unit_price")
 
 
 def find_phrases(names: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from shelfprice.operators import brands
+from shelfprice.operators import brands, names
 from tests.support.compare import assert_rows
 from tests.support.costs import shuffling_at_most
 
@@ -28,3 +28,10 @@ def test_tagging_does_not_copy_a_name_for_each_word_or_brand(spark):
     with shuffling_at_most(spark, 30 * len(LONG_NAME)):
         tagged = brands.tag_brands(sold_by(spark, "a", [LONG_NAME, "vino"]), known)
         assert_rows(tagged, [(LONG_NAME, pair, 501), ("vino", None, 0)])
+
+
+def test_terms_do_not_carry_their_names(spark):
+    daily = sold_by(spark, "ab", [f"{LONG_NAME} {year}" for year in range(2020, 2025)])
+    terms = [*WORDS, *map(" ".join, zip(WORDS, WORDS[1:]))]
+    with shuffling_at_most(spark, 100 * len(LONG_NAME)):
+        assert_rows(names.name_term_prices(daily), [(term, 5, 2, 5000.0) for term in terms])
