@@ -44,3 +44,10 @@ def test_intervals_need_no_python_call_per_item(spark, tmp_path):
     job = listings.PriceIntervals(Outputs(spark, tmp_path))
     expected = history.price_intervals(daily_prices_after(spark, job))
     assert_rows(job.result(), rows_of(expected))
+
+
+def test_alerts_need_no_python_call_per_item(spark, tmp_path):
+    job = listings.PriceDropAlerts(Outputs(spark, tmp_path))
+    expected = rows_of(history.sharp_drops(history.price_steps(daily_prices_after(spark, job))))
+    assert expected
+    assert_rows(job.result(), expected)
