@@ -15,7 +15,7 @@ from shelfprice.functions.text import strip_accents
 from shelfprice.operators.names import WINE_STYLES, find_phrases, mean_of_totals, price_totals
 from shelfprice.scaling.joins import salted_join
 from shelfprice.scaling.rows import first_per_key
-from shelfprice.sources.storage import materialize
+from shelfprice.sources.storage import store
 
 KIND_WORDS = ("vino", "sangria", *WINE_STYLES)
 # A word is tied to its neighbour if it follows that one in at least this share of its names.
@@ -49,7 +49,7 @@ def product_brands(products: DataFrame) -> DataFrame:
     """The ``brand`` of each distinct normalised ``product`` whose name shows one."""
     words, position = F.col("words"), F.col("position")
     names = products.select("product", _words(F.col("product")).alias("words"))
-    names = materialize(names.withColumn("name_id", F.monotonically_increasing_id()))
+    names = store(names.withColumn("name_id", F.monotonically_increasing_id()))
     places = names.select("name_id", words, F.posexplode(words).alias("position", "word"))
     places = places.withColumn("follows", F.coalesce(F.get(words, position - 1), F.lit("")))
     neighbours = _commonest(places, "word", "follows", "usually_follows")
@@ -67,7 +67,7 @@ def product_brands(products: DataFrame) -> DataFrame:
 
     # A line's commonest reading overrules the names in which the brand is misspelt.
     by_line = _commonest(readings, "line", "reading", "phrase")
-    brands = materialize(by_line.groupBy("phrase").agg(F.sum("names").alias("support")))
+    brands = store(by_line.groupBy("phrase").agg(F.sum("names").alias("support")))
     best_known = [F.desc("support"), "length", "position"]
     names = names.withColumn("words", F.split(F.array_join(words, " "), " "))
     found = first_per_key(find_phrases(names, brands), ["name_id"], best_known)
@@ -76,7 +76,7 @@ def product_brands(products: DataFrame) -> DataFrame:
 
 def brand_shares(daily: DataFrame) -> DataFrame:
     """Each brand's share of all daily prices, and its price level against the whole market."""
-    items = materialize(price_totals(daily, "retailer", "product"))
+    items = store(price_totals(daily, "retailer", "product"))
     branded = salted_join(items, product_brands(items.select("product").distinct()), ["product"])
     report = branded.groupBy("brand").agg(
         F.count_distinct("product").alias("products"),

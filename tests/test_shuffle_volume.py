@@ -5,6 +5,7 @@ from string import ascii_lowercase
 
 import pytest
 
+from shelfprice.learning.brands import brand_shares
 from shelfprice.operators import brands, names
 from tests.support.compare import assert_rows
 from tests.support.costs import shuffling_at_most
@@ -35,3 +36,9 @@ def test_terms_do_not_carry_their_names(spark):
     terms = [*WORDS, *map(" ".join, zip(WORDS, WORDS[1:]))]
     with shuffling_at_most(spark, 100 * len(LONG_NAME)):
         assert_rows(names.name_term_prices(daily), [(term, 5, 2, 5000.0) for term in terms])
+
+
+def test_discovering_brands_does_not_copy_a_name_for_each_word(spark):
+    with shuffling_at_most(spark, 100 * len(LONG_NAME)):
+        shares = brand_shares(sold_by(spark, "ab", [LONG_NAME]))
+        assert_rows(shares, [(" ".join(WORDS[:-1]), 1, 2, 2, 5000.0, 1.0, 1.0)])
