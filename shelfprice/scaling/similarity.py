@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from shelfprice.scaling.joins import HotKeys, salted_join
-from shelfprice.sources.storage import materialize
+from shelfprice.sources.storage import materialize, store_dense
 
 # Any fixed order of members is exact. Counting this many of the commonest makes it selective.
 _COUNTED_MEMBERS = 100_000
@@ -26,6 +26,8 @@ _SIGNATURE_WIDTHS = {24: 4, 100: 2}
 _LARGEST_WITH_CORES, _MOST_DROPPED = 16, 2
 # The similarity that MinHash bands assume for unrelated sets.
 _BACKGROUND_SIMILARITY = 0.4
+# A task sorts about this many MinHash signatures, and a row lists this many sets that share one.
+_SIGNATURES_PER_TASK, _SETS_PER_PART = 2_000_000, 256
 # Spark's size estimates ignore the length of arrays, and could have it broadcast a huge table.
 _NO_BROADCAST = "merge"
 
@@ -46,9 +48,9 @@ def _suffixed(table: DataFrame, suffix: str, *shared: str) -> DataFrame:
 
 
 def _stored_as_hashes(sets: DataFrame) -> DataFrame:
-    """The non-empty sets with their ``size``, and with 64-bit hashes in place of the members."""
+    """The non-empty sets with a ``number`` and ``size``, and 64-bit hashes for their members."""
     hashes = F.transform("members", lambda member: F.xxhash64(member)).alias("members")
-    stored = materialize(sets.select("id", hashes))
+    stored = store_dense(sets.select("id", F.monotonically_increasing_id().alias("number"), hashes))
     return stored.withColumn("size", F.size("members")).where("size > 0")
 
 
@@ -68,14 +70,45 @@ def _candidates(signed: DataFrame, threshold: Fraction) -> DataFrame:
     return meetings.where(in_order & reaches(size_a, size_b, threshold))
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidate pairs that are similar, with their ``shared`` count and ``similarity``."""
-    members = sets.select("id", "members").hint(_NO_BROADCAST)
+def _band_candidates(signed: DataFrame, threshold: Fraction, tasks: int) -> DataFrame:
+    """Like ``_candidates``, by ``number``, for so many signatures that they move only once.
+
+    The sets that share a signature are listed in parts, smallest set first, and paired within their
+    row. Only a crowded signature has several parts, and each two of those meet in some task.
+    """
+    sharing = Window.partitionBy("signature").orderBy("size", "number")
+    places = {"place": F.row_number().over(sharing) - 1, "next": F.lead("number").over(sharing)}
+    parts = store_dense(
+        signed.repartition(tasks, "signature")
+        .withColumns(places)
+        .where("place > 0 OR next IS NOT NULL")
+        .groupBy("signature", F.floor(F.col("place") / _SETS_PER_PART).alias("part"))
+        .agg(F.collect_list(F.struct("size", "number")).alias("sets"))
+    )
+    full = _suffixed(parts.where(F.size("sets") == _SETS_PER_PART), "_a", "signature")
+    later = _suffixed(parts.where("part > 0"), "_b", "signature")
+    across = full.join(later.hint(_NO_BROADCAST), "signature").where("part_a < part_b")
+    across = across.repartition(tasks, "signature", "part_a", "part_b").select("sets_a", "sets_b")
+    a, b = F.col("a"), F.col("b")
+    return (
+        across.union(parts.select("sets", "sets"))
+        .select(F.explode("sets_a").alias("a"), "sets_b")
+        .select(a, F.explode("sets_b").alias("b"))
+        .where((a < b) & reaches(a["size"], b["size"], threshold))
+        .select(a["number"].alias("number_a"), b["number"].alias("number_b"))
+    )
+
+
+def _verified(
+    candidates: DataFrame, sets: DataFrame, threshold: Fraction, key: str = "id"
+) -> DataFrame:
+    """The candidates, pairs of ``key``, that are similar, with ``shared`` and ``similarity``."""
+    members = sets.select(*dict.fromkeys([key, "id", "members"])).hint(_NO_BROADCAST)
     shared = F.col("shared")
     union = F.size("members_a") + F.size("members_b") - shared
-    filled = pairs = materialize(candidates.select("id_a", "id_b").distinct())
+    filled = pairs = materialize(candidates.select(f"{key}_a", f"{key}_b").distinct())
     for side in ("_a", "_b"):
-        filled = HotKeys(pairs, [f"id{side}"]).join(filled, _suffixed(members, side))
+        filled = HotKeys(pairs, [key + side]).join(filled, _suffixed(members, side))
     return (
         filled.withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
         .where(reaches(shared, union, threshold))
@@ -240,12 +273,13 @@ def probably_all_similar_sets(
     and a closer one more surely. Bands widen with the number of sets to keep chance meetings rare.
     """
     sets = _stored_as_hashes(sets)
-    band_width = math.ceil(math.log(max(sets.count(), 2), 1 / _BACKGROUND_SIMILARITY))
+    count = sets.count()
+    band_width = math.ceil(math.log(max(count, 2), 1 / _BACKGROUND_SIMILARITY))
     missed_per_band = 1 - float(threshold) ** band_width
     bands = math.ceil(math.log(1 - recall, missed_per_band)) if missed_per_band else 1
 
     signatures = _minhash_bands(F.col("members"), bands, band_width, seed)
-    signed = sets.select(
-        "id", "size", F.explode(signatures).alias("signature"), F.lit(True).alias("as_smaller")
-    )
-    return _verified(_candidates(signed, threshold), sets, threshold)
+    signed = sets.select("number", "size", F.explode(signatures).alias("signature"))
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, count * bands // _SIGNATURES_PER_TASK)
+    return _verified(_band_candidates(signed, threshold, tasks), sets, threshold, key="number")

@@ -15,8 +15,11 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPLIT_BYTES_SETTING = "spark.shelfprice.splitBytes"
+DEFAULT_SPLIT_BYTES = 16 << 20
 
 # The scratch folders that this thread has made in its innermost open scope.
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
@@ -253,6 +256,42 @@ def store(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def _split_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SPLIT_BYTES_SETTING, str(DEFAULT_SPLIT_BYTES)))
+
+
+def read_dense(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet table of short, repetitive rows, at most ``spark.shelfprice.splitBytes`` to a task.
+
+    Listings take some twenty times their stored size in memory, so a task that sorts or groups one
+    of Spark's usual splits needs gigabytes, and spills.
+    """
+
+    def read(session: SparkSession) -> DataFrame:
+        return (session.read.schema(schema) if schema else session.read).parquet(path)
+
+    table, most = read(spark), _split_bytes(spark)
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if min(size, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()) <= most:
+        return table
+    # A scan is split by the settings of the session that opened it. Opening it in a copy leaves the
+    # caller's other scans as they are, and the union hands it back to the caller's session.
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set("spark.sql.files.maxPartitionBytes", str(most))
+    return table.limit(0).union(read(copy))
+
+
+def store_dense(table: DataFrame) -> DataFrame:
+    """``store`` short, repetitive rows: more tightly compressed, and read by ``read_dense``."""
+    spark = table.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    # A row group cannot be split, so it must be no larger than a split.
+    table.write.option("parquet.block.size", _split_bytes(spark)).parquet(path, compression="zstd")
+    return read_dense(spark, path, table.schema)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into a reliable checkpoint, because several steps will read it."""
     shared_folder(table.sparkSession)
