@@ -7,7 +7,14 @@ from urllib.parse import urlsplit
 import pytest
 
 from shelfprice.plans import history, streams, study
-from shelfprice.sources.storage import iterate, materialize, scratch_scope, shared_folder, store
+from shelfprice.sources.storage import (
+    iterate,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    store,
+    write_joined,
+)
 from tests.support.tables import DATED_HEADER, capture, delivery, listing, write_tables
 
 
@@ -50,3 +57,10 @@ def test_batches_loads_and_studies_leave_only_their_results(spark, tmp_path, job
     before = shared_files(spark)
     assert job(spark, data_dir, tmp_path / "out").collect()
     assert shared_files(spark) <= before
+
+
+def test_the_parts_of_a_single_file_go_once_they_are_joined(spark, tmp_path):
+    before, lines = shared_files(spark), spark.range(3).selectExpr("CAST(id AS string)")
+    write_joined(spark, b"id\n", lines.write.text, f"{tmp_path}/joined.csv")
+    assert (tmp_path / "joined.csv").read_text() == "id\n0\n1\n2\n"
+    assert shared_files(spark) <= before
