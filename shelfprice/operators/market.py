@@ -1,6 +1,6 @@
 """Comparisons across the market: between retailers, categories and pack sizes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.calendar import month_start
@@ -9,14 +9,15 @@ from shelfprice.functions.text import tidy_name
 from shelfprice.functions.volumes import STANDARD_BOTTLE_ML, name_stem
 from shelfprice.operators.history import ITEM, ITEM_DAY
 from shelfprice.operators.names import product_clusters
-from shelfprice.scaling.joins import salted_join
+from shelfprice.scaling.joins import HotKeys, salted_join
 from shelfprice.scaling.quantiles import RATIO_BANDING, exact_median, exact_quantiles
 from shelfprice.scaling.rows import top_per_key
-from shelfprice.sources.storage import materialize
+from shelfprice.sources.storage import materialize, store, store_dense
 
 PRICE_BANDS = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
 
 _PRODUCT_DAY = ["product", "price_day"]
+_BOTTLE_DAY = ["wine", "ml", "price_day"]
 
 
 def price_cube(daily: DataFrame) -> DataFrame:
@@ -78,19 +79,54 @@ def product_price_spread(daily: DataFrame) -> DataFrame:
     return _spread(daily, _PRODUCT_DAY)
 
 
+def _spread_of_ordinary_wines(matched: DataFrame) -> DataFrame:
+    """``_spread`` and ``spellings`` over whole groups, for wines whose rows fit in a task."""
+    keys, group = [*_BOTTLE_DAY, "spellings"], Window.partitionBy(_BOTTLE_DAY)
+    facts = {
+        "spellings": F.size(F.collect_set("spelling").over(group)).cast("long"),
+        "is_contested": F.min("retailer").over(group) != F.max("retailer").over(group),
+    }
+    contested = matched.withColumns(facts).where("is_contested")
+    least = contested.groupBy(*keys, "retailer").agg(F.min("unit_price").alias("unit_price"))
+    return least.groupBy(keys).agg(
+        F.count("*").alias("retailers"),
+        F.min("unit_price").alias("min_unit_price"),
+        F.median("unit_price").alias("median_unit_price"),
+        F.max("unit_price").alias("max_unit_price"),
+        F.min(F.struct("unit_price", "retailer"))["retailer"].alias("cheapest_retailer"),
+        (F.max("unit_price") / F.min("unit_price")).alias("price_ratio"),
+    )
+
+
+def _spread_of_crowded_wines(matched: DataFrame) -> DataFrame:
+    """The same in more shuffles, none of which gives one task a whole group."""
+    least = matched.groupBy(*_BOTTLE_DAY, "retailer").agg(F.min("unit_price").alias("unit_price"))
+    spellings = matched.groupBy(_BOTTLE_DAY).agg(F.count_distinct("spelling").alias("spellings"))
+    return _spread(least, _BOTTLE_DAY).join(spellings, _BOTTLE_DAY)
+
+
 def matched_price_spread(daily: DataFrame) -> DataFrame:
     """Like ``product_price_spread``, for one wine in one size over all its ``spellings``.
 
     A retailer that lists the wine under several names counts once, with its least price.
     """
-    keys = ["canonical_product", "ml", "price_day"]
-    daily = materialize(daily.select(*ITEM_DAY, "ml", "unit_price"))
-    matched = materialize(salted_join(daily, product_clusters(daily), ["product"]))
-    least = matched.groupBy(*keys, "retailer").agg(F.min("unit_price").alias("unit_price"))
-    spellings = matched.groupBy(keys).agg(F.count_distinct("product").alias("spellings"))
-    spread = _spread(least, keys)
-    figures = spread.drop(*keys, "retailers").columns
-    return spread.join(spellings, keys).select(*keys, "retailers", "spellings", *figures)
+    daily = store_dense(daily.select(*ITEM_DAY, "ml", "unit_price"))
+    # Prices travel with numbers for their names. A wine has the number of its canonical spelling.
+    names = store(product_clusters(daily).withColumn("spelling", F.monotonically_increasing_id()))
+    canonical = names.where("product = canonical_product")
+    wines = canonical.select("canonical_product", F.col("spelling").alias("wine"))
+    numbers = salted_join(names, wines, ["canonical_product"]).select("product", "spelling", "wine")
+    matched = store_dense(salted_join(daily, numbers, ["product"]).drop("product"))
+
+    crowded = HotKeys(matched, ["wine"])
+    ordinary_rows, crowded_rows = crowded.split(matched)
+    spread = _spread_of_ordinary_wines(ordinary_rows)
+    if crowded_rows is not None:
+        spread = spread.unionByName(_spread_of_crowded_wines(crowded_rows))
+    return crowded.join(spread, wines).select(
+        *("canonical_product", "ml", "price_day", "retailers", "spellings", "min_unit_price"),
+        *("median_unit_price", "max_unit_price", "cheapest_retailer", "price_ratio"),
+    )
 
 
 def retailer_price_position(daily: DataFrame) -> DataFrame:

@@ -129,9 +129,13 @@ def similar_product_names(daily: DataFrame, threshold: Fraction = SAME_WORDS) ->
 def product_clusters(daily: DataFrame, threshold: Fraction = SAME_WORDS) -> DataFrame:
     """Each name with the most listed name that a chain of similar names links it to."""
     names = _names_by_word_set(daily)
-    roots = component_roots(similarity.linking_pairs(_word_sets(names), threshold))
-    # A name without words stands alone; holding no letter or digit, it cannot equal a word set.
-    cluster = F.when(F.col("id") == "", F.col("product")).otherwise(F.coalesce("root", "id"))
+    # A set is shuffled once for each of its many cores, so a number stands in for its words.
+    sets = store(_word_sets(names).withColumn("number", F.monotonically_increasing_id()))
+    links = similarity.linking_pairs(sets.select(F.col("number").alias("id"), "members"), threshold)
+    linked = sets.join(component_roots(links).withColumnRenamed("id", "number"), "number", "left")
+    roots = linked.select("id", F.coalesce("root", "number").cast("string").alias("root"))
+    # A name without words stands alone; holding no digit, it cannot equal a root.
+    cluster = F.coalesce("root", "product")
     rooted = salted_join(names, roots, ["id"], "left")
     members = materialize(rooted.select("product", "rows", cluster.alias("cluster")))
     clusters = members.groupBy("cluster").agg(

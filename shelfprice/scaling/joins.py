@@ -57,6 +57,13 @@ class HotKeys:
         copied = self._with_salt(lookup, every_salt)
         return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the other keys, and those of the hot ones; None if no key is hot."""
+        if self._salts is None:
+            return rows, None
+        hot, is_hot = F.broadcast(self._salts), F.xxhash64(*self._keys) == F.col("_key")
+        return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
     def _with_salt(self, table: DataFrame, salt: Column) -> DataFrame:
         return (
             table.withColumn("_key", F.xxhash64(*self._keys))

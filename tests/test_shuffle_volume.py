@@ -1,12 +1,15 @@
 """A name is shuffled a few times at most, not once for each of its words, bands or steps."""
 
+from datetime import date, timedelta
 from random import Random
 from string import ascii_lowercase
 
 import pytest
 
 from shelfprice.learning.brands import brand_shares
-from shelfprice.operators import brands, names
+from shelfprice.operators import brands, market, names
+from shelfprice.scaling.joins import ROWS_PER_TASK_SETTING
+from tests.conftest import changed_settings
 from tests.support.compare import assert_rows
 from tests.support.costs import shuffling_at_most
 
@@ -50,3 +53,21 @@ def test_minhash_bands_do_not_carry_their_names(spark):
     with shuffling_at_most(spark, 60 * len(LONG_NAME)):
         pairs = names.misspelt_names(daily).drop("similarity")
         assert_rows(pairs, [(name, f"{name}s") for name in spelt])
+
+
+def test_matched_prices_leave_their_names_behind_whether_a_wine_is_crowded_or_not(spark):
+    wines = [" ".join(WORDS[at : at + 10]) for at in range(0, len(WORDS), 10)]
+    days = [date(2026, 1, 1) + timedelta(number) for number in range(5)]
+    groups = [(wine, day) for wine in wines for day in (days if wine == wines[0] else days[:1])]
+    offers = [("a", "", 9000.0), ("a", "!", 4000.0), ("b", "", 6000.0)]
+    rows = [
+        (retailer, wine + mark, day, ml, price)
+        for wine, day in groups
+        for ml, sold in ((750.0, offers), (375.0, offers[:2]))
+        for retailer, mark, price in sold
+    ]
+    schema = "retailer string, product string, price_day date, ml double, unit_price double"
+    expected = [(wine, 750.0, day, 2, 2, 4000.0, 5000.0, 6000.0, "a", 1.5) for wine, day in groups]
+    only_first_is_crowded = changed_settings(spark, {ROWS_PER_TASK_SETTING: "20"})
+    with only_first_is_crowded, shuffling_at_most(spark, 45 * len(LONG_NAME)):
+        assert_rows(market.matched_price_spread(spark.createDataFrame(rows, schema)), expected)
