@@ -5,6 +5,7 @@ import json
 from itertools import product
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,3 +201,17 @@ def test_types_come_from_the_data_and_no_value_is_lost(spark, tmp_path):
 
     texts = [((n,), *cell) for n, row in enumerate(rows, 1) for cell in row.items() if cell[1]]
     assert_rows(typed_fields.typed_cells(table, fields, ["row_pos"]), typed_cells(texts))
+
+
+def test_files_are_made_and_saved_a_few_megabytes_at_a_time(spark, tmp_path):
+    @F.arrow_udf("long")
+    def batch_bytes(contents: pa.Array) -> pa.Array:
+        return pa.array([contents.nbytes] * len(contents))
+
+    name = F.format_string("%05d.html", "id")
+    content = F.repeat(name, 10_000).cast("binary").alias("content")
+    files = spark.range(200, numPartitions=1).select(name.alias("file_name"), content)
+    save_files(files.withColumn("batch_bytes", batch_bytes("content")), str(tmp_path))
+    assert [file.stat().st_size for file in tmp_path.glob("*.html")] == [100_000] * 200
+    index = spark.read.parquet(f"{tmp_path}/index.parquet")
+    assert index.agg(F.max("batch_bytes")).first()[0] < 3 << 20
