@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.operators import cleaning, history, indicators
 from shelfprice.sources.loads import ARCHIVE_COLUMNS, Intake, Load
 from shelfprice.sources.outputs import Outputs
+from shelfprice.sources.storage import read_dense
 from shelfprice.sources.tables import read_table, spread, table_path
 
 
@@ -30,8 +31,8 @@ class Inputs:
         return spread(self.table("page_captures"))
 
     def raw(self) -> DataFrame:
-        """The archive of raw listings, in enough partitions for parsing."""
-        return spread(self.table("raw_listings"))
+        """The archive of raw listings, in enough partitions for parsing and for sorting each."""
+        return spread(read_dense(self._spark, table_path(self._data_dir, "raw_listings")))
 
     def clean(self) -> DataFrame:
         """The clean listings of the archive."""

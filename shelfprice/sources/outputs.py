@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from shelfprice.errors import NoDataError
 from shelfprice.functions.csv_text import BYTE_ORDER_MARK
 from shelfprice.sources.csv_files import CSV_DIALECT
-from shelfprice.sources.storage import matching_paths, materialize, new_folder, write_joined
+from shelfprice.sources.storage import (
+    matching_paths,
+    materialize,
+    new_folder,
+    read_dense,
+    write_joined,
+)
 from shelfprice.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -43,7 +49,7 @@ class Outputs:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.has(name):
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+        return read_dense(self.spark, self.path(name), schema).select(schema.names)
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store a table as Parquet and return the stored rows."""

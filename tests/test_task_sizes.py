@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from shelfprice.operators import cleaning
 from shelfprice.plans import study
+from shelfprice.plans.inputs import Inputs
+from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import SPLIT_BYTES_SETTING
 from tests.conftest import changed_settings
 from tests.support.compare import assert_rows
@@ -38,3 +40,10 @@ def archive(spark, tmp_path, monkeypatch):
 def test_one_csv_file_is_cleaned_in_small_tasks(spark, archive):
     clean = study.replay_single_csv(spark, archive).select("record_pos", "producto")
     assert_rows(clean, [(seq + 1, f"Vino {seq}") for seq in range(WINES)])
+
+
+def test_a_published_run_is_cleaned_in_small_tasks(spark, archive):
+    inputs, place = Inputs(spark, archive), Outputs(spark)
+    study.publish_study(study.from_archive(inputs.raw()), inputs.catalog(), place)
+    _, tables = study.published_study(place)
+    assert_rows(tables.clean.select("row_seq"), [(seq,) for seq in range(WINES)])
