@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.operators import cleaning
-from shelfprice.plans import study
+from shelfprice.plans import listings, study
 from shelfprice.plans.inputs import Inputs
 from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import SPLIT_BYTES_SETTING
@@ -47,3 +47,7 @@ def test_a_published_run_is_cleaned_in_small_tasks(spark, archive):
     study.publish_study(study.from_archive(inputs.raw()), inputs.catalog(), place)
     _, tables = study.published_study(place)
     assert_rows(tables.clean.select("row_seq"), [(seq,) for seq in range(WINES)])
+
+
+def test_the_histogram_is_cleaned_in_small_tasks(spark, archive):
+    assert_rows(listings.chart_price_histogram(spark, archive).agg(F.sum("listings")), [(WINES,)])
