@@ -51,3 +51,7 @@ def test_a_published_run_is_cleaned_in_small_tasks(spark, archive):
 
 def test_the_histogram_is_cleaned_in_small_tasks(spark, archive):
     assert_rows(listings.chart_price_histogram(spark, archive).agg(F.sum("listings")), [(WINES,)])
+
+
+def test_the_bar_chart_is_cleaned_in_small_tasks(spark, archive):
+    assert_rows(listings.chart_retailer_means(spark, archive).select("bar_height"), [(5000.0,)])
