@@ -55,3 +55,8 @@ def test_the_histogram_is_cleaned_in_small_tasks(spark, archive):
 
 def test_the_bar_chart_is_cleaned_in_small_tasks(spark, archive):
     assert_rows(listings.chart_retailer_means(spark, archive).select("bar_height"), [(5000.0,)])
+
+
+def test_the_first_copy_survives_across_small_tasks(spark, archive):
+    clean = listings.clean_listings(spark, archive).select("row_seq", "producto")
+    assert_rows(clean, [(seq, f"Vino {seq}") for seq in range(WINES)])
