@@ -60,3 +60,8 @@ def test_the_bar_chart_is_cleaned_in_small_tasks(spark, archive):
 def test_the_first_copy_survives_across_small_tasks(spark, archive):
     clean = listings.clean_listings(spark, archive).select("row_seq", "producto")
     assert_rows(clean, [(seq, f"Vino {seq}") for seq in range(WINES)])
+
+
+def test_the_export_is_cleaned_in_small_tasks(spark, archive):
+    exported = listings.export_clean_csv(spark, archive).select("row_seq", "producto")
+    assert_rows(exported, [(seq, f"Vino {seq}") for seq in range(WINES)])
