@@ -65,3 +65,10 @@ def test_the_first_copy_survives_across_small_tasks(spark, archive):
 def test_the_export_is_cleaned_in_small_tasks(spark, archive):
     exported = listings.export_clean_csv(spark, archive).select("row_seq", "producto")
     assert_rows(exported, [(seq, f"Vino {seq}") for seq in range(WINES)])
+
+
+def test_the_preview_is_cleaned_in_small_tasks_that_read_only_its_columns(spark, archive):
+    preview = listings.listing_preview(spark, archive)
+    assert "url_fuente" not in preview._jdf.queryExecution().executedPlan().toString()
+    expected = [(stage, seq) for stage in ("raw", "clean") for seq in range(5)]
+    assert_rows(preview.select("stage", "row_seq"), expected)
