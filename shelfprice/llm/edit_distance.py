@@ -5,7 +5,8 @@ reaches on it. So a pair costs about its length plus the square of the bound. Al
 pairs advance together, as arrays. For pairs that are many edits apart, that square is too costly,
 and Myers' method takes over, which holds a column of the table in the bits of two integers. Pairs
 with a moderate bound share those integers. A large bound is approached by doubling, so the cost
-follows the true distance and not the bound asked.
+follows the true distance and not the bound asked. Where the same texts are in many pairs, a
+``Crowd`` prepares each of them only once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +21,10 @@ _UNREACHED = -(1 << 40)
 _FEW_EDITS, _COLUMNS_AT_ONCE = 32, 1024
 # Pairs share integers of about this many bits, if their lengths are within this ratio.
 _SHARED_BITS, _LENGTH_RATIO = 4096, 1.25
+# A crowd's words have a spare bit for carries. So many of them stay in the processor's cache.
+_WORD_BITS, _WORDS_AT_ONCE = 63, 12_000
+# A crowd tells this many letters apart, and drops hopeless pairs after this many columns.
+_CROWD_LETTERS, _CROWD_COLUMNS = 255, 128
 
 
 class _Texts:
@@ -218,3 +223,90 @@ def bounded_distances(
         rests = sorted((texts[pair][prefixes[pair] :] for texts in (lefts, rights)), key=len)
         distances[pair] = _by_doubling(*rests, int(most[pair]))
     return distances
+
+
+def _first_bits(counts: np.ndarray, words: int) -> np.ndarray:
+    """For each count a column of words, the lowest first, in which so many bits are set."""
+    own = np.clip(counts - _WORD_BITS * np.arange(words)[:, None], 0, _WORD_BITS)
+    return (np.uint64(1) << own.astype(np.uint64)) - 1
+
+
+def _halved(columns: np.ndarray) -> np.ndarray:
+    """Columns of words, each moved down by one bit."""
+    moved = columns >> 1
+    moved[:-1] |= (columns[1:] & 1) << _WORD_BITS - 1
+    return moved
+
+
+class Crowd:
+    """Texts of about one length that are compared in many pairs, for at most ``most`` edits.
+
+    The method is that of ``_side_by_side``, on arrays of words. Which rows of a text hold a letter
+    is worked out once for all its pairs. Unless the crowd ``is_exact``, it has so many letters that
+    some count as equal, which can only lower a distance.
+    """
+
+    def __init__(self, texts: Sequence[str], most: int):
+        self._sizes = np.array([len(text) for text in texts], np.int64)
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<i4")
+        ranks = np.cumsum(np.bincount(points, minlength=1) > 0)
+        self.is_exact = bool(ranks[-1] <= _CROWD_LETTERS)
+        self._alphabet = min(int(ranks[-1]), _CROWD_LETTERS) + 1
+        self._longest = int(self._sizes.max())
+        self._words = min(most, self._longest) // _WORD_BITS + 1
+        self._lane = self._words * _WORD_BITS
+        # All texts are padded with letter 0 at both ends, which leaves their distances as they are.
+        self._width = self._longest + 2 * self._lane + _CROWD_COLUMNS
+        places = np.arange(self._width) - self._lane
+        filled = ((places >= 0) & (places < self._sizes[:, None])).ravel()
+        self._letters = np.zeros(len(filled), np.uint8)
+        self._letters[filled] = ((ranks - 1) % _CROWD_LETTERS + 1).astype(np.uint8)[points]
+
+    def may_be_within(self, lefts: np.ndarray, rights: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """For pairs of text numbers, false only above ``most`` edits, and always if ``is_exact``.
+
+        The fewer different texts are on the left, the faster it is.
+        """
+        most, within = np.minimum(most, self._longest), np.zeros(len(lefts), bool)
+        pairs = np.flatnonzero(abs(self._sizes[lefts] - self._sizes[rights]) <= most)
+        pairs = pairs[np.argsort(lefts[pairs], kind="stable")]
+        for own in np.array_split(pairs, len(pairs) * self._words // _WORDS_AT_ONCE + 1):
+            within[own[self._survivors(lefts[own], rights[own], most[own])]] = True
+        return within
+
+    def _survivors(self, lefts: np.ndarray, rights: np.ndarray, most: np.ndarray) -> np.ndarray:
+        every, goals = (1 << _WORD_BITS) - 1, self._sizes[lefts] - self._sizes[rights]
+        pairs, at_top = np.arange(len(lefts)), (most - goals) // 2
+        falls, to_goal = _first_bits(at_top, self._words), _first_bits(at_top + goals, self._words)
+        rises = every ^ falls
+        # All pairs of a left text look at the same rows of it, each from a column of its own.
+        texts, owners = np.unique(lefts, return_inverse=True)
+        tables = np.arange(len(texts)) * self._alphabet
+        matches = np.zeros((self._words, len(texts) * self._alphabet), np.uint64)
+        matches[:, tables] = every
+        rows, columns = texts * self._width + self._lane, rights * self._width + at_top
+        for start in range(0, self._lane + self._longest, _CROWD_COLUMNS):
+            if not len(pairs):
+                break
+            own_tables, own_columns = tables[owners[pairs]], columns[pairs]
+            levels = np.zeros(len(pairs), np.uint64)
+            for step in range(start, start + _CROWD_COLUMNS):
+                letters = self._letters[step:]
+                free = matches.take(own_tables + letters.take(own_columns), axis=1) | falls
+                level = (free & rises) + rises
+                for word in range(1, self._words):
+                    level[word] += level[word - 1] >> _WORD_BITS
+                level = ((level ^ rises) | free) & every
+                gains, below = falls | (every ^ (level | rises)), _halved(level)
+                rises, falls = (level & rises) | (every ^ (below | gains)), below & gains
+                levels += level[0] & 1
+                matches = _halved(matches)
+                matches[-1, tables + letters.take(rows)] |= 1 << _WORD_BITS - 1
+
+            at_top = at_top + _CROWD_COLUMNS - levels.astype(np.int64)
+            up, down = (np.bitwise_count(own & to_goal).sum(0, np.int64) for own in (rises, falls))
+            hopeful = at_top + up - down <= most[pairs]
+            pairs, at_top, rises, falls, to_goal = (
+                own.compress(hopeful, axis=-1) for own in (pairs, at_top, rises, falls, to_goal)
+            )
+        return pairs

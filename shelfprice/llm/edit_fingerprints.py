@@ -15,15 +15,15 @@ its length, and one passage in common is not enough.
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from shelfprice.llm.batches import by_size, map_texts, ragged, utf8
-from shelfprice.llm.edit_distance import bounded_distances
+from shelfprice.llm.edit_distance import Crowd, bounded_distances
 from shelfprice.llm.sharding import jump_hash
 from shelfprice.scaling.components import component_roots
-from shelfprice.scaling.joins import HotKeys, salted_join
+from shelfprice.scaling.joins import HotKeys, probably_matching, salted_join
 from shelfprice.scaling.rows import first_per_key, top_per_key, with_costly_columns
 from shelfprice.sources.storage import store
 from shelfprice.sources.tables import empty_table
@@ -46,6 +46,11 @@ _FIRST_PIVOTS, _PIVOT_GROWTH = 4, 16
 # A pair carries its texts, so it loads a join like this many plain rows.
 _ROWS_PER_PAIR = 20
 _PAIRS_PER_TASK = 10_000
+# A block holds texts of about this weight: their characters and bytes of keys, and some for each.
+_BLOCK_WEIGHT, _TEXT_WEIGHT = 1 << 20, 1 << 10
+_TILED_TEXTS_PER_TASK = 5000
+# A tile's texts are compared as a crowd from this many pairs on, in all and for each left text.
+_CROWD_PAIRS, _CROWD_PAIRS_PER_TEXT = 64, 4
 
 
 class EditEmbedding:
@@ -293,22 +298,21 @@ def _band_entries(texts: DataFrame) -> tuple[DataFrame, HotKeys]:
     A text's ``turn`` is its expected rank in the bucket by one random draw. So the buckets of a
     group of near copies pick the same pivots, and ask for the same pairs.
     """
-    entries = texts.select("id", "size", "draw", F.explode("buckets").alias("bucket"))
+    weighed = texts.withColumn("weight", F.col("size") + 8 * F.size("buckets") + _TEXT_WEIGHT)
+    entries = weighed.select("id", "size", "weight", "draw", F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
     crowded = HotKeys(shared, ["bucket"], work=F.sum("count"))
     turn = F.floor(F.col("draw") * F.col("count")).alias("turn")
-    return store(crowded.join(entries, shared).select("bucket", "id", "size", turn)), crowded
+    kept = ["bucket", "id", "size", "weight", F.col("count").alias("members"), turn]
+    return store(crowded.join(entries, shared).select(*kept)), crowded
 
 
 def _unsettled(entries: DataFrame, crowded: HotKeys) -> DataFrame:
-    """The buckets that can still add a link, with a flag on the entries that are ``waiting``.
-
-    Pivots have met their whole bucket. Of the other entries, all but the largest class wait.
-    """
-    classes = entries.where(~F.col("was_pivot")).groupBy("bucket", "root").count()
+    """The buckets that can still add a link. All but the largest class of each are ``waiting``."""
+    classes = entries.groupBy("bucket", "root").count()
     largest = F.when(F.count("*") > 1, F.max(F.struct("count", "root")).root).alias("largest")
     mixed = classes.groupBy("bucket").agg(largest).dropna()
-    waiting = ~F.col("was_pivot") & (F.col("root") != F.col("largest"))
+    waiting = F.col("root") != F.col("largest")
     return store(crowded.join(entries, mixed).withColumn("waiting", waiting).drop("largest"))
 
 
@@ -331,27 +335,116 @@ def _likeliest(met: DataFrame) -> DataFrame:
     return top_per_key(counted, ["id"], [F.desc("count"), "pivot"], _FIRST_PIVOTS)
 
 
+def _blocks(
+    entries: DataFrame, crowded: HotKeys, is_pivot: Column, max_edits: int | None
+) -> DataFrame:
+    """For each text, whether it is a ``pivot`` in any bucket, and its ``block`` of bounded weight.
+
+    A text's home is the largest bucket of any text that it meets. The texts of a block have one
+    home and about one size, so they have largely the same candidates. All or none are pivots.
+    """
+    largest = F.max(F.struct("members", "bucket")).over(Window.partitionBy("id"))
+    homes = entries.withColumn("home", largest).groupBy("bucket").agg(F.max("home").alias("home"))
+    by_text = crowded.join(entries, homes).groupBy("id", "size", "weight")
+    texts = by_text.agg(F.max("home").alias("home"), F.max(is_pivot).alias("pivot"))
+    family = F.xxhash64("home", _stratum(F.col("size"), max_edits), "pivot")
+    texts = store(texts.select("id", "weight", "pivot", family.alias("family")))
+    families = texts.groupBy("family").agg(F.ceil(F.sum("weight") / _BLOCK_WEIGHT).alias("blocks"))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("id"), "blocks")).alias("block")
+    return store(salted_join(texts, families, ["family"]).select("id", "pivot", block))
+
+
+def _tiles(entries: DataFrame, crowded: HotKeys, max_edits: int | None) -> DataFrame:
+    """Each text in the tiles, pairs of blocks ``low`` and ``high``, where it may have a candidate.
+
+    One of a tile's blocks holds pivots. A block may form a tile with itself.
+    """
+    stratum, sides = F.col("stratum"), ("block", "other")
+    entries = entries.withColumn("stratum", _stratum(F.col("size"), max_edits))
+    only_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root")
+    present = entries.groupBy("bucket", "stratum", "block", "pivot").agg(only_root)
+    nearby = F.explode(F.sequence(stratum - 1, stratum + 1))
+    others = present.select("bucket", nearby, "block", "pivot", "only_root")
+    others = others.toDF("bucket", "stratum", "other", "other_pivot", "only_root")
+    members = entries.select("bucket", "stratum", "id", "root", "block", "pivot")
+    met = crowded.join(members, others, also=["stratum"])
+    met = met.where("(`pivot` OR other_pivot) AND NOT root <=> only_root")
+    tile = F.least(*sides).alias("low"), F.greatest(*sides).alias("high")
+    return store(met.select("id", "root", "block", *tile).distinct())
+
+
+def _sharing(buckets: pa.ListArray) -> np.ndarray:
+    """For any two of these lists of buckets, which are not empty, whether they share one."""
+    counts = buckets.value_lengths().to_numpy()
+    owners = np.repeat(np.arange(len(counts)), counts)
+    keys, slots = np.unique(buckets.flatten().to_numpy(), return_inverse=True)
+    holders = np.zeros((len(keys), len(counts) // 8 + 1), np.uint8)
+    np.bitwise_or.at(holders, (slots, owners // 8), (128 >> owners % 8).astype(np.uint8))
+    met = np.bitwise_or.reduceat(holders[slots], np.cumsum(counts) - counts)
+    return np.unpackbits(met, axis=1, count=len(counts)).view(bool)
+
+
+def _sift_tile(tile: pa.Table, max_edits: int | None) -> pa.Table:
+    """What ``_sifted`` gives for one tile."""
+    ids, roots, sizes, blocks = (tile[own].to_numpy() for own in ("id", "root", "size", "block"))
+    is_left = blocks == blocks[0]
+    is_left ^= 2 * is_left.sum() > len(ids)
+    wanted = ids[:, None] < ids if tile["low"][0] == tile["high"][0] else is_left[:, None] > is_left
+    wanted &= (roots[:, None] != roots) & _sharing(tile["buckets"].combine_chunks())
+    pairs = np.array(np.nonzero(wanted))
+    share = np.maximum(sizes[pairs].max(axis=0) // CHARACTERS_PER_EDIT, 1)
+    most = share if max_edits is None else np.full(len(share), max_edits)
+    is_close = np.ptp(sizes[pairs], axis=0) <= most
+    pairs, most, linked = pairs[:, is_close], most[is_close], False
+    if len(most) >= max(_CROWD_PAIRS, _CROWD_PAIRS_PER_TEXT * len(np.unique(pairs[0]))):
+        crowd = Crowd(_decoded(tile["text"]), int(most.max()))
+        pairs, linked = pairs[:, crowd.may_be_within(*pairs, most)], crowd.is_exact
+    id_a, id_b = np.sort(np.unique(roots[pairs], axis=1) if linked else ids[pairs], axis=0)
+    return pa.table({"id_a": id_a, "id_b": id_b, "linked": np.full(len(id_a), linked)})
+
+
+def _sifted(tiles: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
+    """Pairs ``id_a``, ``id_b``: roots that are ``linked``, and candidates that are yet to verify.
+
+    A text travels once for each tile and not for each pair. The candidates of a tile are found in
+    its task, and if they are many, those that are too far apart never leave it.
+    """
+
+    def sift(tile: pa.Table) -> pa.Table:
+        return _sift_tile(tile, max_edits)
+
+    cores, count = tiles.sparkSession.sparkContext.defaultParallelism, tiles.count()
+    tasks = max(min(count, cores), count // _TILED_TEXTS_PER_TASK, 1)
+    filled = tiles.join(texts.select("id", "size", "buckets", utf8("text").alias("text")), "id")
+    by_tile = filled.repartition(tasks, "low", "high").groupBy("low", "high")
+    return store(by_tile.applyInArrow(sift, "id_a long, id_b long, linked boolean"))
+
+
 def _near_copy_roots(texts: DataFrame, max_edits: int | None) -> DataFrame:
     """The ``component_roots`` that verifying all pairs of candidates would give.
 
     The first pass tries each text against its likeliest pivots, which settles a group of near
-    copies in linear work. Later passes verify ever more pivots against all other classes of their
-    bucket, until its remaining texts are of one class. That leaves no pair that could add a link.
+    copies in linear work. In later passes ever more pivots meet all their candidates in other
+    classes, tile by tile, and then leave, until the remaining texts of each bucket are of one
+    class. That leaves no pair that could add a link.
     """
     entries, crowded = _band_entries(texts)
-    entries = entries.withColumns({"root": F.col("id"), "was_pivot": F.lit(False)})
+    entries = entries.withColumn("root", F.col("id"))
     roots, turns = empty_table(texts.sparkSession, "id long, root long"), _FIRST_PIVOTS
-    asked = roots.toDF("id_a", "id_b")
     while not (entries := _unsettled(entries, crowded)).isEmpty():
+        texts = store(probably_matching(texts, entries, "id"))
         is_pivot = F.col("waiting") & (F.col("turn") < turns)
-        met = _pivot_pairs(entries, is_pivot, max_edits)
         if turns == _FIRST_PIVOTS:
-            met = _likeliest(met)
+            met = _likeliest(_pivot_pairs(entries, is_pivot, max_edits))
+            pairs = met.select(F.least("id", "pivot"), F.greatest("id", "pivot"))
+            tried = store(pairs.toDF("id_a", "id_b").distinct())
+            links = _verified(tried, texts, max_edits)
         else:
-            entries = entries.withColumn("was_pivot", F.col("was_pivot") | is_pivot)
-        pairs = met.select(F.least("id", "pivot"), F.greatest("id", "pivot"))
-        pairs = store(pairs.toDF("id_a", "id_b").subtract(asked))
-        links, asked = _verified(pairs, texts, max_edits), asked.union(pairs)
+            entries = entries.join(_blocks(entries, crowded, is_pivot, max_edits), "id")
+            sifted = _sifted(_tiles(entries, crowded, max_edits), texts, max_edits)
+            pairs = store(sifted.where("NOT linked").drop("linked").subtract(tried))
+            links = _verified(pairs, texts, max_edits).union(sifted.where("linked").drop("linked"))
+            entries = entries.where(~F.col("pivot")).drop("pivot", "block")
         if not links.isEmpty():
             roots = component_roots(links.union(roots))
             entries = _with_root(entries.drop("root"), roots)
