@@ -22,7 +22,7 @@ from shelfprice.schemas import (
     UNIT_PRICE,
     VOLUME,
 )
-from shelfprice.sources.storage import materialize
+from shelfprice.sources.storage import materialize, sized_shuffles, store_dense
 
 # Listings that agree in these columns are one listing, whatever their day, page or volume.
 LISTING_KEY = ("retailer_normalizado", "producto_normalizado", FINAL_PRICE)
@@ -85,10 +85,14 @@ def clean_listings(
 
     ``order`` names the columns that say which row is first. With ``within``, say the day,
     duplicates are only removed among rows that agree in those columns. All input columns stay.
+    A table that is too large for the session's shuffle partitions is cleaned at once, in more of
+    them, and stored. Inside the caller's own ``sized_shuffles`` nothing is stored.
     """
     distinct = first_per_key(usable_listings(raw), [*within, *LISTING_KEY], order)
     given = [name for name in raw.columns if name not in DERIVED_COLUMNS]
-    return with_unit_price(distinct).select(*given, *DERIVED_COLUMNS)
+    clean = with_unit_price(distinct).select(*given, *DERIVED_COLUMNS)
+    with sized_shuffles(raw) as raised:
+        return store_dense(clean) if raised else clean
 
 
 def rejected_listings(raw: DataFrame) -> DataFrame:

@@ -17,9 +17,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfprice.session import default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SPLIT_BYTES_SETTING = "spark.shelfprice.splitBytes"
 DEFAULT_SPLIT_BYTES = 16 << 20
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # The scratch folders that this thread has made in its innermost open scope.
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
@@ -293,6 +296,29 @@ def store_dense(table: DataFrame) -> DataFrame:
     return read_dense(spark, path, table.schema)
 
 
+def _scanned_bytes(table: DataFrame) -> int:
+    """The size of the files that a table reads, without the partitions that its filters skip."""
+    leaves = table._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    of_files = (scan for scan in scans if scan.getClass().getSimpleName() == "FileSourceScanExec")
+    return sum(scan.selectedPartitions().totalFileSize() for scan in of_files)
+
+
+@contextmanager
+def sized_shuffles(table: DataFrame) -> Iterator[bool]:
+    """Within a block, shuffles have a partition for each half split of the files behind ``table``.
+
+    So a task behind a shuffle gets fewer rows than one that reads, however large the table. Gives
+    whether the session's number was raised; if so, results must be computed within the block.
+    """
+    spark = table.sparkSession
+    partitions = spark._jsparkSession.sessionState().conf().numShufflePartitions
+    given, needed = partitions(), 2 * _scanned_bytes(table) // _split_bytes(spark)
+    raised = {INITIAL_PARTITIONS_SETTING: str(needed)} if needed > given else {}
+    with default_settings(spark, raised):
+        yield partitions() > given
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into a reliable checkpoint, because several steps will read it."""
     shared_folder(table.sparkSession)
