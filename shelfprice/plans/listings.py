@@ -11,7 +11,7 @@ from shelfprice.plans.inputs import Inputs
 from shelfprice.schemas import FINAL_PRICE, LIST_PRICE, OFFER_PRICE, UNIT_PRICE, VOLUME
 from shelfprice.sources.csv_files import read_csv
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import materialize
+from shelfprice.sources.storage import materialize, sized_shuffles
 
 
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,9 @@ def typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the distinct, comparable prices per 750 ml with their segment."""
-    return Outputs(spark, out_dir).write("clean_listings", Inputs(spark, data_dir).clean())
+    inputs = Inputs(spark, data_dir)
+    with sized_shuffles(inputs.table("raw_listings")):
+        return Outputs(spark, out_dir).write("clean_listings", inputs.clean())
 
 
 def rejected_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

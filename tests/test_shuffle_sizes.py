@@ -48,3 +48,15 @@ def test_clean_listings_that_are_used_later_were_shuffled_into_small_tasks(spark
 
 def test_the_histogram_is_shuffled_into_small_tasks(spark, archive):
     assert_rows(listings.chart_price_histogram(spark, archive).agg(F.sum("listings")), [(WINES,)])
+
+
+@pytest.fixture
+def without_scratch_copy(monkeypatch):
+    def refuse(table):
+        pytest.fail("The clean listings were copied to a scratch table")
+
+    monkeypatch.setattr(cleaning, "store_dense", refuse)
+
+
+def test_the_bar_chart_is_shuffled_into_small_tasks(spark, archive, without_scratch_copy):
+    assert_rows(listings.chart_retailer_means(spark, archive).select("bar_height"), [(5000.0,)])
