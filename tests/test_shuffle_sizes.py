@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.operators import cleaning
-from shelfprice.plans import listings
+from shelfprice.plans import listings, study
 from shelfprice.plans.inputs import Inputs
+from shelfprice.sources.outputs import Outputs
 from shelfprice.sources.storage import INITIAL_PARTITIONS_SETTING, SPLIT_BYTES_SETTING
 from tests.conftest import changed_settings
 from tests.support.compare import assert_rows
@@ -60,3 +61,13 @@ def without_scratch_copy(monkeypatch):
 
 def test_the_bar_chart_is_shuffled_into_small_tasks(spark, archive, without_scratch_copy):
     assert_rows(listings.chart_retailer_means(spark, archive).select("bar_height"), [(5000.0,)])
+
+
+def test_the_clean_table_is_written_straight_from_small_tasks(spark, archive, without_scratch_copy):
+    assert_rows(listings.clean_listings(spark, archive).select("row_seq", "producto"), FIRST_COPIES)
+
+
+def test_a_study_is_written_straight_from_small_tasks(spark, archive, without_scratch_copy):
+    inputs = Inputs(spark, archive)
+    tables = study.run_study(study.from_archive(inputs.raw()), inputs.catalog(), Outputs(spark))
+    assert_rows(tables.clean.select("row_seq", "producto"), FIRST_COPIES)
