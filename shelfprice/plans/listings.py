@@ -53,8 +53,10 @@ def recoverable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the clean listings as CSV; returns what a reader of the files gets."""
-    clean, outputs = Inputs(spark, data_dir).clean(), Outputs(spark, out_dir)
-    outputs.write_csv("clean_listings_csv", clean)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    with sized_shuffles(inputs.table("raw_listings")):
+        clean = inputs.clean()
+        outputs.write_csv("clean_listings_csv", clean)
     return read_csv(spark, outputs.path("clean_listings_csv"), clean.schema)
 
 

@@ -71,3 +71,8 @@ def test_a_study_is_written_straight_from_small_tasks(spark, archive, without_sc
     inputs = Inputs(spark, archive)
     tables = study.run_study(study.from_archive(inputs.raw()), inputs.catalog(), Outputs(spark))
     assert_rows(tables.clean.select("row_seq", "producto"), FIRST_COPIES)
+
+
+def test_the_export_is_written_straight_from_small_tasks(spark, archive, without_scratch_copy):
+    exported = listings.export_clean_csv(spark, archive)
+    assert_rows(exported.select("row_seq", "producto"), FIRST_COPIES)
