@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.operators import cleaning, history, indicators
 from shelfprice.sources.loads import ARCHIVE_COLUMNS, Intake, Load
 from shelfprice.sources.outputs import Outputs
-from shelfprice.sources.storage import read_dense
+from shelfprice.sources.storage import materialize, read_dense, sized_shuffles
 from shelfprice.sources.tables import read_table, spread, table_path
 
 
@@ -38,6 +38,15 @@ class Inputs:
         """The clean listings of the archive."""
         return cleaning.clean_listings(self.raw().drop("loaded_at"))
 
+    def clean_report(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A ``report`` on the clean listings. Only the columns that it needs are read.
+
+        If the archive is too large for the session's shuffle partitions, it is computed at once.
+        """
+        with sized_shuffles(self.table("raw_listings")) as raised:
+            rows = report(self.clean())
+            return materialize(rows) if raised else rows
+
     def daily(self, *carried: str) -> DataFrame:
         """The price history of the archive."""
         return history.daily_prices(self.raw(), *carried)

@@ -1,5 +1,7 @@
 """Jobs that clean the archive of raw listings and report on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,26 +65,26 @@ def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def listing_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five raw and clean listings."""
     inputs = Inputs(spark, data_dir)
-    return reports.listing_preview(inputs.table("raw_listings"), inputs.clean())
+    return inputs.clean_report(partial(reports.listing_preview, inputs.table("raw_listings")))
 
 
 def retailer_category_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish what 750 ml costs by retailer and category."""
-    summary = reports.retailer_category_summary(Inputs(spark, data_dir).clean())
+    summary = Inputs(spark, data_dir).clean_report(reports.retailer_category_summary)
     outputs = Outputs(spark, out_dir)
     return outputs.publish("retailer_category_summary", summary, reports.SUMMARY_ORDER)
 
 
 def retailer_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank retailers from cheapest to dearest."""
-    return reports.retailer_price_ranking(Inputs(spark, data_dir).clean())
+    return Inputs(spark, data_dir).clean_report(reports.retailer_price_ranking)
 
 
 def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each retailer's range divides over the price segments."""
-    return reports.segment_mix(Inputs(spark, data_dir).clean())
+    return Inputs(spark, data_dir).clean_report(reports.segment_mix)
 
 
 def _saved_prices(outputs: Outputs, data_dir: str, clean_table: str | None) -> DataFrame:
@@ -115,7 +117,8 @@ def chart_price_histogram(
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish nine metrics that show what cleaning kept and lost."""
     inputs = Inputs(spark, data_dir)
-    clean = materialize(inputs.clean().select("retailer", "categoria", UNIT_PRICE))
+    with sized_shuffles(inputs.table("raw_listings")):
+        clean = materialize(inputs.clean().select("retailer", "categoria", UNIT_PRICE))
     report = quality.quality_report(inputs.table("raw_listings"), clean)
     return Outputs(spark, out_dir).publish("quality_report", report, ["metric_pos"])
 
@@ -123,7 +126,7 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the quality metrics with the median and the distinct counts estimated."""
     inputs = Inputs(spark, data_dir)
-    return estimates.quality_metrics(inputs.table("raw_listings"), inputs.clean())
+    return inputs.clean_report(partial(estimates.quality_metrics, inputs.table("raw_listings")))
 
 
 def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +146,9 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag clean listings whose price or volume was probably misread."""
-    return quality.price_outliers(Inputs(spark, data_dir).clean())
+    return Inputs(spark, data_dir).clean_report(quality.price_outliers)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample from every retailer and segment, for checking by hand."""
-    return quality.audit_sample(Inputs(spark, data_dir).clean(), seed=seed)
+    return Inputs(spark, data_dir).clean_report(partial(quality.audit_sample, seed=seed))

@@ -76,3 +76,20 @@ def test_a_study_is_written_straight_from_small_tasks(spark, archive, without_sc
 def test_the_export_is_written_straight_from_small_tasks(spark, archive, without_scratch_copy):
     exported = listings.export_clean_csv(spark, archive)
     assert_rows(exported.select("row_seq", "producto"), FIRST_COPIES)
+
+
+def test_the_preview_is_shuffled_into_small_tasks_with_only_its_columns(
+    spark, archive, without_scratch_copy, monkeypatch
+):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recorded(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(table)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    expected = [(stage, seq) for stage in ("raw", "clean") for seq in range(5)]
+    assert_rows(listings.listing_preview(spark, archive).select("stage", "row_seq"), expected)
+    (plan,) = plans
+    assert "producto_normalizado" in plan and "url_fuente" not in plan
